@@ -114,7 +114,7 @@ def approximate_ranking_metrics(
         ratio(F.sum(unsure * precision_slack), F.sum(pos)) > pr_error
     )
     estimates, n_loose = materialize_measured(
-        levels.groupBy(*by).agg(*_sizes(), *_ranking_aggregates(), too_loose.alias("loose")), F.col("loose").cast("int")
+        levels.groupBy(*by).agg(*_sizes(), *_ranking_aggregates(), too_loose.alias("loose")), F.count_if("loose")
     )
     settled = estimates.filter(~F.col("loose")).drop("loose")
     if not n_loose:

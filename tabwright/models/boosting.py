@@ -95,9 +95,8 @@ class BoostedClassifier:
 
     def cut(self, spark: SparkSession, rounds: int) -> "BoostedClassifier":
         """The model as it stood after ``rounds`` rounds. Only the JVM class can be built from given trees."""
-        full, jvm = self.model._java_obj, spark._jvm
-        trees, weights = (jvm.java.util.Arrays.copyOf(part, rounds) for part in (full.trees(), full.treeWeights()))
-        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(full.uid(), trees, weights)
+        full, build = self.model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        shorter = build(full.uid(), full.trees()[:rounds], full.treeWeights()[:rounds])
         return replace(self, model=GBTClassificationModel(shorter))
 
     def feature_importance(self, spark: SparkSession, top: int = 15) -> DataFrame:

@@ -81,7 +81,7 @@ def attach(
     The lookup is computed once and measured. If it is small it is broadcast and ``df`` is not shuffled;
     otherwise the join is salted by ``ids``, which tell apart the rows of ``df`` that share a key.
     """
-    stored, size = materialize_measured(lookup, _row_bytes(lookup))
+    stored, size = materialize_measured(lookup, F.sum(_row_bytes(lookup)))
     if size <= broadcast_bytes:
         return null_safe_join(df, F.broadcast(stored), on, how)
     return salted_join(df, stored.hint("merge"), on, ids, how=how)

@@ -50,12 +50,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``df`` and, in the same pass, total a per-row ``size``; by default count the rows."""
+def materialize_measured(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+    """Materialize ``df`` and, in the same pass, compute an aggregate of it; by default its row count."""
     observation = Observation()
-    total = F.sum(F.lit(1) if size is None else size).alias("total")
-    stored = materialize(df.observe(observation, total))
-    return stored, observation.get["total"] or 0
+    stored = materialize(df.observe(observation, (F.count("*") if measure is None else measure).alias("measure")))
+    return stored, observation.get["measure"] or 0
 
 
 @contextmanager

@@ -1,0 +1,236 @@
+"""The general operators on small, awkward tables, including the paths that only large tables normally take."""
+
+import math
+from collections import Counter
+from functools import partial
+from itertools import accumulate, groupby, product
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from tabwright.functions.numbers import extract_number, log_transform, rounded_ratio, to_bits, to_number
+from tabwright.functions.text import normalize_text, primary_tag, split_tags
+from tabwright.operators import arrays, preprocessing
+from tabwright.operators.audit import flag_suspects, label_agreement, label_votes
+from tabwright.operators.distributions import density_curves, histograms
+from tabwright.operators.encoding import encode_tags, group_rare, keep_known_tags
+from tabwright.operators.joins import attach, salted_join
+from tabwright.operators.outliers import remove_outliers
+from tabwright.operators.preprocessing import Preprocessor
+from tabwright.operators.profiling import (
+    approximate_distinct_counts,
+    column_modes,
+    column_overview,
+    correlation_matrix,
+    summary_table,
+)
+from tabwright.operators.quantiles import approximate_percentile_table, exact_quantiles, median_filled_quartiles
+from tabwright.operators.ranking import running_totals
+from tabwright.operators.relational import complete_rows
+from tabwright.operators.scaling import fit_robust_scaler, fit_standard_scaler
+from tabwright.operators.selection import OrderStatistics
+from tabwright.operators.vocabulary import InlineVocabulary, TableVocabulary, learn_vocabularies, learn_vocabulary
+from tabwright.runtime import TooLargeError, collect_bounded, small_table
+from tabwright.sources.storage import Location
+from tabwright.sources.tables import read_table
+from tests.support import assert_same_rows, collected, physical_plan, tuples
+
+GAPS = (None, math.nan, math.inf, -math.inf)
+
+
+@pytest.mark.parametrize(
+    ("function", "cases"),
+    [
+        (normalize_text, {"\t ÉL  Río\N{IDEOGRAPHIC SPACE}\n": "él  río", None: ""}),
+        (split_tags, {" A, b ,,a": ["a", "b", "", "a"], "": [""], None: None}),
+        (lambda text: primary_tag(split_tags(text)), {"B, a": "b", None: "unknown"}),
+        (to_number, {" 2019.0 ": 2019.0, "-.5e1": -5.0, "1d": None, "NaN": None, "1,5": None, "": None}),
+        (extract_number, {"1 h 30 min": 1.0, "unknown": None, "99999999999999999999 min": 1e20}),
+        (log_transform, {"0": 0.0, "-1": None, "Infinity": None}),
+        (lambda text: rounded_ratio(F.lit(21), to_number(text), 4), {"32": 0.6562, "0": None}),
+        (lambda text: to_bits(F.col(text).cast("int"), 5), {"4": [1, 0, 0], "1": [0, 0, 1]}),
+        (lambda text: to_bits(F.col(text).cast("int"), 1), {"0": [0]}),
+    ],
+)
+def test_column_functions(spark, function, cases):
+    df = small_table(spark, [(text,) for text in cases], "text string")
+    assert dict(tuples(df.select("text", function("text")))) == cases
+
+
+def test_complete_rows_are_filtered_at_the_scan(spark, tiny_tables):
+    plan = physical_plan(complete_rows(read_table(spark, tiny_tables, "ship_passengers"), ["age"]).select("fare"))
+    assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age" in plan and "full_name" not in plan
+
+
+def test_a_bounded_collect_refuses_to_truncate(spark):
+    with pytest.raises(TooLargeError, match="at most 3 things"):
+        collect_bounded(spark.range(4), 3, "things")
+
+
+cell = st.one_of(st.sampled_from([*GAPS, 0.0, -0.0, 1.0]), st.floats(-1e12, 1e12))
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(cell, cell, cell), max_size=25))
+def test_quantiles_equal_numpy(spark, rows):
+    df, shares = small_table(spark, rows, "a double, b double, c double"), (0, 0.1, 0.5, 0.75, 1)
+    exact, filled = exact_quantiles(df, df.columns, shares), median_filled_quartiles(df, df.columns)
+    for name, values in zip(df.columns, np.array(rows, float).reshape(-1, 3).T):
+        present = values[np.isfinite(values)]
+        assert exact[name].n == len(present)
+        if len(present):
+            with_median = np.where(np.isfinite(values), values, np.median(present))
+            assert exact[name].values == pytest.approx(np.quantile(present, shares))
+            assert filled[name] == pytest.approx(np.quantile(with_median, (0.25, 0.5, 0.75)))
+        else:
+            assert set(exact[name].values) == {None} and filled[name] == (0, 0, 0)
+
+
+@pytest.mark.parametrize("value", ["1e9 + sqrt(id) / 1e3", "if(id % 3 = 0, 2500, id)", "9223372036854775807 - id"])
+def test_selection_narrows_over_many_passes(spark, value):
+    df = spark.range(5000).selectExpr(f"{value} AS value")
+    ordered, ranks = sorted(row[0] for row in tuples(df)), [0, 1, 1700, 2500, 4999]
+    found = OrderStatistics(df, F.lit("all"), F.col("value"), bins_per_pass=4).select({"all": ranks})
+    assert [found["all", rank] for rank in ranks] == [ordered[rank] for rank in ranks]
+
+
+def test_approximate_percentiles_stay_within_their_rank_error(spark):
+    df = spark.range(200_000, numPartitions=7).selectExpr("id * 7919 % 200000 AS rank", "double(NULL) AS empty")
+    for feature, pct, n, value in tuples(approximate_percentile_table(df, df.columns, [10, 50, 90])):
+        assert (n, value) == ((200_000, pytest.approx(2000 * pct, abs=200)) if feature == "rank" else (0, None))
+
+
+@pytest.mark.parametrize("by", [["group"], []])
+def test_running_totals_across_slices(spark, by):
+    rows = [("hot" if i % 3 == 0 else None if i % 3 == 1 else f"g{i % 200}", i % 7, f"é{i}", i) for i in range(3000)]
+    df = small_table(spark, rows, "group string, score int, name string, amount bigint").repartition(5)
+    totals = running_totals(df, by, [-F.col("score"), "name"], {"sum": F.col("amount")}, min_rows_per_slice=100)
+    assert "BroadcastHashJoin" in physical_plan(totals) or spark.sparkContext.defaultParallelism == 1
+
+    def group_of(row: tuple) -> str:
+        return str(row[0]) if by else ""
+
+    expected = []
+    for _, members in groupby(sorted(rows, key=lambda row: (group_of(row), -row[1], row[2])), group_of):
+        members = list(members)
+        sums = list(accumulate(row[3] for row in members))
+        expected += [(*row, running, sums[-1]) for row, running in zip(members, sums)]
+    assert_same_rows(totals, expected)
+
+
+def test_a_salted_join_spreads_hot_keys_and_loses_nothing(spark):
+    left = spark.range(900).selectExpr("id AS a", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
+    right = spark.range(150).selectExpr("id AS b", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
+    joined = salted_join(left, right, ["key"], ["a"], ["b"], min_rows_per_salt=10)
+    assert "_salt0" in physical_plan(joined) and "_salt1" in physical_plan(joined)
+    pairs = product(tuples(left), tuples(right))
+    assert_same_rows(joined, [(a, key, b) for (a, key), (b, other) in pairs if key == other])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_attach_broadcasts_only_what_it_measured_as_small(spark, broadcast_bytes):
+    df = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, NULL, id % 10) AS key")
+    lookup = small_table(spark, [(None, "none"), (1, "one"), (77, "unused")], "key bigint, name string")
+    attached = attach(df, lookup, ["key"], ["id"], broadcast_bytes=broadcast_bytes)
+    assert ("BroadcastHashJoin" if broadcast_bytes else "_salt0") in physical_plan(attached)
+    assert dict(tuples(attached.groupBy("name").count())) == {"none": 30_000, "one": 6000, None: 54_000}
+
+
+def test_sums_over_many_partitions_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "MAX_COLLECTED_PARTIALS", 3)
+    rows = arrays.PackedRows.of(spark.range(10_000, numPartitions=20), ["id", F.lit(1)])
+    assert rows.sum(lambda matrix: matrix.sum(axis=0)).tolist() == [49_995_000, 10_000]
+
+
+def test_summary_of_sparse_columns(spark):
+    df = small_table(spark, zip((1, 2, 3, 10), (5.0, *GAPS[1:]), GAPS), "a int, b double, c double")
+    assert_same_rows(
+        summary_table(df, df.columns).select("feature", "n", "median", "variance", "value_range"),
+        [("a", 4, 2.5, 50 / 3, 9.0), ("b", 1, 5.0, None, 0.0), ("c", 0, None, None, None)],
+    )
+
+
+def test_modes_overview_and_sketches_agree_on_what_a_value_is(spark):
+    rows = zip(range(2**53, 2**53 + 5), (0.0, -0.0, math.nan, math.nan, math.nan), ("a", "A", "", None, None))
+    df = small_table(spark, rows, "id bigint, x double, word string").withColumn("empty", F.lit(None).cast("string"))
+    assert_same_rows(
+        column_modes(df, ["x", "word", "empty"]),
+        [("x", 0.0, None, 2), ("word", None, "a", 1), ("word", None, "A", 1), ("word", None, "", 1)],
+    )
+    overview = column_overview(df, "word", ["id"]).select("role", "n_missing", "n_distinct")
+    assert_same_rows(overview, [("id", 0, 5), ("numeric", 3, 1), ("target", 2, 3), ("categorical", 5, 0)])
+    assert tuples(approximate_distinct_counts(df, ["word", "empty"])) == [("word", 3, 3), ("empty", 0, 0)]
+
+
+def test_correlation_is_null_where_a_column_is_constant_on_the_shared_rows(spark):
+    rows = [(0.1, 1.0, 2.0), (0.1, 2.0, 4.0), (0.1, 3.0, 6.0), (9.0, None, math.inf)]
+    df = small_table(spark, rows, "a double, b double, c double").repartition(2)
+    found = {(a, b): (n, r) for a, b, n, r in tuples(correlation_matrix(df, df.columns))}
+    assert found["a", "b"] == found["b", "a"] == (3, None)
+    assert found["c", "b"] == (3, pytest.approx(1)) and found["a", "a"] == (4, pytest.approx(1))
+    assert Counter(tuples(correlation_matrix(df.limit(0), df.columns).select("n", "r"))) == {(0, None): 9}
+
+
+def test_constant_and_empty_columns_in_distributions(spark):
+    df = small_table(spark, [(3.0, None)] * 4, "constant double, empty double")
+    assert tuples(histograms(df, df.columns)) == [("constant", 0, 2.5, 3.5, 4)]
+    assert collected(histograms(df, df.columns, 4), "bin").n.tolist() == [0, 0, 4, 0]
+    assert density_curves(df, df.columns).isEmpty()
+
+
+def test_trimming_is_sequential_and_keeps_gaps_and_values_on_the_fence(spark):
+    rows = [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 4.0), (None, 8.0), (100.0, 9.0)]
+    df = small_table(spark, rows, "a double, b double")
+    assert_same_rows(remove_outliers(df, ["a", "b"]), rows[:4])
+    assert_same_rows(remove_outliers(df, ["b", "a"]), rows[:5])
+    assert remove_outliers(small_table(spark, [(x,) for x in (1, 2, 3, 4, 7)], "x int"), ["x"]).count() == 5
+
+
+def test_scalers(spark):
+    df = small_table(spark, [(x, 0.1) for x in (1.0, 2.0, 3.0, 10.0, None)], "x double, constant double").repartition(3)
+    standard, robust = fit_standard_scaler(df, df.columns), fit_robust_scaler(df, df.columns)
+    assert standard.columns["x"].scale == pytest.approx(np.std([1, 2, 3, 10]))
+    assert set(tuples(standard.transform(df).select("constant_scaled"))) == {(0.0,)}
+    assert_same_rows(robust.transform(df).select(*robust.outputs), [(x, 0.0) for x in (-1.5, -0.5, 0.5, 7.5, 0.0)])
+
+
+def test_rare_values_are_grouped_up_to_the_threshold(spark):
+    df = small_table(spark, enumerate(["a", "a", "a", "b", "b", "c", None]), "id int, word string")
+    grouped = collected(group_rare(df, ["id"], "word", max_count=2), "id")
+    assert grouped.word.tolist() == ["a", "a", "a", "others", "others", "others", None]
+
+
+@pytest.mark.parametrize(("limit", "kind"), [(10, InlineVocabulary), (1, TableVocabulary)])
+def test_short_and_long_vocabularies_encode_tags_alike(spark, limit, kind):
+    known = ["b", "", "\N{REPLACEMENT CHARACTER}", "🎬", "b"]
+    tags = learn_vocabulary(small_table(spark, [(tag,) for tag in known], "tag string"), limit)
+    assert isinstance(tags, kind)
+    df = small_table(spark, enumerate([["🎬", "x", "", "🎬"], [], None, ["x"]]), "id int, tags array<string>")
+    assert_same_rows(encode_tags(df, ["id"], "tags", tags, "ids").drop("tags"), list(enumerate([[0, 3], [], [], []])))
+    assert_same_rows(
+        keep_known_tags(df, ["id"], "tags", tags), [(0, ["🎬", "", "🎬"], 1), (1, [], 0), (2, None, None), (3, [], 1)]
+    )
+
+
+@pytest.mark.parametrize("limit", [10, 2])
+def test_a_saved_preprocessor_encodes_new_rows(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(preprocessing, "learn_vocabularies", partial(learn_vocabularies, inline_limit=limit))
+    schema = "id int, x double, p string, q string"
+    train = small_table(spark, [(1, 1.0, "b", "u"), (2, 3.0, "a", "v"), (3, None, None, "v")], schema)
+    Preprocessor.fit(train, ["x"], ["p", "q"], drop_first=True).save(Location(spark, str(tmp_path)))
+
+    loaded = Preprocessor.load(Location(spark, str(tmp_path)))
+    assert collected(loaded.features(spark), "position").feature.tolist() == ["x", "p_b", "p_(null)", "q_v"]
+    new = small_table(spark, [(4, 5.0, "b", "unseen"), (5, 2.0, None, "v"), (6, 2.0, "a", "u")], schema)
+    vectors = [row.features.toArray().tolist() for row in loaded.vectorize(new, ["id"]).orderBy("id").collect()]
+    assert vectors == [[3, 1, 0, 0], [0, 0, 1, 1], [0, 0, 0, 0]]
+
+
+def test_a_tied_vote_goes_to_the_larger_label(spark):
+    df = small_table(spark, [(1, 0, 0), (2, 0, 1), (3, 1, 1)], "id int, cluster int, label int")
+    votes = label_votes(df, "cluster", "label")
+    assert tuples(flag_suspects(df, ["id"], votes, "cluster", "label").filter("suspect")) == [(1, 0, 0, 1, 0.5, True)]
+    assert_same_rows(label_agreement(votes, "label"), [(0, 1, 0, 0.0), (1, 2, 2, 100.0)])
