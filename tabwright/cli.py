@@ -48,7 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", dest="source", required=True, help="folder of <table>.parquet or <table>.csv")
         command.add_argument("--output", required=True, help="folder for the result, reports and models")
         command.add_argument("--master", help="Spark master URL, if not given to spark-submit")

@@ -29,7 +29,9 @@ def predicted_class(prob: str = "prob", threshold: float = DECISION_THRESHOLD) -
     return (F.col(prob) > threshold).cast("int")
 
 
-def threshold_metrics(df: DataFrame, by: Sequence[Column | str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
+def threshold_metrics(
+    df: DataFrame, by: Sequence[Column | str] = (), threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
     """The metrics that need no ordering of the scores: a plain aggregate, so it also runs on a stream."""
     label = F.col("label")
     return _with_rates(df.groupBy(*by).agg(*_additive_aggregates(label, 1 - label, threshold)))
@@ -48,7 +50,10 @@ class ScoreLevels:
 
     @classmethod
     def of(cls, scores: DataFrame, by: Sequence[str] = ()) -> "ScoreLevels":
-        counts = scores.groupBy(*by, "prob").agg(*_class_counts())
+        return cls.from_counts(scores.groupBy(*by, "prob").agg(*_class_counts()), by)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, by: Sequence[str]) -> "ScoreLevels":
         amounts = {"pos": F.col("pos"), "neg": F.col("neg"), "point": F.lit(1)}
         return cls(running_totals(counts, by, [-F.col("prob")], amounts), by)
 
@@ -95,32 +100,39 @@ def approximate_ranking_metrics(
 ) -> DataFrame:
     """:meth:`ScoreLevels.ranking_metrics` within the given absolute errors, from a histogram of the scores.
 
-    Only a fixed number of bins per group is shuffled. Treating a bin as one tie has a worst case that the
-    bin's own counts bound, so the error is guaranteed: a group whose bound is too wide is ranked exactly.
+    Only a fixed number of bins per group is shuffled, and each is treated as one tie. A bin's own counts bound
+    the error that this can cause, so the limits are guaranteed: where the bounds add up to too much, the worst
+    bins are replaced by their exact scores.
     """
     prob = _clipped(F.col("prob"))
-    bins = scores.groupBy(*by, F.floor(F.log(prob / (1 - prob)) * BINS_PER_LOGIT).alias("bin")).agg(
-        *_class_counts(), (F.min("prob") < F.max("prob")).alias("mixed")
+    binned = scores.withColumn("bin", F.floor(F.log(prob / (1 - prob)) * BINS_PER_LOGIT))
+    bins = binned.groupBy(*by, "bin").agg(
+        *_class_counts(), (F.min("prob") < F.max("prob")).alias("mixed"), F.min("prob").alias("prob")
+    )
+    levels, n_coarse = materialize_measured(_mark_coarse_bins(bins, by, roc_error, pr_error), F.count_if("coarse"))
+    if not n_coarse:
+        return ScoreLevels(levels, by).ranking_metrics()
+    reopened = attach(binned, levels.filter("coarse").select(*by, "bin"), [*by, "bin"], ["prob"], "inner")
+    exact = reopened.groupBy(*by, "prob").agg(*_class_counts())
+    tied = levels.filter(~F.col("coarse")).select(*exact.columns)
+    return ScoreLevels.from_counts(exact.union(tied), by).ranking_metrics()
+
+
+def _mark_coarse_bins(bins: DataFrame, by: Sequence[str], roc_error: float, pr_error: float) -> DataFrame:
+    """Add running totals, and ``coarse`` for the bins left over once the least doubtful use up the error."""
+    group = Window.partitionBy(*by)
+    levels = bins.withColumns(
+        {f"{name}_running": F.sum(name).over(group.orderBy(F.desc("bin"))) for name in ("pos", "neg")}
+        | {f"{name}_total": F.sum(name).over(group) for name in ("pos", "neg")}
     )
-    from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))
-    levels = bins.withColumns({f"{name}_running": F.sum(name).over(from_top) for name in ("pos", "neg")})
-
     pos, neg, found, passed = map(F.col, ("pos", "neg", "pos_running", "neg_running"))
-    unsure = F.when(F.col("mixed"), pos).otherwise(0).cast("double")
     positives_first = ratio(found, found + passed - neg)
     negatives_first = (found - pos + 1) / (found - pos + 1 + passed)
-    precision_slack = F.greatest(positives_first - _precision(), _precision() - negatives_first)
-    too_loose = (ratio(F.sum(unsure * neg) / 2, _pair_count()) > roc_error) | (
-        ratio(F.sum(unsure * precision_slack), F.sum(pos)) > pr_error
-    )
-    estimates, n_loose = materialize_measured(
-        levels.groupBy(*by).agg(*_sizes(), *_ranking_aggregates(), too_loose.alias("loose")), F.count_if("loose")
-    )
-    settled = estimates.filter(~F.col("loose")).drop("loose")
-    if not n_loose:
-        return settled
-    unsettled = attach(scores, estimates.filter("loose").select(*by), by, ["prob"], "inner")
-    return settled.unionByName(ScoreLevels.of(unsettled, by).ranking_metrics())
+    pr_slack = F.greatest(positives_first - _precision(), _precision() - negatives_first)
+    roc_slack = ratio(neg, "neg_total") / 2
+    share_of_error = ratio(pos, "pos_total") * F.greatest(roc_slack / roc_error, pr_slack / pr_error)
+    doubt = F.when(F.col("mixed"), share_of_error).otherwise(0.0)
+    return levels.withColumn("doubt", doubt).withColumn("coarse", F.sum("doubt").over(group.orderBy("doubt")) > 1)
 
 
 def rounded_report(report: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.evaluation.binary import predicted_class
 from tabwright.functions.hashing import DEFAULT_SEED
+from tabwright.functions.literals import array_literal
 from tabwright.models.training import TrainingSet, tree_nodes
 from tabwright.operators.preprocessing import Preprocessor
 from tabwright.runtime import small_table
@@ -100,9 +101,13 @@ class BoostedClassifier:
         return replace(self, model=GBTClassificationModel(shorter))
 
     def feature_importance(self, spark: SparkSession, top: int = 15) -> DataFrame:
-        """The leading features by ``kind`` 'gain' (mean gain, totalling 1 over all features) and 'splits'."""
+        """The leading features by ``kind`` 'gain' (mean gain, totalling 1 over all features) and 'splits'.
+
+        A split lowers the model's loss in proportion to the weight with which its tree is added.
+        """
         splits = tree_nodes(spark, self.model, self.preprocessor).filter(F.col("gain") > 0)
-        per_feature = splits.groupBy("feature").agg(F.avg("gain").alias("gain"), F.count("*").alias("splits"))
+        gain = F.col("gain") * F.get(array_literal(self.model.treeWeights, "double"), "tree")
+        per_feature = splits.groupBy("feature").agg(F.avg(gain).alias("gain"), F.count("*").alias("splits"))
         in_kind, amount = Window.partitionBy("kind"), F.col("amount")
         importance = F.when(F.col("kind") == "gain", amount / F.sum(amount).over(in_kind)).otherwise(amount)
         return (

@@ -11,7 +11,8 @@ from tabwright.operators.sampling import balanced_weight, class_counts
 from tabwright.operators.scaling import Scaling
 from tabwright.runtime import collect_bounded, small_table
 
-CANDIDATE_THRESHOLDS = 1024
+# MLlib samples the square of this many rows to place the thresholds.
+CANDIDATE_THRESHOLDS = 512
 NODE_SCHEMA = (
     "max_depth int, node_id int, feature string, threshold double, n_rows bigint, "
     "weight_0 double, weight_1 double, gini double, predicted int"

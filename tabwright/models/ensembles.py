@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.models.boosting import Boosting, with_probability
-from tabwright.models.training import TrainingSet
+from tabwright.models.training import TrainingSet, arrange
 from tabwright.operators.sampling import class_counts
 from tabwright.runtime import in_parallel
 
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
+# A forest grows all its trees in the same passes, so a row is far more work than in boosting.
+FOREST_ROWS_WORTH_A_TASK = 200
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class Forest:
     @classmethod
     def fit(cls, train: TrainingSet, trees: int = 100, seed: int = DEFAULT_SEED) -> "Forest":
         classes = list(class_counts(train.rows, "label"))
-        indexed = train.rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
+        rows = arrange(train.rows, train.n, FOREST_ROWS_WORTH_A_TASK)
+        indexed = rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
         estimator = RandomForestClassifier(numTrees=trees, maxDepth=MAX_DEPTH, featureSubsetStrategy="sqrt", seed=seed)
         return cls(classes, estimator.fit(indexed))
 

@@ -1,7 +1,9 @@
 """Polynomial logistic regression, with all fits of a search sharing each pass over the data.
 
-A search of 30 candidates on 5 folds is 150 fits. Run one by one they read the table thousands of times; here
-one pass sums the gradient and Hessian of every unfinished fit, and about ten Newton steps settle them all.
+A search of 30 candidates on 5 folds is 150 fits. Run one by one they read the table thousands of times. Here
+one pass sums the gradient and Hessian of every unfinished fit. One fit per degree is solved first, and the
+others, which start from it, then need two or three Newton steps.
+
 Each minimises C times the summed log loss plus half the summed squared weights of its standardised terms.
 """
 
@@ -21,8 +23,12 @@ from tabwright.operators.polynomial import monomials, polynomial_features
 from tabwright.operators.scaling import Scaler, fit_standard_scaler
 
 MAX_NEWTON_STEPS = 100
-RELATIVE_TOLERANCE = 1e-11
+SUMMATION_NOISE = 1e-11
+# A fit stops when its next step, in standard errors and squared, is at most this: near enough to start other
+# fits from, to be scored on a fold, or to be the answer.
+NEARBY, SCORABLE, EXACT = 1.0, 1e-3, 1e-8
 NO_FOLD = -1
+FITS_IN_CACHE = 6
 
 
 def classify(model: PolynomialModel, df: DataFrame) -> DataFrame:
@@ -43,6 +49,15 @@ def logistic_data(
         yield LogisticData(inputs, scaler, rows, rows.sum(partial(_fold_sums, folds)))
 
 
+@dataclass(frozen=True)
+class LogisticSearch:
+    """The cross-validated accuracy of every candidate, and the best one refitted on all rows."""
+
+    accuracies: dict[Candidate, float]
+    best: Candidate
+    model: PolynomialModel
+
+
 @dataclass(frozen=True)
 class LogisticData:
     """Packed rows of (fold, label, 1, terms), and per fold the sums and squared sums of (label, 1, terms)."""
@@ -60,20 +75,26 @@ class LogisticData:
     def has_both_classes(self) -> bool:
         return 0 < self.fold_sums[:, 0, 0].sum() < self.n
 
-    def fit(self, candidate: Candidate) -> PolynomialModel:
+    def fit(self, candidate: Candidate, start: np.ndarray | None = None) -> PolynomialModel:
         """Fit one candidate on all rows."""
-        (solution,), _ = self._solve([(candidate, NO_FOLD)])
+        (solution,), _ = self._solve([(candidate, NO_FOLD)], None if start is None else [start], EXACT)
         scalings = [self.scaler.columns[term] for term in monomials(self.inputs, candidate.degree)]
         centres, scales = np.array([[s.centre, s.scale] for s in scalings]).T
         weights = solution[1 : 1 + len(scalings)]
         return PolynomialModel(self.inputs, candidate.degree, self.n, centres, scales, weights, float(solution[0]))
 
-    def cross_validate(self, candidates: Sequence[Candidate]) -> list[float]:
-        """Each candidate's mean accuracy over the folds, each scored by a fit on the others."""
+    def search(self, candidates: Sequence[Candidate]) -> LogisticSearch:
+        """Score each candidate by its mean accuracy on each fold when fitted on the others; refit the best."""
+        least_penalised = {c.degree: c for c in sorted(candidates)}
+        leads, _ = self._solve([(c, NO_FOLD) for c in least_penalised.values()], None, NEARBY)
+        start = dict(zip(least_penalised, leads))
+
         sizes = self.fold_sums[:, 0, 1]
-        folds = np.flatnonzero(sizes)
-        _, correct = self._solve([(candidate, fold) for candidate in candidates for fold in folds])
-        return (correct.reshape(len(candidates), -1) / sizes[folds]).mean(axis=1).tolist()
+        fits = [(candidate, fold) for candidate in candidates for fold in np.flatnonzero(sizes)]
+        _, correct = self._solve(fits, [start[candidate.degree] for candidate, _ in fits], SCORABLE)
+        means = (correct.reshape(len(candidates), -1) / sizes[sizes > 0]).mean(axis=1)
+        best = candidates[means.argmax()]
+        return LogisticSearch(dict(zip(candidates, means.tolist())), best, self.fit(best, start[best.degree]))
 
     def _penalties(self, candidate: Candidate, held_out: int) -> tuple[np.ndarray, np.ndarray]:
         """Which coefficients a fit may use, and the quadratic penalty on each.
@@ -89,27 +110,30 @@ class LogisticData:
         free[0] = True
         return free, penalty
 
-    def _solve(self, fits: Sequence[tuple[Candidate, int]]) -> tuple[np.ndarray, np.ndarray]:
+    def _solve(
+        self, fits: Sequence[tuple[Candidate, int]], starts: Sequence[np.ndarray] | None, tolerance: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Damped Newton steps on (candidate, held-out fold) pairs: coefficients and correct held-out rows."""
         free, penalty = map(np.array, zip(*[self._penalties(*fit) for fit in fits]))
         held_out = np.array([fold for _, fold in fits])
         size = free.shape[1]
-        accepted, step = np.zeros(free.shape), np.zeros(free.shape)
+        accepted, step = free * np.array(starts or 0.0), np.zeros(free.shape)
         least_loss, correct = np.full(len(fits), np.inf), np.zeros(len(fits))
         pending = list(range(len(fits)))
         for _ in range(MAX_NEWTON_STEPS):
             trials = (accepted + step)[pending]
-            sums = self.rows.sum(partial(_newton_sums, trials, held_out[pending]))
+            distinct, same_as = np.unique(np.column_stack([trials, held_out[pending]]), axis=0, return_inverse=True)
+            sums = self.rows.sum(partial(_newton_sums, distinct[:, :-1], distinct[:, -1]))[same_as]
             for i, trial, (data_loss, n_correct, *derivatives) in zip(list(pending), trials, sums):
                 loss = data_loss + penalty[i] @ trial**2 / 2
-                if loss > least_loss[i] * (1 + RELATIVE_TOLERANCE):
+                if loss > least_loss[i] * (1 + SUMMATION_NOISE):
                     step[i] /= 2
                     continue
                 gradient = (derivatives[:size] + penalty[i] * trial)[free[i]]
                 hessian = np.reshape(derivatives[size:], (size, size)) + np.diag(penalty[i] + 1e-12)
                 accepted[i], least_loss[i], correct[i] = trial, loss, n_correct
                 step[i, free[i]] = -np.linalg.solve(hessian[np.ix_(free[i], free[i])], gradient)
-                if -gradient @ step[i, free[i]] <= RELATIVE_TOLERANCE * max(1.0, loss):
+                if -gradient @ step[i, free[i]] <= tolerance:
                     accepted[i] += step[i]
                     pending.remove(i)
             if not pending:
@@ -124,18 +148,17 @@ def _fold_sums(folds: int, matrix: np.ndarray) -> np.ndarray:
 
 def _newton_sums(coefficients: np.ndarray, held_out: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Per fit: log loss, correct held-out rows, gradient and flattened Hessian over one matrix of rows."""
-    fold, sign, terms = matrix[:, 0], 2 * matrix[:, 1] - 1, matrix[:, 2:]
-    fitted = fold != held_out[:, None]
-    log_odds = coefficients @ terms.T
-    margin = log_odds * sign
-    small = np.exp(-np.abs(margin))
-    miss = np.where(margin < 0, 1.0, small) / (1 + small) * fitted
+    fold, sign, terms = matrix[:, 0].copy(), 2 * matrix[:, 1] - 1, matrix[:, 2:]
     products = (terms[:, :, None] * terms[:, None, :]).reshape(len(terms), terms.shape[1] ** 2)
-    return np.column_stack(
-        [
-            ((np.log1p(small) - np.minimum(margin, 0)) * fitted).sum(axis=1),
-            (((log_odds > 0) == (sign > 0)) & ~fitted).sum(axis=1),
-            -(miss * sign) @ terms,
-            (miss * (1 - miss)) @ products,
-        ]
-    )
+
+    def sums(fits: slice) -> np.ndarray:
+        fitted = fold != held_out[fits, None]
+        log_odds = coefficients[fits] @ terms.T
+        margin = np.clip(log_odds * sign, -700, 700)
+        hit = 1 / (1 + np.exp(-margin))
+        miss = (1 - hit) * fitted
+        correct = np.count_nonzero(((log_odds > 0) == (sign > 0)) & ~fitted, axis=1)
+        loss = -(np.log(hit) * fitted).sum(axis=1)
+        return np.column_stack([loss, correct, -(miss * sign) @ terms, (miss * hit) @ products])
+
+    return np.vstack([sums(slice(first, first + FITS_IN_CACHE)) for first in range(0, len(held_out), FITS_IN_CACHE)])

@@ -1,5 +1,6 @@
 """Handing rows to MLlib's tree learners, and reading their trees back as tables."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,13 +9,16 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.hashing import DEFAULT_SEED, random_order
 from tabwright.operators.preprocessing import Preprocessor
-from tabwright.runtime import cached, scratch_folder, shared_folder, task_count
+from tabwright.runtime import cached, scratch_folder, shared_folder
+
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``n`` cached rows with their ``features`` vector, and the preprocessor that made it."""
+    """``n`` cached rows of (order, features, label), and the preprocessor that made the features."""
 
     rows: DataFrame
     n: int
@@ -23,26 +27,33 @@ class TrainingSet:
 
 @contextmanager
 def training_set(df: DataFrame, keys: Sequence[str], label: str, preprocessor: Preprocessor) -> Iterator[TrainingSet]:
-    """Vectorize ``df`` for one or more fits, with the target as ``label``.
-
-    MLlib draws its samples per partition and row position. The rows are therefore arranged by key first,
-    which makes a model independent of how the input happens to be stored.
-    """
-    spark = df.sparkSession
+    """Vectorize ``df`` for one or more fits."""
     # Boosting checkpoints its running predictions, but only if the session has somewhere to put them.
-    shared_folder(spark)
+    shared_folder(df.sparkSession)
     n = df.count()
     if not n:
         raise ValueError("There are no labelled rows to train on.")
-    arranged = df.repartition(task_count(spark, n), *keys).sortWithinPartitions(*keys)
-    with cached(preprocessor.vectorize(arranged, keys).select("features", F.col(label).alias("label"))) as rows:
+    shuffled = arrange(df.withColumn("order", random_order(keys, DEFAULT_SEED, "training")), n)
+    vectors = preprocessor.vectorize(shuffled, keys).select("order", "features", F.col(label).alias("label"))
+    with cached(vectors) as rows:
         yield TrainingSet(rows, n, preprocessor)
 
 
+def arrange(rows: DataFrame, n: int, rows_worth_a_task: int = 6000) -> DataFrame:
+    """Partition and sort ``n`` rows by their ``order`` alone.
+
+    MLlib draws its samples per partition and row position, so this makes a model independent of how the input
+    is stored and of the cluster's size. Every level of every tree is a job with a fixed cost per task, which is
+    why the number of tasks at first grows only with the square root of the rows.
+    """
+    tasks = max(math.isqrt(n // rows_worth_a_task), math.ceil(n / MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, "order").sortWithinPartitions("order")
+
+
 def tree_nodes(spark: SparkSession, model: MLWritable, preprocessor: Preprocessor) -> DataFrame:
     """One row per node of an MLlib tree or ensemble, read from its saved form. Leaves have no feature.
 
-    ``mean`` is the node's weighted mean target and ``gain`` its split's loss reduction summed over its rows.
+    ``mean`` is the node's weighted mean target and ``gain`` the impurity that its split removes from its rows.
     """
     folder = scratch_folder(spark)
     model.write().save(folder)

@@ -32,11 +32,10 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = None) -
     layout = F.broadcast(small_table(spark, layouts, "feature string, low double, high double, bins int"))
 
     low, span, count = F.col("low"), F.col("high") - F.col("low"), F.col("bins")
-    hits = long_numbers(df, columns).dropna().join(layout, "feature").select(
-        "feature", F.least(F.floor(count * (F.col("value") - low) / span), count - 1).alias("bin"), F.lit(1).alias("hit")
-    )
-    all_bins = [spark.range(n).select(F.lit(name).alias("feature"), F.col("id").alias("bin")) for name, *_, n in layouts]
-    counts = union_all(hits, *all_bins).groupBy("feature", "bin").agg(F.count("hit").alias("n"))
+    bin_no = F.least(F.floor(count * (F.col("value") - low) / span), count - 1)
+    hits = long_numbers(df, columns).dropna().join(layout, "feature").select("feature", bin_no.alias("bin"), "value")
+    all_bins = [spark.range(n).toDF("bin").withColumn("feature", F.lit(name)) for name, _, _, n in layouts]
+    counts = union_all(hits, *all_bins).groupBy("feature", "bin").agg(F.count("value").alias("n"))
     return counts.join(layout, "feature").select(
         "feature",
         F.col("bin").cast("int"),

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import computed_once
 from tabwright.functions.literals import array_literal
 from tabwright.functions.numbers import to_bits
-from tabwright.operators.joins import attach
+from tabwright.operators.joins import Lookup, attach
 from tabwright.operators.ranking import number_rows
 from tabwright.operators.vocabulary import Vocabulary, learn_vocabulary
-from tabwright.runtime import materialize_measured
 
 
 def group_rare(
@@ -19,19 +18,19 @@ def group_rare(
 ) -> DataFrame:
     """Replace the values that occur at most ``max_count`` times by ``other``. Nulls stay."""
     rare = df.groupBy(column).count().filter(F.col(column).isNotNull() & (F.col("count") <= max_count))
-    marked = attach(df, rare.select(column, F.lit(other).alias("_other")), [column], keys)
-    return marked.withColumn(column, F.coalesce("_other", column)).drop("_other")
+    marked = learn_vocabulary(rare.select(column)).encode(df, keys, F.col(column), "_rare")
+    return marked.withColumn(column, F.when(F.col("_rare").isNull(), F.col(column)).otherwise(other)).drop("_rare")
 
 
-def appearance_codes(df: DataFrame, column: str, order: str) -> DataFrame:
-    """(column, code, bits): the k distinct values numbered 0 to k - 1 by their lowest ``order``.
+def code_by_appearance(df: DataFrame, key: str, column: str) -> tuple[DataFrame, DataFrame]:
+    """Number the k distinct values from 0 to k - 1 by their lowest ``key``.
 
-    ``bits`` spells the code in binary, which represents k values in about log2(k) features.
+    Returns the rows with ``code`` and ``bits``, and the mapping from value to code. ``bits`` spells the code in
+    binary, which represents k values in about log2(k) features.
     """
-    firsts = df.groupBy(column).agg(F.min(order).alias("_first"))
-    numbered = number_rows(firsts, [], ["_first"], "_position").select(column, (F.col("_position") - 1).alias("code"))
-    codes, n_codes = materialize_measured(numbered)
-    return codes.withColumn("bits", to_bits("code", n_codes))
+    numbered = number_rows(df.groupBy(column).agg(F.min(key).alias(key)), [], [key], "_position")
+    codes = Lookup.of(numbered.select(column, (F.col("_position") - 1).alias("code")))
+    return attach(df, codes, [column], [key]).withColumn("bits", to_bits("code", codes.rows)), codes.table
 
 
 def learn_tags(df: DataFrame, column: str, min_count: int = 1) -> Vocabulary:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,9 +69,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, computed once and measured so that every join to it can be chosen safely."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Lookup":
+        return cls(*materialize_measured(df, F.count("*"), F.sum(_row_bytes(df))))
+
+    def select(self, *columns: Column | str) -> "Lookup":
+        """The same rows with fewer or renamed columns, for which the measured size is still an upper bound."""
+        return replace(self, table=self.table.select(*columns))
+
+
 def attach(
     df: DataFrame,
-    lookup: DataFrame,
+    lookup: Lookup | DataFrame,
     on: Sequence[str],
     ids: Sequence[str],
     how: str = "left",
@@ -78,13 +96,13 @@ def attach(
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to the rows of ``df``.
 
-    The lookup is computed once and measured. If it is small it is broadcast and ``df`` is not shuffled;
-    otherwise the join is salted by ``ids``, which tell apart the rows of ``df`` that share a key.
+    A lookup that measures small is broadcast, and ``df`` is not shuffled. Otherwise the join is salted by
+    ``ids``, which tell apart the rows of ``df`` that share a key.
     """
-    stored, size = materialize_measured(lookup, F.sum(_row_bytes(lookup)))
-    if size <= broadcast_bytes:
-        return null_safe_join(df, F.broadcast(stored), on, how)
-    return salted_join(df, stored.hint("merge"), on, ids, how=how)
+    measured = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if measured.size <= broadcast_bytes:
+        return null_safe_join(df, F.broadcast(measured.table), on, how)
+    return salted_join(df, measured.table.hint("merge"), on, ids, how=how)
 
 
 def _row_bytes(df: DataFrame) -> Column:

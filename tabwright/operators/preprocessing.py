@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.encoding import with_flags
+from tabwright.operators.joins import Lookup
 from tabwright.operators.relational import union_all
 from tabwright.operators.scaling import Scaler, Scaling, fit_standard_scaler
 from tabwright.operators.vocabulary import InlineVocabulary, TableVocabulary, Vocabulary, learn_vocabularies
@@ -103,8 +104,8 @@ class Preprocessor:
             if isinstance(vocabulary, InlineVocabulary):
                 vocabularies[name] = {"values": vocabulary.values}
             else:
-                vocabulary.entries.write.parquet((folder / f"{name}.parquet").path)
-                vocabularies[name] = {"size": vocabulary.size}
+                vocabularies[name] = {"table": f"{name}.parquet"}
+                vocabulary.table(folder.spark).write.parquet((folder / f"{name}.parquet").path)
         settings = {
             "scalings": {name: asdict(scaling) for name, scaling in self.scaler.columns.items()},
             "vocabularies": vocabularies,
@@ -121,7 +122,7 @@ class Preprocessor:
         def vocabulary(name: str, stored: dict) -> Vocabulary:
             if "values" in stored:
                 return InlineVocabulary(tuple(stored["values"]))
-            return TableVocabulary(folder.spark.read.parquet((folder / f"{name}.parquet").path), stored["size"])
+            return TableVocabulary(Lookup.of(folder.spark.read.parquet((folder / stored["table"]).path)))
 
         return cls(
             Scaler({name: Scaling(**scaling) for name, scaling in settings["scalings"].items()}),

@@ -142,7 +142,8 @@ def split_summary(df: DataFrame, label: str | None = None, by: Sequence[str] = (
 
 def _cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(feature, whole, number, text, n): how often each value occurs, in the one slot that fits its type."""
-    empty = {slot: F.lit(None).cast(kind) for slot, kind in (("whole", "bigint"), ("number", "double"), ("text", "string"))}
+    slot_types = {"whole": "bigint", "number": "double", "text": "string"}
+    empty = {slot: F.lit(None).cast(kind) for slot, kind in slot_types.items()}
 
     def cell(name: str) -> Column:
         data_type = df.schema[name].dataType

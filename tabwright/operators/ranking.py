@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, computed_once
 from tabwright.functions.hashing import DEFAULT_SEED, random_fraction
 from tabwright.operators.joins import null_safe_join
 from tabwright.runtime import materialize_measured, task_count
 
-MIN_ROWS_PER_SLICE = 100_000
+MIN_ROWS_PER_SLICE = 60_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
+MIN_SAMPLES = 2048
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -51,7 +52,7 @@ def running_totals(
     carried = _other_slices(sliced.filter(next_to_cut), by, amounts)
 
     sums = [f"{name}_{kind}" for name in amounts for kind in ("running", "total")]
-    local = _sum_within_slices(sliced, by, order, amounts)
+    local = _sum_within_slices(sliced.repartitionById(slices, "_slice"), by, order, amounts)
     return null_safe_join(local, F.broadcast(carried), [*by, "_slice"], "left").select(
         *df.columns, *[(F.col(name) + F.coalesce(f"_other_{name}", F.lit(0))).alias(name) for name in sums]
     )
@@ -59,7 +60,7 @@ def running_totals(
 
 def _cut_points(df: DataFrame, key: Column, rows: int, slices: int) -> Column:
     """A constant, sorted array of up to ``slices - 1`` keys, from a sample sized by the slice count."""
-    wanted = slices * SAMPLES_PER_SLICE
+    wanted = max(MIN_SAMPLES, slices * SAMPLES_PER_SLICE)
     keys = df.select(key.alias("key"))
     sample = keys.filter(random_fraction(["key"], DEFAULT_SEED, "slices") < wanted / rows)
     ordered = [row[0] for row in sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()]
@@ -73,7 +74,7 @@ def _with_slice(df: DataFrame, key: Column, cuts: Column, slices: int) -> DataFr
     for bit in reversed(range((slices - 1).bit_length())):
         ahead = F.col("_slice") + 2**bit
         df = df.withColumn("_slice", F.when(F.get(cuts, ahead - 1) <= F.col("_key"), ahead).otherwise(F.col("_slice")))
-    return df.drop("_key")
+    return df.withColumn("_slice", computed_once(F.col("_slice"))).drop("_key")
 
 
 def _sum_within_slices(

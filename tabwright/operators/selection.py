@@ -94,4 +94,7 @@ def _ranked(group: Hashable, histogram: Iterable[tuple], first_rank: int) -> lis
 
 
 def _holding(bins: Sequence[_Bin], rank: int) -> _Bin:
-    return bins[bisect_right(bins, rank, key=lambda bin: bin.first_rank) - 1]
+    """The narrowest known bin around a rank. A bin's first and last ranks are its bounds themselves."""
+    bin = bins[bisect_right(bins, rank, key=lambda bin: bin.first_rank) - 1]
+    bounds = {bin.first_rank: bin.low, bin.first_rank + bin.size - 1: bin.high}
+    return _Bin(bin.group, bounds[rank], bounds[rank], rank, 1) if rank in bounds else bin

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.literals import array_literal
-from tabwright.operators.joins import attach
+from tabwright.operators.joins import Lookup, attach
 from tabwright.operators.ranking import number_rows
-from tabwright.runtime import materialize_measured, small_table
+from tabwright.runtime import small_table
 
 MAX_INLINE_VALUES = 512
 
@@ -50,11 +50,14 @@ class InlineVocabulary:
 class TableVocabulary:
     """A vocabulary of any size, with the methods of :class:`InlineVocabulary`. ``keys`` identify a row."""
 
-    entries: DataFrame
-    size: int
+    entries: Lookup
+
+    @property
+    def size(self) -> int:
+        return self.entries.rows
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self.entries
+        return self.entries.table
 
     def encode(self, df: DataFrame, keys: Sequence[str], value: Column, output: str) -> DataFrame:
         lookup = self.entries.select(F.col("value").alias("_value"), F.col("code").alias(output))
@@ -81,7 +84,7 @@ def learn_vocabularies(df: DataFrame, inline_limit: int = MAX_INLINE_VALUES) ->
         return {name: learn_vocabulary(df.select(name), inline_limit) for name in df.columns}
     numbered = number_rows(df.toDF("value").distinct(), [], [F.col("value").isNull(), "value"], "position")
     entries = numbered.select((F.col("position") - 1).cast("int").alias("code"), "value")
-    return {df.columns[0]: TableVocabulary(*materialize_measured(entries))}
+    return {df.columns[0]: TableVocabulary(Lookup.of(entries))}
 
 
 def learn_vocabulary(values: DataFrame, inline_limit: int = MAX_INLINE_VALUES) -> Vocabulary:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.literals import array_literal
+from tabwright.functions.numbers import rounded_ratio
 from tabwright.operators.audit import false_negative_counts, flag_suspects, label_agreement, label_votes, worst_first
 from tabwright.plans.clusters import indicator_points, panel_points
 from tabwright.runtime import collect_bounded, in_parallel, materialize, small_table
@@ -116,14 +117,16 @@ def indicator_label_audit(
 def _audit(points: Points, seed: int) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The rows with the audit columns for two k-means clusters, and the reports that every audit stores."""
     family, axes = in_parallel(
-        points.frame.sparkSession, lambda: KMeansFamily.fit(points, [2], seed=seed), lambda: PrincipalAxes.fit(points, 2)
+        points.frame.sparkSession,
+        lambda: KMeansFamily.fit(points, [2], seed=seed),
+        lambda: PrincipalAxes.fit(points, 2),
     )
     clustered = points.frame.select("*", family.cluster(2).alias("cluster"), *axes.coordinates())
     votes = materialize(label_votes(clustered, "cluster", "label"))
-    reports = {
-        "label_shares.csv": votes.select("cluster", "label", "n", "share"),
-        "label_agreement.csv": label_agreement(votes, "label").withColumn("n_suspects", F.col("n") - F.col("n_agree")),
-    }
+    agreement = label_agreement(votes, "label").withColumns(
+        {"pct": rounded_ratio("n_agree", "n", digits=2, percent=True), "n_suspects": F.col("n") - F.col("n_agree")}
+    )
+    reports = {"label_shares.csv": votes.select("cluster", "label", "n", "share"), "label_agreement.csv": agreement}
     return flag_suspects(clustered, points.keys, votes, "cluster", "label"), reports
 
 

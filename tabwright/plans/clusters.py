@@ -40,6 +40,11 @@ def panel_elbow_curve(spark: SparkSession, source: str, *, seed: int = DEFAULT_S
     return KMeansFamily.fit(panel_points(spark, source), ELBOW_COUNTS, settle=(), seed=seed).elbow_curve(spark)
 
 
+def indicator_elbow_curve(spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """K-means inertia and cluster sizes of the indicator samples for one to ten clusters."""
+    return KMeansFamily.fit(indicator_points(spark, source), ELBOW_COUNTS, settle=(), seed=seed).elbow_curve(spark)
+
+
 def panel_pca_variance(spark: SparkSession, source: str, *, components: int = 3) -> DataFrame:
     """How much variance the panel's leading principal components explain, and what they are made of."""
     return PrincipalAxes.fit(panel_points(spark, source), components).loadings()
@@ -133,6 +138,7 @@ def _density_reports(density: DensityClusters) -> dict[str, DataFrame]:
 
 JOBS = (
     panel_elbow_curve,
+    indicator_elbow_curve,
     panel_pca_variance,
     panel_radius_pairs,
     indicator_neighbor_graph,

@@ -26,6 +26,11 @@ def finance_csv_ingest(spark: SparkSession, source: str, output: str | None = No
     return _ingest(spark, source, output, "finance", strict=True)
 
 
+def passenger_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The passenger feed as a typed table. Unreadable numbers are null, and overlong records are set aside."""
+    return _ingest(spark, source, output, "passengers", strict=False)
+
+
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """Each feed's column types and modelling roles, inferred from all its records rather than a sample."""
     is_record, name = F.col("record_no") > 0, F.col("column_name")
@@ -54,4 +59,4 @@ def _ingest(spark: SparkSession, source: str, output: str | None, feed: str, str
     return load(folder / f"{feed}_records.parquet", accepted.schema)
 
 
-JOBS = (catalog_csv_ingest, finance_csv_ingest, csv_schema_inference)
+JOBS = (catalog_csv_ingest, finance_csv_ingest, passenger_csv_ingest, csv_schema_inference)

@@ -127,7 +127,11 @@ def panel_upsert(spark: SparkSession, source: str, output: str | None = None) ->
     filings = read_table(spark, source, "finance_filings")
     changes = _stored_accounts(filings.filter(F.col("anio").isNotNull()))
     undated = load(rejected, filings.schema).union(filings.filter(F.col("anio").isNull())).distinct()
-    in_parallel(spark, lambda: upsert(stored, changes, UNIT_AND_YEAR, FILING_ORDER, "anio"), lambda: store(undated, rejected))
+    in_parallel(
+        spark,
+        lambda: upsert(stored, changes, UNIT_AND_YEAR, FILING_ORDER, part="anio"),
+        lambda: store(undated, rejected),
+    )
     return load(stored, changes.schema).drop("filed_at")
 
 

@@ -142,9 +142,8 @@ def survival_classifier_search(
     with logistic_data(train, MEASURES, "survived", max(SURVIVAL_DEGREES), fold, FOLDS) as data:
         if not data.has_both_classes:
             raise ValueError("The training passengers must include both survivors and victims.")
-        scores = dict(zip(tried, data.cross_validate(tried)))
-        best = max(scores, key=scores.get)
-        model = data.fit(best)
+        search = data.search(tried)
+    best, model = search.best, search.model
 
     deliver(spark, output, {"decision_grid.parquet": classify(model, even_grid(spark, value_ranges(train, MEASURES)))})
     return threshold_metrics(classify(model, test).withColumnRenamed("survived", "label")).select(
@@ -152,7 +151,7 @@ def survival_classifier_search(
         F.col("n").alias("n_test"),
         F.lit(best.degree).alias("degree"),
         F.lit(best.strength).alias("c"),
-        F.lit(scores[best]).alias("cv_accuracy"),
+        F.lit(search.accuracies[best]).alias("cv_accuracy"),
         "accuracy",
         "f1",
         *CONFUSION_COUNTS,

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.numbers import finite, log_transform
 from tabwright.operators.distributions import histograms
-from tabwright.operators.encoding import appearance_codes
-from tabwright.operators.joins import attach
+from tabwright.operators.encoding import code_by_appearance
 from tabwright.operators.outliers import fit_fences, outlier_cells, outlier_counts, remove_outliers
 from tabwright.operators.polynomial import polynomial_features
 from tabwright.operators.profiling import column_modes, correlation_matrix, summary_table
@@ -43,11 +42,11 @@ def trim_passengers(passengers: DataFrame) -> DataFrame:
 
 def encode_passengers(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with ``sex_male``, ``embarked_label`` and ``embarked_bits``, and the table of port codes."""
-    filled = passengers.fillna({"embarked": "Missing"}).withColumn("sex_male", F.col("sex").eqNullSafe("male").cast("int"))
-    ports = appearance_codes(filled, "embarked", "passenger_id").select(
-        "embarked", F.col("code").cast("int").alias("embarked_label"), F.col("bits").alias("embarked_bits")
+    coded, ports = code_by_appearance(passengers.fillna({"embarked": "Missing"}), "passenger_id", "embarked")
+    encoded = coded.withColumnsRenamed({"code": "embarked_label", "bits": "embarked_bits"}).withColumns(
+        {"embarked_label": F.col("embarked_label").cast("int"), "sex_male": F.col("sex").eqNullSafe("male").cast("int")}
     )
-    return attach(filled, ports, ["embarked"], KEYS), ports
+    return encoded, ports
 
 
 def passenger_summary_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -66,6 +65,11 @@ def passenger_iqr_outliers(spark: SparkSession, source: str) -> DataFrame:
     return outlier_cells(passengers, fit_fences(passengers, MEASURES), KEYS)
 
 
+def passenger_trimmed_preview(spark: SparkSession, source: str, *, rows: int = 5) -> DataFrame:
+    """The first passengers that are left after trimming outliers, to check the trimming at a glance."""
+    return trim_passengers(_passengers(spark, source)).drop("fare_log").orderBy(*KEYS).limit(rows)
+
+
 def passenger_histograms(spark: SparkSession, source: str) -> DataFrame:
     """Histograms of age, fare and log fare after trimming outliers."""
     return _histograms(trim_passengers(_passengers(spark, source)))
@@ -142,12 +146,14 @@ def passenger_explore_encode(spark: SparkSession, source: str, output: str | Non
             "percentiles.csv": lambda: percentile_table(passengers, MEASURES, REPORTED_PERCENTILES),
             "outlier_counts.csv": outlier_counts(passengers, fences),
             "first_outliers.csv": outliers.filter(F.col("position") <= OUTLIERS_SHOWN),
-            "port_codes.csv": ports.withColumn("embarked_bits", F.array_join("embarked_bits", "")),
+            "port_codes.csv": ports,
             "correlations.csv": lambda: correlation_matrix(encoded, ENCODED),
             "histograms.csv": lambda: _histograms(trimmed),
         },
     )
-    return scaler.transform(encoded).select(*KEYS, *NUMERIC, "sex_male", *ports.columns, *scaler.outputs, "fare_log")
+    return scaler.transform(encoded).select(
+        *KEYS, *NUMERIC, "sex_male", "embarked", "embarked_label", "embarked_bits", *scaler.outputs, "fare_log"
+    )
 
 
 def _histograms(trimmed: DataFrame) -> DataFrame:
@@ -158,6 +164,7 @@ JOBS = (
     passenger_summary_stats,
     passenger_modes,
     passenger_iqr_outliers,
+    passenger_trimmed_preview,
     passenger_histograms,
     passenger_survival_correlations,
     passenger_scatter_sample,

@@ -31,23 +31,25 @@ def _trimmed(table: str, column: str) -> str:
 
 
 _ENCODED = f"""
-WITH cleaned AS (SELECT * REPLACE ({finite("age")} AS age, {finite("fare")} AS fare,
-    coalesce(embarked, 'Missing') AS embarked) FROM ship_passengers),
+WITH cleaned AS (SELECT * REPLACE ({finite("age")} AS age, {finite("fare")} AS fare) FROM ship_passengers),
 by_age AS {_trimmed("cleaned", "age")},
 by_fare AS {_trimmed("by_age", "fare")},
+filled AS (SELECT * REPLACE (coalesce(embarked, 'Missing') AS embarked) FROM by_fare),
 ports AS (
     SELECT embarked, (row_number() OVER (ORDER BY min(passenger_id)) - 1)::INT AS embarked_label, count(*) OVER () AS k
-    FROM by_fare GROUP BY embarked
+    FROM filled GROUP BY embarked
 ), encoded AS (
     SELECT passenger_id, survived, age, fare, (sex IS NOT DISTINCT FROM 'male')::INT AS sex_male,
         embarked, embarked_label, {bit_list("embarked_label", "k")} AS embarked_bits,
         (age - avg(age) OVER ()) / coalesce(nullif(stddev_pop(age) OVER (), 0), 1) AS age_scaled,
         (fare - avg(fare) OVER ()) / coalesce(nullif(stddev_pop(fare) OVER (), 0), 1) AS fare_scaled,
         ln(if(fare > -1, 1 + fare, NULL)) AS fare_log
-    FROM by_fare JOIN ports USING (embarked)
+    FROM filled JOIN ports USING (embarked)
 )
 """
 
+PASSENGER_TRIMMED_PREVIEW = f"{_ENCODED} SELECT * FROM by_fare ORDER BY passenger_id LIMIT 5"
+
 PASSENGER_EXPLORE_ENCODE = f"{_ENCODED} SELECT * FROM encoded"
 
 PASSENGER_HISTOGRAMS = f"{_ENCODED} SELECT * FROM ({histograms(cells('encoded', ['age', 'fare', 'fare_log']), '20')})"

@@ -14,7 +14,7 @@ from tabwright.models.training import training_set
 from tabwright.operators.preprocessing import Preprocessor
 from tabwright.operators.sampling import balance_report, balanced_draw, three_way_split
 from tabwright.plans.catalog import CATEGORICAL, KEYS, NUMERIC, catalog_points, clean_catalog, read_merged
-from tabwright.runtime import in_parallel, materialize, small_table
+from tabwright.runtime import in_parallel, materialize, small_table, use_all_cores
 from tabwright.sources.tables import deliver
 from tabwright.spatial.kmeans import KMeansFamily, name_clusters
 
@@ -82,7 +82,8 @@ def catalog_segment_classify(
             lambda: Forest.fit(train, trees, seed),
             lambda: OneVsRestBoosting.fit(train, Boosting(trees, depth=3, seed=seed)),
         )
-    scored = boosted.predict(forest.predict(preprocessor.vectorize(rows, KEYS), "forest_segment"), "boosted_segment")
+    vectors = preprocessor.vectorize(use_all_cores(rows), KEYS)
+    scored = boosted.predict(forest.predict(vectors, "forest_segment"), "boosted_segment")
     result = materialize(scored.select(*KEYS, "split", "segment", "balanced", "forest_segment", "boosted_segment"))
 
     predictions, by = _predictions_to_judge(result), ["model", "split"]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import computed_once
 from tabwright.functions.text import primary_tag, split_tags
 from tabwright.operators.distributions import density_curves, histograms
-from tabwright.operators.encoding import appearance_codes, encode_tags, keep_known_tags, learn_tags
-from tabwright.operators.joins import attach
+from tabwright.operators.encoding import code_by_appearance, encode_tags, keep_known_tags, learn_tags
 from tabwright.operators.profiling import approximate_distinct_counts, value_counts
 from tabwright.sources.tables import deliver, read_table
 
@@ -25,7 +24,7 @@ def catalog_value_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def catalog_distinct_counts_approx(spark: SparkSession, source: str) -> DataFrame:
-    """About how many different values each text column has, to judge an encoder's width before fitting it."""
+    """About how many different values each text column has, to gauge an encoder's width before fitting it."""
     titles = _titles(spark, source)
     return approximate_distinct_counts(titles, [name for name, kind in titles.dtypes if kind == "string"])
 
@@ -52,16 +51,17 @@ def catalog_filter_rare_genres(
     common = learn_tags(titles, "genres", min_count)
     filtered, has_genres = keep_known_tags(titles, KEYS, "genres", common), F.size("genres") > 0
     losses = filtered.agg(F.count("*").alias("n_titles"), F.count_if(~has_genres).alias("n_titles_lost"))
-    deliver(spark, output, {"kept_genres.parquet": common.table(spark).toDF("genre_id", "genre"), "titles_lost.csv": losses})
+    kept = common.table(spark).toDF("genre_id", "genre")
+    deliver(spark, output, {"kept_genres.parquet": kept, "titles_lost.csv": losses})
     return filtered.filter(has_genres)
 
 
 def director_binary_codes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Directors coded in order of first appearance and spelled in bits. Stores the mapping."""
     titles = _titles(spark, source).select(*KEYS, "director").fillna({"director": "Missing"})
-    codes = appearance_codes(titles, "director", "show_id")
-    deliver(spark, output, {"director_codes.parquet": codes.select("director", "code")})
-    return attach(titles, codes, ["director"], KEYS)
+    coded, mapping = code_by_appearance(titles, "show_id", "director")
+    deliver(spark, output, {"director_codes.parquet": mapping})
+    return coded
 
 
 def rating_auto_histograms(spark: SparkSession, source: str) -> DataFrame:

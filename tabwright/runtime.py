@@ -50,11 +50,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
-    """Materialize ``df`` and, in the same pass, compute an aggregate of it; by default its row count."""
+def materialize_measured(df: DataFrame, *measures: Column) -> tuple:
+    """The materialized ``df``, followed by aggregates of it taken in the same pass; by default its row count."""
     observation = Observation()
-    stored = materialize(df.observe(observation, (F.count("*") if measure is None else measure).alias("measure")))
-    return stored, observation.get["measure"] or 0
+    named = {f"measure{i}": measure for i, measure in enumerate(measures or [F.count("*")])}
+    stored = materialize(df.observe(observation, *[measure.alias(name) for name, measure in named.items()]))
+    observed = observation.get
+    return stored, *[observed[name] or 0 for name in named]
 
 
 @contextmanager
@@ -88,6 +90,12 @@ def task_count(spark: SparkSession, rows: int, least: int = 25_000, most: int =
     return max(1, busy_cores, math.ceil(rows / most))
 
 
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Ahead of costly per-row work, spread a stored table that has fewer partitions than there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

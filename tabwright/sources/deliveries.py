@@ -7,7 +7,7 @@ in parallel, in the JVM, and in streams as well as in batch.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from tabwright.functions.columns import computed_once
 from tabwright.functions.literals import array_literal
@@ -73,7 +73,7 @@ def overlong() -> Column:
     return F.size("fields") > F.size("header")
 
 
-def named_field(name: str) -> Column:
+def named_field(name: Column | str) -> Column:
     """A record's text under a header name; null if the file lacks the column or the record is short."""
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
@@ -82,30 +82,36 @@ def type_records(records: DataFrame, schema: StructType, strict: bool) -> DataFr
     """Give records the columns of ``schema`` and a ``reason`` for rejection, null if they are accepted.
 
     Overlong records are always rejected. An unreadable number rejects its record if ``strict``, and is null
-    otherwise. Infinities count as missing.
+    otherwise. Infinities count as missing. Columns of one type are parsed as one array: spelled out singly, a
+    wide schema generates a method too long for the JVM to compile.
     """
-    texts = {field.name: _field_text(field) for field in schema}
-    typed = records.withColumns({field.name: _parse(texts[field.name], field) for field in schema})
+    columns, unreadable = {}, []
+    for number, data_type in enumerate(dict.fromkeys(field.dataType for field in schema)):
+        names = [field.name for field in schema if field.dataType == data_type]
+        listed, texts, values = array_literal(names, "string"), f"_texts{number}", f"_values{number}"
+        records = records.withColumn(texts, _field_texts(listed, data_type))
+        records = records.withColumn(values, _parse(texts, data_type))
+        columns |= {name: F.get(values, slot).alias(name) for slot, name in enumerate(names)}
+        failed = F.zip_with(texts, values, lambda text, value: text.isNotNull() & value.isNull())
+        unreadable.append(F.zip_with(failed, listed, F.when))
+
     reason = F.when(overlong(), "more fields than the header has")
     if strict:
-        for field in schema:
-            if not isinstance(field.dataType, StringType):
-                unreadable = F.col(field.name).isNull() & texts[field.name].isNotNull()
-                reason = reason.when(unreadable, f"{field.name} is not a valid {field.dataType.simpleString()}")
-    return typed.select("file_id", "record_no", "record", *schema.names, reason.alias("reason"))
+        reason = reason.otherwise(F.concat(F.lit("unreadable "), F.nullif(F.concat_ws(", ", *unreadable), F.lit(""))))
+    return records.select("file_id", "record_no", "record", *map(columns.get, schema.names), reason.alias("reason"))
 
 
-def _field_text(field: StructField) -> Column:
-    text = named_field(field.name)
-    return null_if_missing(text, INFINITIES) if isinstance(field.dataType, DoubleType) else text
+def _field_texts(names: Column, data_type: DataType) -> Column:
+    texts = F.transform(names, named_field)
+    return F.transform(texts, lambda t: null_if_missing(t, INFINITIES)) if isinstance(data_type, DoubleType) else texts
 
 
-def _parse(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        return to_integer(text, field.dataType.simpleString())
-    if isinstance(field.dataType, DoubleType):
-        return finite(to_number(text))
-    return text.try_cast(field.dataType)
+def _parse(texts: str, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        return F.transform(texts, lambda text: to_integer(text, data_type.simpleString()))
+    if isinstance(data_type, DoubleType):
+        return F.transform(F.transform(texts, to_number), finite)
+    return F.transform(texts, lambda text: text.try_cast(data_type))
 
 
 def _split_fields(record: Column) -> Column:

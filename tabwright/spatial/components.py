@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.arrays import Arrays, concatenate, map_arrays
-from tabwright.operators.joins import attach
-from tabwright.runtime import materialize, materialize_measured
+from tabwright.operators.joins import Lookup, attach
+from tabwright.runtime import materialize_measured
 
 MAX_EDGES_PER_TASK = 2_000_000
 
@@ -19,19 +19,19 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     Each level merges the nodes that pick the same lowest-hash neighbour (Lacki, Mirrokni and Wlodarczyk, 2018),
     which shrinks even a chain by a constant factor, until the remaining edges fit into one task.
     """
-    proper = edges.filter(F.col("a") != F.col("b"))
-    edges, count = materialize_measured(proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+    undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    edges, count = materialize_measured(undirected.filter(F.col("a") != F.col("b")).distinct())
     if count <= max_edges_per_task:
         return map_arrays(edges.coalesce(1), _components_in_task, "node bigint, component bigint")
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     lowest = F.least(*[F.struct(F.xxhash64(F.lit(level), end).alias("hash"), F.col(end).alias("id")) for end in "ab"])
-    leaders = materialize(ends.groupBy("node").agg(F.min(lowest)["id"].alias("leader")))
+    leaders = Lookup.of(ends.groupBy("node").agg(F.min(lowest)["id"].alias("leader")))
     for end, other in ("ab", "ba"):
-        moved = attach(edges, leaders.withColumnRenamed("node", end), [end], [other])
+        moved = attach(edges, leaders.select(F.col("node").alias(end), "leader"), [end], [other])
         edges = moved.select(F.col("leader").alias(end), other).distinct()
     merged = connected_components(edges, max_edges_per_task, level + 1).withColumnRenamed("node", "leader")
-    resolved = attach(leaders, merged, ["leader"], ["node"])
+    resolved = attach(leaders.table, merged, ["leader"], ["node"])
     return resolved.select("node", F.coalesce("component", "leader").alias("component"))
 
 

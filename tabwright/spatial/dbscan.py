@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_fraction
 from tabwright.operators.arrays import Arrays, map_arrays, take
-from tabwright.operators.joins import attach
+from tabwright.operators.joins import Lookup, attach
 from tabwright.operators.ranking import number_rows
 from tabwright.runtime import materialize, materialize_measured
 from tabwright.spatial.components import connected_components
@@ -39,7 +39,7 @@ class DensityClusters:
     """The outcome per distinct point: ``sites`` has (point, weight, is_core, cluster)."""
 
     points: Points
-    sites: DataFrame
+    sites: Lookup
 
     def label_rows(self, output: str) -> DataFrame:
         """The points' table with each row's cluster."""
@@ -50,7 +50,7 @@ class DensityClusters:
     def sizes(self) -> DataFrame:
         """(cluster, n, n_core) in rows, noise included."""
         core_rows = F.when(F.col("is_core"), F.col("weight")).otherwise(0)
-        return self.sites.groupBy("cluster").agg(F.sum("weight").alias("n"), F.sum(core_rows).alias("n_core"))
+        return self.sites.table.groupBy("cluster").agg(F.sum("weight").alias("n"), F.sum(core_rows).alias("n_core"))
 
     def summary(self) -> DataFrame:
         """One row: the numbers of clusters and of core, border and noise rows, and the most cores in a cluster."""
@@ -101,7 +101,7 @@ class DensityIndex:
         cores = attach(cores, clusters, ["component"], ["id"])
         outcome = ["point", "weight", "is_core", "cluster"]
         others = _assign_borders(recounted.filter(~F.col("is_core")), cores)
-        return DensityClusters(self.points, materialize(cores.select(*outcome).union(others.select(*outcome))))
+        return DensityClusters(self.points, Lookup.of(cores.select(*outcome).union(others.select(*outcome))))
 
     def _cluster_within_blocks(self, eps: float, min_samples: int) -> DataFrame:
         """Sites with ``is_core`` and ``component`` as far as their own block can tell."""
@@ -130,12 +130,13 @@ class DensityIndex:
 
         def report(hosts: Arrays, guests: Arrays) -> Arrays:
             guest_rows, host_rows = true_cells(tiling.space.within(guests["point"], hosts["point"], eps))
-            found = {"id": guests["id"][guest_rows], "neighbor": hosts["id"][host_rows], "rows": hosts["weight"][host_rows]}
-            return take(found, np.arange(len(guest_rows)) - np.searchsorted(guest_rows, guest_rows) < min_samples)
+            among_first = np.arange(len(guest_rows)) - np.searchsorted(guest_rows, guest_rows) < min_samples
+            found = take(hosts, host_rows[among_first])
+            return {"id": guests["id"][guest_rows[among_first]], "neighbor": found["id"], "rows": found["weight"]}
 
         undecided = placed.filter(~F.col("is_core")).drop("is_core")
         visitors = map_arrays(undecided.drop("component"), set_out, _SITE)
-        contacts = tiling.meet(placed.select(*visitors.columns), visitors, report, "id bigint, neighbor bigint, rows bigint")
+        contacts = tiling.meet(placed, visitors, report, "id bigint, neighbor bigint, rows bigint")
         verdicts = contacts.groupBy("id").agg(
             (F.sum("rows") >= min_samples).alias("is_core"),
             F.slice(F.collect_list("neighbor"), 1, min_samples).alias("neighbors"),
@@ -196,7 +197,7 @@ class DensityIndex:
             a, b = np.unique([guests["component"][guest_rows], names[which]], axis=1)
             return {"a": a, "b": b}
 
-        links = self.tiling.meet(cores.select(*visitors.columns), visitors, link, "a bigint, b bigint")
+        links = self.tiling.meet(cores, visitors, link, "a bigint, b bigint")
         renames = connected_components(links).toDF("component", "merged")
         merged = attach(cores, renames, ["component"], ["id"])
         return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")

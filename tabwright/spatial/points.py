@@ -82,7 +82,9 @@ class Points:
         """The rows whose numbers are all finite, standardised and encoded over those rows."""
         rows = complete_rows(df, numeric)
         preprocessor = Preprocessor.fit(rows, numeric, categorical)
-        return cls(preprocessor.transform(rows, keys), keys, preprocessor)
+        # Nothing is missing here. Declaring so spares every distance its null checks and keeps the code compact.
+        never_null = {name: F.coalesce(name, F.lit(0.0)) for name in preprocessor.scaler.outputs}
+        return cls(preprocessor.transform(rows, keys).withColumns(never_null), keys, preprocessor)
 
     def with_single_key(self, name: str) -> "Points":
         """The same points under one integer key, which numbers them in the order of their present keys."""

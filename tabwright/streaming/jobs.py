@@ -20,7 +20,9 @@ from tabwright.sources.tables import load, output_location, read_table, store_pa
 from tabwright.streaming.runner import FILES_PER_BATCH, catch_up, maintain_summary, read_table_stream
 
 SECONDS_PER_DAY = 86_400
-MATCH_SCHEMA = "show_id bigint, rating_id bigint, title_base string, release_year int, imdb_score double, imdb_votes double"
+MATCH_SCHEMA = (
+    "show_id bigint, rating_id bigint, title_base string, release_year int, imdb_score double, imdb_votes double"
+)
 SCORE_SCHEMA = "filing_id bigint, unit_id bigint, anio int, prob double, predicted int"
 
 

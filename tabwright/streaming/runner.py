@@ -16,7 +16,8 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_bat
     table = Location(spark, folder) / f"{name}.parquet"
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
     watched = table if table.is_folder() else Location(spark, folder) / f"{name}.{{parquet}}"
-    return spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch).parquet(watched.path)
+    reader = spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(watched.path)
 
 
 def catch_up(

@@ -23,7 +23,11 @@ def encoded_catalog(source) -> tuple[pd.DataFrame, np.ndarray]:
 def test_merge_matches_loosely_written_titles_and_years(spark):
     catalog_keys = {1: ("\tÉl Río\N{NO-BREAK SPACE}", 2019), 2: ("El Rio", 2019), 3: (None, None), 4: ("a  b", 2000)}
     rating_keys = {
-        11: ("éL RÍO", " 2019.0 "), 12: ("él río\n", "2019"), 13: ("él río", "2019d"), 14: (" ", "?"), 15: ("a b", "2000"),
+        11: ("éL RÍO", " 2019.0 "),
+        12: ("él río\n", "2019"),
+        13: ("él río", "2019d"),
+        14: (" ", "?"),
+        15: ("a b", "2000"),
     }
     shows = [(i, "Movie", title, None, None, year, None, None, None) for i, (title, year) in catalog_keys.items()]
     ratings = [(i, title, "MOVIE", None, year, None, float("nan"), 1.0) for i, (title, year) in rating_keys.items()]
@@ -73,6 +77,13 @@ def test_distinct_count_estimates(spark, source):
         assert n == rows[feature].count() and n_distinct == pytest.approx(rows[feature].nunique(), rel=0.03)
 
 
+def test_scatter_sample(spark, source):
+    rows = run_sql(source, PREPARED_CATALOG_WITHOUT_SPLIT).to_pandas()
+    sample = collected(catalog_maps.catalog_scatter_sample(spark, source, size=50))
+    assert len(sample.merge(rows)) == len(sample.drop_duplicates(list(KEYS))) == len(sample)
+    assert sample.type_base.value_counts().to_dict() == rows.type_base.value_counts().clip(upper=50).to_dict()
+
+
 def test_pca_projection(spark, source):
     rows, points = encoded_catalog(source)
     result = collected(catalog_maps.catalog_pca_projection(spark, source), *KEYS)
@@ -84,7 +95,8 @@ def test_approximate_neighbors_are_nearly_all_true_ones(spark, tables):
     rows, points = encoded_catalog(tables)
     row_of = {key: number for number, key in enumerate(zip(rows.show_id, rows.rating_id))}
     graph = collected(catalog_maps.catalog_neighbor_graph_approx(spark, tables), *KEYS, "position")
-    neighbors = np.reshape([row_of[key] for key in zip(graph.neighbor_show_id, graph.neighbor_rating_id)], (len(rows), 15))
+    named = zip(graph.neighbor_show_id, graph.neighbor_rating_id)
+    neighbors = np.reshape([row_of[key] for key in named], (len(rows), 15))
     assert all(len({row, *others}) == 16 for row, others in enumerate(neighbors))
     true, reported = brute_force.distance_matrix(points), graph.distance.to_numpy().reshape(neighbors.shape)
     np.testing.assert_allclose(reported, np.take_along_axis(true, neighbors, axis=1), atol=1e-9)

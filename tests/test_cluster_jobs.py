@@ -19,9 +19,12 @@ def indicator_rows(source):
     return rows, brute_force.standardize(rows[list(INDICATOR_MEASURES)])
 
 
-def test_elbow_curve(spark, source):
-    _, points = panel_rows(source)
-    curve = collected(clusters.panel_elbow_curve(spark, source), "k")
+@pytest.mark.parametrize(
+    ("job", "read"), [(clusters.panel_elbow_curve, panel_rows), (clusters.indicator_elbow_curve, indicator_rows)]
+)
+def test_elbow_curve(spark, source, job, read):
+    _, points = read(source)
+    curve = collected(job(spark, source), "k")
     assert curve.k.tolist() == list(range(1, 11))
     assert curve.inertia[0] == pytest.approx(points.size) and curve.inertia.is_monotonic_decreasing
     for k, n, inertia, sizes in curve.itertuples(index=False):
@@ -32,7 +35,7 @@ def test_elbow_curve(spark, source):
 
 def test_pca_variance(spark, source):
     _, axes, shares = brute_force.principal_axes(panel_rows(source)[1], 3)
-    expected = [(i + 1, PANEL_MEASURES[j], float(loading), float(shares[i])) for (i, j), loading in np.ndenumerate(axes)]
+    expected = [(i + 1, PANEL_MEASURES[j], float(value), float(shares[i])) for (i, j), value in np.ndenumerate(axes)]
     assert_same_rows(clusters.panel_pca_variance(spark, source), expected)
 
 
@@ -68,7 +71,10 @@ def test_cluster_exploration(spark, tables, tmp_path, job, read, ks, density):
 
 @pytest.mark.parametrize(
     ("job", "read", "dimensions", "density"),
-    [(clusters.panel_density_map, panel_rows, 2, (3.0, 3)), (clusters.indicator_density_map, indicator_rows, 3, (1.5, 5))],
+    [
+        (clusters.panel_density_map, panel_rows, 2, (3.0, 3)),
+        (clusters.indicator_density_map, indicator_rows, 3, (1.5, 5)),
+    ],
 )
 def test_density_map(spark, source, tmp_path, job, read, dimensions, density):
     rows, points = read(source)

@@ -38,7 +38,8 @@ def test_ranking_metrics(spark, rows, roc_auc, pr_auc):
 
 
 def test_certain_mistakes_have_a_finite_log_loss(spark):
-    assert_same_rows(levels(spark, [(0, 1.0), (1, 0.0)]).report().select("brier", "log_loss"), [(1.0, 52 * math.log(2))])
+    report = levels(spark, [(0, 1.0), (1, 0.0)]).report()
+    assert_same_rows(report.select("brier", "log_loss"), [(1.0, 52 * math.log(2))])
 
 
 def test_estimated_auc_is_within_its_error(spark, source):
@@ -91,6 +92,7 @@ def test_models_that_publish_the_same_figure_are_ranked_by_name(spark):
 
 
 def test_figures_equal_up_to_noise_share_a_rank(spark):
-    rows = [("a", "valid", 0.1 + 0.2), ("b", "valid", 0.3), ("c", "valid", 0.2), ("d", "train", 0.9), ("e", "test", 1.0)]
+    rows = [("a", "valid", 0.1 + 0.2), ("b", "valid", 0.3), ("c", "valid", 0.2)]
+    rows += [("d", "train", 0.9), ("e", "test", 1.0)]
     compared = compare_models(small_table(spark, rows, "model string, split string, accuracy double"), ["accuracy"])
     assert dict(tuples(compared.select("model", "valid_rank"))) == {"a": 1, "b": 1, "c": 3, "d": None}

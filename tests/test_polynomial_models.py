@@ -64,8 +64,9 @@ def test_prediction_curves(spark, source):
     features, fare = standardize(powers(rows.age, 4)), rows.fare.to_numpy()
     np.testing.assert_allclose(result.age, np.linspace(rows.age.min(), rows.age.max(), 200))
     grid = standardize(powers(result.age, 4), powers(rows.age, 4))
-    np.testing.assert_allclose(result.ridge_fare, fare.mean() + grid @ brute_force.ridge(features, fare, 0.1), atol=1e-6)
-    np.testing.assert_allclose(result.lasso_fare, fare.mean() + grid @ brute_force.lasso(features, fare, 0.1)[1], atol=1e-6)
+    ridge, (_, lasso) = brute_force.ridge(features, fare, 0.1), brute_force.lasso(features, fare, 0.1)
+    np.testing.assert_allclose(result.ridge_fare, fare.mean() + grid @ ridge, atol=1e-6)
+    np.testing.assert_allclose(result.lasso_fare, fare.mean() + grid @ lasso, atol=1e-6)
 
 
 def test_regression_search_reports_what_its_winners_do_on_held_out_rows(spark, tables, tmp_path):
@@ -138,7 +139,7 @@ def test_logistic_cross_validation_standardises_within_each_fold(spark):
         return ((log_odds > 0) == y[held_out]).mean()
 
     with logistic_data(df, ["x"], "y", 3, F.col("fold"), 3) as data:
-        scores = data.cross_validate(candidates)
+        scores = list(data.search(candidates).accuracies.values())
     assert scores == pytest.approx([np.mean([accuracy(c, fold == f) for f in range(3)]) for c in candidates])
 
 
@@ -147,7 +148,8 @@ def test_classifier_search(spark, tables, tmp_path):
     (winner,) = collected(jobs.survival_classifier_search(spark, tables, str(tmp_path))).itertuples()
     features = standardize(quadratic_terms(rows))
     weights = brute_force.logistic(features, rows.survived.to_numpy(), 1.0)
-    assert winner.accuracy == pytest.approx(((weights[0] + features @ weights[1:] > 0) == rows.survived).mean(), abs=0.04)
+    quadratic_accuracy = ((weights[0] + features @ weights[1:] > 0) == rows.survived).mean()
+    assert winner.accuracy == pytest.approx(quadratic_accuracy, abs=0.04)
     assert winner.tn + winner.fp + winner.fn + winner.tp == winner.n_test == -(-len(rows) // 5)
     assert winner.n_train + winner.n_test == len(rows)
     assert (winner.degree, winner.c) in random_candidates(jobs.SURVIVAL_DEGREES)

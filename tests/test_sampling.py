@@ -20,7 +20,13 @@ def split_sizes(df) -> tuple[int, int, int]:
 
 @pytest.mark.parametrize(
     ("n", "sizes"),
-    [(0, (0, 0, 0)), (1, (0, 0, 1)), (15, (9, 3, 3)), (2207, (1324, 441, 442)), (1_000_001, (600_000, 200_000, 200_001))],
+    [
+        (0, (0, 0, 0)),
+        (1, (0, 0, 1)),
+        (15, (9, 3, 3)),
+        (2207, (1324, 441, 442)),
+        (1_000_001, (600_000, 200_000, 200_001)),
+    ],
 )
 def test_three_way_sizes_without_a_shuffle(spark, n, sizes):
     split = three_way_split(spark.range(n), ["id"])

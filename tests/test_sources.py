@@ -14,7 +14,7 @@ from tabwright.plans.panel_sql import PANEL_UPSERT
 from tabwright.runtime import small_table
 from tabwright.sources.csv_tables import MISSING_MARKERS, read_csv, write_csv
 from tabwright.sources.deliveries import split_records, type_records
-from tabwright.sources.schemas import TABLES, feed_schema
+from tabwright.sources.schemas import PANEL_MEASURES, TABLES, feed_schema
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import load, read_table, store, store_parts
 from tabwright.sources.versions import current_paths, new_version
@@ -79,29 +79,33 @@ def test_each_delivered_file_is_read_under_its_own_header(spark):
         [(0, 7, 1.5, None), (0, None, None, None), (0, None, 2.0, None), (1, None, -5.0, None)],
     )
     assert dict(tuples(typed.dropna(subset="reason").groupBy("reason").count())) == {
-        "more fields than the header has": 1, "x is not a valid double": 3, "n is not a valid int": 2,
+        "more fields than the header has": 1, "unreadable x": 3, "unreadable n": 2,
     }
 
 
-def test_catalog_ingest(spark, tables, tmp_path):
-    accepted, overlong = delivered_records(read_input(tables, "csv_files"), "catalog")
-    expected = [
-        (file_id, *[parse_integer(record[c]) if c == "release_year" else record[c] for c in feed_schema("catalog").names])
-        for file_id, record in accepted
-    ]
-    assert_same_rows(feeds.catalog_csv_ingest(spark, tables, str(tmp_path)), expected)
-    assert sorted(read_output(tmp_path, "catalog_rejects.parquet").file_id) == sorted(overlong)
+def typed_values(feed: str, record: dict) -> list:
+    parsers = {"string": lambda text: text, "double": parse_decimal, "int": parse_integer, "bigint": parse_integer}
+    return [parsers[field.dataType.simpleString()](record[field.name]) for field in feed_schema(feed)]
+
+
+@pytest.mark.parametrize(
+    ("feed", "job"), [("catalog", feeds.catalog_csv_ingest), ("passengers", feeds.passenger_csv_ingest)]
+)
+def test_lenient_ingest(spark, tables, tmp_path, feed, job):
+    accepted, overlong = delivered_records(read_input(tables, "csv_files"), feed)
+    expected = [(file_id, *typed_values(feed, record)) for file_id, record in accepted]
+    assert_same_rows(job(spark, tables, str(tmp_path)), expected)
+    assert sorted(read_output(tmp_path, f"{feed}_rejects.parquet").file_id) == sorted(overlong)
 
 
 def test_finance_ingest_from_a_table_and_from_a_folder(spark, tables, tmp_path):
     files = read_input(tables, "csv_files")
     accepted, overlong = delivered_records(files, "finance")
-    parsers = {"string": lambda text: text, "double": parse_decimal, "int": parse_integer, "bigint": parse_integer}
     expected = []
     for file_id, record in accepted:
-        texts = [None if text in ("inf", "-inf") and name not in ("unit_id", "anio", "label") else text for name, text in record.items()]
-        values = [parsers[field.dataType.simpleString()](text) for field, text in zip(feed_schema("finance"), texts)]
-        if values.count(None) == texts.count(None):
+        values = typed_values("finance", record)
+        n_infinite = sum(record[name] in ("inf", "-inf") for name in PANEL_MEASURES)
+        if values.count(None) == list(record.values()).count(None) + n_infinite:
             expected.append((file_id, *values))
     assert_same_rows(feeds.finance_csv_ingest(spark, tables, str(tmp_path)), expected)
     assert len(read_output(tmp_path, "finance_rejects.parquet")) == len(accepted) + len(overlong) - len(expected)
@@ -154,7 +158,7 @@ def test_a_write_in_parts_replaces_only_those_parts(spark, tmp_path):
 
 def test_upsert_ignores_batching_order_and_repeats(spark, tables, tmp_path):
     filings, output = read_table(spark, tables, "finance_filings"), tmp_path / "output"
-    batches = [filings.filter("month(filed_at) > 1"), filings.filter("month(filed_at) <= 1"), filings.filter("anio = 2024")]
+    batches = [filings.filter(rule) for rule in ("month(filed_at) > 1", "month(filed_at) <= 1", "anio = 2024")]
     for number, batch in enumerate(batches):
         batch.write.parquet(f"{tmp_path}/{number}/finance_filings.parquet")
     read_table(spark, tables, "finance_panel").write.parquet(f"{tmp_path}/0/finance_panel.parquet")
@@ -163,5 +167,5 @@ def test_upsert_ignores_batching_order_and_repeats(spark, tables, tmp_path):
 
     assert_matches_sql(result, tables, PANEL_UPSERT)
     assert len(read_output(output, "rejected_filings.parquet")) == filings.filter("anio IS NULL").distinct().count()
-    rewritten = [path for path in current_paths(Location(spark, f"{output}/current_panel.parquet")) if "v000004" in path]
-    assert [path.rsplit("=")[-1] for path in rewritten] == ["2024"]
+    parts = current_paths(Location(spark, f"{output}/current_panel.parquet"))
+    assert [path.rsplit("=")[-1] for path in parts if "v000004" in path] == ["2024"]

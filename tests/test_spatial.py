@@ -72,7 +72,8 @@ def test_neighbors_with_categories_equal_those_of_the_dense_form(spark):
     assert_same_rows(nearest_neighbors(points, 6, block_rows=25), expected)
 
     approximate = collected(nearest_neighbors(points, 6, slack=0.5, block_rows=25), "id", "position")
-    assert (approximate.distance <= 1.5 * np.array(expected)[:, 3] + 1e-9).all()
+    found, true = approximate.distance.to_numpy().reshape(-1, 6), np.array(expected)[:, 3].reshape(-1, 6)
+    assert (found <= 1.5 * true + 1e-9).all() and (found <= true[:, -1:] + 1e-9).mean() > 0.95
 
 
 def test_results_stay_exact_beyond_the_limit_on_tiles(spark, monkeypatch):
@@ -93,8 +94,8 @@ def test_dbscan_equals_brute_force(spark, block_rows, eps, min_samples):
     found = index.dbscan(eps, min_samples)
     clusters, is_core = brute_force.dbscan(awkward_cloud(), eps, min_samples)
     assert collected(found.label_rows("cluster"), "id").cluster.tolist() == clusters.tolist()
-    noise = clusters < 0
-    counts = (clusters.max() + 1, is_core.sum(), (~is_core & ~noise).sum(), noise.sum(), np.bincount(clusters[is_core]).max())
+    noise, cores_per_cluster = clusters < 0, np.bincount(clusters[is_core])
+    counts = (len(cores_per_cluster), is_core.sum(), (~is_core & ~noise).sum(), noise.sum(), cores_per_cluster.max())
     assert tuples(found.summary()) == [counts]
 
 

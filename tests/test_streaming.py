@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_same_rows, read_input
 
 @pytest.fixture
 def run_in_instalments(spark, tables, tmp_path, monkeypatch):
-    """Deliver a table as three files, latest rows first. The first run dies just after writing its batch."""
+    """Deliver a table as three interleaved files. The first run dies just after writing its batch."""
 
     def run(job, streamed: str, static: tuple[str, ...] = (), **options):
         source, output = tmp_path / "source", str(tmp_path / "output")
@@ -23,7 +23,8 @@ def run_in_instalments(spark, tables, tmp_path, monkeypatch):
         table = pq.read_table(f"{tables}/{streamed}.parquet")
 
         def arrive(number: int) -> None:
-            pq.write_table(table.take(np.arange(len(table))[::-1][number::3]), source / f"{streamed}.parquet/{number}.parquet")
+            rows = np.arange(len(table))[::-1][number::3]
+            pq.write_table(table.take(rows), source / f"{streamed}.parquet/{number}.parquet")
 
         def catch_up_and_die(stream, location, write_batch, *mode):
             def write_and_die(batch, number):

@@ -48,7 +48,8 @@ def test_decision_trees_describe_their_rows_and_split_well(spark, source):
             here = reaching.pop(node.node_id)
             totals = weights[here].sum(axis=0)
             assert node.n_rows == here.sum() > 0
-            assert [node.weight_0, node.weight_1, node.gini] == pytest.approx([*totals, impurity(*totals) / totals.sum()])
+            assert [node.weight_0, node.weight_1] == pytest.approx(totals)
+            assert node.gini == pytest.approx(impurity(*totals) / totals.sum())
             assert node.predicted == (totals[1] > totals[0] + 1e-9)
             children = [here]
             if node.feature is not None:
