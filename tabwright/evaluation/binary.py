@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tabwright.functions.numbers import ratio
 from tabwright.operators.joins import attach
@@ -137,7 +138,8 @@ def _mark_coarse_bins(bins: DataFrame, by: Sequence[str], roc_error: float, pr_e
 
 def rounded_report(report: DataFrame) -> DataFrame:
     """A report for publication: prevalence to 3 decimals and metrics to 4, halves to even."""
-    return report.withColumns({"prevalencia": F.bround("prevalencia", 3), **{m: F.bround(m, 4) for m in METRICS}})
+    digits = {"prevalencia": 3, **dict.fromkeys(METRICS, 4)}
+    return report.withColumns({name: F.bround(name, d).cast(DecimalType(10, d)) for name, d in digits.items()})
 
 
 def _class_counts() -> list[Column]:

@@ -51,8 +51,8 @@ class Boosting:
         rounds first; the result is the same, because a shorter fit is a prefix of a longer one.
         """
         spark = train.rows.sparkSession
-        first_try = min(self.rounds, 2 * patience + math.isqrt(train.n) // 2)
-        for rounds in sorted({first_try, self.rounds}):
+        short = 2 * patience + math.isqrt(train.n) // 4
+        for rounds in (short, self.rounds) if 2 * short <= self.rounds else (self.rounds,):
             model = replace(self, rounds=rounds).fit(train)
             valid_losses = model.log_losses(valid)
             best = best_round(valid_losses, patience)

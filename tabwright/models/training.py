@@ -1,8 +1,7 @@
 """Handing rows to MLlib's tree learners, and reading their trees back as tables."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.util import MLWritable
@@ -11,32 +10,28 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_order
 from tabwright.operators.preprocessing import Preprocessor
-from tabwright.runtime import cached, scratch_folder, shared_folder
+from tabwright.runtime import materialize, scratch_folder
 
 MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``n`` cached rows of (order, features, label), and the preprocessor that made the features."""
+    """``n`` rows of (order, features, label), and the preprocessor that made the features."""
 
     rows: DataFrame
     n: int
     preprocessor: Preprocessor
 
-
-@contextmanager
-def training_set(df: DataFrame, keys: Sequence[str], label: str, preprocessor: Preprocessor) -> Iterator[TrainingSet]:
-    """Vectorize ``df`` for one or more fits."""
-    # Boosting checkpoints its running predictions, but only if the session has somewhere to put them.
-    shared_folder(df.sparkSession)
-    n = df.count()
-    if not n:
-        raise ValueError("There are no labelled rows to train on.")
-    shuffled = arrange(df.withColumn("order", random_order(keys, DEFAULT_SEED, "training")), n)
-    vectors = preprocessor.vectorize(shuffled, keys).select("order", "features", F.col(label).alias("label"))
-    with cached(vectors) as rows:
-        yield TrainingSet(rows, n, preprocessor)
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], label: str, preprocessor: Preprocessor) -> "TrainingSet":
+        """Vectorize ``df`` once, for any number of fits that each launch hundreds of jobs on it."""
+        n = df.count()
+        if not n:
+            raise ValueError("There are no labelled rows to train on.")
+        shuffled = arrange(df.withColumn("order", random_order(keys, DEFAULT_SEED, "training")), n)
+        vectors = preprocessor.vectorize(shuffled, keys).select("order", "features", F.col(label).alias("label"))
+        return cls(materialize(vectors), n, preprocessor)
 
 
 def arrange(rows: DataFrame, n: int, rows_worth_a_task: int = 6000) -> DataFrame:

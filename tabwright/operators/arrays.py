@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tabwright.runtime import cached
+from tabwright.runtime import cached, use_all_cores
 
 Arrays = dict[str, np.ndarray]
 
@@ -82,18 +82,16 @@ class PackedRows:
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[Column | str]) -> "PackedRows":
-        """Pack the given non-null columns. Input in fewer partitions than there are cores is spread out."""
+        """Pack the given non-null columns of a stored table."""
         rows = df.select(F.array(*columns).cast("array<double>").alias("row"))
-        partitions, cores = rows.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
-        if partitions < cores:
-            rows, partitions = rows.repartition(cores), cores
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, ROWS_PER_MATRIX):
                     yield _packed(to_arrays(batch.slice(start, ROWS_PER_MATRIX))["row"])
 
-        return cls(rows.mapInArrow(pack, _PACKED), len(columns), partitions)
+        partitions = max(rows.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+        return cls(use_all_cores(rows).mapInArrow(pack, _PACKED), len(columns), partitions)
 
     @contextmanager
     def cached(self) -> Iterator["PackedRows"]:

@@ -1,9 +1,9 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows. Null keys match each other."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType
@@ -50,16 +50,17 @@ def salted_join(
 def _shares(sides: Sequence[DataFrame], bucket: Column, min_rows: int) -> dict[int, list[int]]:
     """For each side that has an overfull bucket, the number of shares of every bucket."""
     tagged = [side.select(F.lit(number).alias("side"), bucket.alias("bucket")) for number, side in enumerate(sides)]
-    counts = [[0] * KEY_BUCKETS for _ in sides]
+    counts = np.zeros((2, KEY_BUCKETS))
     for side, number, rows in union_all(*tagged).groupBy("side", "bucket").count().collect():
-        counts[side][number] = rows
-    tasks = min(int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions")), KEY_BUCKETS // 8)
-    shares = {}
-    for side, sizes in enumerate(counts):
-        fair = max(min_rows, sum(sizes) / (2 * tasks))
-        if max(sizes) > fair:
-            shares[side] = [max(1, math.ceil(size / fair)) for size in sizes]
-    return shares
+        counts[side, number] = rows
+    pieces = min(4 * int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions")), KEY_BUCKETS // 4)
+    fair = max(min_rows, counts.sum() / pieces)
+    shares = np.maximum(1, np.ceil(counts / fair))
+    # A key that is busy on both sides multiplies. What its bucket holds beyond the usual estimates its pairs.
+    pairs = np.maximum(0, counts - np.median(counts, axis=1, keepdims=True)).prod(axis=0)
+    shortfall = np.minimum(pieces, pairs / fair) / shares.prod(axis=0)
+    shares[counts.argmax(axis=0), np.arange(KEY_BUCKETS)] *= np.maximum(1, np.ceil(shortfall))
+    return {side: shares[side].astype(int).tolist() for side in range(len(sides)) if shares[side].max() > 1}
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -17,7 +17,7 @@ from tabwright.operators.joins import null_safe_join
 from tabwright.runtime import materialize_measured, task_count
 
 MIN_ROWS_PER_SLICE = 60_000
-MAX_SLICES = 20_000
+MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 32
 MIN_SAMPLES = 2048
 
@@ -42,7 +42,7 @@ def running_totals(
     stored, rows = materialize_measured(df)
     slices = min(MAX_SLICES, task_count(df.sparkSession, rows, least=min_rows_per_slice))
     if slices == 1:
-        return stored.withColumn("_slice", F.lit(0)).transform(_sum_within_slices, by, order, amounts).drop("_slice")
+        return _sum_within_slices(stored.withColumn("_slice", F.lit(0)), by, order, amounts).drop("_slice")
 
     group = F.struct(F.lit(0).alias("_all"), *by)
     key = F.struct(group.alias("group"), *[as_column(c).alias(f"order{i}") for i, c in enumerate(order)])

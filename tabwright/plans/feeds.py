@@ -7,7 +7,7 @@ table ``csv_files``, which holds a whole file per row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.runtime import cached
+from tabwright.runtime import materialize
 from tabwright.sources.csv_tables import infer_types
 from tabwright.sources.deliveries import overlong, read_deliveries, split_lines, split_records, type_records
 from tabwright.sources.schemas import feed_schema
@@ -52,10 +52,10 @@ def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
 def _ingest(spark: SparkSession, source: str, output: str | None, feed: str, strict: bool) -> DataFrame:
     schema = feed_schema(feed)
     records = split_records(read_deliveries(spark, source).filter(F.col("feed") == feed))
-    with cached(type_records(records, schema, strict)) as typed:
-        accepted = typed.filter(F.col("reason").isNull()).select("file_id", *schema.names)
-        rejected = typed.filter(F.col("reason").isNotNull()).select("file_id", "record_no", "record", "reason")
-        folder = deliver(spark, output, {f"{feed}_records.parquet": accepted, f"{feed}_rejects.parquet": rejected})
+    typed = materialize(type_records(records, schema, strict))
+    accepted = typed.filter(F.col("reason").isNull()).select("file_id", *schema.names)
+    rejected = typed.filter(F.col("reason").isNotNull()).select("file_id", "record_no", "record", "reason")
+    folder = deliver(spark, output, {f"{feed}_records.parquet": accepted, f"{feed}_rejects.parquet": rejected})
     return load(folder / f"{feed}_records.parquet", accepted.schema)
 
 

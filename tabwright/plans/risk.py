@@ -1,7 +1,6 @@
 """Financial-risk classifiers trained on the finance panel."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from tabwright.evaluation.comparison import compare_to_baseline, rank_models
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.models.boosting import BoostedClassifier, Boosting
 from tabwright.models.decision_trees import balanced_trees
-from tabwright.models.training import TrainingSet, training_set
+from tabwright.models.training import TrainingSet
 from tabwright.operators.relational import union_all
 from tabwright.operators.sampling import stratified_split
 from tabwright.operators.scaling import fit_median_imputer
@@ -33,9 +32,9 @@ def risk_boosting_early_stop(
     Stores the model cut at its best round.
     """
     rows = stratified_split(_labelled_panel(spark, source), KEYS, "label", seed=seed)
-    with _unscaled_training_set(_only(rows, "train")) as train:
-        valid = train.preprocessor.vectorize(_only(rows, "valid"), KEYS)
-        model, curve = Boosting(rounds, seed=seed).fit_with_early_stop(train, valid)
+    train = _unscaled_training_set(_only(rows, "train"))
+    valid = train.preprocessor.vectorize(_only(rows, "valid"), KEYS)
+    model, curve = Boosting(rounds, seed=seed).fit_with_early_stop(train, valid)
     with new_version(output_location(spark, output) / "early_stop_model") as folder:
         model.save(folder)
     return curve
@@ -43,14 +42,12 @@ def risk_boosting_early_stop(
 
 def risk_feature_importance(spark: SparkSession, source: str, *, rounds: int = 100) -> DataFrame:
     """The features that drive a boosted risk model, by mean gain and by number of splits."""
-    with _unscaled_training_set(_labelled_panel(spark, source)) as train:
-        return Boosting(rounds).fit(train).feature_importance(spark)
+    return Boosting(rounds).fit(_unscaled_training_set(_labelled_panel(spark, source))).feature_importance(spark)
 
 
 def risk_decision_trees(spark: SparkSession, source: str) -> DataFrame:
     """Financial risk explained by class-balanced decision trees of depth 2, 3 and 4, as node tables."""
-    with _unscaled_training_set(_labelled_panel(spark, source)) as train:
-        return balanced_trees(train)
+    return balanced_trees(_unscaled_training_set(_labelled_panel(spark, source)))
 
 
 def filing_risk_scoring(spark: SparkSession, source: str, output: str | None = None, *, rounds: int = 100) -> DataFrame:
@@ -65,8 +62,7 @@ def stored_risk_model(spark: SparkSession, source: str, folder: Location, rounds
     home = folder / "risk_model"
     if paths := current_paths(home):
         return BoostedClassifier.load(Location(spark, paths[0]))
-    with _unscaled_training_set(_labelled_panel(spark, source)) as train:
-        model = Boosting(rounds, min_leaf_rows=MIN_LEAF_ROWS).fit(train)
+    model = Boosting(rounds, min_leaf_rows=MIN_LEAF_ROWS).fit(_unscaled_training_set(_labelled_panel(spark, source)))
     with new_version(home) as version:
         model.save(version)
     return model
@@ -82,19 +78,17 @@ def risk_model_report(
     """
     baseline = read_table(spark, source, "baseline_metrics")
     rows = stratified_split(_labelled_panel(spark, source), KEYS, "label", seed=seed)
-    preprocessor = fit_accounts_preprocessor(_only(rows, "train"))
-    valid = preprocessor.vectorize(_only(rows, "valid"), KEYS)
-    with training_set(_only(rows, "train"), KEYS, "label", preprocessor) as train:
-        (early_stop, _), full, trees = in_parallel(
-            spark,
-            lambda: Boosting(rounds, seed=seed).fit_with_early_stop(train, valid),
-            lambda: Boosting(rounds, min_leaf_rows=MIN_LEAF_ROWS, seed=seed).fit(train),
-            lambda: balanced_trees(train),
-        )
+    train = TrainingSet.of(_only(rows, "train"), KEYS, "label", fit_accounts_preprocessor(_only(rows, "train")))
+    valid = train.preprocessor.vectorize(_only(rows, "valid"), KEYS)
+    (early_stop, _), full, trees = in_parallel(
+        spark,
+        lambda: Boosting(rounds, seed=seed).fit_with_early_stop(train, valid),
+        lambda: Boosting(rounds, min_leaf_rows=MIN_LEAF_ROWS, seed=seed).fit(train),
+        lambda: balanced_trees(train),
+    )
 
     models = {"early_stop": early_stop, "full": full}
-    scores = _per_model(models, [model.score(rows, KEYS) for model in models.values()])
-    levels = ScoreLevels.of(scores, ["model", "split"])
+    levels = ScoreLevels.of(_per_model(models, lambda model: model.score(rows, KEYS)), ["model", "split"])
     report, on_test = materialize(levels.report()), F.col("split") == "test"
     deliver(
         spark,
@@ -105,7 +99,7 @@ def risk_model_report(
             "model_ranking.csv": rank_models(report.filter(on_test).select("model", "roc_auc")),
             "test_roc_curves.parquet": levels.roc_curve().filter(on_test),
             "test_pr_curves.parquet": levels.pr_curve().filter(on_test),
-            "top_features.csv": lambda: _per_model(models, [m.feature_importance(spark) for m in models.values()]),
+            "top_features.csv": lambda: _per_model(models, lambda model: model.feature_importance(spark)),
             "decision_trees.csv": trees,
         },
     )
@@ -120,12 +114,12 @@ def _only(rows: DataFrame, split: str) -> DataFrame:
     return rows.filter(F.col("split") == split).drop("split")
 
 
-def _unscaled_training_set(accounts: DataFrame) -> AbstractContextManager[TrainingSet]:
-    return training_set(accounts, KEYS, "label", fit_accounts_preprocessor(accounts, fit_median_imputer))
+def _unscaled_training_set(accounts: DataFrame) -> TrainingSet:
+    return TrainingSet.of(accounts, KEYS, "label", fit_accounts_preprocessor(accounts, fit_median_imputer))
 
 
-def _per_model(names: Sequence[str], tables: Sequence[DataFrame]) -> DataFrame:
-    return union_all(*[table.select(F.lit(name).alias("model"), "*") for name, table in zip(names, tables)])
+def _per_model(models: dict[str, BoostedClassifier], table_of: Callable[[BoostedClassifier], DataFrame]) -> DataFrame:
+    return union_all(*[table_of(model).select(F.lit(name).alias("model"), "*") for name, model in models.items()])
 
 
 JOBS = (risk_boosting_early_stop, risk_feature_importance, risk_decision_trees, filing_risk_scoring, risk_model_report)

@@ -10,7 +10,7 @@ from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.literals import array_literal
 from tabwright.models.boosting import Boosting
 from tabwright.models.ensembles import Forest, OneVsRestBoosting
-from tabwright.models.training import training_set
+from tabwright.models.training import TrainingSet
 from tabwright.operators.preprocessing import Preprocessor
 from tabwright.operators.sampling import balance_report, balanced_draw, three_way_split
 from tabwright.plans.catalog import CATEGORICAL, KEYS, NUMERIC, catalog_points, clean_catalog, read_merged
@@ -76,12 +76,12 @@ def catalog_segment_classify(
     rows = rows.withColumn("balanced", in_train & balanced_draw(rows.filter(in_train), KEYS, "segment", seed))
 
     preprocessor = Preprocessor.fit(rows.filter("balanced"), NUMERIC, CATEGORICAL)
-    with training_set(rows.filter("balanced"), KEYS, "segment", preprocessor) as train:
-        forest, boosted = in_parallel(
-            spark,
-            lambda: Forest.fit(train, trees, seed),
-            lambda: OneVsRestBoosting.fit(train, Boosting(trees, depth=3, seed=seed)),
-        )
+    train = TrainingSet.of(rows.filter("balanced"), KEYS, "segment", preprocessor)
+    forest, boosted = in_parallel(
+        spark,
+        lambda: Forest.fit(train, trees, seed),
+        lambda: OneVsRestBoosting.fit(train, Boosting(trees, depth=3, seed=seed)),
+    )
     vectors = preprocessor.vectorize(use_all_cores(rows), KEYS)
     scored = boosted.predict(forest.predict(vectors, "forest_segment"), "boosted_segment")
     result = materialize(scored.select(*KEYS, "split", "segment", "balanced", "forest_segment", "boosted_segment"))

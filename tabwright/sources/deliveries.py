@@ -16,6 +16,8 @@ from tabwright.sources.csv_tables import INFINITIES, MISSING_MARKERS, null_if_mi
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import read_table
 
+RECORDS_KEPT_TOGETHER = 256
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -50,7 +52,8 @@ def split_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty CSV line, the header being ``record_no`` 0.
 
     ``header`` lists the file's column names, ``record`` is the line as delivered, and ``fields`` holds its
-    unquoted values with missing markers as null.
+    unquoted values with missing markers as null. Lines are dealt out before their fields are parsed, which is
+    most of the work, so that one long file does not hold up a task.
     """
     text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
     markers = array_literal(MISSING_MARKERS, "string")
@@ -59,6 +62,7 @@ def split_lines(files: DataFrame) -> DataFrame:
         files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), ""))
         .withColumn("header", computed_once(_split_fields(F.get("lines", 0))))
         .select("file_id", "feed", "header", F.posexplode("lines").alias("record_no", "record"))
+        .repartition("file_id", F.floor(F.col("record_no") / RECORDS_KEPT_TOGETHER))
         .withColumn("fields", computed_once(fields))
     )
 

@@ -20,10 +20,9 @@ from tabwright.spatial.points import Points
 
 CORESET_ROWS = 2048
 MAX_PASSES = 300
-# A run stops when moving its centres lowers the inertia by less than this share: enough to compare runs...
-COMPARABLE = 3e-4
-# ...and enough for nearly every row to lie nearest the mean of its own cluster.
-SETTLED = 5e-6
+# A run stops when moving its centres lowers the inertia by less than a share: small enough to compare runs,
+# for nearly every row to lie nearest the mean of its own cluster, or for no row to have changed cluster.
+COMPARABLE, SETTLED, UNCHANGED = 3e-4, 5e-6, 1e-27
 
 Tally = Callable[[Sequence[np.ndarray]], np.ndarray]
 
@@ -69,7 +68,7 @@ def nearest_centre(points: Points, centres: np.ndarray) -> Column:
 def kmeans_from(points: Points, centres: np.ndarray, max_passes: int = MAX_PASSES) -> Clustering:
     """Lloyd's algorithm from given centres until no row changes cluster. A centre without rows stays."""
     with _packed(points, DEFAULT_SEED).cached() as rows:
-        (clustering,) = _lloyd([centres], _full_tally(points, rows), 0.0, max_passes=max_passes)
+        (clustering,) = _lloyd([centres], _full_tally(points, rows), UNCHANGED, max_passes=max_passes)
     return clustering
 
 

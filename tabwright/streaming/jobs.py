@@ -14,7 +14,7 @@ from tabwright.operators.relational import long_numbers
 from tabwright.plans.catalog import merge_catalog
 from tabwright.plans.passengers import NUMERIC as PASSENGER_NUMBERS
 from tabwright.plans.risk import FILING_KEYS, stored_risk_model
-from tabwright.runtime import cached, small_table
+from tabwright.runtime import materialize_measured, small_table
 from tabwright.sources.deliveries import named_field, overlong, split_records
 from tabwright.sources.tables import load, output_location, read_table, store_parts
 from tabwright.streaming.runner import FILES_PER_BATCH, catch_up, maintain_summary, read_table_stream
@@ -93,11 +93,10 @@ def stream_filing_risk_scores(
     model = stored_risk_model(spark, source, folder, rounds)
 
     def append(filings: DataFrame, batch_no: int) -> None:
-        with cached(filings.distinct()) as arrived:
-            lowest, highest = arrived.agg(F.min("filing_id"), F.max("filing_id")).first()
-            done = load(scores, schema).filter(F.col("filing_id").between(lowest, highest))
-            new = arrived.join(done, "filing_id", "left_anti")
-            store_parts(model.score(new, FILING_KEYS).select(*schema.names), scores, F.lit(batch_no))
+        arrived, lowest, highest = materialize_measured(filings.distinct(), F.min("filing_id"), F.max("filing_id"))
+        done = load(scores, schema).filter(F.col("filing_id").between(lowest, highest))
+        new = arrived.join(done, "filing_id", "left_anti")
+        store_parts(model.score(new, FILING_KEYS).select(*schema.names), scores, F.lit(batch_no))
 
     catch_up(read_table_stream(spark, source, "finance_filings", files_per_batch), scores, append)
     return load(scores, schema)

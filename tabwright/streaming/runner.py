@@ -1,6 +1,7 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from tabwright.sources.storage import Location
 from tabwright.sources.tables import load, store
 
 FILES_PER_BATCH = 1000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -28,13 +30,9 @@ def catch_up(
     A batch that was interrupted is given to ``write_batch`` again under the same number, so writing it twice
     must have the same effect as writing it once.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{table.path}.progress")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
+    with _one_state_partition_per_core(stream.sparkSession) if output_mode == "complete" else nullcontext():
+        query = writer.start(checkpointLocation=f"{table.path}.progress")
     try:
         query.awaitTermination()
     finally:
@@ -45,3 +43,14 @@ def maintain_summary(aggregate: DataFrame, table: Location) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate with few groups, and return its rows."""
     catch_up(aggregate, table, lambda groups, _: store(groups.repartition(1), table), "complete")
     return load(table, aggregate.schema)
+
+
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream takes its number of state stores from the session when it starts, and commits each every batch."""
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -21,7 +21,8 @@ def test_threshold_metrics_as_published(spark):
     rows = [(0, 0.5)] * 6 + [(0, 0.9)] * 2 + [(1, 0.1)] * 5 + [(1, 0.6)] * 3
     report = rounded_report(levels(spark, rows).report())
     assert tuples(report.select("tn", "fp", "fn", "tp")) == [(6, 2, 5, 3)]
-    assert tuples(report.select("accuracy", "precision", "recall", "f1")) == [(0.5625, 0.6, 0.375, 0.4615)]
+    (published,) = tuples(report.select("prevalencia", "accuracy", "precision", "recall", "f1"))
+    assert list(map(str, published)) == ["0.500", "0.5625", "0.6000", "0.3750", "0.4615"]
 
 
 @pytest.mark.parametrize(
