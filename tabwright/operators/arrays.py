@@ -1,8 +1,9 @@
 """NumPy inside tasks, for the few steps that are matrix arithmetic rather than column expressions."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tabwright.runtime import cached, use_all_cores
 
 Arrays = dict[str, np.ndarray]
 
+ROWS_PER_BATCH = 8192
 ROWS_PER_MATRIX = 2048
 MAX_COLLECTED_PARTIALS = 256
 _PACKED = StructType([StructField("values", BinaryType())])
@@ -23,15 +25,23 @@ _PACKED = StructType([StructField("values", BinaryType())])
 def map_arrays(df: DataFrame, kernel: Callable[[Iterator[Arrays]], Iterator[Arrays]], schema: str) -> DataFrame:
     """Stream each partition through ``kernel`` as batches of arrays by column name.
 
-    Columns hold no nulls. An array column has equally long rows and is seen as a matrix.
+    Columns hold no nulls. An array column has equally long rows and is seen as a matrix. The kernel may yield
+    pieces of any size; small ones are gathered before they go back to the JVM.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
         for arrays in kernel(to_arrays(batch) for batch in batches if batch.num_rows):
             if length(arrays):
-                yield to_batch(arrays, arrow_schema)
+                waiting.append(arrays)
+                rows += length(arrays)
+            if rows >= ROWS_PER_BATCH:
+                yield to_batch(concatenate(waiting), arrow_schema)
+                waiting, rows = [], 0
+        if waiting:
+            yield to_batch(concatenate(waiting), arrow_schema)
 
     return df.mapInArrow(run, struct)
 
@@ -72,6 +82,23 @@ def concatenate(pieces: Sequence[Arrays]) -> Arrays:
     return {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
 
 
+def runs(batches: Iterable[Arrays], column: str) -> Iterator[tuple[int, Iterator[Arrays]]]:
+    """Regroup batches that are sorted by ``column`` into one stream of pieces per value."""
+
+    def pieces() -> Iterator[Arrays]:
+        for batch in batches:
+            edges = [0, *(np.flatnonzero(np.diff(batch[column])) + 1), length(batch)]
+            yield from (take(batch, slice(start, stop)) for start, stop in pairwise(edges) if start < stop)
+
+    return groupby(pieces(), key=lambda piece: int(piece[column][0]))
+
+
+def in_steps(batches: Iterable[Arrays], rows: int = 256) -> Iterator[Arrays]:
+    """The same rows in pieces small enough for their distance matrix to stay in the processor's cache."""
+    for batch in batches:
+        yield from (take(batch, slice(start, start + rows)) for start in range(0, length(batch), rows))
+
+
 @dataclass(frozen=True)
 class PackedRows:
     """Numeric rows packed into small matrices, which iterative fits scan without converting rows each time."""

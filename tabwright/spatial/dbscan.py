@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_fraction
-from tabwright.operators.arrays import Arrays, map_arrays, take
+from tabwright.operators.arrays import Arrays, in_steps, map_arrays, take
 from tabwright.operators.joins import Lookup, attach
 from tabwright.operators.ranking import number_rows
 from tabwright.runtime import materialize, materialize_measured
@@ -128,11 +128,12 @@ class DensityIndex:
             for batch in batches:
                 yield from tiling.reach(batch, eps)
 
-        def report(hosts: Arrays, guests: Arrays) -> Arrays:
-            guest_rows, host_rows = true_cells(tiling.space.within(guests["point"], hosts["point"], eps))
-            among_first = np.arange(len(guest_rows)) - np.searchsorted(guest_rows, guest_rows) < min_samples
-            found = take(hosts, host_rows[among_first])
-            return {"id": guests["id"][guest_rows[among_first]], "neighbor": found["id"], "rows": found["weight"]}
+        def report(hosts: Arrays, visitors: Iterator[Arrays]) -> Iterator[Arrays]:
+            for guests in in_steps(visitors):
+                guest_rows, host_rows = true_cells(tiling.space.within(guests["point"], hosts["point"], eps))
+                among_first = np.arange(len(guest_rows)) - np.searchsorted(guest_rows, guest_rows) < min_samples
+                found = take(hosts, host_rows[among_first])
+                yield {"id": guests["id"][guest_rows[among_first]], "neighbor": found["id"], "rows": found["weight"]}
 
         undecided = placed.filter(~F.col("is_core")).drop("is_core")
         visitors = map_arrays(undecided.drop("component"), set_out, _SITE)
@@ -189,13 +190,14 @@ class DensityIndex:
         """The cores, after joining the components that the visitors find within ``eps`` of each other."""
         space = self.tiling.space
 
-        def link(hosts: Arrays, guests: Arrays) -> Arrays:
-            order = np.argsort(hosts["component"])
-            names, starts = np.unique(hosts["component"][order], return_index=True)
-            near = space.within(guests["point"], hosts["point"][order], eps)
-            guest_rows, which = true_cells(np.logical_or.reduceat(near, starts, axis=1))
-            a, b = np.unique([guests["component"][guest_rows], names[which]], axis=1)
-            return {"a": a, "b": b}
+        def link(residents: Arrays, arrivals: Iterator[Arrays]) -> Iterator[Arrays]:
+            hosts = take(residents, np.argsort(residents["component"]))
+            names, starts = np.unique(hosts["component"], return_index=True)
+            for guests in in_steps(arrivals):
+                near = space.within(guests["point"], hosts["point"], eps)
+                guest_rows, which = true_cells(np.logical_or.reduceat(near, starts, axis=1))
+                a, b = np.unique([guests["component"][guest_rows], names[which]], axis=1)
+                yield {"a": a, "b": b}
 
         links = self.tiling.meet(cores, visitors, link, "a bigint, b bigint")
         renames = connected_components(links).toDF("component", "merged")

@@ -38,23 +38,23 @@ def test_radius_pairs_equal_brute_force(spark):
     cloud = awkward_cloud()[:600]
     distances = brute_force.distance_matrix(cloud)
     expected = [(a, b, float(distances[a, b])) for a, b in np.argwhere(np.triu(distances <= 0.6, 1)).tolist()]
-    assert_same_rows(radius_pairs(as_points(spark, cloud), 0.6, block_rows=30), expected)
+    assert_same_rows(radius_pairs(as_points(spark, cloud), 0.6, cell_rows=8), expected)
 
 
 def test_pairs_exactly_at_the_radius_are_included(spark):
     lattice = np.argwhere(np.ones((12, 12))) + 1e6
-    assert radius_pairs(as_points(spark, lattice), 1.0, block_rows=10).count() == 2 * 12 * 11
+    assert radius_pairs(as_points(spark, lattice), 1.0, cell_rows=4).count() == 2 * 12 * 11
 
 
-@pytest.mark.parametrize("block_rows", [4, 60, 5000])
-def test_nearest_neighbors_equal_brute_force(spark, block_rows):
-    graph = nearest_neighbors(as_points(spark, awkward_cloud()), 5, block_rows=block_rows)
+@pytest.mark.parametrize("cell_rows", [1, 15, 5000])
+def test_nearest_neighbors_equal_brute_force(spark, cell_rows):
+    graph = nearest_neighbors(as_points(spark, awkward_cloud()), 5, cell_rows=cell_rows)
     assert_same_rows(graph, brute_force.nearest_neighbors(awkward_cloud(), 5))
 
 
 def test_equally_near_neighbors_are_ordered_by_id(spark):
     lattice = np.random.default_rng(1).permutation(np.argwhere(np.ones((9, 9)))).astype(float)
-    graph = nearest_neighbors(as_points(spark, lattice), 3, block_rows=12)
+    graph = nearest_neighbors(as_points(spark, lattice), 3, cell_rows=3)
     assert_same_rows(graph, brute_force.nearest_neighbors(lattice, 3))
 
 
@@ -69,9 +69,9 @@ def test_neighbors_with_categories_equal_those_of_the_dense_form(spark):
     numbers, categories = random.normal(size=(500, 2)), random.geometric(0.4, (500, 3))
     expected = brute_force.nearest_neighbors(np.hstack([numbers, one_hot(categories)]), 6)
     points = as_points(spark, numbers, categories)
-    assert_same_rows(nearest_neighbors(points, 6, block_rows=25), expected)
+    assert_same_rows(nearest_neighbors(points, 6, cell_rows=6), expected)
 
-    approximate = collected(nearest_neighbors(points, 6, slack=0.5, block_rows=25), "id", "position")
+    approximate = collected(nearest_neighbors(points, 6, slack=0.5, cell_rows=6), "id", "position")
     found, true = approximate.distance.to_numpy().reshape(-1, 6), np.array(expected)[:, 3].reshape(-1, 6)
     assert (found <= 1.5 * true + 1e-9).all() and (found <= true[:, -1:] + 1e-9).mean() > 0.95
 
@@ -79,7 +79,7 @@ def test_neighbors_with_categories_equal_those_of_the_dense_form(spark):
 def test_results_stay_exact_beyond_the_limit_on_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiling, "MAX_TILES", 4)
     points = as_points(spark, awkward_cloud())
-    assert_same_rows(nearest_neighbors(points, 3, block_rows=16), brute_force.nearest_neighbors(awkward_cloud(), 3))
+    assert_same_rows(nearest_neighbors(points, 3, cell_rows=4), brute_force.nearest_neighbors(awkward_cloud(), 3))
     labelled = collected(DensityIndex.of(points, block_rows=16).dbscan(0.5, 4).label_rows("cluster"), "id")
     assert labelled.cluster.tolist() == brute_force.dbscan(awkward_cloud(), 0.5, 4)[0].tolist()
 
