@@ -1,7 +1,7 @@
 """Fitted values as constants in a plan, so that applying a model needs no join and no Python."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +15,13 @@ def array_literal(values: Iterable[Any], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def look_up(key: Column, values: Mapping[Any, Any], value_type: str) -> Column:
+    """The value that a small constant mapping has for ``key``; null if it has none."""
+    if not values:
+        return F.lit(None).cast(value_type)
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), array_literal(values.values(), value_type)), key)
+
+
 def _double(value: float) -> str:
     return f"({float(value)!r}D)"
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.literals import evenly_spaced, weighted_sum
 from tabwright.operators.polynomial import monomials, polynomial_features
+from tabwright.runtime import task_count
 
 
 class Candidate(NamedTuple):
@@ -69,7 +70,8 @@ def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float
 def even_grid(spark: SparkSession, ranges: Mapping[str, tuple[float, float]], points: int = 200) -> DataFrame:
     """Every combination of ``points`` evenly spaced values per range: ``<name>_no`` and then ``<name>``."""
     steps = {name: F.expr(f"int(id div {points**axis} % {points})") for axis, name in enumerate(ranges)}
-    return spark.range(points ** len(ranges)).select(
+    size = points ** len(ranges)
+    return spark.range(size, numPartitions=task_count(spark, size)).select(
         *[step.alias(f"{name}_no") for name, step in steps.items()],
         *[evenly_spaced(step, *ranges[name], points).alias(name) for name, step in steps.items()],
     )

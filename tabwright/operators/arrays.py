@@ -16,9 +16,10 @@ from tabwright.runtime import cached, use_all_cores
 
 Arrays = dict[str, np.ndarray]
 
-ROWS_PER_BATCH = 8192
+BYTES_PER_BATCH = 2**19
 ROWS_PER_MATRIX = 2048
 MAX_COLLECTED_PARTIALS = 256
+MAX_COLLECTED_BYTES = 256 * 2**20
 _PACKED = StructType([StructField("values", BinaryType())])
 
 
@@ -32,16 +33,8 @@ def map_arrays(df: DataFrame, kernel: Callable[[Iterator[Arrays]], Iterator[Arra
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, rows = [], 0
-        for arrays in kernel(to_arrays(batch) for batch in batches if batch.num_rows):
-            if length(arrays):
-                waiting.append(arrays)
-                rows += length(arrays)
-            if rows >= ROWS_PER_BATCH:
-                yield to_batch(concatenate(waiting), arrow_schema)
-                waiting, rows = [], 0
-        if waiting:
-            yield to_batch(concatenate(waiting), arrow_schema)
+        results = kernel(to_arrays(batch) for batch in batches if batch.num_rows)
+        return _gathered(to_batch(arrays, arrow_schema) for arrays in results if length(arrays))
 
     return df.mapInArrow(run, struct)
 
@@ -127,11 +120,12 @@ class PackedRows:
             yield self
 
     def sum(self, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Add up ``kernel(matrix)`` over all matrices. Each task returns one partial sum of fixed shape."""
+        """Add up ``kernel(matrix)`` over all matrices: per task, then in fewer tasks if need be, then here."""
         nothing = kernel(np.empty((0, self.width)))
         partials = self.frame.mapInArrow(_summing(kernel, self.width), _PACKED)
-        if self.partitions > MAX_COLLECTED_PARTIALS:
-            partials = partials.repartition(MAX_COLLECTED_PARTIALS).mapInArrow(_summing(np.ravel, 1), _PACKED)
+        collectable = max(1, min(MAX_COLLECTED_PARTIALS, MAX_COLLECTED_BYTES // nothing.nbytes))
+        if self.partitions > collectable:
+            partials = partials.repartition(collectable).mapInArrow(_summing(np.ravel, 1), _PACKED)
         return sum((np.frombuffer(row[0]).reshape(nothing.shape) for row in partials.collect()), nothing)
 
     def sample(self, chosen: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -146,6 +140,18 @@ class PackedRows:
         return np.frombuffer(b"".join(row[0] for row in pieces)).reshape(-1, width)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _packed(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"values": [np.asarray(values, np.float64).tobytes()]})
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_order
-from tabwright.functions.literals import array_literal
+from tabwright.functions.literals import array_literal, look_up
 from tabwright.operators.selection import OrderStatistics
 from tabwright.runtime import TooLargeError, collect_bounded
 
@@ -42,7 +42,7 @@ def consecutive_parts(
     sizes = sizes_of(counts)
     starts = {c: [rank for rank in accumulate(sizes[c]) if rank < counts[c]] for c in counts}
     values = statistics.select(starts)
-    cuts = _per_class(group, {c: [values[c, rank] for rank in starts[c]] for c in counts}, "array<bigint>")
+    cuts = look_up(group, {c: [values[c, rank] for rank in starts[c]] for c in counts}, "array<bigint>")
     passed = [F.when(order >= F.get(cuts, i), 1).otherwise(0) for i in range(max(map(len, starts.values())))]
     return F.when(group.isNotNull(), sum(passed, F.lit(0)))
 
@@ -135,7 +135,7 @@ def sample_per_class(
     return drawn.withColumns(
         {
             "draw_no": F.row_number().over(Window.partitionBy(label).orderBy(order)),
-            "group_rows": _per_class(F.col(label), class_rows, "bigint"),
+            "group_rows": look_up(F.col(label), class_rows, "bigint"),
         }
     )
 
@@ -149,7 +149,7 @@ def class_counts(df: DataFrame, label: str) -> ClassCounts:
 def balanced_weight(label: str, counts: ClassCounts) -> Column:
     """A row weight under which every class weighs the same and all rows weigh their number."""
     per_class = sum(counts.values()) / max(1, len(counts))
-    return _per_class(F.col(label), {c: per_class / n for c, n in counts.items()}, "double")
+    return look_up(F.col(label), {c: per_class / n for c, n in counts.items()}, "double")
 
 
 def _exact_shares(valid: float, test: float) -> tuple[Fraction, Fraction]:
@@ -165,10 +165,3 @@ def _with_split(
 ) -> DataFrame:
     part = consecutive_parts(df, random_order(keys, seed, "split"), label, sizes)
     return df.withColumn("split", F.get(array_literal(("train", "valid", "test"), "string"), part))
-
-
-def _per_class(label: Column, values: dict, value_type: str) -> Column:
-    if not values:
-        return F.lit(None).cast(value_type)
-    lookup = F.map_from_arrays(F.lit(list(values)), array_literal(values.values(), value_type))
-    return F.try_element_at(lookup, label)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.runtime import TooLargeError, small_table
+from tabwright.functions.literals import look_up
+from tabwright.runtime import TooLargeError
 
 BINS_PER_OCTAVE = 32
 BINS_PER_PASS = 1024
@@ -58,14 +59,16 @@ class OrderStatistics:
 
     def _subdivide(self, bins: Sequence[_Bin]) -> dict[_Bin, list[_Bin]]:
         """One pass that splits small bins into their values and large ones into equal widths."""
-        types = dict(self._values.dtypes)
-        ranges = small_table(
-            self._values.sparkSession,
-            [(i, bin.group, bin.low, bin.high, bin.size <= 4 * self._bins_per_pass) for i, bin in enumerate(bins)],
-            f"parent int, group {types['group']}, low {types['value']}, high {types['value']}, small boolean",
+        ranges = defaultdict(list)
+        for parent, bin in enumerate(bins):
+            small = bin.size <= 4 * self._bins_per_pass
+            ranges[bin.group].append({"parent": parent, "low": bin.low, "high": bin.high, "small": small})
+        number = dict(self._values.dtypes)["value"]
+        own_ranges = look_up(
+            F.col("group"), ranges, f"array<struct<parent: int, low: {number}, high: {number}, small: boolean>>"
         )
         value, low, high = F.col("value"), F.col("low"), F.col("high")
-        inside = self._values.join(F.broadcast(ranges), "group").filter(value.between(low, high))
+        inside = self._values.select("value", F.inline_outer(own_ranges)).filter(value.between(low, high))
         step = F.when(F.col("small"), value).otherwise(F.floor((value - low) / (high - low) * self._bins_per_pass))
         histograms = _histograms(inside, "parent", [step])
         return {bin: _ranked(bin.group, histograms[i], bin.first_rank) for i, bin in enumerate(bins)}

@@ -78,10 +78,10 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
-    """Fitted statistics or model parameters as a table, built without starting a Python worker."""
+    """Fitted statistics or model parameters as a table, which needs no Python worker and is stored as one file."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def task_count(spark: SparkSession, rows: int, least: int = 25_000, most: int = 2_000_000) -> int:

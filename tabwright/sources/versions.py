@@ -4,8 +4,8 @@
     report.csv/v000002/   complete, current
     report.csv/v000003/   left by a stopped run, ignored
 
-A version counts once it holds a completion marker. A table may also be written in parts, such as years or
-micro-batches; a version then replaces only the parts that it holds. One writer per table is assumed.
+A version counts once it holds a completion marker. A table is written either always whole or always in parts,
+such as years or micro-batches; then a version replaces only the parts that it holds. A table has one writer.
 """
 
 import re

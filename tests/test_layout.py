@@ -15,7 +15,7 @@ def test_groups_that_overlap_in_any_projection_come_apart(spark, method):
     groups = np.repeat(np.arange(10), 60)
     cloud = 5 * np.eye(10)[groups] + np.random.default_rng(0).normal(0, 0.5, (len(groups), 10))
     with_copies = np.vstack([cloud, np.tile(cloud[0], (300, 1))])
-    layout = collected(lay_out(as_points(spark, with_copies), method, exchanges=8, block_rows=100), "id")
+    layout = collected(lay_out(as_points(spark, with_copies), method, exchanges=8, block_rows=30), "id")
     places = layout[["x", "y"]].to_numpy()
     assert (places[len(cloud) :] == places[0]).all()
     edges = brute_force.nearest_neighbors(places[: len(cloud)], 5)

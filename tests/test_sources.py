@@ -17,6 +17,7 @@ from tabwright.sources.deliveries import split_records, type_records
 from tabwright.sources.schemas import PANEL_MEASURES, TABLES, feed_schema
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import load, read_table, store, store_parts
+from tabwright.sources.upsert import upsert
 from tabwright.sources.versions import current_paths, new_version
 from tests.brute_force import delivered_records, parse_decimal
 from tests.support import assert_matches_sql, assert_same_rows, read_input, read_output, tuples
@@ -156,6 +157,16 @@ def test_a_write_in_parts_replaces_only_those_parts(spark, tmp_path):
     assert_same_rows(load(table, spark.range(1).schema), [(0,), (2,), (11,)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_small_and_large_batches_upsert_alike(spark, tmp_path, broadcast_bytes):
+    table, schema = Location(spark, f"{tmp_path}/t.parquet"), StructType.fromDDL("k int, year int, at int, x string")
+    first = [(1, 2020, 5, "kept"), (2, 2020, 5, "replaced"), (3, 2020, 5, "untouched"), (1, 2021, 5, "other year")]
+    second = [(1, 2020, 4, "too old"), (2, 2020, 6, None), (2, 2020, 6, None), (4, 2020, 1, "new")]
+    for rows in (first, second):
+        upsert(table, small_table(spark, rows, schema), ["k", "year"], ["at"], "year", broadcast_bytes)
+    assert_same_rows(load(table, schema), [first[0], second[1], first[2], first[3], second[3]])
+
+
 def test_upsert_ignores_batching_order_and_repeats(spark, tables, tmp_path):
     filings, output = read_table(spark, tables, "finance_filings"), tmp_path / "output"
     batches = [filings.filter(rule) for rule in ("month(filed_at) > 1", "month(filed_at) <= 1", "anio = 2024")]
