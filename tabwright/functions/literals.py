@@ -23,7 +23,7 @@ def look_up(key: Column, values: Mapping[Any, Any], value_type: str) -> Column:
 
 
 def _double(value: float) -> str:
-    return f"({float(value)!r}D)"
+    return f"double('{float(value)!r}')"
 
 
 def weighted_sum(columns: Sequence[str], weights: Iterable[float], constant: float = 0.0) -> Column:

@@ -36,7 +36,10 @@ class Forest:
         classes = list(class_counts(train.rows, "label"))
         rows = arrange(train.rows, train.n, FOREST_ROWS_WORTH_A_TASK)
         indexed = rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
-        estimator = RandomForestClassifier(numTrees=trees, maxDepth=MAX_DEPTH, featureSubsetStrategy="sqrt", seed=seed)
+        # Remembering each row's node spares every level a walk down from the roots, which dominates in deep trees.
+        estimator = RandomForestClassifier(
+            numTrees=trees, maxDepth=MAX_DEPTH, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
+        )
         return cls(classes, estimator.fit(indexed))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:

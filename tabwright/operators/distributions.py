@@ -1,12 +1,12 @@
 """The tables behind histograms and density plots."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators.quantiles import Quantiles
 from tabwright.operators.relational import long_numbers, union_all
 from tabwright.runtime import small_table
 
@@ -16,24 +16,26 @@ DENSITY_FLOOR = 1e-30
 KERNEL_CUTOFF = 1e-47
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = None) -> DataFrame:
-    """(feature, bin, bin_start, bin_end, n) over equal bins from each column's minimum to its maximum.
+def histograms(df: DataFrame, quantiles: Mapping[str, Quantiles], bins: int | None = None) -> DataFrame:
+    """(feature, bin, bin_start, bin_end, n) over equal bins from each column's quantile at 0 to that at 1.
 
-    Empty bins are listed and the last one is closed. Without ``bins`` their number is chosen per column.
+    Empty bins are listed and the last one is closed. Without ``bins`` their number is chosen per column, which
+    needs the quartiles too.
     """
     spark = df.sparkSession
     layouts = []
-    for name, found in exact_quantiles(df, columns, (0, 1) if bins else (0, 1, 0.25, 0.75)).items():
+    for name, found in quantiles.items():
         if found.n:
-            low, high, *quartiles = found.values
-            count = bins or automatic_bin_count(found.n, high - low, quartiles[1] - quartiles[0])
+            low, high = found.at[0], found.at[1]
+            count = bins or automatic_bin_count(found.n, high - low, found.at[0.75] - found.at[0.25])
             margin = 0.5 if low == high else 0.0
             layouts.append((name, low - margin, high + margin, count))
     layout = F.broadcast(small_table(spark, layouts, "feature string, low double, high double, bins int"))
 
     low, span, count = F.col("low"), F.col("high") - F.col("low"), F.col("bins")
     bin_no = F.least(F.floor(count * (F.col("value") - low) / span), count - 1)
-    hits = long_numbers(df, columns).dropna().join(layout, "feature").select("feature", bin_no.alias("bin"), "value")
+    values = long_numbers(df, list(quantiles)).dropna()
+    hits = values.join(layout, "feature").select("feature", bin_no.alias("bin"), "value")
     all_bins = [spark.range(n).toDF("bin").withColumn("feature", F.lit(name)) for name, _, _, n in layouts]
     counts = union_all(hits, *all_bins).groupBy("feature", "bin").agg(F.count("value").alias("n"))
     return counts.join(layout, "feature").select(

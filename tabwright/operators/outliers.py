@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import finite
-from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators.quantiles import Quantiles, exact_quantiles
 from tabwright.operators.relational import long_numbers
 from tabwright.runtime import small_table
 
@@ -23,14 +23,18 @@ class Fences:
     upper: float | None
 
     @classmethod
-    def from_quartiles(cls, n: int, q1: float | None, q3: float | None, k: float = TUKEY_FACTOR) -> "Fences":
-        return cls(n, q1 - k * (q3 - q1), q3 + k * (q3 - q1)) if n else cls(0, None, None)
+    def around(cls, quartiles: Quantiles, k: float = TUKEY_FACTOR) -> "Fences":
+        q1, q3 = quartiles.at[0.25], quartiles.at[0.75]
+        return cls(quartiles.n, q1 - k * (q3 - q1), q3 + k * (q3 - q1)) if quartiles.n else cls(0, None, None)
+
+    def admit(self, column: str) -> Column:
+        """Whether a row's value is within the fences or missing."""
+        return ~_outside(finite(column), F.lit(self.lower), F.lit(self.upper))
 
 
 def fit_fences(df: DataFrame, columns: Sequence[str], k: float = TUKEY_FACTOR) -> dict[str, Fences]:
     """Each column's fences, from its exact quartiles over the whole table."""
-    quartiles = exact_quantiles(df, columns, (0.25, 0.75))
-    return {name: Fences.from_quartiles(found.n, *found.values, k) for name, found in quartiles.items()}
+    return {name: Fences.around(found, k) for name, found in exact_quantiles(df, columns, (0.25, 0.75)).items()}
 
 
 def outlier_cells(df: DataFrame, fences: dict[str, Fences], keys: Sequence[str] = ()) -> DataFrame:
@@ -49,8 +53,7 @@ def outlier_counts(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
 def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = TUKEY_FACTOR) -> DataFrame:
     """Trim column after column, each one's fences coming from the rows that are left. Gaps stay."""
     for name in columns:
-        fences = fit_fences(df, [name], k)[name]
-        df = df.filter(~_outside(finite(name), F.lit(fences.lower), F.lit(fences.upper)))
+        df = df.filter(fit_fences(df, [name], k)[name].admit(name))
     return df
 
 

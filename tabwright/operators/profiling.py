@@ -1,6 +1,6 @@
 """Descriptive statistics. Each operator describes all its columns together and skips gaps per column."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from tabwright.functions.literals import array_literal
 from tabwright.functions.numbers import finite
-from tabwright.operators.quantiles import QUARTILES, Quantiles, exact_quantiles
+from tabwright.operators.quantiles import QUARTILES, Quantiles
 from tabwright.operators.ranking import running_totals
 from tabwright.operators.relational import column_roles, long_numbers
 from tabwright.runtime import small_table
@@ -35,17 +35,14 @@ def column_overview(df: DataFrame, target: str, ids: Collection[str] = ()) -> Da
     return columns.join(tallies, "column_name", "left").fillna(0)
 
 
-def summary_table(
-    df: DataFrame, columns: Sequence[str], quartiles: dict[str, Quantiles] | None = None
-) -> DataFrame:
-    """Per column: count, mean, exact median and quartiles, sample variance and deviation, and range."""
-    quartiles = quartiles or exact_quantiles(df, columns, QUARTILES)
+def summary_table(df: DataFrame, quartiles: Mapping[str, Quantiles]) -> DataFrame:
+    """For the columns whose quartiles are given: count, mean, quartiles, sample variance and deviation, range."""
     ranked = small_table(
         df.sparkSession,
-        [(name, quartiles[name].n, *quartiles[name].values) for name in columns],
+        [(name, found.n, *[found.at[share] for share in QUARTILES]) for name, found in quartiles.items()],
         "feature string, n bigint, q1 double, median double, q3 double",
     )
-    moments = long_numbers(df, columns).groupBy("feature").agg(*moment_aggregates())
+    moments = long_numbers(df, list(quartiles)).groupBy("feature").agg(*moment_aggregates())
     return ranked.join(moments, "feature", "left").select(
         "feature", "n", "mean", "median", "variance", F.sqrt("variance").alias("std"),
         "minimum", "q1", "q3", "maximum", (F.col("maximum") - F.col("minimum")).alias("value_range"),

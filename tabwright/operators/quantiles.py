@@ -1,10 +1,10 @@
 """Quantiles of many columns at once. Null and non-finite values are skipped, column by column."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import finite
@@ -12,16 +12,17 @@ from tabwright.operators.relational import long_numbers
 from tabwright.operators.selection import OrderStatistics
 from tabwright.runtime import small_table
 
+EXTREMES = (0, 1)
 QUARTILES = (0.25, 0.5, 0.75)
-REPORTED_PERCENTILES = (10, 25, 50, 75, 90)
+REPORTED_SHARES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
 @dataclass(frozen=True)
 class Quantiles:
-    """A column's number of values and its quantiles, which are ``None`` if it has no values."""
+    """A column's number of values and its quantile ``at`` each share, which is ``None`` if it has no values."""
 
     n: int
-    values: tuple[float | None, ...]
+    at: dict[float, float | None]
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, Quantiles]:
@@ -32,9 +33,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
 
     def quantiles(name: str) -> Quantiles:
         if name not in counts:
-            return Quantiles(0, (None,) * len(shares))
+            return Quantiles(0, dict.fromkeys(shares))
         n = counts[name]
-        return Quantiles(n, tuple(_interpolate(share, n, lambda rank: values[name, rank]) for share in shares))
+        return Quantiles(n, {share: _interpolate(share, n, lambda rank: values[name, rank]) for share in shares})
 
     return {name: quantiles(name) for name in columns}
 
@@ -74,23 +75,21 @@ def median_filled_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str,
     return {name: quartiles(name) for name in columns}
 
 
-def percentile_table(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """(feature, pct, n, value) with the exact percentiles of each column."""
-    found = exact_quantiles(df, columns, [pct / 100 for pct in percents])
-    rows = [(name, pct, found[name].n, value) for name in columns for pct, value in zip(percents, found[name].values)]
-    return small_table(df.sparkSession, rows, "feature string, pct int, n bigint, value double")
+def percentile_table(spark: SparkSession, quantiles: Mapping[str, Quantiles]) -> DataFrame:
+    """(feature, pct, n, value) for every column and share."""
+    rows = [(name, round(100 * share), q.n, value) for name, q in quantiles.items() for share, value in q.at.items()]
+    return small_table(spark, rows, "feature string, pct int, n bigint, value double")
 
 
 def approximate_percentile_table(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.001
 ) -> DataFrame:
-    """Like :func:`percentile_table` in a single pass, each value within ``rank_error * n`` of its rank."""
-    shares = F.array(*[F.lit(pct / 100) for pct in percents])
+    """Like :func:`percentile_table` from a single pass, each value within ``rank_error * n`` of its rank."""
     sketches = [
         F.struct(
             F.lit(name).alias("feature"),
             F.count(name).alias("n"),
-            F.percentile_approx(name, shares, math.ceil(2 / rank_error)).alias("values"),
+            F.percentile_approx(name, list(shares), math.ceil(2 / rank_error)).alias("values"),
         )
         for name in columns
     ]
@@ -98,7 +97,7 @@ def approximate_percentile_table(
     return (
         numbers.agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("slot", "pct"))
+        .select("*", F.posexplode(F.lit([round(100 * share) for share in shares])).alias("slot", "pct"))
         .select("feature", "pct", "n", F.get("values", "slot").alias("value"))
     )
 

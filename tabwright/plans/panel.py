@@ -10,7 +10,12 @@ from tabwright.functions.numbers import finite
 from tabwright.operators.outliers import fit_fences, outlier_counts
 from tabwright.operators.preprocessing import Preprocessor
 from tabwright.operators.profiling import column_overview, correlation_matrix, group_profile, split_summary
-from tabwright.operators.quantiles import REPORTED_PERCENTILES, approximate_percentile_table, percentile_table
+from tabwright.operators.quantiles import (
+    REPORTED_SHARES,
+    approximate_percentile_table,
+    exact_quantiles,
+    percentile_table,
+)
 from tabwright.operators.relational import column_roles, latest_per_key
 from tabwright.operators.sampling import balanced_weight, class_counts, stratified_split
 from tabwright.operators.scaling import Scaler, fit_robust_scaler
@@ -46,12 +51,12 @@ def panel_column_overview(spark: SparkSession, source: str) -> DataFrame:
 
 def panel_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Exact percentiles of all finance measures."""
-    return percentile_table(_panel(spark, source), PANEL_MEASURES, REPORTED_PERCENTILES)
+    return percentile_table(spark, exact_quantiles(_panel(spark, source), PANEL_MEASURES, REPORTED_SHARES))
 
 
 def panel_percentiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Percentiles of all finance measures from a single pass, within a rank error of 0.1%."""
-    return approximate_percentile_table(_panel(spark, source), PANEL_MEASURES, REPORTED_PERCENTILES)
+    return approximate_percentile_table(_panel(spark, source), PANEL_MEASURES, REPORTED_SHARES)
 
 
 def panel_outlier_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -7,10 +7,10 @@ from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.numbers import finite, log_transform
 from tabwright.operators.distributions import histograms
 from tabwright.operators.encoding import code_by_appearance
-from tabwright.operators.outliers import fit_fences, outlier_cells, outlier_counts, remove_outliers
+from tabwright.operators.outliers import Fences, fit_fences, outlier_cells, outlier_counts, remove_outliers
 from tabwright.operators.polynomial import polynomial_features
 from tabwright.operators.profiling import column_modes, correlation_matrix, summary_table
-from tabwright.operators.quantiles import REPORTED_PERCENTILES, percentile_table
+from tabwright.operators.quantiles import EXTREMES, QUARTILES, REPORTED_SHARES, exact_quantiles, percentile_table
 from tabwright.operators.relational import complete_rows
 from tabwright.operators.sampling import balance_report, balanced_draw, fold_number, holdout_split, sample_per_class
 from tabwright.operators.scaling import fit_standard_scaler
@@ -20,6 +20,7 @@ from tabwright.sources.tables import deliver, read_table
 KEYS = ("passenger_id",)
 MEASURES = ("age", "fare")
 NUMERIC = ("survived", *MEASURES)
+WITH_MODES = (*NUMERIC, "sex")
 ENCODED = (*NUMERIC, "sex_male", "embarked_label")
 HISTOGRAM_BINS = 20
 OUTLIERS_SHOWN = 5
@@ -51,12 +52,13 @@ def encode_passengers(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def passenger_summary_stats(spark: SparkSession, source: str) -> DataFrame:
     """Centre, spread and range of survival, age and fare."""
-    return summary_table(_passengers(spark, source), NUMERIC)
+    passengers = _passengers(spark, source)
+    return summary_table(passengers, exact_quantiles(passengers, NUMERIC, QUARTILES))
 
 
 def passenger_modes(spark: SparkSession, source: str) -> DataFrame:
     """Every most frequent value of survival, age, fare and sex."""
-    return column_modes(_passengers(spark, source), [*NUMERIC, "sex"])
+    return column_modes(_passengers(spark, source), WITH_MODES)
 
 
 def passenger_iqr_outliers(spark: SparkSession, source: str) -> DataFrame:
@@ -130,7 +132,10 @@ def passenger_explore_encode(spark: SparkSession, source: str, output: str | Non
     of the trimmed one.
     """
     passengers = _passengers(spark, source)
-    trimmed, fences = in_parallel(spark, lambda: trim_passengers(passengers), lambda: fit_fences(passengers, MEASURES))
+    trimmed, quantiles = in_parallel(
+        spark, lambda: trim_passengers(passengers), lambda: exact_quantiles(passengers, NUMERIC, REPORTED_SHARES)
+    )
+    fences = {name: Fences.around(quantiles[name]) for name in MEASURES}
     (encoded, ports), scaler = in_parallel(
         spark, lambda: encode_passengers(trimmed), lambda: fit_standard_scaler(trimmed, MEASURES)
     )
@@ -141,13 +146,13 @@ def passenger_explore_encode(spark: SparkSession, source: str, output: str | Non
         spark,
         output,
         {
-            "summary.csv": lambda: passenger_summary_stats(spark, source),
-            "modes.csv": lambda: passenger_modes(spark, source),
-            "percentiles.csv": lambda: percentile_table(passengers, MEASURES, REPORTED_PERCENTILES),
+            "summary.csv": summary_table(passengers, quantiles),
+            "modes.csv": column_modes(passengers, WITH_MODES),
+            "percentiles.csv": percentile_table(spark, {name: quantiles[name] for name in MEASURES}),
             "outlier_counts.csv": outlier_counts(passengers, fences),
             "first_outliers.csv": outliers.filter(F.col("position") <= OUTLIERS_SHOWN),
             "port_codes.csv": ports,
-            "correlations.csv": lambda: correlation_matrix(encoded, ENCODED),
+            "correlations.csv": correlation_matrix(encoded, ENCODED),
             "histograms.csv": lambda: _histograms(trimmed),
         },
     )
@@ -157,7 +162,7 @@ def passenger_explore_encode(spark: SparkSession, source: str, output: str | Non
 
 
 def _histograms(trimmed: DataFrame) -> DataFrame:
-    return histograms(trimmed, [*MEASURES, "fare_log"], HISTOGRAM_BINS)
+    return histograms(trimmed, exact_quantiles(trimmed, [*MEASURES, "fare_log"], EXTREMES), HISTOGRAM_BINS)
 
 
 JOBS = (

@@ -8,6 +8,7 @@ from tabwright.functions.text import primary_tag, split_tags
 from tabwright.operators.distributions import density_curves, histograms
 from tabwright.operators.encoding import code_by_appearance, encode_tags, keep_known_tags, learn_tags
 from tabwright.operators.profiling import approximate_distinct_counts, value_counts
+from tabwright.operators.quantiles import EXTREMES, QUARTILES, exact_quantiles
 from tabwright.sources.tables import deliver, read_table
 
 KEYS = ("show_id",)
@@ -66,7 +67,8 @@ def director_binary_codes(spark: SparkSession, source: str, output: str | None =
 
 def rating_auto_histograms(spark: SparkSession, source: str) -> DataFrame:
     """Histograms of rating scores and votes, with the number of bins chosen from the data."""
-    return histograms(read_table(spark, source, "title_ratings"), RATING_MEASURES)
+    ratings = read_table(spark, source, "title_ratings")
+    return histograms(ratings, exact_quantiles(ratings, RATING_MEASURES, EXTREMES + QUARTILES))
 
 
 def rating_density_curves(spark: SparkSession, source: str) -> DataFrame:

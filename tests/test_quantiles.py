@@ -27,10 +27,10 @@ def test_quantiles_equal_numpy(spark, rows):
         assert exact[name].n == len(present)
         if len(present):
             with_median = np.where(np.isfinite(values), values, np.median(present))
-            assert exact[name].values == pytest.approx(np.quantile(present, shares))
+            assert list(exact[name].at.values()) == pytest.approx(np.quantile(present, shares))
             assert filled[name] == pytest.approx(np.quantile(with_median, (0.25, 0.5, 0.75)))
         else:
-            assert set(exact[name].values) == {None} and filled[name] == (0, 0, 0)
+            assert set(exact[name].at.values()) == {None} and filled[name] == (0, 0, 0)
 
 
 @pytest.mark.parametrize("value", ["1e9 + sqrt(id) / 1e3", "if(id % 3 = 0, 2500, id)", "9223372036854775807 - id"])
@@ -43,5 +43,5 @@ def test_selection_narrows_over_many_passes(spark, value):
 
 def test_approximate_percentiles_stay_within_their_rank_error(spark):
     df = spark.range(200_000, numPartitions=7).selectExpr("id * 7919 % 200000 AS rank", "double(NULL) AS empty")
-    for feature, pct, n, value in tuples(approximate_percentile_table(df, df.columns, [10, 50, 90])):
+    for feature, pct, n, value in tuples(approximate_percentile_table(df, df.columns, [0.1, 0.5, 0.9])):
         assert (n, value) == ((200_000, pytest.approx(2000 * pct, abs=200)) if feature == "rank" else (0, None))
