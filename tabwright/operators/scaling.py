@@ -72,4 +72,4 @@ def fit_robust_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
 def fit_median_imputer(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """Fill gaps with the median, or with 0 in a column without values, and keep the units."""
     medians = exact_quantiles(df, columns, [0.5])
-    return Scaler({name: Scaling(fill=found.values[0] or 0.0) for name, found in medians.items()})
+    return Scaler({name: Scaling(fill=found.at[0.5] or 0.0) for name, found in medians.items()})
