@@ -51,10 +51,12 @@ class ScoreLevels:
 
     @classmethod
     def of(cls, scores: DataFrame, by: Sequence[str] = ()) -> "ScoreLevels":
+        """The levels of rows that :func:`usable_scores` would keep."""
         return cls.from_counts(scores.groupBy(*by, "prob").agg(*_class_counts()), by)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str]) -> "ScoreLevels":
+        """The levels of scores that are already counted into ``pos`` and ``neg`` per group and ``prob``."""
         amounts = {"pos": F.col("pos"), "neg": F.col("neg"), "point": F.lit(1)}
         return cls(running_totals(counts, by, [-F.col("prob")], amounts), by)
 
@@ -77,7 +79,7 @@ class ScoreLevels:
         )
 
     def pr_curve(self) -> DataFrame:
-        """Precision and recall at every threshold, from (1, 0), with the prevalence as chance level."""
+        """Precision and recall at every threshold, starting at recall 0, with the prevalence as chance level."""
         return self._curve(
             F.coalesce(_precision(), F.lit(1.0)).alias("precision"),
             ratio("pos_running", "pos_total").alias("recall"),

@@ -46,23 +46,23 @@ class OrderStatistics:
         octave = F.floor(F.log2(F.abs(F.col("value").cast("double"))) * BINS_PER_OCTAVE)
         histograms = _histograms(self._values, "group", [F.signum("value"), octave])
         self._bins = {group: _ranked(group, rows, 0) for group, rows in histograms.items()}
-        self.counts = {group: sum(bin.size for bin in bins) for group, bins in self._bins.items()}
+        self.counts = {group: sum(bin_.size for bin_ in bins) for group, bins in self._bins.items()}
         self.missing = {group: sum(n for low, _, n in rows if low is None) for group, rows in histograms.items()}
 
     def select(self, ranks: Mapping[Hashable, Iterable[int]]) -> dict[tuple[Hashable, int], float]:
         """The value at each 0-based rank of each group, keyed by (group, rank)."""
         found = {(group, rank): _holding(self._bins[group], rank) for group in ranks for rank in ranks[group]}
-        while mixed := list({bin for bin in found.values() if bin.low != bin.high}):
+        while mixed := list({bin_ for bin_ in found.values() if bin_.low != bin_.high}):
             finer = self._subdivide(mixed)
-            found = {key: _holding(finer.get(bin, [bin]), key[1]) for key, bin in found.items()}
-        return {key: bin.low for key, bin in found.items()}
+            found = {key: _holding(finer.get(bin_, [bin_]), key[1]) for key, bin_ in found.items()}
+        return {key: bin_.low for key, bin_ in found.items()}
 
     def _subdivide(self, bins: Sequence[_Bin]) -> dict[_Bin, list[_Bin]]:
         """One pass that splits small bins into their values and large ones into equal widths."""
         ranges = defaultdict(list)
-        for parent, bin in enumerate(bins):
-            small = bin.size <= 4 * self._bins_per_pass
-            ranges[bin.group].append({"parent": parent, "low": bin.low, "high": bin.high, "small": small})
+        for parent, bin_ in enumerate(bins):
+            small = bin_.size <= 4 * self._bins_per_pass
+            ranges[bin_.group].append({"parent": parent, "low": bin_.low, "high": bin_.high, "small": small})
         number = dict(self._values.dtypes)["value"]
         own_ranges = look_up(
             F.col("group"), ranges, f"array<struct<parent: int, low: {number}, high: {number}, small: boolean>>"
@@ -71,7 +71,7 @@ class OrderStatistics:
         inside = self._values.select("value", F.inline_outer(own_ranges)).filter(value.between(low, high))
         step = F.when(F.col("small"), value).otherwise(F.floor((value - low) / (high - low) * self._bins_per_pass))
         histograms = _histograms(inside, "parent", [step])
-        return {bin: _ranked(bin.group, histograms[i], bin.first_rank) for i, bin in enumerate(bins)}
+        return {bin_: _ranked(bin_.group, histograms[i], bin_.first_rank) for i, bin_ in enumerate(bins)}
 
 
 def _histograms(values: DataFrame, owner: str, bin_keys: Sequence[Column]) -> dict[Hashable, list[tuple]]:
@@ -83,8 +83,8 @@ def _histograms(values: DataFrame, owner: str, bin_keys: Sequence[Column]) -> di
     if table.num_rows > MAX_HISTOGRAM_ROWS:
         raise TooLargeError("Too many groups or ranks for one selection; number the rows instead.")
     histograms = defaultdict(list)
-    for key, *bin in zip(*table.to_pydict().values()):
-        histograms[key].append(bin)
+    for key, *bounds_and_size in zip(*table.to_pydict().values()):
+        histograms[key].append(bounds_and_size)
     return histograms
 
 
@@ -98,6 +98,6 @@ def _ranked(group: Hashable, histogram: Iterable[tuple], first_rank: int) -> lis
 
 def _holding(bins: Sequence[_Bin], rank: int) -> _Bin:
     """The narrowest known bin around a rank. A bin's first and last ranks are its bounds themselves."""
-    bin = bins[bisect_right(bins, rank, key=lambda bin: bin.first_rank) - 1]
-    bounds = {bin.first_rank: bin.low, bin.first_rank + bin.size - 1: bin.high}
-    return _Bin(bin.group, bounds[rank], bounds[rank], rank, 1) if rank in bounds else bin
+    bin_ = bins[bisect_right(bins, rank, key=lambda bin_: bin_.first_rank) - 1]
+    bounds = {bin_.first_rank: bin_.low, bin_.first_rank + bin_.size - 1: bin_.high}
+    return _Bin(bin_.group, bounds[rank], bounds[rank], rank, 1) if rank in bounds else bin_

@@ -52,9 +52,10 @@ def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
 def _ingest(spark: SparkSession, source: str, output: str | None, feed: str, strict: bool) -> DataFrame:
     schema = feed_schema(feed)
     records = split_records(read_deliveries(spark, source).filter(F.col("feed") == feed))
-    typed = materialize(type_records(records, schema, strict))
-    accepted = typed.filter(F.col("reason").isNull()).select("file_id", *schema.names)
-    rejected = typed.filter(F.col("reason").isNotNull()).select("file_id", "record_no", "record", "reason")
+    checked, is_rejected = type_records(records, schema, strict), F.col("reason").isNotNull()
+    typed = materialize(checked.withColumn("record", F.when(is_rejected, F.col("record"))))
+    accepted = typed.filter(~is_rejected).select("file_id", *schema.names)
+    rejected = typed.filter(is_rejected).select("file_id", "record_no", "record", "reason")
     folder = deliver(spark, output, {f"{feed}_records.parquet": accepted, f"{feed}_rejects.parquet": rejected})
     return load(folder / f"{feed}_records.parquet", accepted.schema)
 

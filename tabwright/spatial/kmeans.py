@@ -52,6 +52,7 @@ class Clustering:
         return float(self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1))
 
     def largest_first(self) -> "Clustering":
+        """The same clusters in an order that does not depend on the start that found them."""
         order = np.lexsort((self.means[:, 0], -self.sizes))
         return Clustering(self.centres[order], self.means[order], self.sizes[order], self.inertias[order])
 

@@ -21,6 +21,8 @@ LEARNING_RATE = 0.1
 
 @dataclass(frozen=True)
 class Umap:
+    """``min_distance`` is how closely neighbours may be packed in the layout."""
+
     neighbors: int = 15
     min_distance: float = 0.1
     steps: int = 300
@@ -45,6 +47,7 @@ class Umap:
         return float(a), float(b)
 
     def improve(self, patch: Patch, steps: range) -> np.ndarray:
+        """Stochastic gradient steps whose length falls to zero by the last one."""
         a, b = self.curve()
         random = np.random.default_rng([self.seed, patch.block, steps.start])
         size, n = len(patch.own), int(patch.everyone.counts.sum())

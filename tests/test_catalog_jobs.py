@@ -91,10 +91,10 @@ def test_pca_projection(spark, source):
     assert result.main_genre.tolist() == [genres[0] for genres in rows.genres]
 
 
-def test_approximate_neighbors_are_nearly_all_true_ones(spark, tables):
-    rows, points = encoded_catalog(tables)
+def test_approximate_neighbors_are_nearly_all_true_ones(spark, source):
+    rows, points = encoded_catalog(source)
     row_of = {key: number for number, key in enumerate(zip(rows.show_id, rows.rating_id))}
-    graph = collected(catalog_maps.catalog_neighbor_graph_approx(spark, tables), *KEYS, "position")
+    graph = collected(catalog_maps.catalog_neighbor_graph_approx(spark, source), *KEYS, "position")
     named = zip(graph.neighbor_show_id, graph.neighbor_rating_id)
     neighbors = np.reshape([row_of[key] for key in named], (len(rows), 15))
     assert all(len({row, *others}) == 16 for row, others in enumerate(neighbors))
@@ -103,9 +103,9 @@ def test_approximate_neighbors_are_nearly_all_true_ones(spark, tables):
     assert (reported <= np.sort(true, axis=1)[:, 15:16] + 1e-9).mean() > 0.95
 
 
-def test_segments(spark, tables, tmp_path):
-    rows, points = encoded_catalog(tables)
-    profile = collected(segments.catalog_segments(spark, tables, str(tmp_path))).set_index("segment")
+def test_segments(spark, source, tmp_path):
+    rows, points = encoded_catalog(source)
+    profile = collected(segments.catalog_segments(spark, source, str(tmp_path))).set_index("segment")
     rows = rows.merge(read_output(tmp_path, "title_segments.parquet"), on=list(KEYS))
     brute_force.assert_good_kmeans(points, rows.segment.to_numpy(), 3)
     for name, members in rows.groupby("segment"):

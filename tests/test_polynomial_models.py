@@ -69,9 +69,9 @@ def test_prediction_curves(spark, source):
     np.testing.assert_allclose(result.lasso_fare, fare.mean() + grid @ lasso, atol=1e-6)
 
 
-def test_regression_search_reports_what_its_winners_do_on_held_out_rows(spark, tables, tmp_path):
-    result = collected(jobs.fare_regression_search(spark, tables, str(tmp_path))).set_index("model")
-    rows = passengers(tables).merge(read_output(tmp_path, "passenger_splits.parquet"))
+def test_regression_search_reports_what_its_winners_do_on_held_out_rows(spark, source, tmp_path):
+    result = collected(jobs.fare_regression_search(spark, source, str(tmp_path))).set_index("model")
+    rows = passengers(source).merge(read_output(tmp_path, "passenger_splits.parquet"))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     best_possible = r2(rows.fare, np.polynomial.Polynomial.fit(rows.age, rows.fare, 4)(rows.age))
     for winner in result.itertuples():

@@ -3,12 +3,19 @@
 Fewer rounds than the jobs' default keep these tests short; the accuracy demanded is that of a full model.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.models.boosting import BoostedClassifier, best_round
+from tabwright.models.boosting import BoostedClassifier, Boosting, best_round
+from tabwright.models.ensembles import Forest, OneVsRestBoosting
+from tabwright.models.training import TrainingSet
+from tabwright.operators.preprocessing import Preprocessor
+from tabwright.operators.scaling import fit_robust_scaler
 from tabwright.plans import panel, risk
+from tabwright.runtime import small_table
 from tabwright.sources.schemas import PANEL_MEASURES
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import read_table
@@ -62,6 +69,34 @@ def test_decision_trees_describe_their_rows_and_split_well(spark, source):
         assert not reaching and nodes.node_id.max() < 2 ** (depth + 1)
 
 
+@pytest.fixture(scope="module")
+def odd_rows(spark):
+    """Training and held-out rows with gaps, infinities and unseen names. Class 'c' is told by the name alone."""
+    random, rows = np.random.default_rng(0), []
+    for i, (x, y) in enumerate(random.uniform(-1, 1, (800, 2)).tolist()):
+        name = ["north", "south", "west", None][i % 4] if i < 790 else "unseen"
+        kind = "c" if name == "west" else "a" if x + y > 0 else "b"
+        rows.append((i, x, y, [None, math.nan, math.inf, 0.0, float(i)][i % 5], name, kind, int(kind == "a")))
+    df = small_table(spark, rows, "id int, x double, y double, noise double, name string, kind string, label int")
+    train, held_out = df.filter("id < 600"), df.filter("id >= 600")
+    return train, held_out, Preprocessor.fit(train, ["x", "y", "noise"], ["name"], fit_robust_scaler)
+
+
+def test_ensembles_learn_named_classes_from_odd_rows(odd_rows):
+    train, held_out, preprocessor = odd_rows
+    rows = TrainingSet.of(train, ["id"], "kind", preprocessor)
+    for model in (Forest.fit(rows, trees=20), OneVsRestBoosting.fit(rows, Boosting(rounds=5))):
+        result = collected(model.predict(preprocessor.vectorize(held_out, ["id"]), "predicted").drop("features"))
+        assert (result.predicted == result.kind).mean() > 0.9
+
+
+def test_a_model_that_keeps_improving_runs_all_its_rounds(odd_rows):
+    train, _, preprocessor = odd_rows
+    rows = TrainingSet.of(train, ["id"], "label", preprocessor)
+    model, curve = Boosting(rounds=16, depth=1).fit_with_early_stop(rows, rows.rows, patience=1)
+    assert collected(curve, "round_no").is_best.tolist() == [False] * 15 + [True] and len(model.model.trees) == 16
+
+
 @pytest.mark.parametrize(
     ("losses", "best"), [([3, 2, 2, 2, 1], 2), ([3, 2, 2, 1, 5], 4), ([3, 2, 1], 3), ([1, 1], 1)]
 )
