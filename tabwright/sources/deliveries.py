@@ -5,8 +5,9 @@ others. Here every file is one ``csv_text`` value that column expressions cut in
 in parallel, in the JVM, and in streams as well as in batch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from tabwright.functions.columns import computed_once
@@ -16,6 +17,7 @@ from tabwright.sources.csv_tables import INFINITIES, MISSING_MARKERS, null_if_mi
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import read_table
 
+DELIVERY_FOLDER = "deliveries"
 RECORDS_KEPT_TOGETHER = 256
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -28,18 +30,18 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """(file_id, feed, csv_text) from the folder ``source/deliveries``, or else from the table of files."""
-    folder = Location(spark, source) / "deliveries"
+    folder = Location(spark, source) / DELIVERY_FOLDER
     if folder.is_folder():
-        return read_delivery_folder(spark, folder.path)
+        return read_delivery_folder(spark.read, folder.path)
     return read_table(spark, source, "csv_files")
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file ``<folder>/<feed>/<name>.csv``.
+def read_delivery_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per file ``<folder>/<feed>/<name>.csv``, in batch or as a stream.
 
     A file named by a number has that number as its ``file_id``; any other gets a hash of its name.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     name = F.col("_metadata.file_name")
     return files.select(
         F.coalesce(to_integer(F.regexp_replace(name, r"\.csv\z", "")), F.xxhash64(name)).alias("file_id"),

@@ -17,7 +17,13 @@ from tabwright.plans.risk import FILING_KEYS, stored_risk_model
 from tabwright.runtime import materialize_measured, small_table
 from tabwright.sources.deliveries import named_field, overlong, split_records
 from tabwright.sources.tables import load, output_location, read_table, store_parts
-from tabwright.streaming.runner import FILES_PER_BATCH, catch_up, maintain_summary, read_table_stream
+from tabwright.streaming.runner import (
+    FILES_PER_BATCH,
+    catch_up,
+    maintain_summary,
+    read_delivery_stream,
+    read_table_stream,
+)
 
 SECONDS_PER_DAY = 86_400
 MATCH_SCHEMA = (
@@ -63,7 +69,7 @@ def stream_passenger_csv_profile(
     spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Descriptive statistics of the passenger feed, kept current as CSV files arrive."""
-    files = read_table_stream(spark, source, "csv_files", files_per_batch).filter(F.col("feed") == "passengers")
+    files = read_delivery_stream(spark, source, files_per_batch).filter(F.col("feed") == "passengers")
     numbers = split_records(files).filter(~overlong()).select(
         *[to_number(named_field(name)).alias(name) for name in PASSENGER_NUMBERS]
     )

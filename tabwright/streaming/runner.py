@@ -5,6 +5,7 @@ from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.sources.deliveries import DELIVERY_FOLDER, read_delivery_folder
 from tabwright.sources.schemas import table_schema
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import load, store
@@ -22,6 +23,14 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_bat
     return reader.parquet(watched.path)
 
 
+def read_delivery_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The CSV files that arrive in the folder of deliveries if ``source`` has one, or else in its table of files."""
+    folder = Location(spark, source) / DELIVERY_FOLDER
+    if folder.is_folder():
+        return read_delivery_folder(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder.path)
+    return read_table_stream(spark, source, "csv_files", files_per_batch)
+
+
 def catch_up(
     stream: DataFrame, table: Location, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:

@@ -71,6 +71,19 @@ def test_passenger_profile(tables, run_in_instalments):
     assert_same_rows(run_in_instalments(jobs.stream_passenger_csv_profile, "csv_files"), expected)
 
 
+def test_passenger_profile_from_a_folder_of_deliveries(spark, tmp_path):
+    folder, output = tmp_path / "deliveries" / "passengers", str(tmp_path / "output")
+    folder.mkdir(parents=True)
+    # The malformed records are made up for the test.
+    for name, text in {"monday": "age,fare\n10,12d\n99,1,extra\n", "tuesday": "fare,age\r\n4, 30 \r\ninf"}.items():
+        (folder / f"{name}.csv").write_bytes(text.encode())
+        profile = jobs.stream_passenger_csv_profile(spark, str(tmp_path), output)
+    assert_same_rows(
+        profile.select("feature", "n", "n_missing", "mean", "variance"),
+        [("age", 2, 1, 20.0, 200.0), ("fare", 1, 2, 4.0, None), ("survived", 0, 3, None, None)],
+    )
+
+
 def test_filings_are_scored_once_and_as_in_batch(spark, tables, tmp_path, run_in_instalments):
     streamed = run_in_instalments(jobs.stream_filing_risk_scores, "finance_filings", ("finance_panel",), rounds=3)
     assert [path.name for path in (tmp_path / "output" / "risk_model").iterdir()] == ["v000001"]
