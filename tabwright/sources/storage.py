@@ -1,17 +1,21 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
+@dataclass
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        self.path = os.fspath(self.path)
+
     def __truediv__(self, child: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{child}")
 
