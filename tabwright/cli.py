@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +29,13 @@ _MODULES = (
     scores, titles, catalog, catalog_maps, segments, feeds,
     passengers, passenger_models, panel, risk, clusters, audits, streams,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+JOBS: Jobs = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 
-def run_job(spark: SparkSession, name: str, source: str, output: str, **options) -> None:
+def run_job(spark: SparkSession, name: str, source: str, output: str, jobs: Jobs = JOBS, **options) -> None:
     """Run a job and store its result as ``<output>/<name>.parquet``. A stream maintains its own table."""
-    job = JOBS[name]
+    job = jobs[name]
     if "output" in inspect.signature(job).parameters:
         options["output"] = output
     result = job(spark, source, **options)
@@ -42,11 +43,11 @@ def run_job(spark: SparkSession, name: str, source: str, output: str, **options)
         store(result, Location(spark, output) / f"{name}.parquet")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's keyword parameters as options."""
     parser = argparse.ArgumentParser(prog="tabwright", description="Tabular analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -60,9 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     spark = build_session(f"tabwright {arguments['name']}", arguments.pop("master"))
-    run_job(spark, **arguments)
+    run_job(spark, jobs=jobs, **arguments)
     folder = Location(spark, arguments["output"])
     print(*[(folder / name).path for name in folder.children()], sep="\n")

@@ -35,12 +35,12 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     return resolved.select("node", F.coalesce("component", "leader").alias("component"))
 
 
-def _components_in_task(batches: Iterator[Arrays]) -> Iterator[Arrays]:
-    """Union-find on whole arrays: hook every root to its lowest neighbouring root, then shorten the paths."""
-    if not (pieces := list(batches)):
-        return
-    edges = concatenate(pieces)
-    nodes, ends = np.unique(np.stack([edges["a"], edges["b"]]), return_inverse=True)
+def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges held in memory, and the smallest node that each can reach.
+
+    Union-find on whole arrays: hook every root to its lowest neighbouring root, then shorten the paths.
+    """
+    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -48,4 +48,10 @@ def _components_in_task(batches: Iterator[Arrays]) -> Iterator[Arrays]:
             root = above
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield {"node": nodes, "component": nodes[root]}
+    return nodes, nodes[root]
+
+
+def _components_in_task(batches: Iterator[Arrays]) -> Iterator[Arrays]:
+    if pieces := list(batches):
+        nodes, roots = local_components(**concatenate(pieces))
+        yield {"node": nodes, "component": roots}
