@@ -38,6 +38,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def make_folder(self) -> str:
+        """Create this folder if it is absent, and return its full path, which names the file system too."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        return file_system.makeQualified(path).toString()
+
     def write_text(self, text: str) -> None:
         """Create a small file. Fails if it exists."""
         file_system, path = self._resolve()
