@@ -3,20 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType
 
-from tabwright.functions.literals import array_literal
 from tabwright.functions.numbers import nan_to_null, to_number
 from tabwright.functions.text import normalize_text
 from tabwright.operators.relational import union_all
 from tabwright.runtime import materialize_measured
 
 BROADCAST_BYTES = 16 * 2**20
-KEY_BUCKETS = 4096
 MIN_ROWS_PER_SALT = 20_000
+MAX_ROWS_PER_SALT = 4_000_000
+NORMALIZED_KEYS = ("_name", "_number")
 
 
 def salted_join(
@@ -27,40 +26,51 @@ def salted_join(
     right_ids: Sequence[str] = (),
     how: str = "inner",
     min_rows_per_salt: int = MIN_ROWS_PER_SALT,
+    max_rows_per_salt: int = MAX_ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner or left join in which the rows of busy keys are spread over several tasks.
 
-    A first pass counts the rows in a fixed number of key buckets. Rows of an overfull bucket are dealt into
-    shares by a hash of their ids, and the other side's rows of that bucket are repeated once per share. The
-    right side is spread too if ``right_ids`` are given, which only an inner join allows.
+    A first pass counts the rows of every key's hash. Those of a busy key are dealt into shares by a hash of their
+    ids, and the other side's rows are repeated once per share. The right side is spread too if ``right_ids`` are
+    given, which only an inner join allows. A share reads or makes about ``max_rows_per_salt`` rows at most.
     """
     if how not in ("inner", "left") or (right_ids and how != "inner"):
         raise ValueError("Use an inner join, or a left join without right_ids.")
-    bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS)).cast("int")
-    sides, keys = [left, right], list(on)
-    for busy, shares in _shares(sides if right_ids else sides[:1], bucket, min_rows_per_salt).items():
-        salt, n_shares = f"_salt{busy}", F.get(array_literal(shares, "int"), bucket)
-        own_share = F.pmod(F.xxhash64(*(left_ids, right_ids)[busy]), n_shares).cast("int")
-        sides[busy] = sides[busy].withColumn(salt, own_share)
+    hashed = F.xxhash64(*[F.col(name).cast(left.schema[name].dataType) for name in on])
+    sides = [side.withColumn("_key_hash", hashed) for side in (left, right)]
+    shares = _shares(sides if right_ids else sides[:1], min_rows_per_salt, max_rows_per_salt)
+    if shares is None:
+        return null_safe_join(left, right, on, how)
+
+    sides, salts = [side.join(F.broadcast(shares), "_key_hash", "left") for side in sides], []
+    for busy, ids in enumerate([left_ids, right_ids] if right_ids else [left_ids]):
+        salt, n_shares = f"_salt{busy}", F.coalesce(f"_shares{busy}", F.lit(1))
+        sides[busy] = sides[busy].withColumn(salt, F.pmod(F.xxhash64(*ids), n_shares))
         sides[1 - busy] = sides[1 - busy].withColumn(salt, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-        keys.append(salt)
-    return null_safe_join(*sides, keys, how).drop(*keys[len(on) :])
-
-
-def _shares(sides: Sequence[DataFrame], bucket: Column, min_rows: int) -> dict[int, list[int]]:
-    """For each side that has an overfull bucket, the number of shares of every bucket."""
-    tagged = [side.select(F.lit(number).alias("side"), bucket.alias("bucket")) for number, side in enumerate(sides)]
-    counts = np.zeros((2, KEY_BUCKETS))
-    for side, number, rows in union_all(*tagged).groupBy("side", "bucket").count().collect():
-        counts[side, number] = rows
-    pieces = min(4 * int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions")), KEY_BUCKETS // 4)
-    fair = max(min_rows, counts.sum() / pieces)
-    shares = np.maximum(1, np.ceil(counts / fair))
-    # A key that is busy on both sides multiplies. What its bucket holds beyond the usual estimates its pairs.
-    pairs = np.maximum(0, counts - np.median(counts, axis=1, keepdims=True)).prod(axis=0)
-    shortfall = np.minimum(pieces, pairs / fair) / shares.prod(axis=0)
-    shares[counts.argmax(axis=0), np.arange(KEY_BUCKETS)] *= np.maximum(1, np.ceil(shortfall))
-    return {side: shares[side].astype(int).tolist() for side in range(len(sides)) if shares[side].max() > 1}
+        salts.append(salt)
+    return null_safe_join(*[side.drop(*shares.columns) for side in sides], [*on, *salts], how).drop(*salts)
+
+
+def _shares(sides: Sequence[DataFrame], min_rows: int, max_rows: int) -> DataFrame | None:
+    """For each busy key, the number of shares of either side; ``None`` if no key is busy.
+
+    A key is busy if it takes more than a fair share of the work, so there are at most four per shuffle partition,
+    or one per ``max_rows`` rows of the result.
+    """
+    tagged = union_all(*[side.select("_key_hash", F.lit(number).alias("side")) for number, side in enumerate(sides)])
+    counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1.0)).alias(f"rows{side}") for side in (0, 1)]
+    work = F.col("rows0") * F.col("rows1")
+    large, total, most = materialize_measured(
+        tagged.groupBy("_key_hash").agg(*counts).filter(work > min_rows), F.sum(work), F.max(work)
+    )
+    pieces = 4 * int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = min(max_rows, max(min_rows, total / pieces))
+    if most <= fair:
+        return None
+    # Square tiles of the two sides' rows repeat the fewest.
+    tasks = F.ceil(work / fair)
+    right = F.least(F.greatest(F.floor(F.sqrt(tasks * F.col("rows1") / F.col("rows0"))), F.lit(1)), tasks)
+    return large.filter(tasks > 1).select("_key_hash", F.ceil(tasks / right).alias("_shares0"), right.alias("_shares1"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -106,6 +116,16 @@ def attach(
     return salted_join(df, measured.table.hint("merge"), on, ids, how=how)
 
 
+def join_batch(
+    df: DataFrame, batch: DataFrame, on: Sequence[str], ids: Sequence[str], batch_ids: Sequence[str]
+) -> DataFrame:
+    """An inner join to newly arrived rows, which leaves ``df`` unshuffled if they measure small."""
+    measured = Lookup.of(batch)
+    if measured.size <= BROADCAST_BYTES:
+        return null_safe_join(df, F.broadcast(measured.table), on)
+    return salted_join(df, measured.table, on, ids, batch_ids)
+
+
 def _row_bytes(df: DataFrame) -> Column:
     size = F.lit(8 * (1 + len(df.columns)))
     for field in df.schema:
@@ -121,6 +141,13 @@ def _row_bytes(df: DataFrame) -> Column:
     return size
 
 
+def with_normalized_keys(df: DataFrame, text_key: str, number_key: str) -> DataFrame:
+    """Add the columns ``NORMALIZED_KEYS``, on which :func:`merge_normalized` joins."""
+    is_text = isinstance(df.schema[number_key].dataType, StringType)
+    number = to_number(number_key) if is_text else nan_to_null(F.col(number_key).cast("double"))
+    return df.withColumns(dict(zip(NORMALIZED_KEYS, (normalize_text(text_key), number))))
+
+
 def merge_normalized(
     left: DataFrame,
     right: DataFrame,
@@ -138,10 +165,8 @@ def merge_normalized(
     clashing = (set(left.columns) & set(right.columns)) - {number_key}
 
     def keyed(side: DataFrame, suffix: str) -> DataFrame:
-        is_text = isinstance(side.schema[number_key].dataType, StringType)
-        number = to_number(number_key) if is_text else nan_to_null(F.col(number_key).cast("double"))
-        with_keys = side.withColumns({"_name": normalize_text(text_key), "_number": number})
+        with_keys = with_normalized_keys(side, text_key, number_key)
         return with_keys.withColumnsRenamed({name: name + suffix for name in clashing})
 
     left_keyed, right_keyed = keyed(left, suffixes[0]), keyed(right, suffixes[1]).drop(number_key)
-    return salted_join(left_keyed, right_keyed, ["_name", "_number"], ids[:1], ids[1:]).drop("_name", "_number")
+    return salted_join(left_keyed, right_keyed, NORMALIZED_KEYS, ids[:1], ids[1:]).drop(*NORMALIZED_KEYS)

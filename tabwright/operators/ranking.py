@@ -17,7 +17,7 @@ from tabwright.operators.joins import null_safe_join
 from tabwright.runtime import materialize_measured, task_count
 
 MIN_ROWS_PER_SLICE = 60_000
-MAX_SLICES = 8192
+MAX_ROWS_PER_SLICE = 4_000_000
 SAMPLES_PER_SLICE = 32
 MIN_SAMPLES = 2048
 
@@ -34,13 +34,14 @@ def running_totals(
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
     min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
+    max_rows_per_slice: int = MAX_ROWS_PER_SLICE,
 ) -> DataFrame:
     """For each amount add ``<name>_running``, its sum up to this row, and ``<name>_total``, its group's sum.
 
     ``order`` is ascending, so negate a number to descend. It must tell the rows of a group apart.
     """
     stored, rows = materialize_measured(df)
-    slices = min(MAX_SLICES, task_count(df.sparkSession, rows, least=min_rows_per_slice))
+    slices = task_count(df.sparkSession, rows, min_rows_per_slice, max_rows_per_slice)
     if slices == 1:
         return _sum_within_slices(stored.withColumn("_slice", F.lit(0)), by, order, amounts).drop("_slice")
 
@@ -63,8 +64,9 @@ def _cut_points(df: DataFrame, key: Column, rows: int, slices: int) -> Column:
     wanted = max(MIN_SAMPLES, slices * SAMPLES_PER_SLICE)
     keys = df.select(key.alias("key"))
     sample = keys.filter(random_fraction(["key"], DEFAULT_SEED, "slices") < wanted / rows)
-    ordered = [row[0] for row in sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()]
-    cuts = [ordered[len(ordered) * number // slices] for number in range(1, slices) if ordered]
+    tiles = sample.withColumn("tile", F.ntile(slices).over(Window.orderBy("key")))
+    firsts = tiles.filter(F.col("tile") > 1).groupBy("tile").agg(F.to_json(F.min("key")))
+    cuts = [cut for _, cut in sorted(firsts.collect())]
     return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
 
 

@@ -22,6 +22,10 @@ class TooLargeError(ValueError):
     """Something that has to stay small, such as a model's width or a list of classes, is not."""
 
 
+class NotConvergedError(ArithmeticError):
+    """An iterative fit used up its steps without reaching its optimum."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and unnamed outputs.
 

@@ -5,13 +5,14 @@ from itertools import accumulate, groupby, product
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.operators import joins
 from tabwright.operators.audit import flag_suspects, label_agreement, label_votes
 from tabwright.operators.joins import attach, salted_join
 from tabwright.operators.ranking import running_totals
 from tabwright.operators.relational import complete_rows
 from tabwright.runtime import small_table
 from tabwright.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, collected, physical_plan, tuples
 
 
 def test_complete_rows_are_filtered_at_the_scan(spark, tiny_tables):
@@ -46,6 +47,18 @@ def test_a_salted_join_spreads_hot_keys_and_loses_nothing(spark):
     assert_same_rows(joined, [(a, key, b) for (a, key), (b, other) in pairs if key == other])
 
 
+def test_shares_follow_the_rows_per_task_without_a_ceiling(spark):
+    hot = spark.range(60_000).select(F.lit(1).alias("_key_hash"))
+    assert tuples(joins._shares([hot], min_rows=1, max_rows=10)) == [(1, 6000, 1)]
+    assert tuples(joins._shares([hot, hot], min_rows=1, max_rows=10_000)) == [(1, 600, 600)]
+
+
+def test_slices_follow_the_rows_per_task(spark):
+    totals = running_totals(spark.range(4000), [], ["id"], {"n": F.lit(1)}, max_rows_per_slice=100)
+    sizes = collected(totals.groupBy(F.spark_partition_id()).count())["count"]
+    assert len(sizes) == 40 and sizes.max() < 200 and totals.filter("n_running <> id + 1").isEmpty()
+
+
 def test_a_key_that_is_modest_on_each_side_but_multiplies_is_spread(spark):
     left, right = (spark.range(1000).select(F.col("id").alias(name), F.lit("same").alias("key")) for name in "ab")
     joined = salted_join(left, right, ["key"], ["a"], ["b"])
