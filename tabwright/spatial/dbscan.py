@@ -8,7 +8,6 @@
    therefore stays at home, yet of any two touching components the smaller one finds the link.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_fraction
-from tabwright.operators.arrays import Arrays, in_steps, map_arrays, take
+from tabwright.operators.arrays import Arrays, in_steps, take
 from tabwright.operators.joins import Lookup, attach
 from tabwright.operators.ranking import number_rows
 from tabwright.runtime import materialize, materialize_measured
 from tabwright.spatial.components import connected_components
 from tabwright.spatial.points import Points, true_cells
-from tabwright.spatial.tiling import BLOCK_ROWS, Tiling, scramble
+from tabwright.spatial.tiling import BLOCK_ROWS, Tiling
+from tabwright.spatial.tree import Worthwhile
 
 NOISE = -1
 SCOUT_SHARE = 0.125
@@ -31,7 +31,7 @@ SCOUT_SHARE = 0.125
 FEW_BLOCKS = 32
 
 _SITE = "id bigint, point array<double>, weight bigint, block int"
-_CORE = "id bigint, point array<double>, component bigint, block int"
+_CORE = ("id", "point", "component")
 
 
 @dataclass(frozen=True)
@@ -122,21 +122,17 @@ class DensityIndex:
         Each block reports at most ``min_samples`` neighbours, which settles the question. A site that stays
         short of that many has had all its neighbours reported.
         """
-        tiling = self.tiling
-
-        def set_out(batches: Iterator[Arrays]) -> Iterator[Arrays]:
-            for batch in batches:
-                yield from tiling.reach(batch, eps)
+        tiling, space = self.tiling, self.tiling.space
 
         def report(hosts: Arrays, visitors: Iterator[Arrays]) -> Iterator[Arrays]:
             for guests in in_steps(visitors):
-                guest_rows, host_rows = true_cells(tiling.space.within(guests["point"], hosts["point"], eps))
+                guest_rows, host_rows = true_cells(space.within(guests["point"], hosts["point"], eps))
                 among_first = np.arange(len(guest_rows)) - np.searchsorted(guest_rows, guest_rows) < min_samples
                 found = take(hosts, host_rows[among_first])
                 yield {"id": guests["id"][guest_rows[among_first]], "neighbor": found["id"], "rows": found["weight"]}
 
         undecided = placed.filter(~F.col("is_core")).drop("is_core")
-        visitors = map_arrays(undecided.drop("component"), set_out, _SITE)
+        visitors = tiling.visit(undecided.drop("component").withColumn("radius", F.lit(eps))).drop("radius")
         contacts = tiling.meet(placed, visitors, report, "id bigint, neighbor bigint, rows bigint")
         verdicts = contacts.groupBy("id").agg(
             (F.sum("rows") >= min_samples).alias("is_core"),
@@ -146,25 +142,13 @@ class DensityIndex:
 
     def _everyone(self, cores: DataFrame, eps: float) -> DataFrame:
         """Every core, sent to the blocks in reach from its own onwards."""
-        tiling = self.tiling
-
-        def set_out(batches: Iterator[Arrays]) -> Iterator[Arrays]:
-            for batch in batches:
-                for copies in tiling.reach(batch | {"home": batch["block"]}, eps):
-                    yield take(copies, copies["block"] >= copies["home"])
-
-        return map_arrays(cores, set_out, _CORE)
+        leaving = cores.select(*_CORE, F.col("block").alias("home"), F.lit(eps).alias("radius"))
+        return self.tiling.visit(leaving).filter(F.col("block") >= F.col("home")).drop("home", "radius")
 
     def _scouts(self, cores: DataFrame) -> DataFrame:
-        """A sample of the cores, each sent across one of the cuts above its tile, or to another of its shards."""
-        tiling = self.tiling
-        depths = math.ceil(math.log2(len(tiling.nodes))) + 1
-
-        def set_out(batches: Iterator[Arrays]) -> Iterator[Arrays]:
-            for batch in batches:
-                yield tiling.home(batch, cross_at=scramble(batch["id"], salt=1) % depths, salt=2)
-
-        return map_arrays(cores.filter(random_fraction(["id"], DEFAULT_SEED, "scouts") < SCOUT_SHARE), set_out, _CORE)
+        """A sample of the cores, each sent to an adjacent block."""
+        chosen = random_fraction(["id"], DEFAULT_SEED, "scouts") < SCOUT_SHARE
+        return self.tiling.stray(cores.filter(chosen).select(*_CORE))
 
     def _challengers(self, cores: DataFrame, eps: float) -> DataFrame:
         """Every core, sent to the tiles in reach that hold a larger component; names break ties in size."""
@@ -176,15 +160,14 @@ class DensityIndex:
         per_tile = tiling.with_tile(sized).groupBy("tile").agg(largest).collect()
 
         rank_of = {name: rank for rank, (_, name) in enumerate(sorted({row.largest for row in per_tile}), 1)}
-        best_below = tiling.highest_below({row.tile: rank_of[row.largest.component] for row in per_tile})
+        best_below = tiling.tree.highest_below({row.tile: rank_of[row.largest.component] for row in per_tile})
 
-        def set_out(batches: Iterator[Arrays]) -> Iterator[Arrays]:
-            for batch in batches:
-                names, which = np.unique(batch["component"], return_inverse=True)
-                own_rank = np.array([rank_of.get(name, 0) for name in names.tolist()])[which]
-                yield from tiling.reach(batch, eps, lambda rows, nodes: best_below[nodes] > own_rank[rows])
+        def holds_larger(batch: Arrays) -> Worthwhile:
+            names, which = np.unique(batch["component"], return_inverse=True)
+            own_rank = np.array([rank_of.get(name, 0) for name in names.tolist()])[which]
+            return lambda rows, nodes: best_below[nodes] > own_rank[rows]
 
-        return map_arrays(cores, set_out, _CORE)
+        return tiling.visit(cores.select(*_CORE, F.lit(eps).alias("radius")), holds_larger).drop("radius")
 
     def _merge(self, cores: DataFrame, visitors: DataFrame, eps: float) -> DataFrame:
         """The cores, after joining the components that the visitors find within ``eps`` of each other."""

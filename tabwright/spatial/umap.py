@@ -1,19 +1,20 @@
 """UMAP (McInnes, Healy and Melville, 2018) as a method for :func:`tabwright.spatial.layout.lay_out`.
 
-Each step samples edges by weight. Their negative samples come from the block itself or, in proportion to
-their number, from the density grid of all other points.
+Each step samples edges by weight. Their negative samples come from the points that the block knows or, in
+proportion to their number, from the density grid of all others.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from tabwright.functions.hashing import DEFAULT_SEED
+from tabwright.spatial.density import DensityGrid
 from tabwright.spatial.layout import Patch, solve_decay
 
 NEGATIVE_SAMPLES = 5
-STAND_INS = 8192
 GRADIENT_CLIP = 4.0
 # A step applies all of a point's updates at once, so it is shorter than when they are applied one by one.
 LEARNING_RATE = 0.1
@@ -30,7 +31,9 @@ class Umap:
     initial_spread: float = 4.0
 
     def edge_weights(self, distances: np.ndarray) -> np.ndarray:
-        return solve_decay(distances - distances[:, :1], lambda weights: weights.sum(axis=1), np.log2(self.neighbors))
+        nearest = distances.min(axis=1, keepdims=True, where=distances > 0, initial=np.inf)
+        gaps = np.maximum(distances - nearest, 0)
+        return solve_decay(gaps, lambda weights: weights.sum(axis=1), np.log2(self.neighbors))
 
     def mutual_weight(self, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
         return forward + backward - forward * backward
@@ -46,13 +49,19 @@ class Umap:
             a, b = (a, b) + np.linalg.solve(slopes @ slopes.T, slopes @ (wanted - fitted)) / 2
         return float(a), float(b)
 
-    def improve(self, patch: Patch, steps: range) -> np.ndarray:
+    def overview(self, everyone: DensityGrid, equal_pairs: float) -> DensityGrid:
+        return everyone
+
+    def improve(self, patch: Patch, overview: DensityGrid, steps: range) -> np.ndarray:
         """Stochastic gradient steps whose length falls to zero by the last one."""
         a, b = self.curve()
         random = np.random.default_rng([self.seed, patch.block, steps.start])
-        size, n = len(patch.own), int(patch.everyone.counts.sum())
-        stand_ins = patch.everyone.without(patch.own).draw(STAND_INS, random) if n > size else np.empty((0, 2))
-        places = np.vstack([patch.own, patch.foreign, stand_ins])
+        size, known, known_rows = len(patch.own), np.vstack([patch.own, patch.foreign]), patch.mass.cumsum()
+        others = replace(overview, counts=overview.counts - overview.holding(known, patch.mass).counts)
+        other_rows = int(others.counts.sum())
+        # As many stand-ins for the unknown rows as one step draws negative samples.
+        stand_ins = others.draw(math.ceil(NEGATIVE_SAMPLES * patch.weight.sum() * min(1, other_rows)), random)
+        places = np.vstack([known, stand_ins])
 
         def nudge(movers: np.ndarray, targets: np.ndarray, strength: Callable, rate: float) -> None:
             spans = places[targets] - places[movers]
@@ -68,10 +77,12 @@ class Umap:
 
         for step in steps:
             rate = LEARNING_RATE * (1 - step / self.steps)
-            sampled = np.flatnonzero(random.random(len(patch.weight)) < patch.weight)
+            times = (patch.weight + random.random(len(patch.weight))).astype(int)
+            sampled = np.repeat(np.arange(len(times)), times)
             # An edge is listed from both ends and each listing moves both, so a head is pulled twice.
             nudge(patch.head[sampled], patch.tail[sampled], attraction, 2 * rate)
-            drawn = random.integers(n, size=NEGATIVE_SAMPLES * len(sampled))
-            negatives = np.where(drawn < size, drawn, -1 - drawn % STAND_INS)
+            drawn = random.integers(known_rows[-1] + other_rows, size=NEGATIVE_SAMPLES * len(sampled))
+            negatives, is_known = -1 - random.integers(max(1, len(stand_ins)), size=len(drawn)), drawn < known_rows[-1]
+            negatives[is_known] = np.searchsorted(known_rows, drawn[is_known], side="right")
             nudge(np.repeat(patch.head[sampled], NEGATIVE_SAMPLES), negatives, repulsion, rate)
         return places[:size]

@@ -3,11 +3,14 @@
 import numpy as np
 import pytest
 
-from tabwright.spatial.layout import lay_out
+from tabwright.plans.catalog import KEYS, catalog_points, clean_catalog, read_merged
+from tabwright.spatial.density import DensityGrid
+from tabwright.spatial.layout import Patch, lay_out
 from tabwright.spatial.tsne import Tsne
 from tabwright.spatial.umap import Umap
 from tests import brute_force
 from tests.support import as_points, collected
+from tests.test_catalog_jobs import encoded_catalog
 
 
 @pytest.mark.parametrize("method", [Tsne(perplexity=10, steps=400), Umap()], ids=["tsne", "umap"])
@@ -22,6 +25,54 @@ def test_groups_that_overlap_in_any_projection_come_apart(spark, method):
     assert np.mean([groups[row] == groups[neighbor] for row, _, neighbor, _ in edges]) > 0.95
 
 
+@pytest.mark.parametrize(("method", "least"), [(Tsne(), 0.47), (Umap(), 0.46)], ids=["tsne", "umap"])
+def test_sixteen_blocks_keep_about_as_many_neighbors_as_one(spark, tables, method, least):
+    def neighbors(coordinates: np.ndarray) -> set:
+        return {(row, neighbor) for row, _, neighbor, _ in brute_force.nearest_neighbors(coordinates, 15)}
+
+    def share_kept(block_rows: int) -> float:
+        layout = collected(lay_out(titles, method, block_rows=block_rows).select(*KEYS, "x", "y"), *KEYS)
+        return len(true & neighbors(layout[["x", "y"]].to_numpy())) / len(true)
+
+    titles, true = catalog_points(clean_catalog(read_merged(spark, tables))), neighbors(encoded_catalog(tables)[1])
+    in_one, in_sixteen = share_kept(2000), share_kept(64)
+    assert in_one >= least and in_sixteen >= in_one - 0.02
+
+
+def test_tsne_resumes_its_optimiser_after_an_exchange():
+    method, start, mass = Tsne(), np.random.default_rng(2).normal(size=(6, 2)), np.ones(6, int)
+    ring = np.arange(6), np.roll(np.arange(6), 1), np.ones(6)
+
+    def after(*stretches: range) -> np.ndarray:
+        places, memory = start, np.zeros((6, 4), np.float32)
+        for steps in stretches:
+            overview = method.overview(DensityGrid.blank(6, 20.0).holding(places, mass), equal_pairs=6)
+            places = method.improve(Patch(0, places, mass, memory, np.empty((0, 2)), *ring), overview, steps)
+        return places
+
+    np.testing.assert_allclose(after(range(4), range(4, 8)), after(range(8)), atol=1e-4)
+
+
+def test_many_copies_push_their_surroundings_further_away(spark):
+    cloud = np.random.default_rng(3).normal(size=(120, 2))
+    cloud[0] = 0
+
+    def clearance(copies: int) -> float:
+        rows = np.vstack([cloud, np.tile(cloud[0], (copies, 1))])
+        layout = collected(lay_out(as_points(spark, rows), Tsne(perplexity=5, steps=300), exchanges=2), "id")
+        places = layout[["x", "y"]].to_numpy()[: len(cloud)]
+        distances = np.hypot(*(places - places[0]).T)
+        return np.quantile(distances, 0.4) / distances.max()
+
+    assert clearance(500) > 1.2 * clearance(0)
+
+
+def test_the_grid_grows_with_the_points_and_keeps_far_ones_at_its_edge():
+    small, large = DensityGrid.blank(1000, 10.0), DensityGrid.blank(1_000_000, 10.0)
+    assert large.cell < small.cell / 5
+    assert small.holding(np.array([[1e9, -1e9]]), np.array([3])).counts[-1, 0] == 3
+
+
 @pytest.mark.parametrize("rows", [1, 2])
 def test_too_few_points_for_a_neighborhood(spark, rows):
     layout = collected(lay_out(as_points(spark, np.eye(2)[:rows]), Tsne(steps=20), exchanges=1))
