@@ -6,8 +6,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 
 from tabwright.functions.hashing import DEFAULT_SEED
+from tabwright.functions.literals import look_up
 from tabwright.models.training import TrainingSet, tree_nodes
-from tabwright.operators.sampling import balanced_weight, class_counts
+from tabwright.operators.sampling import class_counts
 from tabwright.operators.scaling import Scaling
 from tabwright.runtime import collect_bounded, small_table
 
@@ -31,7 +32,8 @@ def balanced_trees(train: TrainingSet, depths: Sequence[int] = (2, 3, 4), seed:
     estimator = DecisionTreeRegressor(
         maxDepth=max(depths), maxBins=CANDIDATE_THRESHOLDS, minInfoGain=1e-12, weightCol="weight", seed=seed
     )
-    model = estimator.fit(train.rows.withColumn("weight", balanced_weight("label", counts)))
+    weights = {label: train.n / len(counts) / rows for label, rows in counts.items()}
+    model = estimator.fit(train.rows.withColumn("weight", look_up(train.rows["label"], weights, "double")))
     grown = collect_bounded(tree_nodes(spark, model, train.preprocessor), 2 ** (max(depths) + 1), "tree nodes")
     nodes = {node.node: node for node in grown}
 

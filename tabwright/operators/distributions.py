@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.quantiles import Quantiles
 from tabwright.operators.relational import long_numbers, union_all
-from tabwright.runtime import small_table
+from tabwright.runtime import TooLargeError, small_table
 
+MAX_BIN_NUMBER = 2**31 - 1
 # Densities below the floor are reported as 0. Kernel values below the cutoff cannot alter any digit of a
 # density above the floor, so they are not computed.
 DENSITY_FLOOR = 1e-30
@@ -28,6 +29,8 @@ def histograms(df: DataFrame, quantiles: Mapping[str, Quantiles], bins: int | No
         if found.n:
             low, high = found.at[0], found.at[1]
             count = bins or automatic_bin_count(found.n, high - low, found.at[0.75] - found.at[0.25])
+            if count > MAX_BIN_NUMBER:
+                raise TooLargeError(f"{name} would need {count} bins; trim its outliers or give a number of bins.")
             margin = 0.5 if low == high else 0.0
             layouts.append((name, low - margin, high + margin, count))
     layout = F.broadcast(small_table(spark, layouts, "feature string, low double, high double, bins int"))

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from tabwright.functions.literals import array_literal
 from tabwright.functions.numbers import finite
 from tabwright.operators.quantiles import QUARTILES, Quantiles
-from tabwright.operators.ranking import running_totals
+from tabwright.operators.ranking import number_rows, running_totals
 from tabwright.operators.relational import column_roles, long_numbers
 from tabwright.runtime import small_table
 
@@ -59,6 +58,21 @@ def moment_aggregates(value: str = "value") -> list[Column]:
     ]
 
 
+def merge_moments(parts: DataFrame) -> DataFrame:
+    """Combine a few rows of (feature, n, n_missing) and :func:`moment_aggregates` into one row per feature."""
+    n, mean, same_feature = F.col("n"), F.col("mean"), Window.partitionBy("feature")
+    placed = parts.withColumn("overall", F.try_divide(F.sum(n * mean).over(same_feature), F.sum(n).over(same_feature)))
+    squares = F.zeroifnull((n - 1) * F.col("variance")) + n * F.pow(mean - F.col("overall"), 2)
+    return placed.groupBy("feature").agg(
+        F.sum(n).alias("n"),
+        F.sum("n_missing").alias("n_missing"),
+        F.first("overall").alias("mean"),
+        F.try_divide(F.sum(squares), F.sum(n) - 1).alias("variance"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+    )
+
+
 def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every most frequent value of each column, ties included, as ``number_value`` or ``text_value``."""
     counts = _cell_counts(df, columns).select(
@@ -81,6 +95,13 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def ordered_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of columns of one type, with their count and their position in ascending order."""
+    cells = df.unpivot([], list(columns), "feature", "value").filter(F.col("value").isNotNull())
+    counts = cells.groupBy("feature", "value").agg(F.count("*").alias("n"))
+    return number_rows(counts, ["feature"], ["value"], "position")
+
+
 def approximate_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of values and a HyperLogLog estimate of how many differ."""
 
@@ -93,34 +114,6 @@ def approximate_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFr
     return df.agg(F.array(*map(estimate, columns)).alias("estimates")).select(F.inline("estimates"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's r for every ordered pair of columns, each over the rows where both are finite.
-
-    ``r`` is null if either column is constant on those rows. Only one triangle is computed, by a narrow
-    aggregate that stays in generated code however many columns there are.
-    """
-    values = df.select(F.array(*map(finite, columns)).alias("values"))
-    # A row of gaps changes no statistic, but makes every pair appear even in an empty table.
-    gaps = small_table(df.sparkSession, [([None] * len(columns),)], "values array<double>")
-    pairs = (
-        values.union(gaps)
-        .select("values", F.posexplode("values").alias("i", "x"))
-        .select("i", "x", F.posexplode("values").alias("j", "y"))
-        .filter(F.col("i") <= F.col("j"))
-    )
-    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop(x) * F.stddev_pop(y))
-    triangle = pairs.groupBy("i", "j").agg(
-        F.count(x).alias("n"), F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r")
-    )
-    names = array_literal(columns, "string")
-    both_ways = [
-        F.struct(F.get(names, a).alias("feature_a"), F.get(names, b).alias("feature_b")) for a, b in ("ij", "ji")
-    ]
-    return triangle.select(F.inline(F.array_distinct(F.array(*both_ways))), "n", "r")
-
-
 def group_profile(
     df: DataFrame, group: str, columns: Sequence[str], label: str | None = None, classes: Sequence[int] = (0, 1)
 ) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_order
 from tabwright.functions.literals import array_literal, look_up
+from tabwright.operators.joins import attach
 from tabwright.operators.selection import OrderStatistics
-from tabwright.runtime import TooLargeError, collect_bounded
+from tabwright.runtime import TooLargeError, collect_bounded, materialize_measured
 
 MAX_CLASSES = 1000
 
@@ -140,18 +141,32 @@ def sample_per_class(
     )
 
 
+def sample_per_group(
+    df: DataFrame, keys: Sequence[str], group: str, size: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like :func:`sample_per_class`, for any number of groups.
+
+    Up to a ``size`` of 1,000, Spark has every task pass on only its own first rows of each group.
+    """
+    draw_no = F.row_number().over(Window.partitionBy(group).orderBy(random_order(keys, seed, "sample"), *keys))
+    drawn = df.withColumn("draw_no", draw_no).filter(F.col("draw_no") <= size)
+    return attach(drawn, df.groupBy(group).agg(F.count("*").alias("group_rows")), [group], keys)
+
+
+def with_balanced_weight(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Add ``weight``, under which any number of classes weigh the same and all labelled rows weigh their number."""
+    counts = df.filter(F.col(label).isNotNull()).groupBy(label).count()
+    stored, classes, rows = materialize_measured(counts, F.count("*"), F.sum("count"))
+    weights = stored.select(label, (rows / max(1, classes) / F.col("count")).alias("weight"))
+    return attach(df, weights, [label], keys)
+
+
 def class_counts(df: DataFrame, label: str) -> ClassCounts:
     """The number of rows of each non-null class."""
     counts = df.filter(F.col(label).isNotNull()).groupBy(label).count()
     return dict(sorted(collect_bounded(counts, MAX_CLASSES, f"classes in {label}")))
 
 
-def balanced_weight(label: str, counts: ClassCounts) -> Column:
-    """A row weight under which every class weighs the same and all rows weigh their number."""
-    per_class = sum(counts.values()) / max(1, len(counts))
-    return look_up(F.col(label), {c: per_class / n for c, n in counts.items()}, "double")
-
-
 def _exact_shares(valid: float, test: float) -> tuple[Fraction, Fraction]:
     """The shares as the decimals that were written: in binary, 0.2 * 15 exceeds 3 and would round up to 4."""
     shares = Fraction(str(valid)), Fraction(str(test))

@@ -4,10 +4,10 @@ MLlib's scalers use the sample deviation and approximate quantiles; these use th
 exact quantiles. Non-finite values count as missing throughout.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import finite
@@ -51,14 +51,24 @@ class Scaler:
         return [value * s.scale + s.centre for value, s in zip(point, self.columns.values(), strict=True)]
 
 
+def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """For each column that has values: their ``n``, ``mean``, population ``deviation``, ``low`` and ``high``."""
+    measures = {"n": F.count, "mean": F.avg, "deviation": F.stddev_pop, "low": F.min, "high": F.max}
+    aggregates = [measure("value").alias(name) for name, measure in measures.items()]
+    moments = long_numbers(df, columns).dropna().groupBy("feature").agg(*aggregates)
+    return {row.feature: row for row in moments.collect()}
+
+
 def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """Mean 0 and population deviation 1. Gaps stay gaps, and a constant column becomes exactly 0."""
-    moments = long_numbers(df, columns).dropna().groupBy("feature").agg(
-        F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value")
-    )
+    return standard_scaler(column_moments(df, columns), columns)
+
+
+def standard_scaler(moments: Mapping[str, Row], columns: Sequence[str]) -> Scaler:
+    """The scaler of :func:`fit_standard_scaler`, from moments that are already known."""
     fitted = {
         name: Scaling(mean, deviation) if low < high and deviation > 0 else Scaling(low)
-        for name, mean, deviation, low, high in moments.collect()
+        for name, _, mean, deviation, low, high in moments.values()
     }
     return Scaler({name: fitted.get(name, Scaling()) for name in columns})
 

@@ -7,11 +7,13 @@ table ``csv_files``, which holds a whole file per row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.joins import attach
 from tabwright.runtime import materialize
 from tabwright.sources.csv_tables import infer_types
-from tabwright.sources.deliveries import overlong, read_deliveries, split_lines, split_records, type_records
-from tabwright.sources.schemas import feed_schema
-from tabwright.sources.tables import deliver, load
+from tabwright.sources.deliveries import is_record, read_deliveries, type_records
+from tabwright.sources.record_ids import append_with_ids
+from tabwright.sources.schemas import FEEDS, feed_schema, table_schema
+from tabwright.sources.tables import deliver, load, output_location, store
 
 TARGET_COLUMNS = ("label", "survived")
 
@@ -31,33 +33,81 @@ def passenger_csv_ingest(spark: SparkSession, source: str, output: str | None =
     return _ingest(spark, source, output, "passengers", strict=False)
 
 
+def finance_csv_assign_ids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The accepted finance records under lasting ids, stored as the ``finance_panel`` that other jobs read.
+
+    A later run with the same output adds the files that are new and changes no stored id.
+    """
+    return _assign_ids(spark, source, output, "finance", strict=True)
+
+
+def passenger_csv_assign_ids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The accepted passenger records under lasting ids, stored as the ``ship_passengers`` that other jobs read."""
+    return _assign_ids(spark, source, output, "passengers", strict=False)
+
+
+def catalog_csv_assign_ids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The accepted catalog records under lasting ids, stored as the ``catalog_titles`` that other jobs read."""
+    return _assign_ids(spark, source, output, "catalog", strict=False)
+
+
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """Each feed's column types and modelling roles, inferred from all its records rather than a sample."""
-    is_record, name = F.col("record_no") > 0, F.col("column_name")
+    name = F.col("column_name")
     cells = (
-        split_lines(read_deliveries(spark, source))
-        .filter(~overlong())
+        read_deliveries(spark, source)
+        .filter(~F.col("overlong"))
         .select("*", F.posexplode("header").alias("slot", "column_name"))
         .filter((name != "") & (F.array_position("header", name) == F.col("slot") + 1))
-        .withColumn("value", F.when(is_record, F.get("fields", "slot")))
+        .withColumn("value", F.when(is_record(), F.get("fields", "slot")))
     )
     role = (
         F.when(name.isin(*TARGET_COLUMNS), "target")
         .when(F.col("inferred_type") == "string", "categorical")
         .otherwise("numeric")
     )
-    return infer_types(cells, ["feed", "column_name"], is_record).withColumn("role", role)
+    return infer_types(cells, ["feed", "column_name"], is_record()).withColumn("role", role)
 
 
 def _ingest(spark: SparkSession, source: str, output: str | None, feed: str, strict: bool) -> DataFrame:
-    schema = feed_schema(feed)
-    records = split_records(read_deliveries(spark, source).filter(F.col("feed") == feed))
-    checked, is_rejected = type_records(records, schema, strict), F.col("reason").isNotNull()
-    typed = materialize(checked.withColumn("record", F.when(is_rejected, F.col("record"))))
-    accepted = typed.filter(~is_rejected).select("file_id", *schema.names)
-    rejected = typed.filter(is_rejected).select("file_id", "record_no", "record", "reason")
-    folder = deliver(spark, output, {f"{feed}_records.parquet": accepted, f"{feed}_rejects.parquet": rejected})
-    return load(folder / f"{feed}_records.parquet", accepted.schema)
+    checked = _checked_records(spark, source, feed, strict)
+    accepted = checked.filter(F.col("reason").isNull()).select("file_id", *feed_schema(feed).names)
+    tables = {f"{feed}_records.parquet": accepted, f"{feed}_rejects.parquet": lambda: _rejected(_numbered(checked))}
+    return load(deliver(spark, output, tables) / f"{feed}_records.parquet", accepted.schema)
+
+
+def _assign_ids(spark: SparkSession, source: str, output: str | None, feed: str, strict: bool) -> DataFrame:
+    folder, (id_column, *columns) = output_location(spark, output), table_schema(FEEDS[feed]).names
+    records = _numbered(_checked_records(spark, source, feed, strict))
+    rejected, set_aside = _rejected(records), folder / f"{feed}_rejects.parquet"
+    store(load(set_aside, rejected.schema).union(rejected).distinct(), set_aside)
+    accepted = records.filter(F.col("reason").isNull()).select("file_id", "record_no", *columns)
+    return append_with_ids(folder / f"{FEEDS[feed]}.parquet", accepted, id_column)
+
+
+def _checked_records(spark: SparkSession, source: str, feed: str, strict: bool) -> DataFrame:
+    """The feed's typed records, parsed once. Only the rejected ones keep their text."""
+    typed = type_records(read_deliveries(spark, source, feed), feed_schema(feed), strict)
+    return materialize(typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))))
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``record_no``, each record's place in its file, from 1."""
+    starts = records.groupBy("file_id").agg(F.min("line").alias("first_line"))
+    placed = attach(records, starts, ["file_id"], ["line"])
+    return placed.withColumn("record_no", F.col("line") - F.col("first_line") + 1)
+
+
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("reason").isNotNull()).select("file_id", "record_no", "record", "reason")
 
 
-JOBS = (catalog_csv_ingest, finance_csv_ingest, passenger_csv_ingest, csv_schema_inference)
+JOBS = (
+    catalog_csv_ingest,
+    finance_csv_ingest,
+    passenger_csv_ingest,
+    catalog_csv_assign_ids,
+    finance_csv_assign_ids,
+    passenger_csv_assign_ids,
+    csv_schema_inference,
+)

@@ -1,15 +1,17 @@
 """The finance panel: its profile, its preparation for modelling, and keeping it current with new filings."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.numbers import finite
+from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.outliers import fit_fences, outlier_counts
 from tabwright.operators.preprocessing import Preprocessor
-from tabwright.operators.profiling import column_overview, correlation_matrix, group_profile, split_summary
+from tabwright.operators.profiling import column_overview, group_profile, ordered_value_counts, split_summary
 from tabwright.operators.quantiles import (
     REPORTED_SHARES,
     approximate_percentile_table,
@@ -17,10 +19,11 @@ from tabwright.operators.quantiles import (
     percentile_table,
 )
 from tabwright.operators.relational import column_roles, latest_per_key
-from tabwright.operators.sampling import balanced_weight, class_counts, stratified_split
+from tabwright.operators.sampling import stratified_split, with_balanced_weight
 from tabwright.operators.scaling import Scaler, fit_robust_scaler
 from tabwright.runtime import in_parallel
 from tabwright.sources.schemas import PANEL_MEASURES
+from tabwright.sources.storage import Location
 from tabwright.sources.tables import deliver, load, output_location, read_table, store, store_parts
 from tabwright.sources.upsert import upsert
 from tabwright.sources.versions import current_paths, new_version
@@ -29,6 +32,7 @@ KEYS = ("record_id",)
 IDS = ("record_id", "unit_id")
 UNIT_AND_YEAR = ("unit_id", "anio")
 FILING_ORDER = ("filed_at", "filing_id")
+MIN_UNIT_BUCKETS = 4
 
 
 def _panel(spark: SparkSession, source: str) -> DataFrame:
@@ -49,6 +53,11 @@ def panel_column_overview(spark: SparkSession, source: str) -> DataFrame:
     return column_overview(_panel(spark, source), "label", IDS)
 
 
+def panel_value_counts(spark: SparkSession, source: str) -> DataFrame:
+    """The years and risk labels that occur in the panel, in numeric order, with their row counts."""
+    return ordered_value_counts(_panel(spark, source), ["anio", "label"])
+
+
 def panel_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Exact percentiles of all finance measures."""
     return percentile_table(spark, exact_quantiles(_panel(spark, source), PANEL_MEASURES, REPORTED_SHARES))
@@ -92,8 +101,7 @@ def panel_stratified_split(
 
 def panel_balanced_weights(spark: SparkSession, source: str) -> DataFrame:
     """Row weights under which every risk class counts equally in training."""
-    rows = _panel(spark, source).select(*KEYS, "label")
-    return rows.withColumn("weight", balanced_weight("label", class_counts(rows, "label")))
+    return with_balanced_weight(_panel(spark, source).select(*KEYS, "label"), KEYS, "label")
 
 
 def panel_preprocessor_fit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -115,31 +123,42 @@ def filing_feature_matrix(spark: SparkSession, source: str) -> DataFrame:
     return features.select("filing_id", *scaled, (F.col("unidad_position") - len(scaled)).alias("unit_position"))
 
 
-def panel_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def panel_upsert(
+    spark: SparkSession, source: str, output: str | None = None, *, rows_per_bucket: int = 10_000_000
+) -> DataFrame:
     """The stored panel after applying new and corrected filings; the latest per unit and year wins.
 
-    The first run copies the panel into ``output`` and later ones update that copy, rewriting only the years
-    that have filings. Filings without a year are set aside.
+    The first run copies the panel into ``output`` and later ones update that copy. It is stored by year and by a
+    hash bucket of units, and only the parts that have filings are rewritten. The first run fixes the number of
+    buckets, for ``rows_per_bucket`` rows over all years. Filings without a year are set aside.
     """
     folder = output_location(spark, output)
     stored, rejected = folder / "current_panel.parquet", folder / "rejected_filings.parquet"
+    part = _year_and_bucket(spark, source, folder / "current_panel.buckets", rows_per_bucket)
     if not current_paths(stored):
         unfiled = latest_per_key(_panel(spark, source), UNIT_AND_YEAR, KEYS).withColumns(
             {"filed_at": F.lit(None).cast("timestamp"), "filing_id": F.lit(None).cast("bigint")}
         )
-        store_parts(_stored_accounts(unfiled), stored, F.col("anio"))
+        store_parts(_stored_accounts(unfiled).repartition(part), stored, part)
 
     filings = read_table(spark, source, "finance_filings")
     changes = _stored_accounts(filings.filter(F.col("anio").isNotNull()))
     undated = load(rejected, filings.schema).union(filings.filter(F.col("anio").isNull())).distinct()
     in_parallel(
         spark,
-        lambda: upsert(stored, changes, UNIT_AND_YEAR, FILING_ORDER, part="anio"),
+        lambda: upsert(stored, changes, UNIT_AND_YEAR, FILING_ORDER, part),
         lambda: store(undated, rejected),
     )
     return load(stored, changes.schema).drop("filed_at")
 
 
+def _year_and_bucket(spark: SparkSession, source: str, setting: Location, rows_per_bucket: int) -> Column:
+    if not setting.exists():
+        buckets = max(MIN_UNIT_BUCKETS, math.ceil(_panel(spark, source).count() / rows_per_bucket))
+        setting.write_text_at_once(str(buckets))
+    return F.concat_ws("_", "anio", F.pmod(F.xxhash64("unit_id"), F.lit(int(setting.read_text()))))
+
+
 def _stored_accounts(accounts: DataFrame) -> DataFrame:
     measures = [finite(name).alias(name) for name in PANEL_MEASURES]
     return accounts.select(*UNIT_AND_YEAR, *FILING_ORDER, "unidad", *measures, "label")
@@ -147,6 +166,7 @@ def _stored_accounts(accounts: DataFrame) -> DataFrame:
 
 JOBS = (
     panel_column_overview,
+    panel_value_counts,
     panel_percentiles,
     panel_percentiles_approx,
     panel_outlier_counts,

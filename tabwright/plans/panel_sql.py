@@ -24,6 +24,12 @@ def _overview(position: int, name: str) -> str:
 
 PANEL_COLUMN_OVERVIEW = " UNION ALL ".join(_overview(position, name) for position, name in enumerate(_ROLES))
 
+PANEL_VALUE_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS feature, {name} AS value, count(*) AS n, row_number() OVER (ORDER BY {name}) AS "position"
+    FROM finance_panel GROUP BY {name}"""
+    for name in ("anio", "label")
+)
+
 PANEL_PERCENTILES = " UNION ALL ".join(
     f"SELECT feature, {pct} AS pct, count(value) AS n, quantile_cont(value, {pct / 100}) AS value "
     f"FROM {_MEASURE_CELLS} GROUP BY feature"

@@ -1,20 +1,23 @@
 """Exploring the passenger list, and preparing it for modelling."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.numbers import finite, log_transform
+from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.distributions import histograms
 from tabwright.operators.encoding import code_by_appearance
 from tabwright.operators.outliers import Fences, fit_fences, outlier_cells, outlier_counts, remove_outliers
 from tabwright.operators.polynomial import polynomial_features
-from tabwright.operators.profiling import column_modes, correlation_matrix, summary_table
-from tabwright.operators.quantiles import EXTREMES, QUARTILES, REPORTED_SHARES, exact_quantiles, percentile_table
+from tabwright.operators.profiling import column_modes, summary_table
+from tabwright.operators.quantiles import QUARTILES, REPORTED_SHARES, Quantiles, exact_quantiles, percentile_table
 from tabwright.operators.relational import complete_rows
 from tabwright.operators.sampling import balance_report, balanced_draw, fold_number, holdout_split, sample_per_class
-from tabwright.operators.scaling import fit_standard_scaler
-from tabwright.runtime import in_parallel
+from tabwright.operators.scaling import column_moments, standard_scaler
+from tabwright.runtime import in_parallel, materialize
 from tabwright.sources.tables import deliver, read_table
 
 KEYS = ("passenger_id",)
@@ -22,6 +25,7 @@ MEASURES = ("age", "fare")
 NUMERIC = ("survived", *MEASURES)
 WITH_MODES = (*NUMERIC, "sex")
 ENCODED = (*NUMERIC, "sex_male", "embarked_label")
+CHARTED = (*MEASURES, "fare_log")
 HISTOGRAM_BINS = 20
 OUTLIERS_SHOWN = 5
 
@@ -74,7 +78,8 @@ def passenger_trimmed_preview(spark: SparkSession, source: str, *, rows: int = 5
 
 def passenger_histograms(spark: SparkSession, source: str) -> DataFrame:
     """Histograms of age, fare and log fare after trimming outliers."""
-    return _histograms(trim_passengers(_passengers(spark, source)))
+    trimmed = trim_passengers(_passengers(spark, source))
+    return _histograms(trimmed, column_moments(trimmed, CHARTED))
 
 
 def passenger_survival_correlations(spark: SparkSession, source: str) -> DataFrame:
@@ -129,16 +134,17 @@ def passenger_explore_encode(spark: SparkSession, source: str, output: str | Non
     """The passenger list trimmed of outliers, with encoded categories and scaled numbers.
 
     Stores the profile and the outliers of the untrimmed list, and the port codes, correlations and histograms
-    of the trimmed one.
+    of the trimmed one. The source is read once.
     """
-    passengers = _passengers(spark, source)
+    passengers = materialize(_passengers(spark, source).drop("full_name"))
     trimmed, quantiles = in_parallel(
         spark, lambda: trim_passengers(passengers), lambda: exact_quantiles(passengers, NUMERIC, REPORTED_SHARES)
     )
     fences = {name: Fences.around(quantiles[name]) for name in MEASURES}
-    (encoded, ports), scaler = in_parallel(
-        spark, lambda: encode_passengers(trimmed), lambda: fit_standard_scaler(trimmed, MEASURES)
+    (encoded, ports), moments = in_parallel(
+        spark, lambda: encode_passengers(trimmed), lambda: column_moments(trimmed, CHARTED)
     )
+    scaler = standard_scaler(moments, MEASURES)
     outliers = outlier_cells(passengers, fences, KEYS).withColumn(
         "position", F.row_number().over(Window.partitionBy("feature").orderBy(*KEYS))
     )
@@ -153,7 +159,7 @@ def passenger_explore_encode(spark: SparkSession, source: str, output: str | Non
             "first_outliers.csv": outliers.filter(F.col("position") <= OUTLIERS_SHOWN),
             "port_codes.csv": ports,
             "correlations.csv": correlation_matrix(encoded, ENCODED),
-            "histograms.csv": lambda: _histograms(trimmed),
+            "histograms.csv": _histograms(trimmed, moments),
         },
     )
     return scaler.transform(encoded).select(
@@ -161,8 +167,9 @@ def passenger_explore_encode(spark: SparkSession, source: str, output: str | Non
     )
 
 
-def _histograms(trimmed: DataFrame) -> DataFrame:
-    return histograms(trimmed, exact_quantiles(trimmed, [*MEASURES, "fare_log"], EXTREMES), HISTOGRAM_BINS)
+def _histograms(trimmed: DataFrame, moments: Mapping[str, Row]) -> DataFrame:
+    extremes = {name: Quantiles(found.n, {0: found.low, 1: found.high}) for name, found in moments.items()}
+    return histograms(trimmed, dict.fromkeys(CHARTED, Quantiles(0, {})) | extremes, HISTOGRAM_BINS)
 
 
 JOBS = (

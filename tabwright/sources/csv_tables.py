@@ -4,10 +4,13 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from tabwright.functions.columns import quoted
 from tabwright.functions.numbers import DECIMAL_PATTERN, to_integer
+from tabwright.operators.relational import union_all
+from tabwright.runtime import small_table
+from tabwright.sources.csv_files import CsvGroup, group_by_header, list_files
 
 # Field values that conventionally mean "no value" in spreadsheet and dataframe exports.
 MISSING_MARKERS = (
@@ -15,8 +18,9 @@ MISSING_MARKERS = (
     "NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 INFINITIES = ("inf", "-inf")
+# Quoted line breaks need each file to be read by one task. Set this to false to split large files that have none.
+MULTILINE_SETTING = "spark.tabwright.csv.multiLine"
 
-_READ_OPTIONS = {"escape": '"', "enforceSchema": False}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -37,22 +41,30 @@ def read_csv(
     paths: str | Sequence[str],
     schema: StructType | None = None,
     missing_markers: Collection[str] = MISSING_MARKERS,
-    multiline: bool = True,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Read CSV files that share one header.
+    """Read CSV files, each by the names in its own header.
 
-    Columns are matched to ``schema`` by name: absent ones and unreadable values are null, and unnamed or
-    undeclared ones are left out. Without a schema, one pass over all records infers it. Quoted line breaks
-    need ``multiline``, which gives each file to one task; turn it off to split large files that have none.
+    Absent columns, the rest of a short record and unreadable values are null; unnamed or undeclared columns are left
+    out. Without a schema, one pass over all records infers it. A file without a ``required`` column is refused. A
+    record with more fields than its header fails the job, since its values may be under the wrong names.
     """
-    header = spark.read.options(**_READ_OPTIONS, multiLine=multiline).csv(paths).first() or ()
-    as_text = StructType([StructField(name or "", StringType()) for name in header])
-    raw = spark.read.options(**_READ_OPTIONS, multiLine=multiline, header=True).csv(paths, as_text)
-    fields = {name: null_if_missing(raw[quoted(name)], missing_markers) for name in header if name}
-    if schema is None:
-        schema = _infer_schema(raw, fields)
-    absent = F.lit(None).cast("string")
-    return raw.select(*[_typed(fields.get(field.name, absent), field.dataType).alias(field.name) for field in schema])
+    groups = group_by_header(spark, list_files(spark, paths))
+    if not groups:
+        return small_table(spark, [], schema or StructType())
+    for group in groups:
+        if absent := [name for name in required if name not in group.header]:
+            raise ValueError(
+                f"{group.files[0]} has no column {absent[0]}, which identifies its rows. "
+                "Give such an export lasting ids first, with the *_csv_assign_ids job of its feed."
+            )
+    names = schema.names if schema else [*dict.fromkeys(name for group in groups for name in group.header if name)]
+    has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
+    multiline = has_text and spark.conf.get(MULTILINE_SETTING, "true").lower() == "true"
+    raw = union_all(*[_fitting_records(group.scan(spark, multiline), group, names) for group in groups])
+    fields = {name: null_if_missing(F.col(f"column{slot}"), missing_markers) for slot, name in enumerate(names)}
+    schema = schema or _infer_schema(raw, fields)
+    return raw.select(*[_typed(fields[field.name], field.dataType).alias(field.name) for field in schema])
 
 
 def null_if_missing(field: Column, markers: Collection[str] = MISSING_MARKERS) -> Column:
@@ -88,6 +100,13 @@ def infer_types(cells: DataFrame, by: Sequence[str], is_record: Column | None =
     )
 
 
+def _fitting_records(records: DataFrame, group: CsvGroup, names: Sequence[str]) -> DataFrame:
+    complaint = F.format_string("A record in %s has more fields than the header: %s", "file", "overlong_record")
+    fits = F.when(F.col("overlong_record").isNull(), True).otherwise(F.raise_error(complaint))
+    columns = [group.field(name).alias(f"column{slot}") for slot, name in enumerate(names)]
+    return records.filter(fits).select(*columns)
+
+
 def _infer_schema(raw: DataFrame, fields: dict[str, Column]) -> StructType:
     cells = raw.select(F.posexplode(F.array(*fields.values())).alias("position", "value"))
     types = dict(infer_types(cells, ["position"]).select("position", "inferred_type").collect())

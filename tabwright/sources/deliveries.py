@@ -1,24 +1,36 @@
 """Delivered CSV files, each with a header of its own, turned into validated records.
 
-Spark's CSV source cannot read a file that arrives as a table cell, and applies the first file's header to all
-others. Here every file is one ``csv_text`` value that column expressions cut into records, so files are parsed
-in parallel, in the JVM, and in streams as well as in batch.
+Files in a folder go through Spark's CSV source. A file that arrives as a table cell is out of that source's reach,
+so column expressions cut it up. Either way the result is a table of *lines*:
+
+- ``file_id``, ``feed`` and the file's ``header``;
+- ``line``, which rises by one from record to record of a file, and is null in an extra row that stands for the header;
+- ``fields``, the unquoted values, with missing markers as null;
+- ``overlong``, whether the record has more fields than the header, and ``record``, its text.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from tabwright.functions.columns import computed_once
 from tabwright.functions.literals import array_literal
 from tabwright.functions.numbers import finite, to_integer, to_number
+from tabwright.operators.relational import union_all
+from tabwright.runtime import small_table
+from tabwright.sources.csv_files import CsvGroup, group_by_header, list_files
 from tabwright.sources.csv_tables import INFINITIES, MISSING_MARKERS, null_if_missing
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import read_table
 
 DELIVERY_FOLDER = "deliveries"
 RECORDS_KEPT_TOGETHER = 256
+_LINES = (
+    "file_id bigint, feed string, header array<string>, line bigint, fields array<string>, overlong boolean, "
+    "record string"
+)
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -28,55 +40,45 @@ _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """(file_id, feed, csv_text) from the folder ``source/deliveries``, or else from the table of files."""
+def read_deliveries(spark: SparkSession, source: str, feed: str | None = None) -> DataFrame:
+    """The lines of one feed or all, from ``source/deliveries/<feed>/*.csv`` or else from the table of files."""
     folder = Location(spark, source) / DELIVERY_FOLDER
     if folder.is_folder():
-        return read_delivery_folder(spark.read, folder.path)
-    return read_table(spark, source, "csv_files")
+        files = list_files(spark, folder.path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        return file_lines(spark, [file for file in files if feed in (None, feed_of(file))])
+    cells = read_table(spark, source, "csv_files")
+    return cell_lines(cells if feed is None else cells.filter(F.col("feed") == feed))
 
 
-def read_delivery_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per file ``<folder>/<feed>/<name>.csv``, in batch or as a stream.
+def feed_of(file: str) -> str:
+    """A file's feed is the name of its folder."""
+    return file.split("/")[-2]
 
-    A file named by a number has that number as its ``file_id``; any other gets a hash of its name.
-    """
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    name = F.col("_metadata.file_name")
-    return files.select(
-        F.coalesce(to_integer(F.regexp_replace(name, r"\.csv\z", "")), F.xxhash64(name)).alias("file_id"),
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("feed"),
-        F.col("value").alias("csv_text"),
-    )
 
+def file_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The lines of CSV files. A file named by a number has it as ``file_id``; any other has a hash of its name."""
+    groups = group_by_header(spark, files)
+    announced = {(feed_of(file), group.header) for group in groups for file in group.files}
+    headers = small_table(spark, [(None, *pair, None, None, False, None) for pair in sorted(announced)], _LINES)
+    return union_all(*[_group_lines(spark, group) for group in groups], headers)
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty CSV line, the header being ``record_no`` 0.
 
-    ``header`` lists the file's column names, ``record`` is the line as delivered, and ``fields`` holds its
-    unquoted values with missing markers as null. Lines are dealt out before their fields are parsed, which is
-    most of the work, so that one long file does not hold up a task.
-    """
+def cell_lines(files: DataFrame) -> DataFrame:
+    """The lines of (file_id, feed, csv_text). They are dealt out before their fields are parsed, which is most work."""
     text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
-    markers = array_literal(MISSING_MARKERS, "string")
-    fields = F.transform(_split_fields(F.col("record")), lambda f: F.when(~F.array_contains(markers, f), f))
     return (
         files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), ""))
         .withColumn("header", computed_once(_split_fields(F.get("lines", 0))))
-        .select("file_id", "feed", "header", F.posexplode("lines").alias("record_no", "record"))
-        .repartition("file_id", F.floor(F.col("record_no") / RECORDS_KEPT_TOGETHER))
-        .withColumn("fields", computed_once(fields))
+        .select("file_id", "feed", "header", F.posexplode("lines").alias("line", "record"))
+        .repartition("file_id", F.floor(F.col("line") / RECORDS_KEPT_TOGETHER))
+        .withColumn("fields", computed_once(_without_markers(_split_fields(F.col("record")))))
+        .withColumns({"line": F.nullifzero("line").cast("bigint"), "overlong": F.size("fields") > F.size("header")})
     )
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The lines of :func:`split_lines` without the headers."""
-    return split_lines(files).filter(F.col("record_no") > 0)
-
-
-def overlong() -> Column:
-    """Whether a record has more fields than its header has names."""
-    return F.size("fields") > F.size("header")
+def is_record() -> Column:
+    """Whether a line is a record rather than a header."""
+    return F.col("line").isNotNull()
 
 
 def named_field(name: Column | str) -> Column:
@@ -84,14 +86,14 @@ def named_field(name: Column | str) -> Column:
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
-def type_records(records: DataFrame, schema: StructType, strict: bool) -> DataFrame:
+def type_records(lines: DataFrame, schema: StructType, strict: bool) -> DataFrame:
     """Give records the columns of ``schema`` and a ``reason`` for rejection, null if they are accepted.
 
     Overlong records are always rejected. An unreadable number rejects its record if ``strict``, and is null
     otherwise. Infinities count as missing. Columns of one type are parsed as one array: spelled out singly, a
     wide schema generates a method too long for the JVM to compile.
     """
-    columns, unreadable = {}, []
+    records, columns, unreadable = lines.filter(is_record()), {}, []
     for number, data_type in enumerate(dict.fromkeys(field.dataType for field in schema)):
         names = [field.name for field in schema if field.dataType == data_type]
         listed, texts, values = array_literal(names, "string"), f"_texts{number}", f"_values{number}"
@@ -101,10 +103,31 @@ def type_records(records: DataFrame, schema: StructType, strict: bool) -> DataFr
         failed = F.zip_with(texts, values, lambda text, value: text.isNotNull() & value.isNull())
         unreadable.append(F.zip_with(failed, listed, F.when))
 
-    reason = F.when(overlong(), "more fields than the header has")
+    reason = F.when(F.col("overlong"), "more fields than the header has")
     if strict:
         reason = reason.otherwise(F.concat(F.lit("unreadable "), F.nullif(F.concat_ws(", ", *unreadable), F.lit(""))))
-    return records.select("file_id", "record_no", "record", *map(columns.get, schema.names), reason.alias("reason"))
+    return records.select("file_id", "line", "record", *map(columns.get, schema.names), reason.alias("reason"))
+
+
+def _group_lines(spark: SparkSession, group: CsvGroup) -> DataFrame:
+    """A task reads each file whole and in order, so consecutive row numbers give a record's place in it."""
+    path = F.split(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), "/")
+    name = F.element_at(path, -1)
+    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return group.scan(spark, multiline=True).select(
+        F.coalesce(to_integer(F.regexp_replace(name, r"\.csv\z", "")), F.xxhash64(name)).alias("file_id"),
+        F.element_at(path, -2).alias("feed"),
+        array_literal(group.header, "string").alias("header"),
+        F.monotonically_increasing_id().alias("line"),
+        _without_markers(F.col("fields")).alias("fields"),
+        F.col("overlong_record").isNotNull().alias("overlong"),
+        F.coalesce("overlong_record", F.to_csv(F.struct(*group.columns), as_written)).alias("record"),
+    )
+
+
+def _without_markers(fields: Column) -> Column:
+    markers = array_literal(MISSING_MARKERS, "string")
+    return F.transform(fields, lambda field: F.when(~F.array_contains(markers, field), field))
 
 
 def _field_texts(names: Column, data_type: DataType) -> Column:

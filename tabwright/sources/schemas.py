@@ -67,6 +67,9 @@ TABLES = {
     "baseline_metrics": "metric string, split string, baseline double",
 }
 
+# Tables that a job writes as CSV for later ones. Text in them such as 'N/A' is a value, not a missing marker.
+VERBATIM_TABLES = ("merged_catalog",)
+
 # The table whose columns, less its id, each CSV feed delivers.
 FEEDS = {"catalog": "catalog_titles", "finance": "finance_panel", "passengers": "ship_passengers"}
 

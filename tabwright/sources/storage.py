@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,26 @@ class Location:
         finally:
             stream.close()
 
+    def write_text_at_once(self, text: str) -> None:
+        """Create a small file that no reader can find half written."""
+        file_system, path = self._resolve()
+        draft = Location(self.spark, f"{self.path}.draft")
+        draft.write_text(text)
+        if not file_system.rename(draft._resolve()[1], path):
+            raise OSError(f"Could not create {self.path}")
+
+    def read_chunks(self, size: int = 2**13) -> Iterator[bytes]:
+        """The file from its start, decompressed if its name says so, for as long as the caller goes on reading."""
+        file_system, path = self._resolve()
+        codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+        codec = codecs.getCodec(path)
+        stream = file_system.open(path) if codec is None else codec.createInputStream(file_system.open(path))
+        try:
+            while chunk := bytes(stream.readNBytes(size)):
+                yield chunk
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         """The content of a small file."""
         file_system, path = self._resolve()

@@ -7,11 +7,11 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tabwright.runtime import in_parallel, scratch_folder, small_table
-from tabwright.sources.csv_tables import read_csv, write_csv
-from tabwright.sources.schemas import table_schema
+from tabwright.sources.csv_tables import MISSING_MARKERS, read_csv, write_csv
+from tabwright.sources.schemas import VERBATIM_TABLES, table_schema
 from tabwright.sources.storage import Location
 from tabwright.sources.versions import PART_COLUMN, current_paths, new_version
 
@@ -23,21 +23,23 @@ def find_table(spark: SparkSession, folder: str, name: str) -> Location | None:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    table = find_table(spark, folder, name)
+    """Read an input table under its declared schema. CSV must have the first column, which identifies the rows."""
+    table, schema = find_table(spark, folder, name), table_schema(name)
     if table is None:
         raise FileNotFoundError(f"{folder} has neither {name}.parquet nor {name}.csv")
-    return load(table, table_schema(name))
+    if table.path.endswith(".csv"):
+        markers = () if name in VERBATIM_TABLES else MISSING_MARKERS
+        return read_csv(spark, current_paths(table), schema, markers, required=schema.names[:1])
+    return load(table, schema)
 
 
-def load(table: Location, schema: StructType) -> DataFrame:
-    """The present rows of a table; none if it was never written. CSV text such as 'N/A' stays text."""
-    paths = current_paths(table)
+def load(table: Location, schema: StructType, parts: Callable[[str], bool] | None = None) -> DataFrame:
+    """The present rows of a table that a job stored, or of its chosen ``parts``; none if it was never written."""
+    paths = current_paths(table, parts)
     if not paths:
         return small_table(table.spark, [], schema)
     if table.path.endswith(".csv"):
-        has_text = any(isinstance(field.dataType, StringType) for field in schema)
-        return read_csv(table.spark, paths, schema, missing_markers=(), multiline=has_text)
+        return read_csv(table.spark, paths, schema, missing_markers=())
     return table.spark.read.schema(schema).parquet(*paths)
 
 
@@ -52,7 +54,7 @@ def store(df: DataFrame, table: Location) -> None:
 
 def store_parts(df: DataFrame, table: Location, part: Column) -> None:
     """Replace, all at once, those parts of a Parquet table that ``df`` has rows for."""
-    with new_version(table) as version:
+    with new_version(table, in_parts=True) as version:
         df.withColumn(PART_COLUMN, part).write.partitionBy(PART_COLUMN).parquet(version.path)
 
 

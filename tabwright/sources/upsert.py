@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import as_column
 from tabwright.operators.joins import BROADCAST_BYTES, Lookup, null_safe_join
 from tabwright.operators.relational import latest_per_key
 from tabwright.runtime import collect_bounded
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import load, store_parts
 
-MAX_PARTS = 10_000
+MAX_PARTS = 1_000_000
 
 
 def upsert(
@@ -19,22 +20,23 @@ def upsert(
     changes: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    part: str,
+    part: Column | str,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> None:
     """Keep, for each key, the row that sorts last by ``order`` among the stored row and the changes.
 
-    The table is stored in parts by the non-null key column ``part``, and only the parts that the changes touch
-    are rewritten. The order columns are stored with each row, so batches may be repeated or arrive in any
-    order and still give the same table. If the batch is small, the rows that it does not touch are not shuffled.
+    The table is stored in parts, and only those that the changes touch are read and rewritten. ``part`` names a
+    row's part from its keys, in letters, digits, '-' and '_'. The order columns are stored with each row, so
+    batches may be repeated or arrive in any order and still give the same table. If the batch is small, the rows
+    that it does not touch are not shuffled.
     """
-    batch = Lookup.of(latest_per_key(changes, keys, order))
-    touched = collect_bounded(batch.table.select(part).distinct(), MAX_PARTS, f"values of {part}")
-    stored = load(table, changes.schema).filter(F.col(part).isin([row[part] for row in touched]))
+    batch, name = Lookup.of(latest_per_key(changes, keys, order)), as_column(part).cast("string")
+    touched = {row[0] for row in collect_bounded(batch.table.select(name).distinct(), MAX_PARTS, "parts")}
+    stored = load(table, changes.schema, lambda stored_part: stored_part in touched)
     if batch.size <= broadcast_bytes:
         changed = F.broadcast(batch.table.select(*keys))
         contested, untouched = (null_safe_join(stored, changed, keys, how) for how in ("left_semi", "left_anti"))
         rows = latest_per_key(contested.union(batch.table), keys, order).union(untouched)
     else:
-        rows = latest_per_key(stored.union(batch.table), keys, order)
-    store_parts(rows, table, F.col(part))
+        rows = latest_per_key(stored.union(batch.table), keys, order).repartition(name)
+    store_parts(rows, table, name)

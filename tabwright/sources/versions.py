@@ -5,11 +5,13 @@
     report.csv/v000003/   left by a stopped run, ignored
 
 A version counts once it holds a completion marker. A table is written either always whole or always in parts,
-such as years or micro-batches; then a version replaces only the parts that it holds. A table has one writer.
+such as years or micro-batches; then a version replaces only the parts that it holds, and its marker lists the
+version of every current part, so that a reader need not look into older ones. A table has one writer.
 """
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from tabwright.sources.storage import Location
@@ -26,28 +28,48 @@ def _version(table: Location, number: int) -> Location:
     return table / f"v{number:06d}"
 
 
+def _current(table: Location, numbers: list[int]) -> tuple[Location | None, dict[str, int] | None]:
+    """The newest complete version, and its list of parts unless it was written whole."""
+    for number in reversed(numbers):
+        marker = _version(table, number) / COMPLETE_MARKER
+        if marker.exists():
+            return _version(table, number), json.loads(marker.read_text() or "null")
+    return None, {}
+
+
 @contextmanager
-def new_version(table: Location) -> Iterator[Location]:
+def new_version(table: Location, in_parts: bool = False) -> Iterator[Location]:
     """An unused folder to write into, which becomes current only if the block finishes."""
-    version = _version(table, max(_version_numbers(table), default=0) + 1)
+    numbers = _version_numbers(table)
+    number = max(numbers, default=0) + 1
+    version = _version(table, number)
+    parts = _current(table, numbers)[1] if in_parts else None
+    if in_parts and (parts is None or (not numbers and table.exists())):
+        raise FileExistsError(f"{table.path} was not written in parts, so parts cannot be added to it.")
     yield version
-    (version / COMPLETE_MARKER).write_text("")
+    if not in_parts:
+        (version / COMPLETE_MARKER).write_text("")
+        return
+    names = (name.partition("=") for name in version.children())
+    parts |= {part: number for column, _, part in names if column == PART_COLUMN}
+    (version / COMPLETE_MARKER).write_text_at_once(json.dumps(parts))
 
 
-def current_paths(table: Location) -> list[str]:
-    """The paths that hold the table's present content. Plain files and folders stand for themselves."""
+def current_paths(table: Location, wanted: Callable[[str], bool] | None = None) -> list[str]:
+    """The paths that hold the table's present content, or only its ``wanted`` parts if it is stored in parts.
+
+    Plain files and folders stand for themselves.
+    """
     numbers = _version_numbers(table)
     if not numbers:
         return [table.path] if table.exists() else []
-    parts: dict[str, str] = {}
-    for number in reversed(numbers):
-        version = _version(table, number)
-        names = version.children()
-        if COMPLETE_MARKER not in names:
-            continue
-        for name in names:
-            if name.startswith(f"{PART_COLUMN}="):
-                parts.setdefault(name, (version / name).path)
-            elif not name.startswith(("_", ".")):
-                return [version.path]
-    return list(parts.values())
+    version, parts = _current(table, numbers)
+    if parts is None:
+        return [version.path]
+    return [(_version(table, parts[part]) / f"{PART_COLUMN}={part}").path for part in filter(wanted, parts)]
+
+
+def complete_versions(table: Location) -> list[Location] | None:
+    """All finished writes of a table, oldest first; ``None`` for a plain file or folder."""
+    versions = [_version(table, number) for number in _version_numbers(table)]
+    return [version for version in versions if (version / COMPLETE_MARKER).exists()] if versions else None

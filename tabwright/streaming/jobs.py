@@ -3,20 +3,23 @@
 Run again with the same ``output``, a job resumes where it stopped, neither losing nor repeating input.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.evaluation.binary import CONFUSION_COUNTS, threshold_metrics, usable_scores
 from tabwright.functions.numbers import to_number
-from tabwright.operators.profiling import moment_aggregates
+from tabwright.operators.joins import NORMALIZED_KEYS, join_batch, with_normalized_keys
+from tabwright.operators.profiling import merge_moments, moment_aggregates
 from tabwright.operators.relational import long_numbers
-from tabwright.plans.catalog import merge_catalog
+from tabwright.plans.catalog import without_nan
 from tabwright.plans.passengers import NUMERIC as PASSENGER_NUMBERS
 from tabwright.plans.risk import FILING_KEYS, stored_risk_model
-from tabwright.runtime import materialize_measured, small_table
-from tabwright.sources.deliveries import named_field, overlong, split_records
-from tabwright.sources.tables import load, output_location, read_table, store_parts
+from tabwright.runtime import materialize, materialize_measured, small_table
+from tabwright.sources.deliveries import is_record, named_field
+from tabwright.sources.tables import load, output_location, read_table, store, store_parts
 from tabwright.streaming.runner import (
     FILES_PER_BATCH,
     catch_up,
@@ -29,6 +32,9 @@ SECONDS_PER_DAY = 86_400
 MATCH_SCHEMA = (
     "show_id bigint, rating_id bigint, title_base string, release_year int, imdb_score double, imdb_votes double"
 )
+PROFILE_SCHEMA = (
+    "feature string, n bigint, n_missing bigint, mean double, variance double, minimum double, maximum double"
+)
 SCORE_SCHEMA = "filing_id bigint, unit_id bigint, anio int, prob double, predicted int"
 
 
@@ -37,15 +43,22 @@ def stream_catalog_match(
 ) -> DataFrame:
     """Arriving ratings matched to the title catalog and appended to a merged table.
 
-    Each batch is stored as a part of its own, which a repeated batch replaces.
+    The catalog's keys are normalised once per run. Each batch is a part of its own, which a repeated batch replaces.
     """
     matches, schema = output_location(spark, output) / "catalog_matches.parquet", StructType.fromDDL(MATCH_SCHEMA)
-    titles = read_table(spark, source, "catalog_titles")
+
+    @cache
+    def keyed_catalog() -> DataFrame:
+        titles = with_normalized_keys(read_table(spark, source, "catalog_titles"), "title", "release_year")
+        return materialize(titles.select(*NORMALIZED_KEYS, "show_id", titles.title.alias("title_base"), "release_year"))
 
     def append(ratings: DataFrame, batch_no: int) -> None:
-        store_parts(merge_catalog(titles, ratings).select(*schema.names), matches, F.lit(batch_no))
+        matched = join_batch(keyed_catalog(), ratings, NORMALIZED_KEYS, ["show_id"], ["rating_id"])
+        store_parts(matched.select(*schema.names), matches, F.lit(batch_no))
 
-    catch_up(read_table_stream(spark, source, "title_ratings", files_per_batch), matches, append)
+    arriving = without_nan(read_table_stream(spark, source, "title_ratings", files_per_batch))
+    keyed = with_normalized_keys(arriving, "title", "release_year")
+    catch_up(keyed.select(*NORMALIZED_KEYS, "rating_id", "imdb_score", "imdb_votes"), matches, append)
     return load(matches, schema)
 
 
@@ -57,26 +70,42 @@ def stream_daily_score_metrics(
     There is no watermark, so a score counts in its own day however late it is. The state is one small row per
     model and day.
     """
-    scores = usable_scores(read_table_stream(spark, source, "risk_scores", files_per_batch))
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int"))
-    daily = threshold_metrics(scores, ["model", utc_day.alias("score_day")]).select(
-        "model", "score_day", "n", *CONFUSION_COUNTS, "accuracy", "f1", "brier", "log_loss"
-    )
+
+    def daily(session: SparkSession) -> DataFrame:
+        scores = usable_scores(read_table_stream(session, source, "risk_scores", files_per_batch))
+        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int"))
+        return threshold_metrics(scores, ["model", utc_day.alias("score_day")]).select(
+            "model", "score_day", "n", *CONFUSION_COUNTS, "accuracy", "f1", "brier", "log_loss"
+        )
+
     return maintain_summary(daily, output_location(spark, output) / "daily_score_metrics.parquet")
 
 
 def stream_passenger_csv_profile(
     spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Descriptive statistics of the passenger feed, kept current as CSV files arrive."""
-    files = read_delivery_stream(spark, source, files_per_batch).filter(F.col("feed") == "passengers")
-    numbers = split_records(files).filter(~overlong()).select(
-        *[to_number(named_field(name)).alias(name) for name in PASSENGER_NUMBERS]
-    )
-    statistics = long_numbers(numbers, PASSENGER_NUMBERS).groupBy("feature").agg(
-        F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("n_missing"), *moment_aggregates()
-    )
-    stored = maintain_summary(statistics, output_location(spark, output) / "passenger_profile.parquet")
+    """Descriptive statistics of the passenger feed, kept current as CSV files arrive.
+
+    Each batch's moments are merged into the stored ones, which carry its number, so a repeated batch is skipped.
+    """
+    profile = output_location(spark, output) / "passenger_profile.parquet"
+    schema = StructType.fromDDL(f"{PROFILE_SCHEMA}, batch_no bigint")
+    files, lines_of = read_delivery_stream(spark, source, "passengers", files_per_batch)
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        before = load(profile, schema)
+        if not before.filter(F.col("batch_no") == batch_no).isEmpty():
+            return
+        records = lines_of(batch).filter(is_record() & ~F.col("overlong"))
+        numbers = records.select(*[to_number(named_field(name)).alias(name) for name in PASSENGER_NUMBERS])
+        arrived = long_numbers(numbers, PASSENGER_NUMBERS).groupBy("feature").agg(
+            F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("n_missing"), *moment_aggregates()
+        )
+        merged = merge_moments(arrived.union(before.drop("batch_no")))
+        store(merged.withColumn("batch_no", F.lit(batch_no).cast("bigint")), profile)
+
+    catch_up(files, profile, merge)
+    stored = load(profile, schema).drop("batch_no")
     features = small_table(spark, [(name,) for name in PASSENGER_NUMBERS], "feature string")
     return features.join(stored, "feature", "left").fillna(0, ["n", "n_missing"])
 
@@ -92,7 +121,8 @@ def stream_filing_risk_scores(
     """Every arriving filing scored once, by a risk model that is saved before the stream starts.
 
     A filing may be delivered again at any later time. The stored scores themselves say which ids are done, so
-    the stream keeps no growing state, and only the stored files within the batch's id range are read.
+    the stream keeps no growing state. Each stored part is named by its range of ids, and a batch opens only the
+    parts that overlap its own.
     """
     folder = output_location(spark, output)
     scores, schema = folder / "filing_scores.parquet", StructType.fromDDL(SCORE_SCHEMA)
@@ -100,9 +130,15 @@ def stream_filing_risk_scores(
 
     def append(filings: DataFrame, batch_no: int) -> None:
         arrived, lowest, highest = materialize_measured(filings.distinct(), F.min("filing_id"), F.max("filing_id"))
-        done = load(scores, schema).filter(F.col("filing_id").between(lowest, highest))
-        new = arrived.join(done, "filing_id", "left_anti")
-        store_parts(model.score(new, FILING_KEYS).select(*schema.names), scores, F.lit(batch_no))
+
+        def overlaps(part: str) -> bool:
+            first, last = map(int, part.split("_")[1:])
+            return first <= highest and lowest <= last
+
+        done = load(scores, schema, overlaps).filter(F.col("filing_id").between(lowest, highest))
+        scored = model.score(arrived.join(done, "filing_id", "left_anti"), FILING_KEYS).select(*schema.names)
+        new, first_id, last_id = materialize_measured(scored, F.min("filing_id"), F.max("filing_id"))
+        store_parts(new, scores, F.lit(f"{batch_no}_{first_id}_{last_id}"))
 
     catch_up(read_table_stream(spark, source, "finance_filings", files_per_batch), scores, append)
     return load(scores, schema)

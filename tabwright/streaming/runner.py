@@ -1,34 +1,57 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabwright.sources.deliveries import DELIVERY_FOLDER, read_delivery_folder
+from tabwright.sources.deliveries import DELIVERY_FOLDER, cell_lines, feed_of, file_lines
 from tabwright.sources.schemas import table_schema
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import load, store
+from tabwright.sources.versions import complete_versions
 
 FILES_PER_BATCH = 1000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in ``<folder>/<name>.parquet``, under the table's declared schema."""
+    """The Parquet files that arrive in ``<folder>/<name>.parquet``, under the table's declared schema.
+
+    A table that a job has stored once is read too. One that was stored again is refused: a new version repeats the
+    old rows, which the stream would count twice.
+    """
     table = Location(spark, folder) / f"{name}.parquet"
-    # The file source refuses the path of a single file, but takes a pattern that matches only that file.
-    watched = table if table.is_folder() else Location(spark, folder) / f"{name}.{{parquet}}"
+    if not table.exists():
+        raise FileNotFoundError(f"A stream needs the Parquet table {table.path}")
+    if (versions := complete_versions(table)) is not None:
+        if len(versions) != 1:
+            raise ValueError(f"{table.path} has {len(versions)} complete versions; a stream can follow only one.")
+        watched = versions[0]
+    else:
+        # The file source refuses the path of a single file, but takes a pattern that matches only that file.
+        watched = table if table.is_folder() else Location(spark, folder) / f"{name}.{{parquet}}"
     reader = spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(watched.path)
+    return reader.parquet(watched.path, recursiveFileLookup=versions is not None)
+
 
+def read_delivery_stream(
+    spark: SparkSession, source: str, feed: str, files_per_batch: int = FILES_PER_BATCH
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A feed's arriving CSV files, and the function that turns a batch of them into lines.
 
-def read_delivery_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The CSV files that arrive in the folder of deliveries if ``source`` has one, or else in its table of files."""
+    If ``source`` has a folder of deliveries, only paths are streamed, so that each file is read by its own header.
+    """
     folder = Location(spark, source) / DELIVERY_FOLDER
-    if folder.is_folder():
-        return read_delivery_folder(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder.path)
-    return read_table_stream(spark, source, "csv_files", files_per_batch)
+    if not folder.is_folder():
+        return read_table_stream(spark, source, "csv_files", files_per_batch).filter(F.col("feed") == feed), cell_lines
+
+    def lines(batch: DataFrame) -> DataFrame:
+        return file_lines(spark, [path for (path,) in batch.collect() if feed_of(path) == feed])
+
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    return spark.readStream.load(folder.path, "binaryFile", _FILE_LISTING, **options).select("path"), lines
 
 
 def catch_up(
@@ -40,26 +63,24 @@ def catch_up(
     must have the same effect as writing it once.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
-    with _one_state_partition_per_core(stream.sparkSession) if output_mode == "complete" else nullcontext():
-        query = writer.start(checkpointLocation=f"{table.path}.progress")
+    query = writer.start(checkpointLocation=f"{table.path}.progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def maintain_summary(aggregate: DataFrame, table: Location) -> DataFrame:
-    """Keep ``table`` equal to a streaming aggregate with few groups, and return its rows."""
+def maintain_summary(summarize: Callable[[SparkSession], DataFrame], table: Location) -> DataFrame:
+    """Keep ``table`` equal to a streaming aggregate with few groups, and return its rows.
+
+    A stream has a state store per shuffle partition and commits each in every batch. The aggregate is therefore
+    built in a session of its own that has no more of them than there are cores.
+    """
+    session, cores = table.spark.newSession(), table.spark.sparkContext.defaultParallelism
+    for setting, value in table.spark.conf.getAll.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    session.conf.set(SHUFFLE_PARTITIONS, min(int(session.conf.get(SHUFFLE_PARTITIONS)), cores))
+    aggregate = summarize(session)
     catch_up(aggregate, table, lambda groups, _: store(groups.repartition(1), table), "complete")
     return load(table, aggregate.schema)
-
-
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream takes its number of state stores from the session when it starts, and commits each every batch."""
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)

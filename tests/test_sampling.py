@@ -7,7 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabwright.operators.sampling import apportion, balanced_draw, fold_number, stratified_split, three_way_split
+from tabwright.operators.sampling import (
+    apportion,
+    balanced_draw,
+    fold_number,
+    sample_per_group,
+    stratified_split,
+    three_way_split,
+    with_balanced_weight,
+)
 from tabwright.plans import panel, passengers
 from tests import brute_force
 from tests.support import assert_same_rows, collected, physical_plan, read_input, read_output, tuples
@@ -103,3 +111,13 @@ def test_panel_split_reports_its_balance(spark, tables, tmp_path):
     assert split_sizes(panel.panel_stratified_split(spark, tables, str(tmp_path))) == (600, 200, 200)
     prevalence = read_output(tmp_path, "split_summary.csv").prevalence
     assert prevalence.tolist() == pytest.approx([read_input(tables, "finance_panel").label.mean()] * 3, abs=0.005)
+
+
+def test_weights_and_samples_for_thousands_of_labels(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id < 3000, 0, id % 2000) AS label")
+    weights = collected(with_balanced_weight(rows, ["id"], "label")).groupby("label").weight.sum()
+    assert weights.tolist() == pytest.approx([4.5] * 2000)
+    drawn = sample_per_group(rows, ["id"], "label", size=5)
+    assert "Partial" in physical_plan(drawn)
+    sizes = drawn.groupBy("label", "group_rows").agg(F.max("draw_no"), F.count_distinct("id"))
+    assert_same_rows(sizes, [(0, 3003, 5, 5), *[(label, 3, 3, 3) for label in range(1, 2000)]])

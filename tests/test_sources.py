@@ -1,26 +1,29 @@
 """CSV tables, delivered files, versioned outputs and upserts. The malformed CSV here is made up for the tests."""
 
 import csv
+import gzip
 import io
 import math
 import re
 
+import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.plans import feeds, panel
+from tabwright.plans import feeds, panel, passengers
 from tabwright.plans.panel_sql import PANEL_UPSERT
 from tabwright.runtime import small_table
-from tabwright.sources.csv_tables import MISSING_MARKERS, read_csv, write_csv
-from tabwright.sources.deliveries import split_records, type_records
-from tabwright.sources.schemas import PANEL_MEASURES, TABLES, feed_schema
+from tabwright.sources.csv_tables import MISSING_MARKERS, MULTILINE_SETTING, read_csv, write_csv
+from tabwright.sources.deliveries import is_record, read_deliveries, type_records
+from tabwright.sources.schemas import PANEL_MEASURES, feed_schema
 from tabwright.sources.storage import Location
 from tabwright.sources.tables import load, read_table, store, store_parts
 from tabwright.sources.upsert import upsert
 from tabwright.sources.versions import current_paths, new_version
 from tests.brute_force import delivered_records, parse_decimal
-from tests.support import assert_matches_sql, assert_same_rows, read_input, read_output, tuples
+from tests.support import assert_matches_sql, assert_same_rows, collected, read_input, read_output, tuples
 
 AWKWARD_TEXTS = [" a ", "\ta\t", "a,b", 'say "hi"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "N/A", "#x", "ñ🎬"]
 
@@ -48,7 +51,52 @@ def test_csv_columns_are_matched_by_name_or_inferred(spark, tmp_path):
 def test_an_input_table_may_be_csv(spark, untidy_tables, tmp_path, name):
     original = read_table(spark, untidy_tables, name)
     write_csv(original, f"{tmp_path}/{name}.csv")
-    assert_same_rows(read_table(spark, str(tmp_path), name), original)
+    unmarked = original.replace(list(MISSING_MARKERS), None).replace(math.nan, None)
+    assert_same_rows(read_table(spark, str(tmp_path), name), unmarked)
+
+
+@pytest.fixture(params=["true", "false"], ids=["whole files", "split files"])
+def passenger_files(spark, tmp_path, request):
+    """Store CSV texts as the passenger table and read it, with and without quoted line breaks allowed."""
+
+    def read(*texts: str):
+        (tmp_path / "ship_passengers.csv").mkdir()
+        for number, text in enumerate(texts):
+            (tmp_path / "ship_passengers.csv" / f"export [{number}].csv.gz").write_bytes(gzip.compress(text.encode()))
+        return read_table(spark, str(tmp_path), "ship_passengers")
+
+    spark.conf.set(MULTILINE_SETTING, request.param)
+    yield read
+    spark.conf.unset(MULTILINE_SETTING)
+
+
+def test_each_csv_file_is_read_by_its_own_header_with_missing_markers(passenger_files):
+    table = passenger_files('passenger_id,sex,embarked\n1,male,NA\n2,"a,b,c"\n', "embarked,passenger_id\r\nS,3\r\n", "")
+    expected = [(1, "male", None), (2, "a,b,c", None), (3, None, "S")]
+    assert_same_rows(table.select("passenger_id", "sex", "embarked"), expected)
+
+
+@pytest.mark.parametrize("record", ["2,Smith, John,male", "2,Smith, John,"])
+def test_an_overlong_record_fails_the_job_whichever_columns_it_reads(passenger_files, record):
+    table = passenger_files(f"passenger_id,full_name,sex\n1,Jones,male\n{record}\n")
+    for action in (table.count, table.select("passenger_id").collect):
+        with pytest.raises(PySparkException, match="more fields than the header"):
+            action()
+
+
+def test_csv_without_its_id_column_is_refused(passenger_files):
+    with pytest.raises(ValueError, match="no column passenger_id"):
+        passenger_files("passenger_id,sex\n1,male\n", "sex\nmale\n")
+
+
+def test_a_large_csv_file_can_be_split(spark, tmp_path):
+    (tmp_path / "ship_passengers.csv").write_text("passenger_id,full_name\n" + f"1,{'x' * 997}\n" * 9000)
+    spark.conf.set(MULTILINE_SETTING, "false")
+    try:
+        table = read_table(spark, str(tmp_path), "ship_passengers")
+    finally:
+        spark.conf.unset(MULTILINE_SETTING)
+    assert table.count() == 9000 and table.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -56,25 +104,45 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "finance_panel")
 
 
+def deliver_files(source, files) -> str:
+    for file_id, feed, text in files:
+        (source / "deliveries" / feed).mkdir(parents=True, exist_ok=True)
+        (source / "deliveries" / feed / f"{file_id}.csv").write_bytes(text.encode())
+    return str(source)
+
+
+@pytest.fixture(params=["table", "folder"])
+def delivered(request, tmp_path):
+    """Make a source of (file_id, feed, text) in each of the two ways that files can arrive."""
+
+    def store_files(files) -> str:
+        if request.param == "folder":
+            return deliver_files(tmp_path, files)
+        pd.DataFrame(files, columns=["file_id", "feed", "csv_text"]).to_parquet(tmp_path / "csv_files.parquet")
+        return str(tmp_path)
+
+    return store_files
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_delivered_text_is_split_back_into_its_fields(spark, line_end):
+def test_delivered_text_is_split_back_into_its_fields(spark, delivered, line_end):
     rows = [[a, b] for a in [*AWKWARD_TEXTS, 'x"\n,' * 50_000] for b in AWKWARD_TEXTS[:6]]
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([["p", "q"], *rows])
-    records = split_records(small_table(spark, [(1, "any", text.getvalue())], TABLES["csv_files"]))
+    records = read_deliveries(spark, delivered([(1, "any", text.getvalue())])).filter(is_record())
     expected = [([None if field in MISSING_MARKERS else field for field in row],) for row in rows]
-    assert tuples(records.orderBy("record_no").select("fields")) == expected
+    assert tuples(records.orderBy("line").select("fields")) == expected
 
 
-def test_each_delivered_file_is_read_under_its_own_header(spark):
+def test_each_delivered_file_is_read_under_its_own_header(spark, delivered):
     texts = [
         "\N{BYTE ORDER MARK},x,n\r\n0, 1.5 ,+7\r\n\r\n1,inf,NA\r\n2,2\r\n3,3,3,extra",
         '\n"n",x\n4,"1,5"\n5,12d\n6,1e999\n3000000000,1\n7.0,1\n"",-.5e1\n',
         "x,n\n",
         "",
     ]
-    files = small_table(spark, [(i, "any", text) for i, text in enumerate(texts)], TABLES["csv_files"])
-    typed = type_records(split_records(files), StructType.fromDDL("n int, x double, absent string"), strict=True)
+    lines = read_deliveries(spark, delivered([(i, "any", text) for i, text in enumerate(texts)]))
+    typed = type_records(lines, StructType.fromDDL("n int, x double, absent string"), strict=True)
     assert_same_rows(
         typed.filter("reason IS NULL").select("file_id", "n", "x", "absent"),
         [(0, 7, 1.5, None), (0, None, None, None), (0, None, 2.0, None), (1, None, -5.0, None)],
@@ -111,10 +179,38 @@ def test_finance_ingest_from_a_table_and_from_a_folder(spark, tables, tmp_path):
     assert_same_rows(feeds.finance_csv_ingest(spark, tables, str(tmp_path)), expected)
     assert len(read_output(tmp_path, "finance_rejects.parquet")) == len(accepted) + len(overlong) - len(expected)
 
-    for file in files.itertuples():
-        (tmp_path / "deliveries" / file.feed).mkdir(parents=True, exist_ok=True)
-        (tmp_path / "deliveries" / file.feed / f"{file.file_id}.csv").write_bytes(file.csv_text.encode())
-    assert_same_rows(feeds.finance_csv_ingest(spark, str(tmp_path)), expected)
+    assert_same_rows(feeds.finance_csv_ingest(spark, deliver_files(tmp_path, files.values)), expected)
+
+
+def test_ids_follow_the_files_and_last_through_later_and_repeated_loads(spark, delivered, tmp_path):
+    first = (7, "finance", 'unit_id,unidad\n\n1,"two\nlines"\nbad,x\n1,x,extra\n2,same\n2,same\n')
+    output, columns = str(tmp_path / "store"), ["record_id", "file_id", "record_no", "unit_id"]
+    loaded = [(1, 7, 1, 1), (2, 7, 4, 2), (3, 7, 5, 2)]
+    assert_same_rows(feeds.finance_csv_assign_ids(spark, delivered([first]), output).select(*columns), loaded)
+
+    source = delivered([(12, "finance", "unit_id\n9\n"), first, (3, "finance", "unidad,unit_id\nx,8")])
+    for _ in range(2):
+        stored = feeds.finance_csv_assign_ids(spark, source, output).select(*columns)
+        assert_same_rows(stored, [*loaded, (4, 3, 1, 8), (5, 12, 1, 9)])
+    rejects = read_output(tmp_path / "store", "finance_rejects.parquet").sort_values("record_no")
+    assert rejects.drop(columns="reason").values.tolist() == [[7, 2, "bad,x"], [7, 3, "1,x,extra"]]
+    assert read_table(spark, output, "finance_panel").count() == 5
+
+
+@pytest.mark.parametrize("feed", ["catalog", "finance", "passenger"])
+def test_every_accepted_record_gets_an_id(spark, tiny_tables, feed):
+    numbered = getattr(feeds, f"{feed}_csv_assign_ids")(spark, tiny_tables)
+    accepted = getattr(feeds, f"{feed}_csv_ingest")(spark, tiny_tables)
+    assert_same_rows(numbered.select(*accepted.columns), accepted)
+    ids = collected(numbered, "file_id", "record_no").iloc[:, 0]
+    assert ids.tolist() == list(range(1, len(ids) + 1))
+
+
+def test_an_export_without_ids_can_be_split_once_it_has_them(spark, tmp_path):
+    source = deliver_files(tmp_path, [("export", "passengers", "age,fare\n" + "30,7\n" * 10)])
+    feeds.passenger_csv_assign_ids(spark, source, source)
+    sizes = collected(passengers.passenger_holdout_split(spark, source)).split.value_counts()
+    assert sizes.to_dict() == {"train": 8, "test": 2}
 
 
 def test_schema_inference(spark, tables):
@@ -131,10 +227,9 @@ def test_schema_inference(spark, tables):
     assert_same_rows(feeds.csv_schema_inference(spark, tables), expected)
 
 
-def test_schema_inference_of_unusual_files(spark, tmp_path):
+def test_schema_inference_of_unusual_files(spark, delivered):
     files = [(1, "f", "big,small\n99999999999999999999,1\n"), (2, "f", "small,unused\n")]
-    small_table(spark, files, TABLES["csv_files"]).write.parquet(f"{tmp_path}/csv_files.parquet")
-    inferred = feeds.csv_schema_inference(spark, str(tmp_path)).select("column_name", "n_records", "inferred_type")
+    inferred = feeds.csv_schema_inference(spark, delivered(files)).select("column_name", "n_records", "inferred_type")
     assert_same_rows(inferred, [("big", 1, "double"), ("small", 1, "bigint"), ("unused", 0, "double")])
 
 
@@ -157,6 +252,20 @@ def test_a_write_in_parts_replaces_only_those_parts(spark, tmp_path):
     assert_same_rows(load(table, spark.range(1).schema), [(0,), (2,), (11,)])
 
 
+def test_finding_the_current_parts_does_not_look_into_older_versions(spark, tmp_path, monkeypatch):
+    table, listed, children = Location(spark, f"{tmp_path}/t.parquet"), [], Location.children
+    for number in range(3):
+        store_parts(spark.range(1), table, F.lit(number))
+    monkeypatch.setattr(Location, "children", lambda folder: listed.append(folder.path) or children(folder))
+    assert len(current_paths(table)) == 3 and listed == [table.path]
+
+
+def test_parts_are_not_added_to_a_table_that_has_none(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/t.parquet")
+    with pytest.raises(FileExistsError):
+        store_parts(spark.range(1), Location(spark, f"{tmp_path}/t.parquet"), F.lit(0))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_small_and_large_batches_upsert_alike(spark, tmp_path, broadcast_bytes):
     table, schema = Location(spark, f"{tmp_path}/t.parquet"), StructType.fromDDL("k int, year int, at int, x string")
@@ -170,6 +279,7 @@ def test_small_and_large_batches_upsert_alike(spark, tmp_path, broadcast_bytes):
 def test_upsert_ignores_batching_order_and_repeats(spark, tables, tmp_path):
     filings, output = read_table(spark, tables, "finance_filings"), tmp_path / "output"
     batches = [filings.filter(rule) for rule in ("month(filed_at) > 1", "month(filed_at) <= 1", "anio = 2024")]
+    batches.append(batches[-1].filter("unit_id = 1"))
     for number, batch in enumerate(batches):
         batch.write.parquet(f"{tmp_path}/{number}/finance_filings.parquet")
     read_table(spark, tables, "finance_panel").write.parquet(f"{tmp_path}/0/finance_panel.parquet")
@@ -179,4 +289,5 @@ def test_upsert_ignores_batching_order_and_repeats(spark, tables, tmp_path):
     assert_matches_sql(result, tables, PANEL_UPSERT)
     assert len(read_output(output, "rejected_filings.parquet")) == filings.filter("anio IS NULL").distinct().count()
     parts = current_paths(Location(spark, f"{output}/current_panel.parquet"))
-    assert [path.rsplit("=")[-1] for path in parts if "v000004" in path] == ["2024"]
+    rewritten = [[path.rsplit("=")[-1][:4] for path in parts if version in path] for version in ("v000004", "v000005")]
+    assert rewritten == [["2024"] * (panel.MIN_UNIT_BUCKETS - 1), ["2024"]]

@@ -5,7 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabwright.operators import joins
 from tabwright.plans.risk import filing_risk_scoring
+from tabwright.sources.storage import Location
+from tabwright.sources.tables import read_table, store
 from tabwright.streaming import jobs, jobs_sql, runner
 from tests.brute_force import delivered_records, parse_decimal
 from tests.support import assert_matches_sql, assert_same_rows, read_input
@@ -52,6 +55,22 @@ def test_catalog_matches(tables, run_in_instalments):
     assert_matches_sql(matches, tables, jobs_sql.CATALOG_MATCHES)
 
 
+def test_a_batch_too_large_to_broadcast_matches_alike(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_matches_sql(jobs.stream_catalog_match(spark, tiny_tables), tiny_tables, jobs_sql.CATALOG_MATCHES)
+
+
+def test_a_stored_table_is_streamed_until_it_is_stored_again(spark, tiny_tables, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_daily_score_metrics(spark, str(tmp_path))
+    scores, table = read_table(spark, tiny_tables, "risk_scores"), Location(spark, tmp_path / "risk_scores.parquet")
+    store(scores, table)
+    assert_matches_sql(jobs.stream_daily_score_metrics(spark, str(tmp_path)), tiny_tables, jobs_sql.DAILY_SCORE_METRICS)
+    store(scores, table)
+    with pytest.raises(ValueError, match="2 complete versions"):
+        jobs.stream_daily_score_metrics(spark, str(tmp_path))
+
+
 def test_daily_metrics_use_utc_days_in_any_session(spark, tables, run_in_instalments):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
@@ -87,4 +106,4 @@ def test_passenger_profile_from_a_folder_of_deliveries(spark, tmp_path):
 def test_filings_are_scored_once_and_as_in_batch(spark, tables, tmp_path, run_in_instalments):
     streamed = run_in_instalments(jobs.stream_filing_risk_scores, "finance_filings", ("finance_panel",), rounds=3)
     assert [path.name for path in (tmp_path / "output" / "risk_model").iterdir()] == ["v000001"]
-    assert_same_rows(streamed, filing_risk_scoring(spark, tables, str(tmp_path / "output")).drop("label"))
+    assert_same_rows(streamed, filing_risk_scoring(spark, tables, str(tmp_path / "output"), rounds=3).drop("label"))
