@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tabwright.models.polynomial import Candidate, PolynomialModel
 from tabwright.operators.polynomial import monomials, polynomial_features
+from tabwright.runtime import NotConvergedError
 
 Penalty = Literal["ridge", "lasso"]
+SIGN_CHANGES_PER_TERM = 100
 
 
 @dataclass(frozen=True)
@@ -131,11 +133,11 @@ def _lasso_weights(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.nda
     """
     weights = np.zeros(len(target))
     gram = gram + 1e-13 * np.eye(len(target))
-    for _ in range(100 * len(target)):
+    for _ in range(SIGN_CHANGES_PER_TERM * len(target)):
         pull = np.where(weights == 0, target - gram @ weights, 0.0)
         entering = np.abs(pull).argmax()
         if abs(pull[entering]) <= alpha * (1 + 1e-9):
-            break
+            return weights
         signs = np.sign(weights)
         signs[entering] = np.sign(pull[entering])
         while True:
@@ -149,4 +151,4 @@ def _lasso_weights(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.nda
             weights = weights + reach.min() * (goal - weights)
             signs[flipping[reach.argmin()]] = 0
         weights = goal
-    return weights
+    raise NotConvergedError(f"The lasso with alpha {alpha} did not settle on the signs of its weights.")

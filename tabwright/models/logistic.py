@@ -21,6 +21,7 @@ from tabwright.models.polynomial import Candidate, PolynomialModel
 from tabwright.operators.arrays import PackedRows
 from tabwright.operators.polynomial import monomials, polynomial_features
 from tabwright.operators.scaling import Scaler, fit_standard_scaler
+from tabwright.runtime import NotConvergedError
 
 MAX_NEWTON_STEPS = 100
 SUMMATION_NOISE = 1e-11
@@ -137,8 +138,8 @@ class LogisticData:
                     accepted[i] += step[i]
                     pending.remove(i)
             if not pending:
-                break
-        return accepted, correct
+                return accepted, correct
+        raise NotConvergedError(f"{len(pending)} logistic fits are unfinished after {MAX_NEWTON_STEPS} Newton steps.")
 
 
 def _fold_sums(folds: int, matrix: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.operators.relational import union_all
+from tabwright.operators.sampling import sample_per_group
 from tabwright.runtime import in_parallel
 from tabwright.sources.schemas import INDICATOR_MEASURES, PANEL_MEASURES
 from tabwright.sources.tables import deliver, load, read_table
@@ -37,12 +38,12 @@ def indicator_points(spark: SparkSession, source: str) -> Points:
 
 def panel_elbow_curve(spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """K-means inertia and cluster sizes for one to ten clusters, so that a person can choose the count."""
-    return KMeansFamily.fit(panel_points(spark, source), ELBOW_COUNTS, settle=(), seed=seed).elbow_curve(spark)
+    return KMeansFamily.fit(panel_points(spark, source), ELBOW_COUNTS, seed=seed).elbow_curve(spark)
 
 
 def indicator_elbow_curve(spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """K-means inertia and cluster sizes of the indicator samples for one to ten clusters."""
-    return KMeansFamily.fit(indicator_points(spark, source), ELBOW_COUNTS, settle=(), seed=seed).elbow_curve(spark)
+    return KMeansFamily.fit(indicator_points(spark, source), ELBOW_COUNTS, seed=seed).elbow_curve(spark)
 
 
 def panel_pca_variance(spark: SparkSession, source: str, *, components: int = 3) -> DataFrame:
@@ -73,24 +74,36 @@ def indicator_density_sweep(spark: SparkSession, source: str) -> DataFrame:
 
 
 def panel_cluster_exploration(
-    spark: SparkSession, source: str, output: str | None = None, *, eps: float = 1.5, min_samples: int = 3
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    eps: float = 1.5,
+    min_samples: int = 3,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each panel row's k-means cluster for two and three clusters, and its DBSCAN cluster.
 
     Stores the elbow curve and the sizes of all clusters.
     """
-    rows = _explore(panel_points(spark, source), output, (2, 3), eps, min_samples)
+    rows = _explore(panel_points(spark, source), output, (2, 3), eps, min_samples, seed)
     return rows.select("record_id", "liquidez_scaled", "gp_ratio_scaled", "kmeans_2", "kmeans_3", "density_cluster")
 
 
 def indicator_cluster_exploration(
-    spark: SparkSession, source: str, output: str | None = None, *, eps: float = 1.2, min_samples: int = 5
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    eps: float = 1.2,
+    min_samples: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each indicator sample's k-means cluster for two clusters, and its DBSCAN cluster.
 
     Stores the elbow curve and the sizes of all clusters.
     """
-    rows = _explore(indicator_points(spark, source), output, (2,), eps, min_samples)
+    rows = _explore(indicator_points(spark, source), output, (2,), eps, min_samples, seed)
     return rows.select("sample_id", "liquidez_scaled", "dias_efectivo_scaled", "kmeans_2", "density_cluster")
 
 
@@ -108,11 +121,28 @@ def indicator_density_map(
     return _density_map(indicator_points(spark, source), output, 3, eps, min_samples)
 
 
-def _explore(points: Points, output: str | None, ks: Sequence[int], eps: float, min_samples: int) -> DataFrame:
+def panel_cluster_scatter_sample(
+    spark: SparkSession,
+    source: str,
+    *,
+    size: int = 200,
+    eps: float = 3.0,
+    min_samples: int = 3,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A plot-sized sample from every group on the panel's density map, so that small ones and noise stay visible."""
+    placed, _ = _place_on_map(panel_points(spark, source), 2, eps, min_samples)
+    drawn = sample_per_group(placed, ["record_id"], "density_cluster", size, seed)
+    return drawn.select("density_cluster", "draw_no", "record_id", "pc1", "pc2", "group_rows")
+
+
+def _explore(
+    points: Points, output: str | None, ks: Sequence[int], eps: float, min_samples: int, seed: int
+) -> DataFrame:
     spark = points.frame.sparkSession
     family, density = in_parallel(
         spark,
-        lambda: KMeansFamily.fit(points, ELBOW_COUNTS, settle=ks),
+        lambda: KMeansFamily.fit(points, ELBOW_COUNTS, seed=seed),
         lambda: DensityIndex.of(points).dbscan(eps, min_samples),
     )
     elbow = family.elbow_curve(spark)
@@ -122,14 +152,21 @@ def _explore(points: Points, output: str | None, ks: Sequence[int], eps: float,
 
 
 def _density_map(points: Points, output: str | None, dimensions: int, eps: float, min_samples: int) -> DataFrame:
+    placed, reports = _place_on_map(points, dimensions, eps, min_samples)
+    folder = deliver(points.frame.sparkSession, output, {"density_map.parquet": placed} | reports)
+    return load(folder / "density_map.parquet", placed.schema)
+
+
+def _place_on_map(
+    points: Points, dimensions: int, eps: float, min_samples: int
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Each row's density cluster and principal coordinates, and the reports that describe them."""
     spark = points.frame.sparkSession
     axes, density = in_parallel(
         spark, lambda: PrincipalAxes.fit(points, dimensions), lambda: DensityIndex.of(points).dbscan(eps, min_samples)
     )
     placed = density.label_rows("density_cluster").select(*points.keys, "density_cluster", *axes.coordinates())
-    tables = {"density_map.parquet": placed, "explained_variance.csv": axes.explained_variance()}
-    folder = deliver(spark, output, tables | _density_reports(density))
-    return load(folder / "density_map.parquet", placed.schema)
+    return placed, {"explained_variance.csv": axes.explained_variance()} | _density_reports(density)
 
 
 def _density_reports(density: DensityClusters) -> dict[str, DataFrame]:
@@ -147,4 +184,5 @@ JOBS = (
     indicator_cluster_exploration,
     panel_density_map,
     indicator_density_map,
+    panel_cluster_scatter_sample,
 )

@@ -1,7 +1,7 @@
 """K-means in which every start and every cluster count advances in the same pass over the data.
 
 An elbow curve is a hundred runs. MLlib would make them one after another, and takes neither restarts nor given
-centres. Here each Lloyd pass tallies all unfinished runs at once. The starts come from k-means++ on a fixed-size
+centres. Here each Lloyd pass tallies all unfinished runs at once. The starts come from k-means++ on a
 lightweight coreset (Bachem, Lucic and Krause, 2018), which leaves few full passes to make.
 """
 
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_fraction
 from tabwright.operators.arrays import PackedRows
-from tabwright.runtime import small_table
+from tabwright.runtime import NotConvergedError, small_table
 from tabwright.spatial.points import Points
 
-CORESET_ROWS = 2048
-MAX_PASSES = 300
+MIN_CORESET_ROWS = 2048
+CORESET_ROWS_PER_COORDINATE = 8
+REFINING_PASSES = 300
+MAX_PASSES = 10_000
 # A run stops when moving its centres lowers the inertia by less than a share: small enough to compare runs,
 # for nearly every row to lie nearest the mean of its own cluster, or for no row to have changed cluster.
 COMPARABLE, SETTLED, UNCHANGED = 3e-4, 5e-6, 1e-27
@@ -66,10 +68,10 @@ def nearest_centre(points: Points, centres: np.ndarray) -> Column:
     return F.array_min(F.array(*options).cast("array<struct<squared: double, number: int>>"))
 
 
-def kmeans_from(points: Points, centres: np.ndarray, max_passes: int = MAX_PASSES) -> Clustering:
-    """Lloyd's algorithm from given centres until no row changes cluster. A centre without rows stays."""
+def kmeans_from(points: Points, centres: np.ndarray, passes: int = REFINING_PASSES) -> Clustering:
+    """Up to ``passes`` Lloyd passes from given centres, until no row changes cluster. A centre without rows stays."""
     with _packed(points, DEFAULT_SEED).cached() as rows:
-        (clustering,) = _lloyd([centres], _full_tally(points, rows), UNCHANGED, max_passes=max_passes)
+        (clustering,) = _lloyd([centres], _full_tally(points, rows), UNCHANGED, stop_after=passes)
     return clustering
 
 
@@ -86,12 +88,18 @@ class KMeansFamily:
         points: Points,
         ks: Collection[int],
         starts: int = 10,
-        settle: Collection[int] | None = None,
         seed: int = DEFAULT_SEED,
+        coreset_rows: int | None = None,
     ) -> "KMeansFamily":
-        """Race ``starts`` runs per count. Winners whose count is in ``settle``, by default all, run on."""
+        """Race ``starts`` runs per count on all rows, and let every winner run on until it has settled.
+
+        The starts are chosen on a weighted sample of about ``coreset_rows``. By default that is eight rows for every
+        coordinate of every centre, and 2,048 at least.
+        """
+        coordinates = max(ks) * len(points.coordinates)
+        size = coreset_rows or max(MIN_CORESET_ROWS, CORESET_ROWS_PER_COORDINATE * coordinates)
         with _packed(points, seed).cached() as rows:
-            sample, weights = _coreset(points, rows, max(ks))
+            sample, weights = _coreset(points, rows, size, max(ks))
             if not len(sample):
                 return cls(points, {})
             counts = sorted({min(k, len(sample)) for k in ks})
@@ -105,9 +113,7 @@ class KMeansFamily:
             tally = _full_tally(points, rows)
             raced = _lloyd(list(different.values()), tally, COMPARABLE, sample)
             best = {k: min((run for run in raced if len(run.means) == k), key=lambda run: run.inertia) for k in counts}
-            unsettled = [
-                k for k in counts if (settle is None or k in settle) and best[k].gain > SETTLED * best[k].inertia
-            ]
+            unsettled = [k for k in counts if best[k].gain > SETTLED * best[k].inertia]
             best |= zip(unsettled, _lloyd([best[k].means for k in unsettled], tally, SETTLED, sample))
         return cls(points, {k: run.largest_first() for k, run in best.items()})
 
@@ -161,11 +167,11 @@ def _lloyd(
     tally: Tally,
     tolerance: float,
     spare_points: np.ndarray | None = None,
-    max_passes: int = MAX_PASSES,
+    stop_after: int | None = None,
 ) -> list[Clustering]:
     """Advance all runs together. With ``spare_points``, an empty cluster restarts at the loneliest of them."""
     latest, pending = {}, dict(enumerate(starts))
-    for _ in range(max_passes):
+    for _ in range(stop_after or MAX_PASSES):
         if not pending:
             break
         runs = list(pending.values())
@@ -178,10 +184,12 @@ def _lloyd(
                 pending[number][run.sizes.argmin()] = spare_points[loneliest]
             elif run.gain <= tolerance * run.inertia:
                 del pending[number]
+    if pending and stop_after is None:
+        raise NotConvergedError(f"{len(pending)} k-means runs have not settled after {MAX_PASSES} passes.")
     return list(latest.values())
 
 
-def _coreset(points: Points, rows: PackedRows, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+def _coreset(points: Points, rows: PackedRows, size: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sampled points and how many rows each stands for. Far points are likelier, so none is missed."""
     space, width = points.space, points.preprocessor.dense_width()
     origin = np.zeros((1, width))
@@ -190,7 +198,7 @@ def _coreset(points: Points, rows: PackedRows, at_least: int) -> tuple[np.ndarra
 
     def chance(matrix: np.ndarray) -> np.ndarray:
         gaps = _squared_gaps(space.dense(matrix[:, :-1], width), mean)[0]
-        return np.minimum(1.0, CORESET_ROWS / 2 * (1 / n + gaps / inertia))
+        return np.minimum(1.0, size / 2 * (1 / n + gaps / inertia))
 
     drawn = rows.sample(lambda matrix: matrix[:, -1] < chance(matrix))
     compact, weights = drawn[:, :-1], 1 / chance(drawn)

@@ -84,6 +84,18 @@ def test_density_map(spark, source, tmp_path, job, read, dimensions, density):
     assert read_output(tmp_path, "density_summary.csv").n_noise[0] == (result.density_cluster < 0).sum()
 
 
+def test_cluster_sample_is_drawn_from_the_whole_density_map(spark, tables):
+    whole = collected(clusters.panel_density_map(spark, tables))
+    sample = collected(clusters.panel_cluster_scatter_sample(spark, tables), "density_cluster", "draw_no")
+    for cluster, members in whole.groupby("density_cluster"):
+        drawn = sample[sample.density_cluster == cluster]
+        assert drawn.draw_no.tolist() == list(range(1, min(200, len(members)) + 1))
+        assert drawn.record_id.is_unique and set(drawn.group_rows) == {len(members)}
+        own = members.set_index("record_id").loc[drawn.record_id]
+        np.testing.assert_allclose(drawn[["pc1", "pc2"]], own[["pc1", "pc2"]], atol=1e-9)
+    assert abs(sample.record_id.mean() - whole.record_id.mean()) < whole.record_id.std() / 4
+
+
 def test_kmeans_from_profiles(spark, source):
     rows, points = indicator_rows(source)
     measures = rows[list(INDICATOR_MEASURES)].to_numpy()

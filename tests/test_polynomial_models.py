@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.models import linear, logistic
 from tabwright.models.linear import RegressionData
 from tabwright.models.logistic import logistic_data
 from tabwright.models.polynomial import Candidate, random_candidates
 from tabwright.plans import passenger_models as jobs
-from tabwright.runtime import small_table
+from tabwright.runtime import NotConvergedError, small_table
 from tests import brute_force
 from tests.brute_force import powers, standardize
 from tests.support import collected, read_input, read_output
@@ -154,3 +155,11 @@ def test_classifier_search(spark, tables, tmp_path):
     assert winner.n_train + winner.n_test == len(rows)
     assert (winner.degree, winner.c) in random_candidates(jobs.SURVIVAL_DEGREES)
     assert len(read_output(tmp_path, "decision_grid.parquet")) == 200 * 200
+
+
+def test_unfinished_fits_raise(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(linear, "SIGN_CHANGES_PER_TERM", 0)
+    for job in (jobs.survival_logistic_fit, jobs.fare_lasso_fit):
+        with pytest.raises(NotConvergedError):
+            job(spark, tiny_tables)

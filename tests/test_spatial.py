@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.runtime import small_table
-from tabwright.spatial import tiling
+from tabwright.runtime import NotConvergedError, small_table
+from tabwright.spatial import kmeans, tiling
 from tabwright.spatial.components import connected_components
 from tabwright.spatial.dbscan import FEW_BLOCKS, DensityIndex
 from tabwright.spatial.kmeans import KMeansFamily, kmeans_from, name_clusters, nearest_centre
@@ -34,7 +34,9 @@ def test_blocks_stay_small_even_when_a_third_of_the_rows_are_copies(spark):
     assert collected(tiles.place(points.identified())).block.value_counts().max() <= 125
 
 
-def test_radius_pairs_equal_brute_force(spark):
+@pytest.mark.parametrize("max_tiles", [4, 1000])
+def test_radius_pairs_equal_brute_force(spark, monkeypatch, max_tiles):
+    monkeypatch.setattr(tiling, "MAX_TILES", max_tiles)
     cloud = awkward_cloud()[:600]
     distances = brute_force.distance_matrix(cloud)
     expected = [(a, b, float(distances[a, b])) for a, b in np.argwhere(np.triu(distances <= 0.6, 1)).tolist()]
@@ -84,6 +86,20 @@ def test_results_stay_exact_beyond_the_limit_on_tiles(spark, monkeypatch):
     assert labelled.cluster.tolist() == brute_force.dbscan(awkward_cloud(), 0.5, 4)[0].tolist()
 
 
+def test_tiles_cut_on_the_executors_need_about_as_few_visits(spark, monkeypatch):
+    points = as_points(spark, np.random.default_rng(6).random((6000, 3)))
+    rows = points.identified().withColumn("radius", F.lit(0.03))
+
+    def visits_and_largest_block() -> tuple[int, int]:
+        tiles = tiling.Tiling.fit(rows, 6000, points.space, block_rows=48)
+        return tiles.visit(rows).count(), collected(tiles.place(rows)).block.value_counts().max()
+
+    uncapped, _ = visits_and_largest_block()
+    monkeypatch.setattr(tiling, "MAX_TILES", 4)
+    visits, largest_block = visits_and_largest_block()
+    assert visits < 1.15 * uncapped and largest_block < 3 * 48
+
+
 @pytest.mark.parametrize(
     ("block_rows", "eps", "min_samples"),
     [(12, 0.35, 3), (12, 0.5, 12), (12, 1.2, 5), (100, 0.35, 3), (100, 0.5, 12), (5000, 0.3, 1)],
@@ -126,6 +142,14 @@ def test_kmeans_finds_a_far_outlier_that_a_uniform_sample_would_miss(spark):
     assert family.best[2].sizes.tolist() == [30_000, 1]
 
 
+def test_every_winner_settles_or_the_fit_raises(spark, monkeypatch):
+    points = as_points(spark, np.random.default_rng(7).random((3000, 2)))
+    assert all(run.gain <= kmeans.SETTLED * run.inertia for run in KMeansFamily.fit(points, [3, 7]).best.values())
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(NotConvergedError):
+        KMeansFamily.fit(points, [7], coreset_rows=100)
+
+
 def test_kmeans_stops_at_the_number_of_different_points(spark):
     cloud = np.array([[0.0]] * 9000 + [[1.0]] * 3000 + [[0.25]])
     curve = KMeansFamily.fit(as_points(spark, cloud), range(1, 11)).elbow_curve(spark)
