@@ -12,6 +12,7 @@ from tabwright.plans import (
     catalog_maps,
     clusters,
     feeds,
+    genres,
     panel,
     passenger_models,
     passengers,
@@ -26,7 +27,7 @@ from tabwright.sources.tables import store
 from tabwright.streaming import jobs as streams
 
 _MODULES = (
-    scores, titles, catalog, catalog_maps, segments, feeds,
+    scores, titles, catalog, catalog_maps, segments, genres, feeds,
     passengers, passenger_models, panel, risk, clusters, audits, streams,
 )
 Jobs = Mapping[str, Callable[..., DataFrame]]
@@ -57,7 +58,9 @@ def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, type=option.annotation, default=option.default, help="default: %(default)s")
+                is_switch = option.annotation is bool
+                parsing = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": option.annotation}
+                command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
     return parser
 
 

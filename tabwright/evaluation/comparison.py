@@ -31,9 +31,10 @@ def compare_to_baseline(report: DataFrame, baseline: DataFrame, tolerance: float
     )
 
 
-def rank_models(report: DataFrame, metric: str = "roc_auc") -> DataFrame:
-    """Add ``position`` and ``is_best`` to one row per model, by the published figure and then by name."""
-    order = Window.orderBy(F.bround(metric, PUBLISHED_DIGITS).desc_nulls_last(), "model")
+def rank_models(report: DataFrame, metric: str = "roc_auc", digits: int | None = PUBLISHED_DIGITS) -> DataFrame:
+    """Add ``position`` and ``is_best`` to one row per model, by the figure at ``digits`` if given and then by name."""
+    figure = F.col(metric) if digits is None else F.bround(metric, digits)
+    order = Window.orderBy(figure.desc_nulls_last(), "model")
     ranked = report.withColumn("position", F.row_number().over(order))
     return ranked.withColumn("is_best", (F.col("position") == 1) & F.col(metric).isNotNull())
 

@@ -37,8 +37,22 @@ def multiclass_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def classification_report(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support in rows of ``kind`` 'class', 'macro' and 'weighted'."""
+    return _with_averages(_per_class(df, by), by)
+
+
+def multilabel_report(df: DataFrame, by: Sequence[str], tag: str) -> DataFrame:
+    """The same report for rows that say, for one ``tag`` each, whether it is ``actual`` and ``predicted`` (0 or 1)."""
+    totals = df.groupBy(*by, F.col(tag).alias("class_name")).agg(
+        F.sum("actual").alias("support"),
+        F.sum("predicted").alias("claimed"),
+        F.sum(F.col("actual") * F.col("predicted")).alias("correct"),
+    )
+    return _with_averages(_with_rates(totals), by).withColumnRenamed("class_name", tag)
+
+
+def _with_averages(per_class: DataFrame, by: Sequence[str]) -> DataFrame:
     kind = F.col("kind")
-    lines = _per_class(df, by).withColumn("kind", F.explode(F.lit(["class", *AVERAGES])))
+    lines = per_class.withColumn("kind", F.explode(F.lit(["class", *AVERAGES])))
     return lines.groupBy(*by, "kind", F.when(kind == "class", F.col("class_name")).alias("class_name")).agg(
         *[
             F.when(kind == "weighted", _average(metric, "weighted")).otherwise(_average(metric, "macro")).alias(metric)
@@ -63,6 +77,10 @@ def _per_class(df: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by, "class_name")
         .agg(*[F.sum(F.when(role, F.col("n")).otherwise(0)).alias(name) for name, role in roles.items()])
     )
+    return _with_rates(totals)
+
+
+def _with_rates(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "precision": ratio("correct", "claimed"),

@@ -1,17 +1,17 @@
 """Gradient-boosted trees for a 0/1 label, on MLlib, with early stopping and feature importance."""
 
-import math
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.evaluation.binary import predicted_class
 from tabwright.functions.hashing import DEFAULT_SEED
-from tabwright.functions.literals import array_literal
+from tabwright.models.split_gains import split_gains
 from tabwright.models.training import TrainingSet, tree_nodes
 from tabwright.operators.preprocessing import Preprocessor
 from tabwright.runtime import small_table
@@ -39,25 +39,28 @@ class Boosting:
 
     def fit(self, train: TrainingSet) -> "BoostedClassifier":
         """Run all rounds."""
-        return BoostedClassifier(train.preprocessor, self.estimator().fit(train.rows))
+        return BoostedClassifier(train.preprocessor, self.estimator().fit(train.rows), self)
 
     def fit_with_early_stop(
         self, train: TrainingSet, valid: DataFrame, patience: int = 10
     ) -> tuple["BoostedClassifier", DataFrame]:
         """Stop after ``patience`` rounds that do not lower the log loss on the vectorized ``valid`` rows.
 
-        Returns the model cut at its best round, and the learning curve up to the stop. MLlib cannot resume a
-        fit, so the rule is applied to a finished one. Small tables overfit early and are tried with fewer
-        rounds first; the result is the same, because a shorter fit is a prefix of a longer one.
+        Returns the model cut at its best round, and the learning curve up to the stop. MLlib itself stops at the
+        first round that raises the loss and cannot resume. From there the fit is repeated with more rounds until the
+        rule is met, which is sound because a shorter fit is a prefix of a longer one.
         """
         spark = train.rows.sparkSession
-        short = 2 * patience + math.isqrt(train.n) // 4
-        for rounds in (short, self.rounds) if 2 * short <= self.rounds else (self.rounds,):
-            model = replace(self, rounds=rounds).fit(train)
+        fitted, watched = (rows.select("features", "label") for rows in (train.rows, valid))
+        marked = fitted.withColumn("valid", F.lit(False)).union(watched.withColumn("valid", F.lit(True)))
+        until_stall = self.estimator().setParams(validationIndicatorCol="valid", validationTol=0.0)
+        model = BoostedClassifier(train.preprocessor, until_stall.fit(marked), self)
+        while True:
             valid_losses = model.log_losses(valid)
             best = best_round(valid_losses, patience)
-            if best + patience <= rounds:
+            if len(valid_losses) >= min(best + patience, self.rounds):
                 break
+            model = replace(self, rounds=min(self.rounds, best + patience + len(valid_losses) // 2)).fit(train)
         losses = list(zip(model.log_losses(train.rows), valid_losses))[: best + patience]
         curve = small_table(
             spark,
@@ -84,6 +87,7 @@ class BoostedClassifier:
 
     preprocessor: Preprocessor
     model: GBTClassificationModel
+    settings: Boosting
 
     def score(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``prob``, the probability of label 1, and the ``predicted`` class to raw rows."""
@@ -100,33 +104,32 @@ class BoostedClassifier:
         shorter = build(full.uid(), full.trees()[:rounds], full.treeWeights()[:rounds])
         return replace(self, model=GBTClassificationModel(shorter))
 
-    def feature_importance(self, spark: SparkSession, top: int = 15) -> DataFrame:
+    def feature_importance(self, train: TrainingSet, top: int = 15) -> DataFrame:
         """The leading features by ``kind`` 'gain' (mean gain, totalling 1 over all features) and 'splits'.
 
-        A split lowers the model's loss in proportion to the weight with which its tree is added.
+        A split's gain is the log loss that it saves on the rows of ``train``. Features without gain are left out.
         """
-        splits = tree_nodes(spark, self.model, self.preprocessor).filter(F.col("gain") > 0)
-        gain = F.col("gain") * F.get(array_literal(self.model.treeWeights, "double"), "tree")
-        per_feature = splits.groupBy("feature").agg(F.avg(gain).alias("gain"), F.count("*").alias("splits"))
-        in_kind, amount = Window.partitionBy("kind"), F.col("amount")
-        importance = F.when(F.col("kind") == "gain", amount / F.sum(amount).over(in_kind)).otherwise(amount)
-        return (
-            per_feature.unpivot("feature", ["gain", "splits"], "kind", "amount")
-            .withColumn("importance", importance)
-            .withColumn("position", F.row_number().over(in_kind.orderBy(F.desc("importance"), "feature")))
-            .filter(F.col("position") <= top)
-            .select("kind", "position", "feature", "importance")
-        )
+        spark = train.rows.sparkSession
+        nodes = tree_nodes(spark, self.model, self.preprocessor).toArrow().to_pandas()
+        splits = split_gains(nodes, self.model.treeWeights, train.rows)
+        per_feature = splits.groupby("feature").gain.agg(["mean", "size"])
+        useful, rows = per_feature[per_feature["mean"] > 0], []
+        for kind, amounts in (("gain", useful["mean"] / useful["mean"].sum()), ("splits", useful["size"])):
+            ranked = sorted(amounts.items(), key=lambda item: (-item[1], item[0]))[:top]
+            rows += [(kind, position, name, float(amount)) for position, (name, amount) in enumerate(ranked, 1)]
+        return small_table(spark, rows, "kind string, position int, feature string, importance double")
 
     def save(self, folder: Location) -> None:
-        """Write the trees and the preprocessing into a new folder."""
+        """Write the trees, their settings and the preprocessing into a new folder."""
         self.model.write().save((folder / "trees").path)
+        (folder / "boosting.json").write_text(json.dumps(asdict(self.settings), indent=2))
         self.preprocessor.save(folder)
 
     @classmethod
     def load(cls, folder: Location) -> "BoostedClassifier":
         """Read what :meth:`save` wrote."""
-        return cls(Preprocessor.load(folder), GBTClassificationModel.load((folder / "trees").path))
+        settings = Boosting(**json.loads((folder / "boosting.json").read_text()))
+        return cls(Preprocessor.load(folder), GBTClassificationModel.load((folder / "trees").path), settings)
 
 
 def with_probability(model: GBTClassificationModel, rows: DataFrame, output: str) -> DataFrame:

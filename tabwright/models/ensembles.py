@@ -22,6 +22,7 @@ from tabwright.runtime import in_parallel
 MAX_DEPTH = 30
 # A forest grows all its trees in the same passes, so a row is far more work than in boosting.
 FOREST_ROWS_WORTH_A_TASK = 200
+FOREST_ROWS_PER_CLASS = 50_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,14 @@ class Forest:
     model: RandomForestClassificationModel
 
     @classmethod
-    def fit(cls, train: TrainingSet, trees: int = 100, seed: int = DEFAULT_SEED) -> "Forest":
+    def fit(
+        cls, train: TrainingSet, trees: int = 100, seed: int = DEFAULT_SEED, rows_per_class: int = FOREST_ROWS_PER_CLASS
+    ) -> "Forest":
+        """Learn from at most ``rows_per_class`` rows of each class, drawn by hash.
+
+        Fully grown trees have up to two nodes per row and are held whole by every machine, hence the bound.
+        """
+        train = train.at_most(rows_per_class)
         classes = list(class_counts(train.rows, "label"))
         rows = arrange(train.rows, train.n, FOREST_ROWS_WORTH_A_TASK)
         indexed = rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)

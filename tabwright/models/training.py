@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_order
 from tabwright.operators.preprocessing import Preprocessor
-from tabwright.runtime import materialize, scratch_folder
+from tabwright.operators.sampling import consecutive_parts
+from tabwright.runtime import materialize, materialize_measured, scratch_folder
 
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -33,6 +34,13 @@ class TrainingSet:
         vectors = preprocessor.vectorize(shuffled, keys).select("order", "features", F.col(label).alias("label"))
         return cls(materialize(vectors), n, preprocessor)
 
+    def at_most(self, rows_per_class: int) -> "TrainingSet":
+        """The first rows of each class in their random order."""
+        sizes = [rows_per_class]
+        part = consecutive_parts(self.rows, F.col("order"), "label", lambda counts: dict.fromkeys(counts, sizes))
+        rows, n = materialize_measured(self.rows.filter(part == 0))
+        return replace(self, rows=rows, n=n)
+
 
 def arrange(rows: DataFrame, n: int, rows_worth_a_task: int = 6000) -> DataFrame:
     """Partition and sort ``n`` rows by their ``order`` alone.
@@ -48,7 +56,7 @@ def arrange(rows: DataFrame, n: int, rows_worth_a_task: int = 6000) -> DataFrame
 def tree_nodes(spark: SparkSession, model: MLWritable, preprocessor: Preprocessor) -> DataFrame:
     """One row per node of an MLlib tree or ensemble, read from its saved form. Leaves have no feature.
 
-    ``mean`` is the node's weighted mean target and ``gain`` the impurity that its split removes from its rows.
+    ``position`` is the feature's place in the vector, and ``mean`` the node's weighted mean target.
     """
     folder = scratch_folder(spark)
     model.write().save(folder)
@@ -63,11 +71,11 @@ def tree_nodes(spark: SparkSession, model: MLWritable, preprocessor: Preprocesso
             F.col("id").alias("node"),
             F.when(splits, F.col("leftChild")).alias("left"),
             F.when(splits, F.col("rightChild")).alias("right"),
+            "position",
             "feature",
             F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
             F.col("rawCount").alias("n_rows"),
             F.get("impurityStats", 0).alias("weight"),
             F.col("prediction").alias("mean"),
-            F.when(splits, F.col("gain") * F.get("impurityStats", 0)).alias("gain"),
         )
     )

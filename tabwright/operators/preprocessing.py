@@ -3,13 +3,12 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.encoding import with_flags
 from tabwright.operators.joins import Lookup
 from tabwright.operators.relational import union_all
 from tabwright.operators.scaling import Scaler, Scaling, fit_standard_scaler
@@ -60,7 +59,7 @@ class Preprocessor:
         return self._block_starts()[-1]
 
     def dense_width(self) -> int:
-        """The width, for models that keep a parameter per feature and so need it to be moderate."""
+        """The width, for models that spell every row out in full or keep a matrix of all pairs of features."""
         if self.width > MAX_DENSE_WIDTH:
             raise TooLargeError(
                 f"{self.width} features exceed {MAX_DENSE_WIDTH}; group rare categories or use binary codes."
@@ -77,12 +76,23 @@ class Preprocessor:
         return df
 
     def vectorize(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``features``, the vector that MLlib estimators take."""
-        hot = F.array(*self.position_columns).cast("array<int>")
-        slots = range(len(self.scaler.columns), self.dense_width())
-        encoded = with_flags(self.transform(df, keys), hot, slots, "_flags")
-        values = F.concat(F.array(*self.scaler.outputs), F.col("_flags").cast("array<double>"))
-        return encoded.select(*df.columns, array_to_vector(values).alias("features"))
+        """Add ``features``, the vector that MLlib estimators take. It is sparse, so it may have any width."""
+        encoded, blocks = self.transform(df, keys), {}
+        for name, (start, stop) in zip(self.position_columns, pairwise(self._block_starts())):
+            if size := stop - start:
+                # The encoder drops the last level, which stands for no position. Declaring the levels spares a pass.
+                levels = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+                level = F.coalesce(F.col(name) - start, F.lit(size))
+                encoded = encoded.withColumn(name, level).withMetadata(name, levels)
+                blocks[name] = f"{name}_flags"
+        if blocks:
+            encoder = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
+            encoded = encoder.fit(encoded).transform(encoded)
+        parts = [*self.scaler.outputs, *blocks.values()]
+        assembled = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep").transform(encoded)
+        # Without its other metadata, trees split a flag at a threshold as they do any number.
+        plain = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return assembled.select(*df.columns, plain)
 
     def features(self, spark: SparkSession) -> DataFrame:
         """(position, feature, centre, scale) of every feature. A category is named ``<column>_<value>``."""

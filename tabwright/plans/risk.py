@@ -42,7 +42,8 @@ def risk_boosting_early_stop(
 
 def risk_feature_importance(spark: SparkSession, source: str, *, rounds: int = 100) -> DataFrame:
     """The features that drive a boosted risk model, by mean gain and by number of splits."""
-    return Boosting(rounds).fit(_unscaled_training_set(_labelled_panel(spark, source))).feature_importance(spark)
+    train = _unscaled_training_set(_labelled_panel(spark, source))
+    return Boosting(rounds).fit(train).feature_importance(train)
 
 
 def risk_decision_trees(spark: SparkSession, source: str) -> DataFrame:
@@ -50,19 +51,29 @@ def risk_decision_trees(spark: SparkSession, source: str) -> DataFrame:
     return balanced_trees(_unscaled_training_set(_labelled_panel(spark, source)))
 
 
-def filing_risk_scoring(spark: SparkSession, source: str, output: str | None = None, *, rounds: int = 100) -> DataFrame:
-    """Every filing's probability of being at risk, under the stored model or, lacking one, a new one."""
-    model = stored_risk_model(spark, source, output_location(spark, output), rounds)
+def filing_risk_scoring(
+    spark: SparkSession, source: str, output: str | None = None, *, rounds: int = 100, retrain: bool = False
+) -> DataFrame:
+    """Every filing's probability of being at risk, under the stored model or, lacking one, a new one.
+
+    Ask to ``retrain`` when the panel or the settings have changed.
+    """
+    model = stored_risk_model(spark, source, output_location(spark, output), rounds, retrain)
     scored = model.score(read_table(spark, source, "finance_filings").distinct(), FILING_KEYS)
     return scored.select(*FILING_KEYS, "unit_id", "anio", "label", "prob", "predicted")
 
 
-def stored_risk_model(spark: SparkSession, source: str, folder: Location, rounds: int) -> BoostedClassifier:
-    """The model kept in ``folder``. If there is none, one is trained on the whole panel and kept there."""
-    home = folder / "risk_model"
-    if paths := current_paths(home):
-        return BoostedClassifier.load(Location(spark, paths[0]))
-    model = Boosting(rounds, min_leaf_rows=MIN_LEAF_ROWS).fit(_unscaled_training_set(_labelled_panel(spark, source)))
+def stored_risk_model(
+    spark: SparkSession, source: str, folder: Location, rounds: int, retrain: bool = False
+) -> BoostedClassifier:
+    """The model kept in ``folder``, which must have these settings, or a new one trained on the whole panel."""
+    home, settings = folder / "risk_model", Boosting(rounds, min_leaf_rows=MIN_LEAF_ROWS)
+    if not retrain and (paths := current_paths(home)):
+        model = BoostedClassifier.load(Location(spark, paths[0]))
+        if model.settings != settings:
+            raise ValueError(f"{home.path} was trained with {model.settings}, not {settings}; retrain to replace it.")
+        return model
+    model = settings.fit(_unscaled_training_set(_labelled_panel(spark, source)))
     with new_version(home) as version:
         model.save(version)
     return model
@@ -96,10 +107,10 @@ def risk_model_report(
         {
             "model_report.csv": rounded_report(report),
             "baseline_verdicts.csv": compare_to_baseline(report, baseline),
-            "model_ranking.csv": rank_models(report.filter(on_test).select("model", "roc_auc")),
+            "model_ranking.csv": rank_models(report.filter(on_test).select("model", "roc_auc"), digits=None),
             "test_roc_curves.parquet": levels.roc_curve().filter(on_test),
             "test_pr_curves.parquet": levels.pr_curve().filter(on_test),
-            "top_features.csv": lambda: _per_model(models, lambda model: model.feature_importance(spark)),
+            "top_features.csv": lambda: _per_model(models, lambda model: model.feature_importance(train)),
             "decision_trees.csv": trees,
         },
     )

@@ -9,7 +9,7 @@ from tabwright.evaluation.multiclass import classification_report, confusion_mat
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.functions.literals import array_literal
 from tabwright.models.boosting import Boosting
-from tabwright.models.ensembles import Forest, OneVsRestBoosting
+from tabwright.models.ensembles import FOREST_ROWS_PER_CLASS, Forest, OneVsRestBoosting
 from tabwright.models.training import TrainingSet
 from tabwright.operators.preprocessing import Preprocessor
 from tabwright.operators.sampling import balance_report, balanced_draw, three_way_split
@@ -63,12 +63,19 @@ def catalog_segments(
 
 
 def catalog_segment_classify(
-    spark: SparkSession, source: str, output: str | None = None, *, trees: int = 100, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    trees: int = 100,
+    forest_rows_per_class: int = FOREST_ROWS_PER_CLASS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each title's segment, and the segments that a random forest and gradient boosting predict for it.
 
-    Both learn from the training rows after every segment is cut to the size of the smallest. Stores the
-    segment profile, the class sizes, and each model's metrics and confusion matrices.
+    Both learn from the training rows after every segment is cut to the size of the smallest. The forest takes
+    at most ``forest_rows_per_class`` of them per segment; every row is predicted. Stores the segment profile, the
+    class sizes, and each model's metrics and confusion matrices.
     """
     cleaned = clean_catalog(read_merged(spark, source)).drop("genres")
     segments = segment_catalog(three_way_split(cleaned, KEYS, seed=seed), seed)
@@ -79,7 +86,7 @@ def catalog_segment_classify(
     train = TrainingSet.of(rows.filter("balanced"), KEYS, "segment", preprocessor)
     forest, boosted = in_parallel(
         spark,
-        lambda: Forest.fit(train, trees, seed),
+        lambda: Forest.fit(train, trees, seed, forest_rows_per_class),
         lambda: OneVsRestBoosting.fit(train, Boosting(trees, depth=3, seed=seed)),
     )
     vectors = preprocessor.vectorize(use_all_cores(rows), KEYS)

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.plans import catalog, catalog_maps, segments, titles
+from tabwright.models.multilabel import TagClassifier
+from tabwright.operators.preprocessing import Preprocessor
+from tabwright.plans import catalog, catalog_maps, genres, segments, titles
 from tabwright.plans.catalog import CATEGORICAL, KEYS, NUMERIC
 from tabwright.plans.catalog_sql import CATALOG_REWRITE, PREPARED_CATALOG_WITHOUT_SPLIT
 from tabwright.runtime import small_table
@@ -132,6 +134,39 @@ def test_classifiers_recognise_the_segments_of_unseen_rows(spark, tables, tmp_pa
     assert set(read_output(tmp_path, "class_sizes.csv").n_after) == {smallest}
 
 
+def test_genre_models_reach_their_optimum_on_the_training_rows(spark, tables, tmp_path):
+    rows = collected(catalog.catalog_prepare(spark, tables)).dropna(subset=list(NUMERIC))
+    counts = rows.genres.explode().value_counts()
+    targets = sorted(counts[counts >= 30].index)
+    kept = rows[[bool(set(targets) & set(own)) for own in rows.genres]].sort_values(list(KEYS))
+    in_train, numbers = (kept.split == "train").to_numpy(), kept[list(NUMERIC)]
+    flags = pd.get_dummies(kept[list(CATEGORICAL)], dummy_na=True, dtype=float)
+    features = np.hstack([brute_force.standardize(numbers, numbers[in_train]), flags])
+
+    result = collected(genres.catalog_genre_classify(spark, tables, str(tmp_path)), "genre", *KEYS)
+    metrics = read_output(tmp_path, "genre_metrics.parquet").query("split == 'valid'")
+    assert sorted(set(result.genre)) == sorted(read_output(tmp_path, "kept_genres.parquet").genre) == targets
+    assert read_output(tmp_path, "titles_lost.csv").values.tolist() == [[len(rows), len(rows) - len(kept)]]
+    for genre, scored in result.groupby("genre"):
+        actual = np.array([genre in own for own in kept.genres])
+        intercept, *weights = brute_force.logistic(features[in_train], actual[in_train], 1.0)
+        assert scored.actual.tolist() == actual.tolist() and scored.split.tolist() == kept.split.tolist()
+        np.testing.assert_allclose(scored.prob, brute_force.sigmoid(features @ weights + intercept), atol=1e-5)
+        found = scored.query("split == 'valid' and actual == 1").predicted
+        (reported,) = metrics[metrics.genre == genre].itertuples()
+        assert (reported.support, reported.recall) == (len(found), pytest.approx(found.mean()))
+    assert metrics.query("kind == 'macro'").f1.item() == pytest.approx(metrics.query("kind == 'class'").f1.mean())
+
+
+def test_tags_that_no_or_every_training_row_has_are_certain(spark):
+    rows = [(1, 1.0, "a", [0, 2]), (2, 2.0, None, [0]), (3, 9.0, "unseen", [1])]
+    df = small_table(spark, rows, "id int, x double, name string, tags array<int>")
+    train = df.filter("id < 3")
+    model = TagClassifier.fit(train, ["id"], Preprocessor.fit(train, ["x"], ["name"]), "tags", 3)
+    always, never, sometimes = collected(model.predict(df.filter("id = 3"), ["id"]), "tag").prob
+    assert (always, never) == (1.0, 0.0) and 0 < sometimes < 0.5
+
+
 @pytest.mark.parametrize("job", [catalog_maps.catalog_tsne_layout, catalog_maps.catalog_umap_layout])
 def test_layouts_keep_far_more_neighbors_than_a_projection(spark, tables, job):
     rows, points = encoded_catalog(tables)

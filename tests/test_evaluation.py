@@ -97,3 +97,14 @@ def test_figures_equal_up_to_noise_share_a_rank(spark):
     rows += [("d", "train", 0.9), ("e", "test", 1.0)]
     compared = compare_models(small_table(spark, rows, "model string, split string, accuracy double"), ["accuracy"])
     assert dict(tuples(compared.select("model", "valid_rank"))) == {"a": 1, "b": 1, "c": 3, "d": None}
+
+
+def test_models_can_be_ranked_by_their_unrounded_figures(spark):
+    report = small_table(spark, [("early_stop", 0.85001), ("full", 0.85004)], "model string, roc_auc double")
+    assert tuples(rank_models(report, digits=None).filter("is_best").select("model")) == [("full",)]
+
+
+def test_a_precision_recall_curve_worked_by_hand(spark):
+    curve = levels(spark, [(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8)]).pr_curve()
+    expected = [(0, 1.0, 0.0, 0.5), (1, 1.0, 0.5, 0.5), (2, 2 / 3, 1.0, 0.5), (3, 0.5, 1.0, 0.5)]
+    assert_same_rows(curve.select("point_no", "precision", "recall", "prevalence"), expected)

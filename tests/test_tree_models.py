@@ -8,10 +8,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tabwright.models.boosting import BoostedClassifier, Boosting, best_round
+from tabwright.models.boosting import BoostedClassifier, Boosting, best_round, with_probability
 from tabwright.models.ensembles import Forest, OneVsRestBoosting
-from tabwright.models.training import TrainingSet
+from tabwright.models.training import TrainingSet, tree_nodes
 from tabwright.operators.preprocessing import Preprocessor
 from tabwright.operators.scaling import fit_robust_scaler
 from tabwright.plans import panel, risk
@@ -90,6 +91,65 @@ def test_ensembles_learn_named_classes_from_odd_rows(odd_rows):
         assert (result.predicted == result.kind).mean() > 0.9
 
 
+def test_a_forest_learns_from_a_bounded_number_of_rows_per_class(odd_rows):
+    train, _, preprocessor = odd_rows
+    rows = TrainingSet.of(train, ["id"], "kind", preprocessor)
+    assert collected(rows.at_most(10).rows.select("label")).label.value_counts().tolist() == [10, 10, 10]
+    assert max(tree.numNodes for tree in Forest.fit(rows, trees=3, rows_per_class=4).model.trees) < 2 * 3 * 4
+
+
+def test_gains_and_split_counts_equal_a_recount(spark, odd_rows):
+    train, _, preprocessor = odd_rows
+    rows = TrainingSet.of(train, ["id"], "label", preprocessor)
+    boosted = Boosting(rounds=3, depth=3).fit(rows)
+    nodes = {(node.tree, node.node): node for node in tree_nodes(spark, boosted.model, preprocessor).collect()}
+    gains = {key: 0.0 for key, node in nodes.items() if node.feature}
+    for _, features, label, prob in with_probability(boosted.model, rows.rows, "prob").collect():
+        margin = 0.0
+        for tree, weight in enumerate(boosted.model.treeWeights):
+            path = [nodes[tree, 0]]
+            while (node := path[-1]).feature:
+                path.append(nodes[tree, node.left if features[node.position] <= node.threshold else node.right])
+            probs = brute_force.sigmoid(2 * (margin + weight * np.array([node.mean for node in path])))
+            for node, saved in zip(path, np.diff(np.log(probs if label else 1 - probs))):
+                gains[tree, node.node] += saved
+            margin += weight * path[-1].mean
+        assert probs[-1] == pytest.approx(prob)
+
+    recount = pd.Series(gains.values(), [nodes[key].feature for key in gains]).groupby(level=0).agg(["mean", "size"])
+    recount = recount[recount["mean"] > 1e-9]
+    found = collected(boosted.feature_importance(rows)).pivot(index="feature", columns="kind", values="importance")
+    np.testing.assert_allclose(found.gain[recount.index], recount["mean"] / recount["mean"].sum())
+    assert found.splits[recount.index].tolist() == recount["size"].tolist()
+
+
+def test_trees_train_on_thousands_of_unit_names(spark, tables, tmp_path):
+    rows = read_table(spark, tables, "finance_panel").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(4))))
+    number = F.col("record_id") * 5 + F.col("copy")
+    renamed = rows.withColumns({"record_id": number, "unidad": number.cast("string")})
+    renamed.write.parquet(f"{tmp_path}/finance_panel.parquet")
+    assert collected(risk.risk_decision_trees(spark, str(tmp_path))).n_rows.max() == 5000
+
+
+def test_a_stored_model_with_other_settings_is_refused_unless_retrained(spark, tiny_tables, tmp_path):
+    first = collected(risk.filing_risk_scoring(spark, tiny_tables, str(tmp_path), rounds=1))
+    with pytest.raises(ValueError, match="retrain"):
+        risk.filing_risk_scoring(spark, tiny_tables, str(tmp_path), rounds=2)
+    second = collected(risk.filing_risk_scoring(spark, tiny_tables, str(tmp_path), rounds=2, retrain=True))
+    assert first.prob.sum() != pytest.approx(second.prob.sum())
+
+
+def test_a_full_model_on_ten_thousand_rows_ranks_filings_well_and_names_the_main_driver(spark, large_tables, tmp_path):
+    scored = collected(risk.filing_risk_scoring(spark, large_tables, str(tmp_path)))
+    assert brute_force.roc_auc(scored.label, scored.prob) > 0.8
+
+    model = BoostedClassifier.load(Location(spark, f"{tmp_path}/risk_model/v000001"))
+    rows = TrainingSet.of(read_table(spark, large_tables, "finance_panel"), panel.KEYS, "label", model.preprocessor)
+    features, labels = model_input(large_tables)
+    leading = collected(model.feature_importance(rows, top=5).filter("kind = 'gain'")).feature.tolist()
+    assert len(model.model.trees) == 100 and features.corrwith(pd.Series(labels)).abs().idxmax() in leading
+
+
 def test_a_model_that_keeps_improving_runs_all_its_rounds(odd_rows):
     train, _, preprocessor = odd_rows
     rows = TrainingSet.of(train, ["id"], "label", preprocessor)
