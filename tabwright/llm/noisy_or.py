@@ -3,11 +3,12 @@
 Everything is kept as a hazard, -log(1 - probability), in which the noisy-or is a sum.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 BASE_LOG_ODDS = -4.0
+LEARNING_RATE = 0.3
 
 
 def instance_hazard(evidence: np.ndarray) -> np.ndarray:
@@ -29,28 +30,31 @@ class Bags:
     instance: np.ndarray
     feature: np.ndarray
 
-    def fit(self, n_features: int, penalty: float, steps: int, rate: float = 0.3) -> tuple[np.ndarray, float]:
-        """Feature weights and the leak's hazard, by projected Adam on the bags' log loss plus an L1 penalty.
+    def fit(self, penalties: np.ndarray, dropout: float, steps: int, seed: int) -> tuple[np.ndarray, float]:
+        """Feature weights and the leak's hazard, by projected Adam on the bags' log loss plus L1 ``penalties``.
 
-        Weights are never negative, so harmless words cannot excuse an offence. The penalty lets the few features
-        that explain many positive bags take over from those that only happen to be in the same bags.
+        Weights are never negative, so harmless words cannot excuse an offence. The penalties let the features that
+        explain many positive bags take over from those that only happen to be in the same bags. Each step hides a
+        share ``dropout`` of the occurrences, or a cause that always comes with another would get no weight.
         """
-        parameters = np.append(np.full(n_features, 0.5), BASE_LOG_ODDS)
+        parameters, random = np.append(np.full(len(penalties), 0.5), BASE_LOG_ODDS), np.random.default_rng(seed)
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, steps + 1):
-            gradient = self._gradient(parameters[:-1], np.exp(parameters[-1]), penalty)
+            shown = random.random(len(self.feature)) >= dropout
+            thinned = replace(self, instance=self.instance[shown], feature=self.feature[shown])
+            gradient = thinned._gradient(parameters[:-1], np.exp(parameters[-1]), penalties)
             mean += 0.1 * (gradient - mean)
             square += 0.05 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
-            parameters -= rate * min(1.0, 2 * (1 - step / steps)) * direction
+            parameters -= LEARNING_RATE * min(1.0, 2 * (1 - step / steps)) * direction
             np.maximum(parameters[:-1], 0, out=parameters[:-1])
         return parameters[:-1], float(np.exp(parameters[-1]))
 
-    def _gradient(self, weights: np.ndarray, leak: float, penalty: float) -> np.ndarray:
+    def _gradient(self, weights: np.ndarray, leak: float, penalties: np.ndarray) -> np.ndarray:
         """By the weights and by the logarithm of the leak. Half a made-up unexplained bag keeps the leak above zero."""
         evidence = np.bincount(self.instance, weights[self.feature], len(self.bag))
         hazard = leak + np.bincount(self.bag, instance_hazard(evidence), len(self.positive))
         by_hazard = self.weight * np.where(self.positive, 1 - 1 / probability(hazard), 1.0)
         by_evidence = by_hazard[self.bag] / (1 + np.exp(-BASE_LOG_ODDS - evidence))
-        by_weight = np.bincount(self.feature, by_evidence[self.instance], len(weights)) + penalty
+        by_weight = np.bincount(self.feature, by_evidence[self.instance], len(weights)) + penalties
         return np.append(by_weight, by_hazard.sum() * leak - 0.5)

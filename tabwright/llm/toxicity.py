@@ -27,6 +27,7 @@ THRESHOLD = 0.5
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 STEM_MARK = "*"
 MIN_LIFT = 2
+MIN_PENALTY = 0.01
 _BLOCK_BYTES = 8 * 2**20
 _SIGNATURE_CHARS = 40
 _SCORES = "doc_id long, score double, sentences array<struct<start: long, end: long, score: double>>"
@@ -38,14 +39,16 @@ class Training:
 
     From each class, at most ``rows_per_class`` labelled documents are drawn by a hash of their id, and no more once
     they hold ``chars_per_class``. Classes are then weighted back to their true shares. The model has at most
-    ``max_terms`` terms: those most clearly more common in toxic documents.
+    ``max_terms`` terms: those most clearly more common in toxic documents. A term's penalty is 1 where the
+    log-likelihood ratio of that finding is ``significance``, and falls with its square.
     """
 
     rows_per_class: int = 20_000
     chars_per_class: int = 64_000_000
     max_terms: int = 10_000
-    penalty: float = 0.5
-    steps: int = 400
+    significance: float = 9.0
+    dropout: float = 0.3
+    steps: int = 300
     seed: int = DEFAULT_SEED
 
 
@@ -78,7 +81,9 @@ class ToxicityModel:
         if not all(sizes):
             return cls({}, 0.0)
         terms = _telling_terms(sample, *sizes, training.max_terms)
-        weights, leak = _collect_bags(sample, terms).fit(len(terms), training.penalty, training.steps)
+        penalties = MIN_PENALTY + (training.significance / np.array(list(terms.values()))) ** 2
+        bags = _collect_bags(sample, list(terms))
+        weights, leak = bags.fit(penalties, training.dropout, training.steps, training.seed)
         return cls({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, leak)
 
     @classmethod
@@ -143,8 +148,8 @@ def _signature(text: Column) -> Column:
     return F.coalesce(F.array_min(F.transform(longer, lambda sentence: F.xxhash64(sentence))), F.xxhash64(text))
 
 
-def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, max_terms: int) -> list[str]:
-    """The words, and the beginnings shared by several words, that toxic documents hold most beyond their share."""
+def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, max_terms: int) -> dict[str, float]:
+    """Words, and beginnings of several words, that toxic documents hold beyond their share, with the evidence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_BYTES):
@@ -159,7 +164,7 @@ def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, max_terms: int
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     sums = [F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")]
     words = sample.select("text", "toxic").mapInArrow(count, "word string, toxic long, clean long")
-    stems = [F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
+    stems = [F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
     toxic_word = F.when(toxic > 0, F.xxhash64(word))
     terms = (
         words.groupBy(word)
@@ -171,8 +176,10 @@ def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, max_terms: int
         .filter(F.col("shared") | ~F.col("term").endswith(STEM_MARK))
     )
     lift = toxic / ((clean + 0.5) * (n_toxic / n_clean))
-    best = terms.filter(lift >= MIN_LIFT).orderBy((toxic * F.log(lift)).desc(), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    share = (toxic + clean) / (n_toxic + n_clean)
+    log_ratio = toxic * F.log(toxic / (share * n_toxic)) + F.zeroifnull(clean * F.log(clean / (share * n_clean)))
+    telling = terms.filter(lift >= MIN_LIFT).select("term", log_ratio.alias("log_ratio"))
+    return dict(telling.orderBy(F.desc("log_ratio"), "term").limit(max_terms).collect())
 
 
 def _term_numbers(words: pa.Array, terms: pa.Array) -> np.ndarray:
@@ -183,7 +190,7 @@ def _term_numbers(words: pa.Array, terms: pa.Array) -> np.ndarray:
     numbers = [pc.index_in(words, terms).fill_null(-1).to_numpy()]
     for n in STEM_LENGTHS:
         places = pc.index_in(pc.utf8_slice_codeunits(words, 0, n), stems).fill_null(-1).to_numpy()
-        numbers.append(np.where(lengths >= n, places, -1))
+        numbers.append(np.where(lengths > n, places, -1))
     return np.stack(numbers)
 
 
