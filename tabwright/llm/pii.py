@@ -8,13 +8,14 @@ train a logistic span classifier. That classifier is a column expression, so app
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.literals import array_literal
-from tabwright.llm.corpus import column, id_and_text, identified, readable_text
+from tabwright.functions.literals import look_up
+from tabwright.llm.corpus import column, identified, readable_text
 from tabwright.llm.pii_labelers import KINDS, LABELERS, Kind
 from tabwright.llm.weak_labels import LabelModel, fit_classifier
 from tabwright.runtime import collect_bounded
@@ -38,9 +39,7 @@ class PiiModel:
     @classmethod
     def fit(cls, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> "PiiModel":
         """Learn from all candidates in all rows. A kind without candidates keeps its prior: two votes are needed."""
-        text = F.col("text")
-        candidates = _for_all_kinds(text, lambda kind: _candidates(text, kind))
-        rows = id_and_text(docs, id_column, text_column).select(F.inline_outer(candidates))
+        rows = identified(docs, id_column).select(F.inline_outer(_all_candidates(text_column)))
         patterns = rows.filter(F.col("kind").isNotNull()).groupBy("kind", "base", "features").count()
         table = sorted(collect_bounded(patterns, len(KINDS) * math.prod(FEATURE_SIZES), "feature patterns"))
 
@@ -61,7 +60,8 @@ class PiiModel:
         spans are the valid emails, IP addresses, card numbers and international phone numbers, and are always
         reported. The classifier adds the others. Spans of different kinds may overlap.
         """
-        return id_and_text(docs, id_column, text_column).select("doc_id", self._spans(F.col("text")).alias("spans"))
+        doc_id = column(id_column).cast("long").alias("doc_id")
+        return identified(docs, id_column).select(doc_id, self._spans(text_column).alias("spans"))
 
     def redact(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The rows with each span replaced by its kind, such as ``[EMAIL]``. Texts without spans, and null, stay.
@@ -69,37 +69,39 @@ class PiiModel:
         Overlapping spans are replaced together, under the kind of the first.
         """
         text = readable_text(text_column)
-        in_order = F.array_sort(F.transform(self._spans(text), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+        places = F.transform(self._spans(text_column), lambda span: F.struct(span["start"], span["end"], span["kind"]))
         redacted = _let(
-            in_order.cast("array<struct<start:int,end:int,kind:string>>"),
+            F.sort_array(places).cast("array<struct<start:int,end:int,kind:string>>"),
             lambda spans: F.when(F.size(spans) > 0, _replace(text, spans)).otherwise(column(text_column)),
         )
         return identified(docs, id_column).withColumn(text_column, redacted)
 
-    def _spans(self, text: Column) -> Column:
+    def _spans(self, text_column: str) -> Column:
+        weights = {name: values.tolist() for name, values in self.weights.items()}
         first_weight = F.lit([sum(FEATURE_SIZES[:place]) for place in range(len(FEATURE_SIZES))])
 
-        def accepted(kind: Kind) -> Column:
-            weights = array_literal(self.weights[kind.name].tolist(), "double")
+        def is_personal(span: Column) -> Column:
+            own = look_up(span["kind"], weights, "array<double>")
+            terms = F.zip_with(span["features"], first_weight, lambda value, first: F.get(own, first + value))
+            return span["base"] | (F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) > 0)
 
-            def is_personal(span: Column) -> Column:
-                terms = F.zip_with(span["features"], first_weight, lambda value, first: F.get(weights, first + value))
-                return span["base"] | (F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) > 0)
+        accepted = F.filter(_all_candidates(text_column), is_personal)
+        return F.transform(accepted, lambda span: span.dropFields("features"))
 
-            return F.filter(_candidates(text, kind), is_personal)
 
-        return F.transform(_for_all_kinds(text, accepted), lambda span: span.dropFields("features"))
-
-
-def _for_all_kinds(text: Column, spans_of: Callable[[Kind], Column]) -> Column:
-    """The spans of the kinds whose trigger occurs in the text, with each distinct trigger searched once."""
+@cache
+def _all_candidates(text_column: str) -> Column:
+    """The candidates of the kinds whose trigger occurs in the text. The expression takes seconds to build."""
     triggers = list(dict.fromkeys(kind.trigger for kind in KINDS))
 
-    def spans(found: Column) -> Column:
-        by_kind = [F.when(found[triggers.index(kind.trigger)], spans_of(kind)) for kind in KINDS]
-        return F.flatten(F.array_compact(F.array(*by_kind)))
+    def in_text(text: Column) -> Column:
+        def triggered(found: Column) -> Column:
+            by_kind = [F.when(found[triggers.index(kind.trigger)], _candidates(text, kind)) for kind in KINDS]
+            return F.flatten(F.filter(F.array(*by_kind), lambda spans: spans.isNotNull()))
+
+        return _let(F.array(*[text.rlike(trigger) for trigger in triggers]), triggered)
 
-    return _let(F.array(*[text.rlike(trigger) for trigger in triggers]), spans)
+    return _let(readable_text(text_column), in_text)
 
 
 def _candidates(text: Column, kind: Kind) -> Column:
