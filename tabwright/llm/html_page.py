@@ -33,13 +33,14 @@ FURNITURE_WORDS = frozenset(
     ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe signup login search
     comment comments replies reply respond discussion""".split()
 )
-CONTENT_WORDS = frozenset("article main content post entry story".split())
+ARTICLE_WORDS = frozenset("article post entry story".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"main", "content"}
 
 # Text counts this much less for each container above it, so a wrapper wins only if it adds much to its best child.
 DECAY = 0.6
 HEADLINE_BONUS = 2.0
-LANDMARK_BONUS = 1.5
 CONTENT_WORD_BONUS = 1.15
+BYLINE_CHARS = 120
 MENU_LINKS = 3
 MENU_LINK_SHARE = 0.8
 
@@ -59,7 +60,7 @@ _SERIAL = re.compile(r"(?<![a-z0-9])(?=[a-z]*+[0-9])[a-z0-9]{5,}|[0-9]+")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with totals over everything in it that is not furniture."""
+    """An element, with totals over what it holds. The ``own_`` ones leave out the containers inside it."""
 
     tag: str
     parent: "Element | None" = None
@@ -71,7 +72,9 @@ class Element:
     link_size: int = 0
     links: int = 0
     weight: float = 0.0
+    own_weight: float = 0.0
     has_headline: bool = False
+    own_headline: bool = False
     has_main: bool = False
 
     @property
@@ -80,9 +83,24 @@ class Element:
 
     @property
     def score(self) -> float:
-        named = CONTENT_WORD_BONUS if self.words & CONTENT_WORDS else 1.0
-        headline = HEADLINE_BONUS if self.has_headline and self.parent else 1.0
-        return self.weight * headline * (LANDMARK_BONUS if self.tag in ("article", "main") else named)
+        """Text beside the headline counts double, as does all text of something called an article that holds it."""
+        names = self.words | {self.tag}
+        if self.has_headline and names & ARTICLE_WORDS:
+            return self.weight * HEADLINE_BONUS * CONTENT_WORD_BONUS
+        beside_headline = self.own_weight * (HEADLINE_BONUS - 1) * self.own_headline
+        return (self.weight + beside_headline) * (CONTENT_WORD_BONUS if names & CONTENT_WORDS else 1.0)
+
+    def absorb(self, child: "Element") -> None:
+        self.link_size += child.link_size
+        self.links += child.links
+        self.has_headline |= child.has_headline
+        self.has_main |= child.has_main
+        if child.tag in CONTAINERS:
+            self.weight += DECAY * child.weight
+        else:
+            self.weight += child.weight
+            self.own_weight += child.own_weight
+            self.own_headline |= child.own_headline
 
 
 class Page:
@@ -95,14 +113,9 @@ class Page:
         page_size = sum(element.size for element in self.elements)
         for element in reversed(self.elements[1:]):
             element.furniture = element.furniture or _is_furniture(element, page_size)
-            parent = element.parent
-            parent.size += element.size
+            element.parent.size += element.size
             if not element.furniture:
-                parent.weight += element.weight * (DECAY if element.tag in CONTAINERS else 1.0)
-                parent.link_size += element.link_size
-                parent.links += element.links
-                parent.has_headline |= element.has_headline
-                parent.has_main |= element.has_main
+                element.parent.absorb(element)
         for element in self.elements[1:]:
             element.furniture |= element.parent.furniture
 
@@ -117,12 +130,30 @@ class Page:
         return " ".join(reversed(steps))
 
     def main_text(self, paths: Sequence[str] = ()) -> str:
-        """The text of the best container at the first of ``paths`` that the page has, or else of its best of all."""
-        inside = {_best(next(filter(None, map(self._at, paths)), self.elements))}
+        """The text of the best container at the first of ``paths`` that the page has, or else of its best of all.
+
+        Siblings of the same kind are further parts of the article, and so is a headline just before it.
+        """
+        best = _best(next(filter(None, map(self._at, paths)), self.elements))
+        inside, in_parts = {best}, bool(best.classes) or best.tag == "section"
         for element in self.elements:
-            if element.parent in inside and not element.furniture:
+            is_part = in_parts and element.parent is best.parent and element.step == best.step
+            if (is_part or element.parent in inside) and not element.furniture:
                 inside.add(element)
-        return "\n".join(text for element, text in self.blocks if element in inside)
+        chosen = [number for number, (element, _) in enumerate(self.blocks) if element in inside]
+        headline = self._headline_before(chosen[0]) if chosen and not best.has_headline else []
+        return "\n".join([*headline, *(self.blocks[number][1] for number in chosen)])
+
+    def _headline_before(self, first_block: int) -> list[str]:
+        """A byline may stand between the two. A menu may not, since that would make the heading the site's name."""
+        skipped = 0
+        for element, text in reversed(self.blocks[:first_block]):
+            if element.furniture or skipped > BYLINE_CHARS:
+                break
+            if element.tag == "h1":
+                return [text] if element.weight else []
+            skipped += len(text)
+        return []
 
     def _at(self, path: str) -> list[Element]:
         steps, depth = path.split(" "), {self.elements[0]: 1}
@@ -151,7 +182,8 @@ def _is_furniture(element: Element, page_size: int) -> bool:
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
-    element = Element(tag, parent, furniture=tag in FURNITURE_TAGS, has_headline=tag == "h1", has_main=tag == "main")
+    element = Element(tag, parent, furniture=tag in FURNITURE_TAGS, has_main=tag == "main")
+    element.has_headline = element.own_headline = tag == "h1"
     if attributes:
         values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
         classes = [name for name in values.get("class", "").split() if not _STATE_CLASS.match(name)]
@@ -160,7 +192,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         names = [*classes, values.get("role", ""), "" if re.fullmatch("h[1-6]", tag) else values.get("id", "")]
         element.words = frozenset(word.lower() for word in _WORD.findall(" ".join(names)))
         element.furniture |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    element.in_content = parent.in_content or tag in ("article", "main") or bool(element.words & CONTENT_WORDS)
+    element.in_content = parent.in_content or tag in CONTENT_WORDS or bool(element.words & CONTENT_WORDS)
     return element
 
 
@@ -235,7 +267,7 @@ class _Reader:
             block, link_size = self._open[-1][1], min(self._link_size, len(text))
             block.size += len(text)
             block.link_size += link_size
-            block.weight += len(text) - link_size
+            block.weight = block.own_weight = block.size - block.link_size
             self.blocks.append((block, text))
         self._pieces, self._link_size = [], 0
 

@@ -12,6 +12,7 @@ from tabwright.llm.html_page import Page
 from tests.llm.samples import pages, tuples
 
 LONG = " ".join(["Many words that readers left below the article."] * 12)
+REMARKS = f"<div class=c><p>A reader<p>{LONG[:140]}</div>" * 2
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a><li><a href=/c>About</a></ul>"
 
 
@@ -36,6 +37,10 @@ MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a><li><a href=/c>About</
         ),
         (f"<table><tr><td>{MENU}<td><h2 id=related-work>Part</h2>{LONG}<tr><td>(c) us</table>", f"Part\n{LONG}"),
         (f"<div><section><p>{LONG}</section><section><p>{LONG}</section></div><div>Bye</div>", f"{LONG}\n{LONG}"),
+        (f"<div class=k><p>Short</div><div class=k><p>{LONG}</div><div class=z>Bye</div>", f"Short\n{LONG}"),
+        (f"<div><div><h1>Site</h1></div>{MENU}<div><p>{LONG}</div><div>All rights reserved</div></div>", LONG),
+        (f"<main><h1>Title</h1><p>By me<div class=a><p>{LONG}</div><div class=b>{REMARKS}</div>", f"Title\n{LONG}"),
+        (f"<main><div class=a><h1>Title</h1><p>{LONG}</div><div class=b>{REMARKS * 4}</div>", f"Title\n{LONG}"),
     ],
 )
 def test_a_single_page(markup, text):
