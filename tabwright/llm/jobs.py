@@ -130,7 +130,9 @@ def fit_toxicity(spark: SparkSession, source: str) -> ToxicityModel:
     return ToxicityModel.fit(read_corpus(spark, source, "documents"), labels)
 
 
-def packed_pieces(docs: DataFrame, tokenizer: str = BYTE_TOKENIZER, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+def packed_pieces(
+    docs: DataFrame, tokenizer: str = BYTE_TOKENIZER, sequence_length: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """The boundary records of the tokenized and packed documents, each with its ids and their checksum."""
     pieces = pack_documents(tokenize(docs, tokenizer_path(tokenizer), END_OF_DOCUMENT), sequence_length)
     checksum = F.crc32("ids").alias("ids_crc32")

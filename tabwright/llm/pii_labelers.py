@@ -32,6 +32,7 @@ IBAN_COUNTRIES = "AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE".split()
 # Words that announce a number or code which belongs to no person.
 IMPERSONAL_CUES = "version|release|build|order|invoice|serial|isbn|tracking|commit|checksum|hash|sha1|sha256|md5|uuid"
 
+LABELERS = ("regex", "gazetteer", "context")
 Labeler = Callable[[Column], Column]
 
 
@@ -39,6 +40,7 @@ Labeler = Callable[[Column], Column]
 class Kind:
     """``pattern`` proposes candidates in texts that match ``trigger``, which is a cheap way to skip the others.
 
+    ``cues`` are the words that announce such data, and ``after_cue`` is what may stand between the two.
     Candidates of a ``base`` kind that the regex labeler accepts are personal data whatever the other votes are.
     """
 
@@ -48,23 +50,19 @@ class Kind:
     regex: Labeler
     gazetteer: Labeler
     cues: str
+    after_cue: str = r"[^0-9\n]{0,16}"
     base: bool = False
 
     def votes(self, span: Column, before: Column) -> list[Column]:
         """The votes of the regex, gazetteer and context labelers."""
 
-        def announced(cues: str, gap: str) -> Column:
-            return before.rlike(rf"(?iu)(?<![\p{{L}}0-9])(?:{cues})(?![\p{{L}}0-9]){gap}\z")
+        def announced(cues: str) -> Column:
+            return before.rlike(rf"(?iu)(?<![\p{{L}}0-9])(?:{cues})(?![\p{{L}}0-9]){self.after_cue}\z")
 
-        # A name follows its cue directly; a few words may stand between a number and its cue.
-        gap = r"[\s.,:]*" if self.name == "name" else r"[^0-9\n]{0,16}"
-        context = _vote(announced(self.cues, gap), announced(IMPERSONAL_CUES, gap))
+        context = _vote(announced(self.cues), announced(IMPERSONAL_CUES))
         return [self.regex(span), self.gazetteer(span), context]
 
 
-LABELERS = ("regex", "gazetteer", "context")
-
-
 def _vote(personal: Column, impersonal: Column | bool = False) -> Column:
     return F.when(personal, 1).when(F.lit(impersonal), -1).otherwise(0)
 
@@ -75,8 +73,10 @@ def _check(passes: Callable[[Column], Column]) -> Labeler:
 
 
 def _matches(personal: str, impersonal: str | None = None) -> Labeler:
-    """A labeler that abstains on what it does not know."""
-    return lambda span: -_vote(span.rlike(impersonal) if impersonal else F.lit(False), span.rlike(personal))
+    """A labeler that abstains on what it does not know. What looks impersonal is so even if it looks personal too."""
+    if impersonal is None:
+        return lambda span: _vote(span.rlike(personal))
+    return lambda span: F.when(span.rlike(impersonal), -1).when(span.rlike(personal), 1).otherwise(0)
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -207,9 +207,11 @@ KINDS = (
     Kind(
         "name",
         " ",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_any_of(NAME_OPENERS)} ){_CAPITALISED}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}+",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_any_of(NAME_OPENERS)} )"
+        rf"{_CAPITALISED}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}+",
         _matches(rf" \p{{Lu}}\. | {_any_of(FAMILY_NAMES)}$"),
         _matches(f"^{_any_of(GIVEN_NAMES)} ", rf"\b{_any_of(IMPERSONAL_WORDS)}\b"),
         "mrs?|ms|dr|prof|herr|frau|madame|monsieur|señora?|dear|name is|name|signed|regards|contact",
+        after_cue=r"[\s.,:]*",
     ),
 )

@@ -107,7 +107,7 @@ def _buckets(distinct: DataFrame, max_distance: int, max_size: int) -> DataFrame
     Cut the bits into ``max_distance + 1`` parts, and close fingerprints agree on one of them. A bucket that is
     still crowded cuts its remaining bits in the same way, which ends because few bits allow few fingerprints.
     """
-    parts, max_size = max_distance + 1, min(max(max_size, 2**max_distance), 2**31)
+    parts, max_size = max_distance + 1, max(max_size, 2**max_distance)
     rows, masks, settled = distinct.withColumn("band", F.lit(0)), [0], []
     while True:
         masks = [mask | part for mask in masks for part in _deal_free_bits(mask, parts)]

@@ -113,4 +113,5 @@ def count_tokens(docs: DataFrame, model: PieceModel, id_column: str = "doc_id",
         return [n_words, n_tokens.astype(np.int64), log_prob.astype(np.float64)]
 
     table = ChunkTable(model.marked_words, terminal_counts, np.float64)
-    return table.apply(id_and_text(docs, id_column, text_column), totals, "n_words long, n_tokens long, log_prob double")
+    columns = "n_words long, n_tokens long, log_prob double"
+    return table.apply(id_and_text(docs, id_column, text_column), totals, columns)

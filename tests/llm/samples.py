@@ -18,12 +18,12 @@ ODD_TEXTS = [
     "  leading and   inner  and trailing  ",
     "line one\nline two\r\n\r\n\tindented \n end",
     "marker ▁ inside▁▁ the text▁",
-    "ÀÉÎ Straße İstanbul ǅ ﬁ ΣΊΣΥΦΟΣ é",
-    "漢字かな交じり文 and emoji 👩‍👩‍👧 𝔘𝔫𝔦",
-    "wide  spaces  　 here\u0085  \n now \x1c x",
+    "ÀÉÎ Straße İstanbul ǅ ﬁ ΣΊΣΥΦΟΣ e\u0301",
+    "漢字かな交じり文 and emoji 👩\u200d👩\u200d👧 𝔘𝔫𝔦",
+    "wide\u00a0 spaces\u2003 \u3000 here\u0085 \u2028\n now \x1c x",
     "it's they've I'll 'quoted' 1,234.56",
     "before  <|endoftext|> after<|endoftext|>\n<s> </s> <unk> <0x0A>",
-    "﻿nul\x00byte�",
+    "\ufeffnul\x00byte\ufffd",
     "x" * 20_000,
     " ".join(f"word{i % 977}" for i in range(60_000)),
 ]

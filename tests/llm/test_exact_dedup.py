@@ -45,7 +45,7 @@ def test_job_matches_its_sql(spark, tables):
 
 @pytest.mark.parametrize("fingerprint_bits", [64, 2])
 def test_bytes_decide_even_when_fingerprints_collide(spark, odd_rows, fingerprint_bits):
-    look_alikes = ["one ", "One", "é", "é", odd_rows[-2][1], *["hot"] * 40]
+    look_alikes = ["one ", "One", "é", "e\u0301", odd_rows[-2][1], *["hot"] * 40]
     rows = [*odd_rows, *enumerate(look_alikes, start=100)]
     docs = documents(spark, [*rows, (None, "one")])
     assert tuples(exact_copies(docs, fingerprint_bits=fingerprint_bits)) == brute_force(rows)

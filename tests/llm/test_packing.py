@@ -31,7 +31,7 @@ def encode():
 
 
 def test_odd_and_random_texts_get_the_ids_of_the_tokenizer(spark, odd_rows, encode):
-    parts = [" ", " ", "\n", "\t", " ", "　", "\x85", "a", "é", "7", "'", "s", "!", "。", "<|endoftext|>"]
+    parts = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "a", "é", "7", "'", "s", "!", "。", "<|endoftext|>"]
     random = np.random.default_rng(1)
     rows = [*odd_rows, *((100 + i, "".join(random.choice(parts, 14))) for i in range(2000))]
     tokens = tokenize(documents(spark, [*rows, (None, "a")]), jobs.tokenizer_path(jobs.BYTE_TOKENIZER), end_id=1)

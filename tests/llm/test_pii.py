@@ -53,7 +53,8 @@ def test_job_finds_all_base_spans_and_leaves_clean_texts_alone(spark, tables, sa
 
 
 def test_base_spans_of_odd_and_random_texts(spark, model, odd_rows):
-    parts = ["a", "_", "@", "x@y.z", ".", ".", " ", "-", "+", "(", "1", "25", "256", "007", "1.2.3", "4111" + "1111" * 3, "😀"]
+    parts = ["a", "_", "@", "x@y.z", ".", ".", " ", "-", "+", "(", "1", "25", "256", "007", "1.2.3", "😀"]
+    parts.append("4111" + "1111" * 3)
     random = np.random.default_rng(4)
     texts = ["".join(random.choice(parts, 16)) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1 " * 20_000, "a@" + "b." * 20_000 + "c", "😀 10.0.0.1, " * 3000, "9" * 30 + ".1.1.1"]
@@ -70,7 +71,7 @@ def test_redaction_takes_what_labelers_agree_on_and_nothing_else(spark, model):
         "SSN 123-45-6789, IBAN DE89 3704 0044 0532 0130 00.": "SSN [NATIONAL_ID], IBAN [IBAN].",
         "She lives at 12 Old Mill Road now": "She lives at [ADDRESS] now",
         'password = "a1b2c3d4e5f6a7b8c9d0e1f2"': 'password = "[SECRET]"',
-        "﻿😀 +10.20.30.40﻿ and u@10.0.0.1 😀": "﻿😀 [PHONE]﻿ and [EMAIL] 😀",
+        "\ufeff😀 +10.20.30.40\ufeff and u@10.0.0.1 😀": "\ufeff😀 [PHONE]\ufeff and [EMAIL] 😀",
     }
     unchanged = [
         None,

@@ -70,7 +70,10 @@ def test_each_distinct_chunk_is_solved_once_per_table(spark, partitions_per_tabl
 
 def test_round_trip_job_matches_the_library(spark, tables, sample_texts, library):
     encoded = {doc_id: library.encode(text) for doc_id, text in sample_texts.items()}
-    expected = [(i, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))) for i, ids in encoded.items()]
+    expected = [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
+        for doc_id, ids in encoded.items()
+    ]
     assert tuples(jobs.document_piece_round_trip(spark, tables)) == sorted(expected)
 
 

@@ -50,7 +50,8 @@ def test_damage_is_reported_under_any_tiling(split_bytes):
 @pytest.mark.parametrize("min_revisit_bytes", [0, 4])
 def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path, min_revisit_bytes):
     texts = [*ODD_TEXTS, "one", "Two words", "Two words", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"]
-    rows = [(i, [None, f"http://a.example/{i}", "http://b.example/x y\r\nWARC-Type: no"][i % 3], text) for i, text in enumerate(texts, -1)]
+    urls = [None, "http://a.example/", "http://b.example/x y\r\nWARC-Type: no"]
+    rows = [(i, urls[i % 3], text) for i, text in enumerate(texts, -1)]
     rows.append(rows[6])
     folder = tmp_path / "archives with space%20"
     assert write_warc(pages(spark, [*rows, (None, None, "one")]), str(folder), min_revisit_bytes) == len(rows)
@@ -71,8 +72,8 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
 
 
 def test_an_archive_from_another_writer_is_read(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:uuid:1>\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
-    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(record))
+    head = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:uuid:1>\r\ncontent-length: 2\r\n\r\n"
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(head + b"hi\r\n\r\n"))
     (tmp_path / "empty.warc.gz").touch()
     found = read_warc(spark, str(tmp_path)).select("record_type", "record_id", "payload")
     assert tuples(found) == [("warcinfo", "<urn:uuid:1>", b"hi")]
