@@ -1,5 +1,6 @@
 """Plumbing shared by all jobs: scratch space, lineage cuts, bounded collects and concurrent actions."""
 
+import atexit
 import math
 import tempfile
 import uuid
@@ -30,14 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and unnamed outputs.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session may go without, and then gets
-    a temporary folder.
+    a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tabwright-")
+        temporary = tempfile.TemporaryDirectory(prefix="tabwright-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -139,7 +139,7 @@ def test_a_stored_model_with_other_settings_is_refused_unless_retrained(spark, t
     assert first.prob.sum() != pytest.approx(second.prob.sum())
 
 
-def test_a_full_model_on_ten_thousand_rows_ranks_filings_well_and_names_the_main_driver(spark, large_tables, tmp_path):
+def test_a_full_model_on_ten_thousand_rows_ranks_filings_well_and_finds_the_key_feature(spark, large_tables, tmp_path):
     scored = collected(risk.filing_risk_scoring(spark, large_tables, str(tmp_path)))
     assert brute_force.roc_auc(scored.label, scored.prob) > 0.8
 
