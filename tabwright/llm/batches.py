@@ -44,6 +44,12 @@ def in_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int, name: str = "te
         if batch.num_rows:
             sizes = np.diff(raw_bytes(batch[name])[1])
             yield from (batch.slice(start, stop - start) for start, stop in even_ranges(sizes, max_bytes))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Arrow keeps what a block needed, and Spark keeps idle Python workers, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
 
 
 def cut_texts(texts: pa.Array, boundaries: Boundaries) -> tuple[pa.DictionaryArray, np.ndarray]:

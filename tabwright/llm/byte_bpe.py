@@ -10,10 +10,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tabwright.llm.batches import cut_texts, from_bytes, offsets_of, shifted
-from tabwright.llm.chunk_table import ChunkTable, solve_in_slices
+from tabwright.llm.chunk_table import ChunkTable
 from tabwright.llm.corpus import id_and_text
 
 TOKEN = np.dtype("<u4")
+_WORDS_PER_CALL = 8192
 
 
 def tokenize(
@@ -25,16 +26,18 @@ def tokenize(
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(_load(tokenizer_path))
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: pa.Array) -> pa.ListArray:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [encoding.ids for encoding in tokenizer.value.encode_batch_fast(words, add_special_tokens=False)]
+        groups = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
+        encoded = (tokenizer.value.encode_batch_fast(group, add_special_tokens=False) for group in groups)
+        return pa.concat_arrays([pa.array([word.ids for word in group], pa.list_(pa.int32())) for group in encoded])
 
     def with_end(ids: pa.ListArray) -> list[pa.Array]:
         lengths = ids.value_lengths().to_numpy()
         stream = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id).astype(TOKEN)
         return [from_bytes(stream, offsets_of(lengths + 1) * TOKEN.itemsize, pa.large_binary()).cast(pa.binary())]
 
-    table = ChunkTable(lambda texts: cut_texts(texts, _word_ends), lambda words: solve_in_slices(words, encode), np.int32)
+    table = ChunkTable(lambda texts: cut_texts(texts, _word_ends), encode, np.int32)
     return table.apply(id_and_text(docs, id_column, text_column), with_end, "ids binary")
 
 

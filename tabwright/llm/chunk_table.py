@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabwright.llm.batches import from_bytes, in_blocks, offsets_of, pack, raw_bytes, unpack
+from tabwright.llm.batches import from_bytes, in_blocks, offsets_of, pack, raw_bytes, release_memory, unpack
 
 BLOCK_BYTES = 12 * 2**20
 PARTITIONS_PER_TABLE = 128
@@ -50,7 +51,8 @@ class ChunkTable:
         """For each row of (doc_id, text): doc_id and the ``columns`` that ``finish`` makes of its chunks' values."""
         schema = StructType.fromDDL(f"doc_id long, {columns}")
         result = to_arrow_schema(schema)
-        buckets = BUCKETS_PER_PARTITION * max(1, min(texts.rdd.getNumPartitions(), self.partitions_per_table))
+        partitions = max(1, texts.rdd.getNumPartitions())
+        buckets = BUCKETS_PER_PARTITION * min(partitions, self.partitions_per_table)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partition = TaskContext.get().partitionId()
@@ -59,19 +61,22 @@ class ChunkTable:
                 yield self._requests(block, (partition << 32) + number, range(first_bucket, first_bucket + buckets))
 
         def answer(inbox: pa.Table) -> pa.Table:
-            return self._answers(inbox) if _is_bucket(inbox) else _MESSAGE.empty_table()
+            answers = self._answers(inbox) if _is_bucket(inbox) else _MESSAGE.empty_table()
+            release_memory()
+            return answers
 
         def join_back(inbox: pa.Table, answers: pa.Table) -> pa.Table:
             if _is_bucket(inbox):
                 return result.empty_table()
             doc_ids, values = self._values_by_position(inbox["body"][0].as_py(), answers)
+            release_memory()
             return pa.table([doc_ids, *finish(values)], schema=result)
 
         # The sort makes a retried task form the same blocks. Both steps below read this one shuffle and skip each
         # other's addresses; a filter would be pushed below it and have the corpus read and split twice.
         messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(ask, from_arrow_schema(_MESSAGE))
-        inboxes = messages.repartition("address").groupBy("address")
-        answered = inboxes.applyInArrow(answer, messages.schema).groupBy("address")
+        inboxes = _deliver(messages, partitions)
+        answered = _deliver(inboxes.applyInArrow(answer, messages.schema), partitions)
         return inboxes.cogroup(answered).applyInArrow(join_back, schema)
 
     def _requests(self, block: pa.RecordBatch, address: int, buckets: range) -> pa.RecordBatch:
@@ -102,13 +107,16 @@ class ChunkTable:
         answer_of = np.empty(len(bucket_of), np.int32)
         answer_of[np.argsort(bucket_of, kind="stable")] = np.arange(len(lengths))
         by_position = pa.ListArray.from_arrays(offsets_of(lengths), values).take(answer_of[pointers])
-        return doc_ids, pa.ListArray.from_arrays(by_position.offsets.take(offsets_of(chunks_per_text)), by_position.values)
+        text_offsets = by_position.offsets.take(offsets_of(chunks_per_text))
+        return doc_ids, pa.ListArray.from_arrays(text_offsets, by_position.values)
 
 
-def solve_in_slices(chunks: pa.Array, encode: Callable[[list[str]], list[list[int]]], size: int = 8192) -> pa.ListArray:
-    """The ids of all chunks, with only ``size`` of them held as Python objects at a time."""
-    slices = (chunks.slice(start, size).to_pylist() for start in range(0, len(chunks), size))
-    return pa.concat_arrays([pa.array(encode(words), pa.list_(pa.int32())) for words in slices])
+def _deliver(messages: DataFrame, partitions: int) -> GroupedData:
+    """Deal the addresses out in turn. Each is much work, and hashing would give some tasks several and others none."""
+    address, tasks = F.col("address"), BUCKETS_PER_PARTITION * partitions
+    block_turn = F.shiftright(address, 32) * BUCKETS_PER_PARTITION + address % BUCKETS_PER_PARTITION
+    task = F.pmod(F.when(address < 0, address).otherwise(block_turn), F.lit(tasks)).cast("int")
+    return messages.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "address")
 
 
 def _is_bucket(inbox: pa.Table) -> bool:

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tabwright.llm.batches import cut_texts, offsets_of, shifted
-from tabwright.llm.chunk_table import ChunkTable, solve_in_slices
+from tabwright.llm.batches import cut_texts, offsets_of, release_memory, shifted
+from tabwright.llm.chunk_table import ChunkTable
 from tabwright.llm.corpus import id_and_text
 
 MARKER = "▁"
+_WORDS_PER_CALL = 8192
 # A serialized normalizer_spec with no character map, no dummy prefix and no white-space removal. Appended to a
 # model file, it overrides those three settings.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -58,7 +59,9 @@ class PieceModel:
                 if values.null_count:
                     offsets = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
                 flat = values.drop_null().to_numpy()
-                yield pa.array([processor.decode(flat[a:b].tolist()) for a, b in pairwise(offsets)], pa.string())
+                texts = (processor.decode(flat[start:stop].tolist()) for start, stop in pairwise(offsets))
+                yield pa.array(texts, pa.string(), size=len(lists))
+            release_memory()
 
         return decoded(ids)
 
@@ -69,7 +72,9 @@ class PieceModel:
         return cut_texts(normalized, _first_markers)
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
-        return solve_in_slices(words, lambda some: self.verbatim.value.encode(some, num_threads=1))
+        groups = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
+        encoded = (self.verbatim.value.encode(group, num_threads=1) for group in groups)
+        return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in encoded])
 
 
 def _first_markers(data: np.ndarray) -> np.ndarray:
