@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabwright.plans.catalog import KEYS, catalog_points, clean_catalog, read_merged
+from tabwright.plans.catalog_maps import TSNE_EXCHANGES, UMAP_EXCHANGES
 from tabwright.spatial.density import DensityGrid
 from tabwright.spatial.layout import Patch, lay_out
 from tabwright.spatial.tsne import Tsne
@@ -25,13 +26,17 @@ def test_groups_that_overlap_in_any_projection_come_apart(spark, method):
     assert np.mean([groups[row] == groups[neighbor] for row, _, neighbor, _ in edges]) > 0.95
 
 
-@pytest.mark.parametrize(("method", "least"), [(Tsne(), 0.47), (Umap(), 0.46)], ids=["tsne", "umap"])
-def test_sixteen_blocks_keep_about_as_many_neighbors_as_one(spark, tables, method, least):
+@pytest.mark.parametrize(
+    ("method", "exchanges", "least"),
+    [(Tsne(), TSNE_EXCHANGES, 0.47), (Umap(), UMAP_EXCHANGES, 0.46)],
+    ids=["tsne", "umap"],
+)
+def test_sixteen_blocks_keep_about_as_many_neighbors_as_one(spark, tables, method, exchanges, least):
     def neighbors(coordinates: np.ndarray) -> set:
         return {(row, neighbor) for row, _, neighbor, _ in brute_force.nearest_neighbors(coordinates, 15)}
 
     def share_kept(block_rows: int) -> float:
-        layout = collected(lay_out(titles, method, block_rows=block_rows).select(*KEYS, "x", "y"), *KEYS)
+        layout = collected(lay_out(titles, method, exchanges, block_rows).select(*KEYS, "x", "y"), *KEYS)
         return len(true & neighbors(layout[["x", "y"]].to_numpy())) / len(true)
 
     titles, true = catalog_points(clean_catalog(read_merged(spark, tables))), neighbors(encoded_catalog(tables)[1])
