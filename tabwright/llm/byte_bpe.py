@@ -2,10 +2,12 @@
 
 import os
 import re
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,45 +15,50 @@ from tabwright.llm.batches import cut_texts, from_bytes, offsets_of, shifted
 from tabwright.llm.chunk_table import ChunkTable
 from tabwright.llm.corpus import id_and_text
 
-TOKEN = np.dtype("<u4")
 _WORDS_PER_CALL = 8192
 
 
-def tokenize(
-    docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """(doc_id, ids) for every row: the tokenizer's ids and then ``end_id``, as little-endian 32-bit integers.
+@dataclass(frozen=True)
+class ByteTokenizer:
+    """A tokenizer on the executors, and the number of bytes, 2 or 4, that hold any of its ids."""
 
-    An empty or null text has only ``end_id``. The string of a special token inside a text gives that token.
-    """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(_load(tokenizer_path))
+    tokenizer: Broadcast
+    id_bytes: int
 
-    def encode(words: pa.Array) -> pa.ListArray:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ByteTokenizer":
+        """Read a tokenizer file. Raises ``ValueError`` if the tokenizer can look across the end of a word."""
+        tokenizer = Tokenizer.from_file(os.fspath(path))
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        joins_words = any(token.lstrip or token.rstrip or re.search(r"\S\s", token.content) for token in added)
+        if tokenizer.normalizer is not None or joins_words or not splits_words:
+            raise ValueError(f"{path} is not a plain byte-level tokenizer, so its words cannot be encoded one by one.")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return cls(spark.sparkContext.broadcast(tokenizer), 2 if max(tokenizer.get_vocab().values()) < 2**16 else 4)
+
+    def encode(self, docs: DataFrame, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """(doc_id, ids) for every row: the text's ids and then ``end_id``, as little-endian integers of ``id_bytes``.
+
+        An empty or null text has only ``end_id``. The string of a special token inside a text gives that token.
+        """
+        end = np.array(end_id, f"<u{self.id_bytes}")
+
+        def with_end(ids: pa.ListArray) -> list[pa.Array]:
+            lengths = ids.value_lengths().to_numpy()
+            stream = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end)
+            return [from_bytes(stream, offsets_of(lengths + 1) * end.itemsize, pa.large_binary()).cast(pa.binary())]
+
+        table = ChunkTable(lambda texts: cut_texts(texts, _word_ends), self._segment, end.dtype)
+        return table.apply(id_and_text(docs, id_column, text_column), with_end, "ids binary")
+
+    def _segment(self, words: pa.Array) -> pa.ListArray:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         groups = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-        encoded = (tokenizer.value.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        return pa.concat_arrays([pa.array([word.ids for word in group], pa.list_(pa.int32())) for group in encoded])
-
-    def with_end(ids: pa.ListArray) -> list[pa.Array]:
-        lengths = ids.value_lengths().to_numpy()
-        stream = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id).astype(TOKEN)
-        return [from_bytes(stream, offsets_of(lengths + 1) * TOKEN.itemsize, pa.large_binary()).cast(pa.binary())]
-
-    table = ChunkTable(lambda texts: cut_texts(texts, _word_ends), encode, np.int32)
-    return table.apply(id_and_text(docs, id_column, text_column), with_end, "ids binary")
-
-
-def _load(path: str) -> Tokenizer:
-    """The tokenizer, provided that it never looks across the end of a word."""
-    tokenizer = Tokenizer.from_file(os.fspath(path))
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    joins_words = any(token.rstrip or re.search(r"\S\s", token.content) for token in added)
-    if tokenizer.normalizer is not None or joins_words or not splits_words:
-        raise ValueError(f"{path} is not a plain byte-level tokenizer, so its words cannot be encoded one by one.")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+        encoded = (self.tokenizer.value.encode_batch_fast(group, add_special_tokens=False) for group in groups)
+        kind = pa.list_(pa.from_numpy_dtype(f"<u{self.id_bytes}"))
+        return pa.concat_arrays([pa.array([word.ids for word in group], kind) for group in encoded])
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm import simhash
-from tabwright.llm.byte_bpe import tokenize
+from tabwright.llm.byte_bpe import ByteTokenizer
 from tabwright.llm.corpus import read_corpus
 from tabwright.llm.exact_dedup import exact_copies
 from tabwright.llm.html_extraction import extract_main_text
@@ -134,7 +134,8 @@ def packed_pieces(
     docs: DataFrame, tokenizer: str = BYTE_TOKENIZER, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """The boundary records of the tokenized and packed documents, each with its ids and their checksum."""
-    pieces = pack_documents(tokenize(docs, tokenizer_path(tokenizer), END_OF_DOCUMENT), sequence_length)
+    model = ByteTokenizer.load(docs.sparkSession, tokenizer_path(tokenizer))
+    pieces = pack_documents(model.encode(docs, END_OF_DOCUMENT), sequence_length, model.id_bytes)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

@@ -18,14 +18,18 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 
 def pack_documents(
-    tokens: DataFrame, sequence_length: int = 2048, id_column: str = "doc_id", ids_column: str = "ids"
+    tokens: DataFrame,
+    sequence_length: int = 2048,
+    id_bytes: int = TOKEN_BYTES,
+    id_column: str = "doc_id",
+    ids_column: str = "ids",
 ) -> DataFrame:
     """One boundary record for every piece of a document in a sequence.
 
-    ``ids_column`` holds a document's ids as little-endian 32-bit integers. A record has doc_id, start (within the
-    document), length, doc_tokens, sequence_id, offset (within the sequence) and the piece's ids. Sequences are
-    numbered from 0, and all but the last are full. Documents follow each other in their stored order. One with
-    no ids, or null, has no piece; a repeated row is packed each time.
+    ``ids_column`` holds a document's ids as little-endian integers of ``id_bytes`` each. A record has doc_id, start
+    (within the document), length, doc_tokens, sequence_id, offset (within the sequence) and the piece's ids, now of
+    32 bits. Sequences are numbered from 0, and all but the last are full. Documents follow each other in their stored
+    order. One with no ids, or null, has no piece; a repeated row is packed each time.
 
     The first pass adds up each partition's tokens, and their prefix sums tell the second pass where each partition
     begins. Both read one checkpoint, so they see the same rows in the same order whatever executors are lost.
@@ -39,13 +43,14 @@ def pack_documents(
     )
     stored = materialize(rows)
     totals = dict(sorted(stored.groupBy("part").agg(F.sum(F.octet_length("ids"))).collect()))
-    starts = accumulate((size // TOKEN_BYTES for size in totals.values()), initial=0)
+    starts = accumulate((size // id_bytes for size in totals.values()), initial=0)
     first_position = tokens.sparkSession.sparkContext.broadcast(dict(zip(totals, starts)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passed = 0
         for block in in_blocks(batches, _BLOCK_BYTES, "ids"):
-            pieces = _pieces(block, first_position.value[block["part"][0].as_py()] + passed, sequence_length)
+            position = first_position.value[block["part"][0].as_py()] + passed
+            pieces = _pieces(block, position, sequence_length, id_bytes)
             passed += int(pieces["length"].to_numpy().sum())
             yield pieces
 
@@ -68,15 +73,16 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
     return sequences.select("sequence_id", n_tokens, F.col("records.boundary").alias("boundaries"), padded.alias("ids"))
 
 
-def _pieces(block: pa.RecordBatch, position: int, sequence_length: int) -> pa.RecordBatch:
+def _pieces(block: pa.RecordBatch, position: int, sequence_length: int, id_bytes: int) -> pa.RecordBatch:
     """Cut consecutive documents, the first of which begins at ``position``, wherever one or a window ends."""
     data, byte_offsets = raw_bytes(block["ids"])
-    if (byte_offsets % TOKEN_BYTES).any():
-        raise ValueError(f"Ids must take {TOKEN_BYTES} bytes each.")
-    edges = byte_offsets // TOKEN_BYTES
+    if (byte_offsets % id_bytes).any():
+        raise ValueError(f"Ids must take {id_bytes} bytes each.")
+    edges = byte_offsets // id_bytes
     cuts = np.union1d(edges, np.arange(-position % sequence_length, edges[-1], sequence_length))
     row = np.searchsorted(edges, cuts[:-1], side="right") - 1
     sequence_id, offset = np.divmod(position + cuts[:-1], sequence_length)
+    ids = data.view(f"<u{id_bytes}").astype(f"<u{TOKEN_BYTES}")
     return pa.record_batch(
         {
             "doc_id": block["doc_id"].take(row),
@@ -85,6 +91,6 @@ def _pieces(block: pa.RecordBatch, position: int, sequence_length: int) -> pa.Re
             "doc_tokens": np.diff(edges)[row],
             "sequence_id": sequence_id,
             "offset": offset,
-            "ids": from_bytes(data, cuts * TOKEN_BYTES, pa.large_binary()).cast(pa.binary()),
+            "ids": from_bytes(ids, cuts * TOKEN_BYTES, pa.large_binary()).cast(pa.binary()),
         }
     )

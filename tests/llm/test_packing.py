@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tabwright.llm import jobs
-from tabwright.llm.byte_bpe import tokenize
+from tabwright.llm.byte_bpe import ByteTokenizer
 from tabwright.llm.packing import assemble_sequences, pack_documents
 from tabwright.runtime import small_table
 from tests.llm.samples import documents, tuples, with_clashing_columns
@@ -34,13 +34,14 @@ def test_odd_and_random_texts_get_the_ids_of_the_tokenizer(spark, odd_rows, enco
     parts = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "a", "é", "7", "'", "s", "!", "。", "<|endoftext|>"]
     random = np.random.default_rng(1)
     rows = [*odd_rows, *((100 + i, "".join(random.choice(parts, 14))) for i in range(2000))]
-    tokens = tokenize(documents(spark, [*rows, (None, "a")]), jobs.tokenizer_path(jobs.BYTE_TOKENIZER), end_id=1)
-    assert tuples(tokens) == sorted((doc_id, as_bytes(encode(text))) for doc_id, text in rows)
+    tokenizer = ByteTokenizer.load(spark, jobs.tokenizer_path(jobs.BYTE_TOKENIZER))
+    tokens = tokenizer.encode(documents(spark, [*rows, (None, "a")]), end_id=1)
+    assert tuples(tokens) == sorted((doc_id, np.array(encode(text), "<u2").tobytes()) for doc_id, text in rows)
 
 
-def test_a_tokenizer_that_rewrites_text_is_refused(no_docs):
+def test_a_tokenizer_that_rewrites_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        tokenize(no_docs, jobs.tokenizer_path("word_bpe_49k.json"), end_id=1)
+        ByteTokenizer.load(spark, jobs.tokenizer_path("word_bpe_49k.json"))
 
 
 def test_every_id_of_the_corpus_lies_in_exactly_one_piece(spark, tables, sample_texts, encode):
