@@ -77,11 +77,11 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
 def document_piece_round_trip(spark: SparkSession, source: str, *, tokenizer: str = PIECE_MODEL) -> DataFrame:
     """Encode every document with a SentencePiece model and decode it again, with digests of the ids and the text."""
     model = PieceModel.load(spark, tokenizer_path(tokenizer))
-    return model.encode(read_corpus(spark, source, "documents")).select(
+    return model.round_trip(read_corpus(spark, source, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

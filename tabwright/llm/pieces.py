@@ -1,7 +1,6 @@
 """SentencePiece encoding and decoding. Each distinct marked word is segmented once, in a table of chunks."""
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tabwright.llm.batches import cut_texts, offsets_of, release_memory, shifted
+from tabwright.llm.batches import cut_texts, offsets_of, shifted
 from tabwright.llm.chunk_table import ChunkTable
 from tabwright.llm.corpus import id_and_text
 
@@ -47,21 +46,17 @@ class PieceModel:
         table = ChunkTable(self.marked_words, self._segment, np.int32)
         return table.apply(id_and_text(docs, id_column, text_column), lambda ids: [ids], "ids array<int>")
 
+    def round_trip(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """(doc_id, ids, decoded): :meth:`encode` and :meth:`decode` in one task, which spares a Python worker."""
+        table, columns = ChunkTable(self.marked_words, self._segment, np.int32), "ids array<int>, decoded string"
+        return table.apply(id_and_text(docs, id_column, text_column), lambda ids: [ids, self._texts(ids)], columns)
+
     def decode(self, ids: Column | str) -> Column:
         """The text that an array of ids stands for. A null array is empty, and null ids are skipped."""
 
         @F.arrow_udf("string")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = self.processor.value
-            for lists in batches:
-                values = lists.flatten()
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                if values.null_count:
-                    offsets = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
-                flat = values.drop_null().to_numpy()
-                texts = (processor.decode(flat[start:stop].tolist()) for start, stop in pairwise(offsets))
-                yield pa.array(texts, pa.string(), size=len(lists))
-            release_memory()
+        def decoded(lists: pa.Array) -> pa.Array:
+            return self._texts(lists)
 
         return decoded(ids)
 
@@ -71,6 +66,14 @@ class PieceModel:
         normalized = pa.array((processor.normalize(text.as_py()) for text in texts), pa.large_string(), size=len(texts))
         return cut_texts(normalized, _first_markers)
 
+    def _texts(self, lists: pa.ListArray) -> pa.Array:
+        values, offsets = lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        if values.null_count:
+            offsets = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        processor, ids = self.processor.value, values.drop_null().to_numpy()
+        texts = (processor.decode(ids[start:stop].tolist()) for start, stop in pairwise(offsets))
+        return pa.array(texts, pa.string(), size=len(lists))
+
     def _segment(self, words: pa.Array) -> pa.ListArray:
         groups = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
         encoded = (self.verbatim.value.encode(group, num_threads=1) for group in groups)

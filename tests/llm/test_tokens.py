@@ -79,8 +79,9 @@ def test_round_trip_job_matches_the_library(spark, tables, sample_texts, library
 
 def test_odd_texts_encode_and_decode_as_in_the_library(odd_docs, odd_rows, model, library):
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text in odd_rows]
-    result = model.encode(odd_docs).withColumn("decoded", model.decode("ids"))
-    assert tuples(result) == sorted((doc_id, ids, library.decode(ids)) for doc_id, ids in encoded)
+    expected = sorted((doc_id, ids, library.decode(ids)) for doc_id, ids in encoded)
+    assert tuples(model.encode(odd_docs).withColumn("decoded", model.decode("ids"))) == expected
+    assert tuples(model.round_trip(odd_docs)) == expected
 
 
 def test_decoding_skips_nulls(spark, model, library):
