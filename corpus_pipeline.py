@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. ``sf_dir`` is the folder of
-input tables. All stages but the last return the columns of ``documents``.
+input tables. All stages but the last return the columns of ``documents``, and any others that came with them.
+
+A null text counts as empty, and stays null. Rows without a ``doc_id`` go, and a repeated row leaves either
+deduplication once. Texts are read whole, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,6 +5,6 @@ They share these rules:
 - An operator reads only the columns that it is told to, so other columns may have any name.
 - A null text is an empty text. A text of any length is processed whole.
 - A row without an id cannot be referred to and is left out. Rows that share an id are taken to be copies of one
-  row, and each of them gets the same answer.
+  row: each of them gets the same answer, and deduplication leaves one.
 - An empty table gives an empty result with the usual columns.
 """

@@ -48,7 +48,10 @@ class ChunkTable:
     partitions_per_table: int = PARTITIONS_PER_TABLE
 
     def apply(self, texts: DataFrame, finish: Callable[[pa.ListArray], list[pa.Array]], columns: str) -> DataFrame:
-        """For each row of (doc_id, text): doc_id and the ``columns`` that ``finish`` makes of its chunks' values."""
+        """For each row of (doc_id, text): doc_id and the ``columns`` that ``finish`` makes of its chunks' values.
+
+        Pass a stored table where you can: counting the partitions of a plan runs any shuffles that it has.
+        """
         schema = StructType.fromDDL(f"doc_id long, {columns}")
         result = to_arrow_schema(schema)
         partitions = max(1, texts.rdd.getNumPartitions())

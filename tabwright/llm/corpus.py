@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quoted
 from tabwright.operators.joins import BROADCAST_BYTES, Lookup
+from tabwright.runtime import materialize_measured
 from tabwright.sources.storage import Location
 from tabwright.sources.versions import current_paths
 
@@ -48,6 +49,17 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> D
     return _join_ids(docs, ids, id_column, "left_anti")
 
 
+def kept_once(docs: DataFrame, verdicts: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each id that ``verdicts``, a (doc_id, kept) per row, keeps."""
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    exceptions, n_repeated = materialize_measured(per_id.filter(~F.col("kept") | F.col("repeated")), F.count_if("kept"))
+    single = without_ids(docs, exceptions.select("doc_id"), id_column)
+    if not n_repeated:
+        return single
+    repeated = with_ids(docs, exceptions.filter("kept").select("doc_id"), id_column)
+    return single.union(repeated.dropDuplicates([id_column]))
+
+
 def _join_ids(docs: DataFrame, ids: DataFrame, id_column: str, how: str) -> DataFrame:
     """Ids that measure small are broadcast. Otherwise both sides are shuffled by id, which has no hot values."""
     key = max(docs.columns, key=len) + "_key"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import offsets_of
-from tabwright.llm.corpus import column, identified, with_ids, without_ids
+from tabwright.llm.corpus import column, identified, kept_once, with_ids
 from tabwright.llm.quotient_filter import QuotientFilter
 from tabwright.operators.joins import attach
 from tabwright.runtime import materialize, materialize_measured, task_count
@@ -46,9 +46,8 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows that :func:`exact_copies` keeps, with all their columns."""
-    dropped = exact_copies(docs, id_column, text_column).filter(~F.col("kept"))
-    return without_ids(docs, dropped.select("doc_id"), id_column)
+    """The rows that :func:`exact_copies` keeps, with all their columns. A repeated row stays once."""
+    return kept_once(docs, exact_copies(docs, id_column, text_column), id_column)
 
 
 def repeated_fingerprints(stored: DataFrame, rows: int, per_filter: int = FINGERPRINTS_PER_FILTER) -> DataFrame:

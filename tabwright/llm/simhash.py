@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.literals import array_literal
 from tabwright.llm.batches import offsets_of
 from tabwright.llm.bit_slices import BITS, bits_of, close_pairs
-from tabwright.llm.corpus import id_and_text, without_ids
+from tabwright.llm.corpus import id_and_text, kept_once
 from tabwright.operators.arrays import Arrays, concatenate, map_arrays, take
 from tabwright.operators.joins import Lookup, attach
 from tabwright.operators.relational import union_all
@@ -48,9 +48,9 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows with the smallest id of their component, with all their columns."""
+    """The rows with the smallest id of their component, with all their columns. A repeated row stays once."""
     grouped = near_duplicates(docs, shingle_words, max_distance, id_column, text_column)
-    return without_ids(docs, grouped.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), id_column)
+    return kept_once(docs, grouped.withColumn("kept", F.col("doc_id") == F.col("component_id")), id_column)
 
 
 def fingerprints(

@@ -54,7 +54,8 @@ def test_bytes_decide_even_when_fingerprints_collide(spark, odd_rows, fingerprin
 @pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
 def test_dropping_keeps_the_largest_id_and_all_columns(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
-    docs = documents(spark, [(1, "a"), (2, "b"), (3, "a"), (4, None), (0, "")]).withColumnRenamed("doc_id", "my.id")
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, "a"), (4, None), (0, ""), (None, "c")]
+    docs = documents(spark, rows).withColumnRenamed("doc_id", "my.id")
     kept = drop_exact_copies(docs, id_column="my.id")
     assert kept.columns == docs.columns
     assert [row[:2] for row in tuples(kept)] == [(2, "b"), (3, "a"), (4, None)]

@@ -28,12 +28,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path):
         7: None,
     }
     rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts.items()]
+    rows += [rows[0], rows[5], (None, "no id", "en", None, None)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = with_clashing_columns(spark.createDataFrame(rows, schema))
     results = run_stages(spark, docs, tables, tmp_path)
 
-    kept = [sorted({row.doc_id for row in result.collect()}) for result in results.values()]
-    assert kept == [[2, 3, 4, 5, 6, 7], [3, 4, 5, 6, 7], [3, 4, 6, 7], [3, 4, 6, 7], [3, 4, 6, 7]]
+    *kept, packed = [sorted(row.doc_id for row in result.collect()) for result in results.values()]
+    assert kept == [[2, 3, 4, 5, 6, 6, 7], [3, 4, 5, 6, 7], [3, 4, 6, 7], [3, 4, 6, 7]] and set(packed) == {3, 4, 6, 7}
     assert all(result.dtypes == docs.dtypes for result in list(results.values())[:-1])
     redacted = {row.doc_id: (row.text, row.n_chars) for row in results["pii"].collect()}
     assert redacted == {3: (texts[3], 12), 4: (long, len(long)), 6: ("write to [EMAIL] today", 22), 7: (None, 0)}

@@ -66,7 +66,7 @@ def test_odd_texts_match_brute_force(odd_docs, odd_rows):
 
 def test_dropping_keeps_one_document_of_each_group(spark, no_docs):
     text = " ".join(f"word{i}" for i in range(5000))
-    docs = documents(spark, [(3, text), (2, text.upper() + " more"), (9, "something else entirely")])
+    docs = documents(spark, [(3, text), (2, text.upper() + " more"), *[(9, "something else entirely")] * 2])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and tuples(kept.select("doc_id")) == [(2,), (9,)]
     assert drop_near_duplicates(no_docs).collect() == []
