@@ -6,7 +6,7 @@ proportion to their number, from the density grid of all others.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -57,10 +57,10 @@ class Umap:
         a, b = self.curve()
         random = np.random.default_rng([self.seed, patch.block, steps.start])
         size, known, known_rows = len(patch.own), np.vstack([patch.own, patch.foreign]), patch.mass.cumsum()
-        others = replace(overview, counts=overview.counts - overview.holding(known, patch.mass).counts)
-        other_rows = int(others.counts.sum())
+        other_rows = overview.rows - known_rows[-1]
         # As many stand-ins for the unknown rows as one step draws negative samples.
-        stand_ins = others.draw(math.ceil(NEGATIVE_SAMPLES * patch.weight.sum() * min(1, other_rows)), random)
+        wanted = math.ceil(NEGATIVE_SAMPLES * patch.weight.sum()) if other_rows else 0
+        stand_ins = overview.draw_others(wanted, known, patch.mass, random)
         places = np.vstack([known, stand_ins])
 
         def nudge(movers: np.ndarray, targets: np.ndarray, strength: Callable, rate: float) -> None:

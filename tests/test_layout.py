@@ -78,6 +78,14 @@ def test_the_grid_grows_with_the_points_and_keeps_far_ones_at_its_edge():
     assert small.holding(np.array([[1e9, -1e9]]), np.array([3])).counts[-1, 0] == 3
 
 
+def test_stand_ins_follow_the_rows_that_a_block_does_not_know():
+    places, mass = np.array([[-5.0, 0], [-2, 0], [1, 0], [1, 0], [4, 0]]), np.array([7, 1, 9, 3, 5])
+    grid, known = DensityGrid.blank(5, 10.0).holding(places, mass), [0, 2, 4]
+    drawn = grid.draw_others(4000, places[known], mass[known], np.random.default_rng(0))
+    values, counts = np.unique(drawn[:, 0].round(), return_counts=True)
+    assert values.tolist() == [-2, 1] and counts[0] == pytest.approx(1000, rel=0.1)
+
+
 @pytest.mark.parametrize("rows", [1, 2])
 def test_too_few_points_for_a_neighborhood(spark, rows):
     layout = collected(lay_out(as_points(spark, np.eye(2)[:rows]), Tsne(steps=20), exchanges=1))
