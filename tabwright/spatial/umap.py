@@ -26,7 +26,7 @@ class Umap:
 
     neighbors: int = 15
     min_distance: float = 0.1
-    steps: int = 300
+    steps: int = 500
     seed: int = DEFAULT_SEED
     initial_spread: float = 4.0
 
