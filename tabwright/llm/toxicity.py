@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import DEFAULT_SEED, random_order
 from tabwright.llm.batches import in_blocks, offsets_of
-from tabwright.llm.corpus import column, id_and_text, identified, with_ids, without_ids
+from tabwright.llm.corpus import column, id_and_text, identified, readable_text, with_ids
 from tabwright.llm.noisy_or import Bags, instance_hazard, probability
 from tabwright.llm.sentences import Sentences
 from tabwright.runtime import materialize_measured, small_table
@@ -99,24 +99,32 @@ class ToxicityModel:
         ``sentences`` lists the offending ones as (start, end, score), in code points: those that reach the threshold
         and, where a document reaches it only through several together, the highest of them.
         """
-        terms, weights = pa.array(list(self.weights), pa.large_string()), np.array([*self.weights.values(), 0.0])
-        leak = self.leak
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_blocks(batches, _BLOCK_BYTES):
-                found = Sentences.of(block["text"])
-                word_weights = weights[_term_numbers(found.vocabulary, terms)].sum(axis=0)
-                hazards = instance_hazard(np.bincount(found.sentence, word_weights[found.word], len(found.row)))
-                scores = probability(leak + np.bincount(found.row, hazards, block.num_rows))
-                offending = _offending(found, probability(hazards), scores)
+                found, sentence_scores, scores = self._judge(block["text"])
+                offending = _offending(found, sentence_scores, scores)
                 yield pa.record_batch({"doc_id": block["doc_id"], "score": scores, "sentences": offending})
 
         return id_and_text(docs, id_column, text_column).mapInArrow(run, _SCORES)
 
     def drop_toxic(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """The rows that score below the threshold, with all their columns."""
-        toxic = self.score(docs, id_column, text_column).filter(F.col("score") >= THRESHOLD)
-        return without_ids(docs, toxic.select("doc_id"), id_column)
+        """The rows that score below the threshold, with all their columns. Each is judged in the task that reads it."""
+
+        @F.arrow_udf("double")
+        def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for block in in_blocks((pa.record_batch({"text": texts}) for texts in columns), _BLOCK_BYTES):
+                yield pa.array(self._judge(block["text"])[-1])
+
+        return identified(docs, id_column).filter(scores(readable_text(text_column)) < THRESHOLD)
+
+    def _judge(self, texts: pa.Array) -> tuple[Sentences, np.ndarray, np.ndarray]:
+        """The sentences of the texts, their scores, and for each text the noisy-or of those and the leak."""
+        terms, weights = pa.array(list(self.weights), pa.large_string()), np.array([*self.weights.values(), 0.0])
+        found = Sentences.of(texts)
+        word_weights = weights[_term_numbers(found.vocabulary, terms)].sum(axis=0)
+        hazards = instance_hazard(np.bincount(found.sentence, word_weights[found.word], len(found.row)))
+        return found, probability(hazards), probability(self.leak + np.bincount(found.row, hazards, len(texts)))
 
 
 def draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> tuple[DataFrame, list[int]]:

@@ -11,7 +11,7 @@ from tabwright.llm.sentences import Sentences
 from tabwright.llm.toxicity import ToxicityModel, Training, draw_sample
 from tabwright.runtime import small_table
 from tabwright.sources.storage import Location
-from tests.llm.samples import documents, tuples
+from tests.llm.samples import documents, executed_plan, tuples
 
 # Made-up insults for the tests.
 INSULTS = ["grobnak", "snivvle"]
@@ -63,6 +63,15 @@ def test_length_neither_hides_nor_invents_an_offence(spark, model):
     assert kept.columns == docs.columns and tuples(kept.select("doc_id")) == [(1,)]
 
 
+def test_dropping_reads_the_texts_once_and_moves_none(spark, model, odd_docs, no_docs, tmp_path):
+    odd_docs.union(documents(spark, [(100, "w1 grobnak")])).write.parquet(str(tmp_path / "docs"))
+    kept = model.drop_toxic(spark.read.parquet(str(tmp_path / "docs")))
+    plan = executed_plan(kept)
+    assert plan.count("Scan") == 1 and "Exchange" not in plan and "Join" not in plan
+    assert tuples(kept) == tuples(odd_docs.dropna(subset="doc_id"))
+    assert model.drop_toxic(no_docs).collect() == []
+
+
 def test_odd_texts_score_the_leak(model, odd_docs, odd_rows, no_docs):
     leak = pytest.approx(1 - math.exp(-model.leak))
     assert tuples(model.score(odd_docs)) == [(doc_id, leak, []) for doc_id in sorted(row[0] for row in odd_rows)]
