@@ -9,6 +9,9 @@ from tabwright.runtime import materialize_measured
 from tabwright.sources.storage import Location
 from tabwright.sources.versions import current_paths
 
+# The low bits of an id that give its place in a 64-bit word of a bitmap.
+_PLACE_BITS = 6
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
@@ -61,8 +64,21 @@ def kept_once(docs: DataFrame, verdicts: DataFrame, id_column: str = "doc_id") -
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, id_column: str, how: str) -> DataFrame:
-    """Ids that measure small are broadcast. Otherwise both sides are shuffled by id, which has no hot values."""
-    key = max(docs.columns, key=len) + "_key"
-    listed = Lookup.of(ids.toDF(key))
-    strategy = "broadcast" if listed.size <= BROADCAST_BYTES else "merge"
-    return identified(docs, id_column).join(listed.table.hint(strategy), column(id_column) == column(key), how)
+    """The ids become a bitmap, a row for each run of 64 that has any, which is broadcast if it measures small.
+
+    Otherwise both sides are shuffled by run, which has no hot values.
+    """
+    run, word = (max(docs.columns, key=len) + suffix for suffix in ("_run", "_word"))
+    listed = ids.toDF("id").dropna().select(*_bitmap_address(F.col("id")))
+    words = listed.groupBy("run").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("word"))
+    bitmap = Lookup.of(words)
+    strategy = "broadcast" if bitmap.size <= BROADCAST_BYTES else "merge"
+    own_run, own_place = _bitmap_address(column(id_column))
+    is_listed = (own_run == column(run)) & (F.bit_get(column(word), own_place) == 1)
+    return identified(docs, id_column).join(bitmap.table.toDF(run, word).hint(strategy), is_listed, how)
+
+
+def _bitmap_address(doc_id: Column) -> tuple[Column, Column]:
+    number = doc_id.cast("long")
+    place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+    return F.shiftright(number, _PLACE_BITS).alias("run"), place.alias("place")
