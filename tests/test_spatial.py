@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.runtime import NotConvergedError, small_table
-from tabwright.spatial import kmeans, tiling
+from tabwright.spatial import kmeans, neighbors, tiling
 from tabwright.spatial.components import connected_components
 from tabwright.spatial.dbscan import FEW_BLOCKS, DensityIndex
 from tabwright.spatial.kmeans import KMeansFamily, kmeans_from, name_clusters, nearest_centre
@@ -54,6 +54,14 @@ def test_nearest_neighbors_equal_brute_force(spark, cell_rows):
     assert_same_rows(graph, brute_force.nearest_neighbors(awkward_cloud(), 5))
 
 
+def test_more_edges_are_ranked_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "EDGES_PER_GROUP", 25)
+    graph = nearest_neighbors(as_points(spark, cloud := np.random.default_rng(4).normal(size=(1000, 3))), 5)
+    edges = tuples(graph.withColumn("task", F.spark_partition_id()))
+    assert np.bincount([edge[-1] for edge in edges]).max() <= 1.5 * 25 * neighbors.GROUPS_PER_TASK
+    assert sorted(edge[:3] for edge in edges) == sorted(edge[:3] for edge in brute_force.nearest_neighbors(cloud, 5))
+
+
 def test_equally_near_neighbors_are_ordered_by_id(spark):
     lattice = np.random.default_rng(1).permutation(np.argwhere(np.ones((9, 9)))).astype(float)
     graph = nearest_neighbors(as_points(spark, lattice), 3, cell_rows=3)
