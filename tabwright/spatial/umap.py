@@ -7,6 +7,7 @@ proportion to their number, from the density grid of all others.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 
@@ -29,6 +30,7 @@ class Umap:
     steps: int = 500
     seed: int = DEFAULT_SEED
     initial_spread: float = 4.0
+    precision: ClassVar[type[np.floating]] = np.float64
 
     def edge_weights(self, distances: np.ndarray) -> np.ndarray:
         nearest = distances.min(axis=1, keepdims=True, where=distances > 0, initial=np.inf)

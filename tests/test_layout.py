@@ -1,13 +1,16 @@
 """The layout methods across many small blocks."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from tabwright.plans.catalog import KEYS, catalog_points, clean_catalog, read_merged
 from tabwright.plans.catalog_maps import TSNE_EXCHANGES, UMAP_EXCHANGES
+from tabwright.runtime import materialize
 from tabwright.spatial.density import DensityGrid
 from tabwright.spatial.layout import Patch, lay_out
-from tabwright.spatial.tsne import Tsne
+from tabwright.spatial.tsne import Tsne, _fields, _fields_at
 from tabwright.spatial.umap import Umap
 from tests import brute_force
 from tests.support import as_points, collected
@@ -58,6 +61,56 @@ def test_tsne_resumes_its_optimiser_after_an_exchange():
     np.testing.assert_allclose(after(range(4), range(4, 8)), after(range(8)), atol=1e-4)
 
 
+def test_a_scattered_block_needs_no_arrays_of_the_size_of_the_grid():
+    method, places, mass = Tsne(), np.random.default_rng(2).uniform(-20, 20, (6, 2)), np.ones(6, int)
+    ring = np.arange(6), np.roll(np.arange(6), 1), np.ones(6)
+    overview = method.overview(DensityGrid.blank(100_000, 20.0).holding(places, mass), equal_pairs=6)
+    patch = Patch(0, places, mass, np.zeros((6, 4), np.float32), np.empty((0, 2)), *ring)
+    method.improve(patch, overview, range(1))
+    tracemalloc.start()
+    try:
+        method.improve(patch, overview, range(20))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < overview.everyone.counts.nbytes / 4
+
+
+def test_fields_at_single_cells_equal_those_of_the_whole_grid():
+    random = np.random.default_rng(3)
+    places, mass = random.normal(0, 4, (300, 2)), random.integers(1, 9, 300)
+    grid = DensityGrid.blank(300, 10.0).holding(places, mass)
+    cells = random.integers(grid.counts.size, size=200)
+    found = _fields_at(grid, *grid.occupied(places, mass), cells)
+    np.testing.assert_allclose(found, _fields(grid).reshape(-1, 3)[cells], atol=1e-10)
+
+
+def test_steps_agree_whether_a_block_convolves_or_sums_its_field(monkeypatch):
+    method, places, mass = Tsne(), np.random.default_rng(5).normal(0, 5, (200, 2)), np.arange(200) % 3 + 1
+    overview = method.overview(DensityGrid.blank(200, 20.0).holding(places, mass), equal_pairs=mass @ mass)
+
+    def stepped(small_grid_cells: int) -> np.ndarray:
+        monkeypatch.setattr("tabwright.spatial.tsne.SMALL_GRID_CELLS", small_grid_cells)
+        edges = np.arange(50), np.arange(50) + 25, np.ones(50)
+        patch = Patch(0, places[:50], mass, np.zeros((50, 4), np.float32), places[50:], *edges)
+        return method.improve(patch, overview, range(300, 310))
+
+    np.testing.assert_allclose(stepped(0), stepped(overview.everyone.counts.size), atol=1e-4)
+
+
+def test_an_exchange_has_at_most_one_row_per_pair_of_blocks(spark, monkeypatch):
+    stored = []
+
+    def recording(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr("tabwright.spatial.layout.materialize", recording)
+    lay_out(as_points(spark, np.random.default_rng(4).normal(size=(400, 3))), Tsne(steps=2), 1, block_rows=100)
+    receivers = collected(stored[-1].select("block")).block
+    assert 1 < receivers.nunique() < len(receivers) <= receivers.nunique() ** 2
+
+
 def test_many_copies_push_their_surroundings_further_away(spark):
     cloud = np.random.default_rng(3).normal(size=(120, 2))
     cloud[0] = 0

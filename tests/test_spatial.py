@@ -11,6 +11,7 @@ from tabwright.spatial.dbscan import FEW_BLOCKS, DensityIndex
 from tabwright.spatial.kmeans import KMeansFamily, kmeans_from, name_clusters, nearest_centre
 from tabwright.spatial.neighbors import nearest_neighbors, radius_pairs
 from tabwright.spatial.pca import PrincipalAxes
+from tabwright.spatial.points import Space
 from tests import brute_force
 from tests.support import as_points, assert_same_rows, collected, tuples
 
@@ -74,6 +75,13 @@ def test_fewer_rows_than_neighbors(spark, rows):
     assert_same_rows(nearest_neighbors(as_points(spark, line), 15), brute_force.nearest_neighbors(line, 15))
 
 
+def test_estimated_distances_keep_their_error_bound_with_few_and_many_categories():
+    random, space = np.random.default_rng(5), Space(2)
+    a, b = (np.hstack([random.normal(size=(n, 2)), random.integers([1, 4, 90], size=(n, 3))]) for n in (7, 200))
+    squared, error = space.estimate_squared(a, b)
+    assert np.abs(squared - [space.distances(row[None], b) ** 2 for row in a]).max() <= error
+
+
 def test_neighbors_with_categories_equal_those_of_the_dense_form(spark):
     random = np.random.default_rng(2)
     numbers, categories = random.normal(size=(500, 2)), random.geometric(0.4, (500, 3))
