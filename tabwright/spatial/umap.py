@@ -7,6 +7,7 @@ proportion to their number, from the density grid of all others.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 import numpy as np
@@ -56,19 +57,22 @@ class Umap:
 
     def improve(self, patch: Patch, overview: DensityGrid, steps: range) -> np.ndarray:
         """Stochastic gradient steps whose length falls to zero by the last one."""
-        a, b = self.curve()
+        a, b = self._curve
         random = np.random.default_rng([self.seed, patch.block, steps.start])
         size, known, known_rows = len(patch.own), np.vstack([patch.own, patch.foreign]), patch.mass.cumsum()
         other_rows = overview.rows - known_rows[-1]
         # As many stand-ins for the unknown rows as one step draws negative samples.
         wanted = math.ceil(NEGATIVE_SAMPLES * patch.weight.sum()) if other_rows else 0
         stand_ins = overview.draw_others(wanted, known, patch.mass, random)
-        places = np.vstack([known, stand_ins])
+        # One contiguous row per coordinate makes every gather and sum a plain pass over a vector.
+        places = np.vstack([known, stand_ins]).T.copy()
 
         def nudge(movers: np.ndarray, targets: np.ndarray, strength: Callable, rate: float) -> None:
-            spans = places[targets] - places[movers]
-            moves = np.clip(spans.T * strength(np.einsum("ij,ij->i", spans, spans)), -GRADIENT_CLIP, GRADIENT_CLIP)
-            places[:size] += rate * np.column_stack([np.bincount(movers, move, size) for move in moves])
+            spans = [axis.take(targets) - axis.take(movers) for axis in places]
+            strengths = strength(spans[0] ** 2 + spans[1] ** 2)
+            for axis, move in zip(places, spans):
+                move *= strengths
+                axis[:size] += rate * np.bincount(movers, move.clip(-GRADIENT_CLIP, GRADIENT_CLIP, out=move), size)
 
         def attraction(squared: np.ndarray) -> np.ndarray:
             scaled = a * squared**b
@@ -79,12 +83,18 @@ class Umap:
 
         for step in steps:
             rate = LEARNING_RATE * (1 - step / self.steps)
-            times = (patch.weight + random.random(len(patch.weight))).astype(int)
-            sampled = np.repeat(np.arange(len(times)), times)
+            times = patch.weight + random.random(len(patch.weight))
+            chosen = np.flatnonzero(times >= 1)
+            sampled = np.repeat(chosen, times[chosen].astype(int))
             # An edge is listed from both ends and each listing moves both, so a head is pulled twice.
             nudge(patch.head[sampled], patch.tail[sampled], attraction, 2 * rate)
             drawn = random.integers(known_rows[-1] + other_rows, size=NEGATIVE_SAMPLES * len(sampled))
-            negatives, is_known = -1 - random.integers(max(1, len(stand_ins)), size=len(drawn)), drawn < known_rows[-1]
+            negatives = places.shape[1] - 1 - random.integers(max(1, len(stand_ins)), size=len(drawn))
+            is_known = np.flatnonzero(drawn < known_rows[-1])
             negatives[is_known] = np.searchsorted(known_rows, drawn[is_known], side="right")
             nudge(np.repeat(patch.head[sampled], NEGATIVE_SAMPLES), negatives, repulsion, rate)
-        return places[:size]
+        return places[:, :size].T
+
+    @cached_property
+    def _curve(self) -> tuple[float, float]:
+        return self.curve()

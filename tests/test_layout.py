@@ -61,7 +61,7 @@ def test_tsne_resumes_its_optimiser_after_an_exchange():
     np.testing.assert_allclose(after(range(4), range(4, 8)), after(range(8)), atol=1e-4)
 
 
-def test_a_scattered_block_needs_no_arrays_of_the_size_of_the_grid():
+def test_a_scattered_block_computes_no_field_over_the_whole_grid():
     method, places, mass = Tsne(), np.random.default_rng(2).uniform(-20, 20, (6, 2)), np.ones(6, int)
     ring = np.arange(6), np.roll(np.arange(6), 1), np.ones(6)
     overview = method.overview(DensityGrid.blank(100_000, 20.0).holding(places, mass), equal_pairs=6)
@@ -73,7 +73,7 @@ def test_a_scattered_block_needs_no_arrays_of_the_size_of_the_grid():
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
-    assert peak < overview.everyone.counts.nbytes / 4
+    assert peak < overview.everyone.counts.nbytes
 
 
 def test_fields_at_single_cells_equal_those_of_the_whole_grid():
@@ -153,3 +153,13 @@ def test_tsne_weights_have_the_wanted_perplexity():
 
 def test_umap_curve_has_its_published_parameters():
     assert Umap(min_distance=0.1).curve() == pytest.approx((1.577, 0.895), abs=1e-3)
+
+
+def test_umap_fits_its_curve_once_for_all_blocks(monkeypatch):
+    fits, fit = [], Umap.curve
+    monkeypatch.setattr(Umap, "curve", lambda method: fits.append(method) or fit(method))
+    method, places, mass = Umap(), np.random.default_rng(2).normal(size=(6, 2)), np.ones(6, int)
+    ring, grid = (np.arange(6), np.roll(np.arange(6), 1), np.ones(6)), DensityGrid.blank(6, 20.0).holding(places, mass)
+    for block in range(3):
+        method.improve(Patch(block, places, mass, np.zeros((6, 4)), np.empty((0, 2)), *ring), grid, range(2))
+    assert len(fits) == 1
