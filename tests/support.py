@@ -113,3 +113,19 @@ def as_points(spark: SparkSession, matrix: np.ndarray, categories: np.ndarray |
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_counts(df: DataFrame, metric: str) -> list[int]:
+    """One of Spark's SQL metrics for every shuffle of a table that has been collected, the last shuffle first."""
+    counts, waiting = [], [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(number) for number in range(node.children().size())]
+    return counts

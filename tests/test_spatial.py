@@ -1,5 +1,7 @@
 """Distance joins and clustering against brute force, with blocks so small that every cross-block path runs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from tabwright.spatial.dbscan import FEW_BLOCKS, DensityIndex
 from tabwright.spatial.kmeans import KMeansFamily, kmeans_from, name_clusters, nearest_centre
 from tabwright.spatial.neighbors import nearest_neighbors, radius_pairs
 from tabwright.spatial.pca import PrincipalAxes
-from tabwright.spatial.points import Space
+from tabwright.spatial.points import Points, Space
+from tabwright.spatial.tree import SplitTree
 from tests import brute_force
-from tests.support import as_points, assert_same_rows, collected, tuples
+from tests.support import as_points, assert_same_rows, collected, shuffle_counts, tuples
 
 
 def awkward_cloud(seed: int = 0) -> np.ndarray:
@@ -29,6 +32,12 @@ def one_hot(categories: np.ndarray) -> np.ndarray:
     return np.hstack([column[:, None] == np.unique(column) for column in categories.T]).astype(float)
 
 
+@pytest.fixture
+def four_tasks(monkeypatch):
+    """Blocks are shared among four tasks, however many cores the machine has."""
+    monkeypatch.setattr(tiling, "task_count", lambda *_, **__: 4)
+
+
 def test_blocks_stay_small_even_when_a_third_of_the_rows_are_copies(spark):
     points = as_points(spark, awkward_cloud())
     tiles = tiling.Tiling.fit(points.identified(), len(awkward_cloud()), points.space, block_rows=50)
@@ -44,6 +53,35 @@ def test_radius_pairs_equal_brute_force(spark, monkeypatch, max_tiles):
     assert_same_rows(radius_pairs(as_points(spark, cloud), 0.6, cell_rows=8), expected)
 
 
+def test_a_point_travels_to_a_task_once_however_many_of_its_blocks_are_in_reach(spark, four_tasks):
+    cloud = np.random.default_rng(8).normal(size=(1500, 8))
+    pairs, distances = radius_pairs(as_points(spark, cloud), 1.5, cell_rows=8), brute_force.distance_matrix(cloud)
+    expected = [(a, b, float(distances[a, b])) for a, b in np.argwhere(np.triu(distances <= 1.5, 1)).tolist()]
+    assert_same_rows(pairs, expected)
+    assert sum(shuffle_counts(pairs, "shuffleRecordsWritten")) < 2.5 * len(cloud)
+
+
+def test_zones_are_equally_large_and_share_a_heap_of_copies():
+    cloud = awkward_cloud()
+    tree = SplitTree.of(cloud, len(cloud), Space(3), block_rows=50)
+    zones, homes = tree.zones(4), tree.home({"id": np.arange(len(cloud)), "point": cloud})["block"]
+    assert np.ptp(np.bincount(zones)) <= 1
+    assert np.bincount(zones[homes[(cloud == (3, 3, -2)).all(axis=1)]]).max() < 150
+
+
+def test_a_repeated_row_is_paired_each_time_but_not_with_itself(spark):
+    points = as_points(spark, np.random.default_rng(9).normal(size=(400, 3)))
+    twice = replace(points, frame=points.frame.union(points.frame))
+    assert_same_rows(radius_pairs(twice, 0.5, cell_rows=8), 4 * tuples(radius_pairs(points, 0.5)))
+
+
+@pytest.mark.parametrize("rows", [0, 1, 3])
+def test_rows_with_a_missing_number_have_no_pairs(spark, rows):
+    table = small_table(spark, [(7, None), (8, np.nan), *((i, 1.0) for i in range(rows))], "id bigint, x double")
+    pairs = radius_pairs(Points.standardized(table, ["id"], ["x"]), 1.0)
+    assert_same_rows(pairs, [(a, b, 0.0) for b in range(rows) for a in range(b)])
+
+
 def test_pairs_exactly_at_the_radius_are_included(spark):
     lattice = np.argwhere(np.ones((12, 12))) + 1e6
     assert radius_pairs(as_points(spark, lattice), 1.0, cell_rows=4).count() == 2 * 12 * 11
