@@ -20,6 +20,9 @@ from tabwright.runtime import materialize
 # What one differing category adds to a squared distance.
 MISMATCH = 2.0
 FEW_CATEGORIES = 32
+SINGLE_EPSILON = float(np.finfo(np.float32).eps)
+# Estimates may be off by this share of a squared radius, which leaves few pairs to be decided exactly.
+CLOSE_CALL_SHARE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,11 @@ class Space:
         numbers = gaps[:, : self.numeric]
         return np.sqrt((numbers * numbers).sum(axis=1) + MISMATCH * (gaps[:, self.numeric :] != 0).sum(axis=1))
 
-    def estimate_squared(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, float]:
-        """Squared distances from all of ``a`` to all of ``b`` by one matrix product, and their error bound."""
+    def estimate_squared(self, a: np.ndarray, b: np.ndarray, tolerance: float = 0.0) -> tuple[np.ndarray, float]:
+        """Squared distances from all of ``a`` to all of ``b`` by one matrix product, and their error bound.
+
+        The product is taken in single precision, at half the cost, if the bound then stays below ``tolerance``.
+        """
         origin = b[0, : self.numeric]
         x, y = a[:, : self.numeric] - origin, b[:, : self.numeric] - origin
         x_norms, y_norms = (x * x).sum(axis=1), (y * y).sum(axis=1)
@@ -54,17 +60,23 @@ class Space:
                 right.append(b[:, axis, None] == values)
             else:
                 varied.append(axis)
-        squared = np.column_stack(left) @ np.column_stack(right).T
+        left, right = np.column_stack(left), np.column_stack(right)
+        scale = float(1 + a.shape[1] - self.numeric + x_norms.max() + y_norms.max())
+        # The terms of a sum amount to at most twice the scale. Each is rounded once, as are factors and thresholds.
+        single_error = (left.shape[1] + len(varied) + 4) * SINGLE_EPSILON * scale
+        precision, error = (np.float32, single_error) if single_error < tolerance else (np.float64, 1e-12 * scale)
+        squared = left.astype(precision, copy=False) @ right.astype(precision, copy=False).T
         for axis in varied:
             squared += MISMATCH * (a[:, axis, None] != np.ascontiguousarray(b[:, axis]))
-        return squared, 1e-12 * (1 + a.shape[1] - self.numeric + x_norms.max() + y_norms.max())
+        return squared, error
 
     def within(self, a: np.ndarray, b: np.ndarray, radius: float) -> np.ndarray:
         """Which of ``b`` lie at most ``radius`` from each of ``a``. Close calls are decided exactly."""
-        squared, error = self.estimate_squared(a, b)
-        near = squared <= radius**2 + error
-        rows, columns = true_cells(near & (squared >= radius**2 - error))
-        near[rows, columns] = self.distances(a[rows], b[columns]) <= radius
+        squared, error = self.estimate_squared(a, b, tolerance=min(CLOSE_CALL_SHARE * radius**2, 1.0))
+        near, surely_near = squared <= radius**2 + error, squared < radius**2 - error
+        if np.count_nonzero(near) > np.count_nonzero(surely_near):
+            rows, columns = true_cells(near != surely_near)
+            near[rows, columns] = self.distances(a[rows], b[columns]) <= radius
         return near
 
 

@@ -120,6 +120,22 @@ def test_estimated_distances_keep_their_error_bound_with_few_and_many_categories
     assert np.abs(squared - [space.distances(row[None], b) ** 2 for row in a]).max() <= error
 
 
+@pytest.mark.parametrize(("spread", "precision"), [(1, np.float32), (1e4, np.float64)])
+def test_distances_are_estimated_in_single_precision_where_the_tolerance_allows(spread, precision):
+    random, space = np.random.default_rng(5), Space(13)
+    a, b = (np.hstack([random.normal(0, spread, (n, 13)), random.integers([4, 90], size=(n, 2))]) for n in (70, 200))
+    squared, error = space.estimate_squared(a, b, tolerance=1e-3)
+    assert squared.dtype == precision
+    assert np.abs(squared - [space.distances(row[None], b) ** 2 for row in a]).max() <= error
+
+
+def test_points_a_hair_inside_and_outside_the_radius_are_told_apart():
+    random = np.random.default_rng(3)
+    centre, rays, inside = random.normal(size=(1, 13)), random.normal(size=(500, 13)), random.random(500) < 0.5
+    lengths = np.where(inside, 1.5 - 1e-12, 1.5 + 1e-12) / np.linalg.norm(rays, axis=1)
+    assert (Space(13).within(centre, centre + rays * lengths[:, None], 1.5)[0] == inside).all()
+
+
 def test_neighbors_with_categories_equal_those_of_the_dense_form(spark):
     random = np.random.default_rng(2)
     numbers, categories = random.normal(size=(500, 2)), random.geometric(0.4, (500, 3))
