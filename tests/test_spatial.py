@@ -101,6 +101,22 @@ def test_more_edges_are_ranked_by_more_tasks_not_by_larger_ones(spark, monkeypat
     assert sorted(edge[:3] for edge in edges) == sorted(edge[:3] for edge in brute_force.nearest_neighbors(cloud, 5))
 
 
+def test_points_and_candidates_are_shuffled_per_task_and_not_per_block(spark, four_tasks):
+    cloud = np.random.default_rng(8).normal(size=(1500, 7))
+    graph = nearest_neighbors(as_points(spark, cloud), 5, cell_rows=16)
+    assert_same_rows(graph, brute_force.nearest_neighbors(cloud, 5))
+    candidate_bytes, _, _ = shuffle_counts(graph, "dataSize")
+    _, travellers, _ = shuffle_counts(graph, "shuffleRecordsWritten")
+    assert travellers <= 4 * len(cloud) and candidate_bytes <= 3 * 5 * 24 * len(cloud)
+
+
+def test_a_repeated_row_is_a_candidate_each_time_but_not_its_own_neighbor(spark):
+    points = as_points(spark, cloud := np.random.default_rng(9).normal(size=(400, 3)))
+    graph = nearest_neighbors(replace(points, frame=points.frame.union(points.frame)), 8, cell_rows=8)
+    once = brute_force.nearest_neighbors(cloud, 2)
+    assert_same_rows(graph, [(row, 4 * position - i, *edge) for row, position, *edge in once for i in range(4)])
+
+
 def test_equally_near_neighbors_are_ordered_by_id(spark):
     lattice = np.random.default_rng(1).permutation(np.argwhere(np.ones((9, 9)))).astype(float)
     graph = nearest_neighbors(as_points(spark, lattice), 3, cell_rows=3)
