@@ -12,18 +12,21 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tabwright.llm.batches import cut_texts, from_bytes, offsets_of, shifted
+from tabwright.llm.byte_ranks import ByteRanks
 from tabwright.llm.chunk_table import ChunkTable
 from tabwright.llm.corpus import id_and_text
+from tabwright.runtime import broadcast_object
 
 _WORDS_PER_CALL = 8192
 
 
 @dataclass(frozen=True)
 class ByteTokenizer:
-    """A tokenizer on the executors, and the number of bytes, 2 or 4, that hold any of its ids."""
+    """A tokenizer on the executors, the number of bytes, 2 or 4, that hold any id, and its ranks if it has any."""
 
     tokenizer: Broadcast
     id_bytes: int
+    ranks: Broadcast | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ByteTokenizer":
@@ -36,7 +39,8 @@ class ByteTokenizer:
             raise ValueError(f"{path} is not a plain byte-level tokenizer, so its words cannot be encoded one by one.")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(spark.sparkContext.broadcast(tokenizer), 2 if max(tokenizer.get_vocab().values()) < 2**16 else 4)
+        id_bytes, ranks = 2 if max(tokenizer.get_vocab().values()) < 2**16 else 4, ByteRanks.of(tokenizer)
+        return cls(spark.sparkContext.broadcast(tokenizer), id_bytes, ranks and broadcast_object(spark, ranks))
 
     def encode(self, docs: DataFrame, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """(doc_id, ids) for every row: the text's ids and then ``end_id``, as little-endian integers of ``id_bytes``.
@@ -54,11 +58,18 @@ class ByteTokenizer:
         return table.apply(id_and_text(docs, id_column, text_column), with_end, "ids binary")
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        groups = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-        encoded = (self.tokenizer.value.encode_batch_fast(group, add_special_tokens=False) for group in groups)
+        groups = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))
+        ids = self._ids_by_ranks if self.ranks else self._ids_by_merges
         kind = pa.list_(pa.from_numpy_dtype(f"<u{self.id_bytes}"))
-        return pa.concat_arrays([pa.array([word.ids for word in group], kind) for group in encoded])
+        return pa.concat_arrays([pa.array(ids(list(group.to_numpy(zero_copy_only=False))), kind) for group in groups])
+
+    def _ids_by_ranks(self, words: list[str]) -> list[list[int]]:
+        ranks = self.ranks.value
+        return [ranks.encode(word) or self._ids_by_merges([word])[0] for word in words]
+
+    def _ids_by_merges(self, words: list[str]) -> list[list[int]]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [word.ids for word in self.tokenizer.value.encode_batch_fast(words, add_special_tokens=False)]
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

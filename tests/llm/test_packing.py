@@ -4,9 +4,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tabwright.llm import jobs
 from tabwright.llm.byte_bpe import ByteTokenizer
+from tabwright.llm.byte_ranks import ByteRanks
 from tabwright.llm.packing import assemble_sequences, pack_documents
 from tabwright.runtime import small_table
 from tests.llm.samples import documents, tuples, with_clashing_columns
@@ -39,6 +42,31 @@ def test_odd_and_random_texts_get_the_ids_of_the_tokenizer(spark, odd_rows, enco
     assert tuples(tokens) == sorted((doc_id, np.array(encode(text), "<u2").tobytes()) for doc_id, text in rows)
 
 
+def test_ranks_agree_with_the_tokenizer_in_every_script_and_leave_it_the_unusual_words(encode):
+    ranks = ByteRanks.of(Tokenizer.from_file(jobs.tokenizer_path(jobs.BYTE_TOKENIZER)))
+    # Made-up words that show whether a character counts as a letter, a digit or white space.
+    words = [f"{c}'s {c}1 \n\n{c}" for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000)])]
+    assert [word for word in words if ranks.encode(word) != encode(word)[:-1]] == []
+    assert ranks.encode("a<|endoftext|>") is None and ranks.encode(" " * 2_000_000) is None
+
+
+@pytest.mark.parametrize(
+    "tokens, merges, has_ranks",
+    [
+        (["bc", "ab", "abc"], [("b", "c"), ("a", "b"), ("a", "bc")], True),
+        (["bc", "ab", "abc"], [("b", "c"), ("a", "b"), ("ab", "c")], False),
+        (["ab", "bc"], [("b", "c"), ("a", "b")], False),
+    ],
+)
+def test_ranks_are_used_only_if_they_equal_the_merges(spark, tmp_path, tokens, merges, has_ranks):
+    library = Tokenizer(BPE({token: i for i, token in enumerate([*sorted(ByteLevel.alphabet()), *tokens])}, merges))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    library.save(path := str(tmp_path / "tokenizer.json"))
+    assert (ByteTokenizer.load(spark, path).ranks is not None) == has_ranks
+    (piece,) = jobs.packed_pieces(documents(spark, [(1, "abc cabcab é")]), path).collect()
+    assert piece.ids == as_bytes([*library.encode("abc cabcab é").ids, 1])
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         ByteTokenizer.load(spark, jobs.tokenizer_path("word_bpe_49k.json"))
