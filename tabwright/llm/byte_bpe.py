@@ -1,4 +1,4 @@
-"""Byte-level BPE ids for whole corpora. The tokenizer sees each distinct word once, in a table of chunks."""
+"""Byte-level BPE ids for whole corpora. Only distinct words are encoded, in a table of chunks."""
 
 import os
 import re
@@ -42,10 +42,18 @@ class ByteTokenizer:
         id_bytes, ranks = 2 if max(tokenizer.get_vocab().values()) < 2**16 else 4, ByteRanks.of(tokenizer)
         return cls(spark.sparkContext.broadcast(tokenizer), id_bytes, ranks and broadcast_object(spark, ranks))
 
-    def encode(self, docs: DataFrame, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def encode(
+        self,
+        docs: DataFrame,
+        end_id: int,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        turn_column: str | None = None,
+    ) -> DataFrame:
         """(doc_id, ids) for every row: the text's ids and then ``end_id``, as little-endian integers of ``id_bytes``.
 
         An empty or null text has only ``end_id``. The string of a special token inside a text gives that token.
+        For ``turn_column``, see :meth:`ChunkTable.apply`.
         """
         end = np.array(end_id, f"<u{self.id_bytes}")
 
@@ -54,8 +62,9 @@ class ByteTokenizer:
             stream = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end)
             return [from_bytes(stream, offsets_of(lengths + 1) * end.itemsize, pa.large_binary()).cast(pa.binary())]
 
-        table = ChunkTable(lambda texts: cut_texts(texts, _word_ends), self._segment, end.dtype)
-        return table.apply(id_and_text(docs, id_column, text_column), with_end, "ids binary")
+        # With ranks, encoding a word again in another block costs less than shuffling it.
+        table = ChunkTable(lambda texts: cut_texts(texts, _word_ends), self._segment, end.dtype, shared=not self.ranks)
+        return table.apply(id_and_text(docs, id_column, text_column), with_end, "ids binary", turn_column)
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
         groups = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))

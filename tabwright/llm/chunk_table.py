@@ -10,6 +10,9 @@ messages between two kinds of address:
 
 A frequent word is asked for once per block, so it cannot overload its bucket. One table serves
 ``partitions_per_table`` input partitions, which bounds both a bucket's size and a block's number of messages.
+
+Those messages are still about as large as the stored corpus. If solving a chunk costs less than sending it, the table
+need not be ``shared``: every block then solves its own distinct chunks, in the task that reads it.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,6 +36,8 @@ BUCKETS_PER_PARTITION = 2
 _MESSAGE = pa.schema({"address": pa.int64(), "sender": pa.int64(), "body": pa.binary()})
 _BYTE_HASHES = np.random.default_rng(0).integers(0, 2**32, 256, dtype=np.uint32)
 
+Finish = Callable[[pa.ListArray], list[pa.Array]]
+
 
 @dataclass(frozen=True)
 class ChunkTable:
@@ -46,12 +51,41 @@ class ChunkTable:
     dtype: DTypeLike
     block_bytes: int = BLOCK_BYTES
     partitions_per_table: int = PARTITIONS_PER_TABLE
+    shared: bool = True
 
-    def apply(self, texts: DataFrame, finish: Callable[[pa.ListArray], list[pa.Array]], columns: str) -> DataFrame:
+    def apply(self, texts: DataFrame, finish: Finish, columns: str, turn_column: str | None = None) -> DataFrame:
         """For each row of (doc_id, text): doc_id and the ``columns`` that ``finish`` makes of its chunks' values.
 
         Pass a stored table where you can: counting the partitions of a plan runs any shuffles that it has.
+        Taken by partition, then by ``turn_column`` and then as stored, the rows have one order, shared table or not.
         """
+        # The sort makes a retried task form the same blocks.
+        ordered = texts.sortWithinPartitions("doc_id", "text")
+        if self.shared:
+            rows = self._through_buckets(ordered, finish, columns).withColumn("_turn", F.lit(0))
+        else:
+            rows = self._in_place(ordered, finish, columns)
+        return rows.withColumnRenamed("_turn", turn_column) if turn_column else rows.drop("_turn")
+
+    def _in_place(self, texts: DataFrame, finish: Finish, columns: str) -> DataFrame:
+        schema = StructType.fromDDL(f"doc_id long, {columns}, _turn int")
+        result = to_arrow_schema(schema)
+
+        def solve_block(block: pa.RecordBatch, turn: int) -> pa.RecordBatch:
+            chunks, chunks_per_text = self.split(block["text"])
+            nothing = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
+            solved = self.solve(chunks.dictionary) if len(chunks) else nothing
+            values = _per_text(solved.take(chunks.indices), chunks_per_text)
+            return pa.record_batch([block["doc_id"], *finish(values), np.full(len(values), turn)], schema=result)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in enumerate(in_blocks(batches, self.block_bytes)):
+                yield solve_block(block, number % BUCKETS_PER_PARTITION)
+                release_memory()
+
+        return texts.mapInArrow(run, schema)
+
+    def _through_buckets(self, texts: DataFrame, finish: Finish, columns: str) -> DataFrame:
         schema = StructType.fromDDL(f"doc_id long, {columns}")
         result = to_arrow_schema(schema)
         partitions = max(1, texts.rdd.getNumPartitions())
@@ -75,9 +109,9 @@ class ChunkTable:
             release_memory()
             return pa.table([doc_ids, *finish(values)], schema=result)
 
-        # The sort makes a retried task form the same blocks. Both steps below read this one shuffle and skip each
-        # other's addresses; a filter would be pushed below it and have the corpus read and split twice.
-        messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(ask, from_arrow_schema(_MESSAGE))
+        # Both steps below read this one shuffle and skip each other's addresses; a filter would be pushed below it
+        # and have the corpus read and split twice.
+        messages = texts.mapInArrow(ask, from_arrow_schema(_MESSAGE))
         inboxes = _deliver(messages, partitions)
         answered = _deliver(inboxes.applyInArrow(answer, messages.schema), partitions)
         return inboxes.cogroup(answered).applyInArrow(join_back, schema)
@@ -110,8 +144,11 @@ class ChunkTable:
         answer_of = np.empty(len(bucket_of), np.int32)
         answer_of[np.argsort(bucket_of, kind="stable")] = np.arange(len(lengths))
         by_position = pa.ListArray.from_arrays(offsets_of(lengths), values).take(answer_of[pointers])
-        text_offsets = by_position.offsets.take(offsets_of(chunks_per_text))
-        return doc_ids, pa.ListArray.from_arrays(text_offsets, by_position.values)
+        return doc_ids, _per_text(by_position, chunks_per_text)
+
+
+def _per_text(by_position: pa.ListArray, chunks_per_text: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(by_position.offsets.take(offsets_of(chunks_per_text)), by_position.values)
 
 
 def _deliver(messages: DataFrame, partitions: int) -> GroupedData:

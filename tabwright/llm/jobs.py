@@ -135,7 +135,8 @@ def packed_pieces(
 ) -> DataFrame:
     """The boundary records of the tokenized and packed documents, each with its ids and their checksum."""
     model = ByteTokenizer.load(docs.sparkSession, tokenizer_path(tokenizer))
-    pieces = pack_documents(model.encode(docs, END_OF_DOCUMENT), sequence_length, model.id_bytes)
+    tokens = model.encode(docs, END_OF_DOCUMENT, turn_column="turn")
+    pieces = pack_documents(tokens, sequence_length, model.id_bytes, turn_column="turn")
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

@@ -1,7 +1,8 @@
 """Packing by concatenating all documents and cutting the stream into windows. Tokens are never shuffled for it."""
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,17 @@ def pack_documents(
     id_bytes: int = TOKEN_BYTES,
     id_column: str = "doc_id",
     ids_column: str = "ids",
+    turn_column: str | None = None,
 ) -> DataFrame:
     """One boundary record for every piece of a document in a sequence.
 
     ``ids_column`` holds a document's ids as little-endian integers of ``id_bytes`` each. A record has doc_id, start
     (within the document), length, doc_tokens, sequence_id, offset (within the sequence) and the piece's ids, now of
     32 bits. Sequences are numbered from 0, and all but the last are full. Documents follow each other in their stored
-    order. One with no ids, or null, has no piece; a repeated row is packed each time.
+    order; ``turn_column`` may divide each partition into a few numbered turns, which are packed one after the other.
+    A document with no ids, or null, has no piece; a repeated row is packed each time.
 
-    The first pass adds up each partition's tokens, and their prefix sums tell the second pass where each partition
+    The first pass adds up the tokens of each partition and turn, and their prefix sums tell the second pass where each
     begins. Both read one checkpoint, so they see the same rows in the same order whatever executors are lost.
     """
     if sequence_length < 1:
@@ -40,18 +43,20 @@ def pack_documents(
         column(id_column).cast("long").alias("doc_id"),
         F.coalesce(column(ids_column), F.lit(b"")).alias("ids"),
         F.spark_partition_id().alias("part"),
+        (column(turn_column) if turn_column else F.lit(0)).alias("turn"),
     )
     stored = materialize(rows)
-    totals = dict(sorted(stored.groupBy("part").agg(F.sum(F.octet_length("ids"))).collect()))
+    sizes = stored.groupBy("part", "turn").agg(F.sum(F.octet_length("ids"))).collect()
+    totals = {(part, turn): size for part, turn, size in sorted(sizes)}
     starts = accumulate((size // id_bytes for size in totals.values()), initial=0)
     first_position = tokens.sparkSession.sparkContext.broadcast(dict(zip(totals, starts)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passed = 0
-        for block in in_blocks(batches, _BLOCK_BYTES, "ids"):
-            position = first_position.value[block["part"][0].as_py()] + passed
-            pieces = _pieces(block, position, sequence_length, id_bytes)
-            passed += int(pieces["length"].to_numpy().sum())
+        passed = Counter()
+        for block in in_blocks(_by_turn(batches), _BLOCK_BYTES, "ids"):
+            key = block["part"][0].as_py(), block["turn"][0].as_py()
+            pieces = _pieces(block, first_position.value[key] + passed[key], sequence_length, id_bytes)
+            passed[key] += int(pieces["length"].to_numpy().sum())
             yield pieces
 
     return stored.mapInArrow(cut, _PIECES)
@@ -73,6 +78,13 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
     return sequences.select("sequence_id", n_tokens, F.col("records.boundary").alias("boundaries"), padded.alias("ids"))
 
 
+def _by_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end wherever the turn changes."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["turn"].to_numpy())) + 1
+        yield from (batch[start:stop] for start, stop in pairwise([0, *changes, batch.num_rows]))
+
+
 def _pieces(block: pa.RecordBatch, position: int, sequence_length: int, id_bytes: int) -> pa.RecordBatch:
     """Cut consecutive documents, the first of which begins at ``position``, wherever one or a window ends."""
     data, byte_offsets = raw_bytes(block["ids"])

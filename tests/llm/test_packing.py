@@ -1,5 +1,6 @@
 import zlib
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -7,12 +8,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tabwright.llm import jobs
+from tabwright.llm import byte_bpe, jobs
 from tabwright.llm.byte_bpe import ByteTokenizer
 from tabwright.llm.byte_ranks import ByteRanks
+from tabwright.llm.chunk_table import ChunkTable
 from tabwright.llm.packing import assemble_sequences, pack_documents
 from tabwright.runtime import small_table
-from tests.llm.samples import documents, tuples, with_clashing_columns
+from tests.llm.samples import documents, executed_plan, tuples, with_clashing_columns
 
 
 def as_bytes(ids) -> bytes:
@@ -67,6 +69,26 @@ def test_ranks_are_used_only_if_they_equal_the_merges(spark, tmp_path, tokens, m
     assert piece.ids == as_bytes([*library.encode("abc cabcab é").ids, 1])
 
 
+def test_stored_texts_are_tokenized_without_a_shuffle(spark, tiny_tables):
+    tokenizer = ByteTokenizer.load(spark, jobs.tokenizer_path(jobs.BYTE_TOKENIZER))
+    tokens = tokenizer.encode(spark.read.parquet(f"{tiny_tables}/documents.parquet"), end_id=1)
+    assert "Exchange" not in executed_plan(tokens)
+
+
+def test_sequences_are_the_same_with_and_without_a_shared_table(spark, odd_rows, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "ChunkTable", partial(ChunkTable, block_bytes=100))
+    docs = documents(spark, [*odd_rows, (None, "no id"), *((100 + i, f"text {i} " * (i % 7)) for i in range(90))])
+    in_place = tuples(jobs.packed_pieces(docs, sequence_length=64))
+    monkeypatch.setattr(ByteRanks, "of", lambda _: None)
+    assert in_place == tuples(jobs.packed_pieces(docs, sequence_length=64))
+
+
+def test_a_block_of_null_and_empty_texts_has_only_end_ids(spark):
+    pieces = jobs.packed_pieces(documents(spark, [(2, ""), (1, None), (1, None)], partitions=1))
+    end = as_bytes([1])
+    assert tuples(pieces.select("doc_id", "offset", "ids")) == [(1, 0, end), (1, 1, end), (2, 2, end)]
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         ByteTokenizer.load(spark, jobs.tokenizer_path("word_bpe_49k.json"))
